@@ -26,6 +26,12 @@ def parse_finite(text: Column) -> Column:
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
+def parse_rounded(text: Column) -> Column:
+    """A decimal number below 10^13, with or without exponent, rounded exactly to an amount."""
+    # Thirteen whole digits are all that the first cast leaves room for.
+    return F.regexp_extract(text, _SCIENTIFIC_NUMBER, 0).try_cast("decimal(38,25)").cast(AMOUNT)
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum, null if every term is."""
     return F.sum(amount).cast(TOTAL)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +25,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(**by_purpose: DataFrame) -> list[DataFrame]:
+    """`materialize` independent results side by side, and return them in the order given."""
+    spark = next(iter(by_purpose.values())).sparkSession
+    with ThreadPoolExecutor(len(by_purpose)) as pool:
+        running = [
+            pool.submit(inheritable_thread_target(spark)(materialize), rows, purpose)
+            for purpose, rows in by_purpose.items()
+        ]
+    return [result.result() for result in running]
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -76,6 +76,10 @@ class PivotLayout:
         """The labels that open a block of rows."""
         return (*self.months, self.grand_total)
 
+    def is_summary(self, sheet_name: str) -> bool:
+        """Whether a sheet of this name is left out."""
+        return sheet_name in self.summary_names or any(keyword in sheet_name for keyword in self.summary_keywords)
+
 
 # Workbooks with a fixed layout: their brand sheets, the row of their headings, and the year that
 # each successive pair of quantity and value columns stands for.
