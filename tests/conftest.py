@@ -9,6 +9,9 @@ from tallydock.runtime.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# `odd` has extra nulls, repeated rows and repeated keys.
+SAMPLE_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(",")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,25 +28,29 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_folder(name: str) -> str:
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.is_dir():
+        pytest.skip(f"{folder} is not there")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    """Sample tables that are large enough to hold every kind of dirty row."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+@pytest.fixture(params=SAMPLE_SETS)
+def sample_dir(request) -> str:
+    """Each set of sample tables in turn."""
+    return _sample_folder(request.param)
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(","))
-def sample_dir(request) -> str:
-    """Each set of sample tables in turn; ``odd`` has extra nulls, repeated rows and repeated keys."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if not folder.is_dir():
-        pytest.skip(f"{folder} is not there")
-    return str(folder)
+@pytest.fixture(params=[*SAMPLE_SETS, "made-up"])
+def tables_dir(request) -> str:
+    """Each set of sample tables, and then the tables that the test module makes up as ``odd_dir``."""
+    return request.getfixturevalue("odd_dir") if request.param == "made-up" else _sample_folder(request.param)
 
 
 @pytest.fixture
