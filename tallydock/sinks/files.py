@@ -32,13 +32,14 @@ def stored_path(destination: str, target_name: str) -> str:
     Names come from outside. A part that no file system would take, or that would lead out of its
     folder, is replaced by its beginning and a digest, so the copy is neither lost nor misplaced.
     """
+    return f"{_usable_path(destination)}/{_usable_path(target_name)}"
 
-    def usable(name: str) -> str:
-        if is_plain_name(name):
-            return name
-        return name[:50].replace("\0", "_") + "~" + hashlib.sha256(name.encode()).hexdigest()[:32]
 
-    return "/".join(map(usable, f"{destination}/{target_name}".split("/")))
+def _usable_path(path: str) -> str:
+    *folders, last = path.split("/")
+    names = [*(folder for folder in folders if folder not in ("", ".")), last]
+    digest = hashlib.sha256(path.encode()).hexdigest()[:32]
+    return "/".join(name if is_plain_name(name) else name[:50].replace("\0", "_") + "~" + digest for name in names)
 
 
 def _copy(root: SharedFolder, destination: str, target_name: str, payload: bytes | None) -> list[tuple]:
