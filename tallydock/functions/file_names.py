@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallydock.functions.text import replace_all
+from tallydock.functions.text import extracted, replace_all
 
 
 def clean_name(file_name: Column | str) -> Column:
@@ -20,7 +20,7 @@ def safe_name(attachment_name: Column | str) -> Column:
 
 def archive_kind(name: Column) -> Column:
     """``zip``, ``tar.gz`` or ``gz`` by the name's ending; null for a plain file."""
-    return F.nullif(F.regexp_extract(name, r"\.(zip|tar\.gz|gz)\z", 1), F.lit(""))
+    return extracted(name, r"\.(zip|tar\.gz|gz)\z")
 
 
 def unwrapped_name(name: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydock.functions.periods import production_week
+from tallydock.functions.text import extracted, matching
 
 WeekReader = Callable[[Column, date], Column]
 
@@ -57,7 +58,7 @@ def mail_week(name: Column, run_date: date) -> Column:
         _range_end(name),
         _span_end(name, run_date),
         _us_date(name),
-        _found("iso_date", F.weekofyear(_day(F.regexp_extract(name, _ISO_DATE, 0)))),
+        _iso_date(name),
         _compact_date(name),
         _production_week(run_date),
     )
@@ -107,26 +108,29 @@ def _production_week(run_date: date) -> Column:
 
 
 def _numbered(rule: str, text: Column, pattern: str) -> Column:
-    return _found(rule, F.regexp_extract(text, pattern, 1).try_cast("int"))
+    return _found(rule, extracted(text, pattern).cast("int"))
 
 
 def _range_end(name: Column) -> Column:
     """``202428_202430`` is week 30, provided that both ends lie in one year."""
-    end = F.regexp_extract(F.regexp_extract(name, _WEEK_RANGE, 0), r"^(\d{4})\d\d_\1(\d\d)", 2)
-    return _found("range", end.try_cast("int"))
+    end = extracted(F.regexp_extract(name, _WEEK_RANGE, 0), r"^(\d{4})\d\d_\1(\d\d)", 2)
+    return _found("range", end.cast("int"))
 
 
 def _span_end(name: Column, run_date: date) -> Column:
     """``01.07 au 07.07`` is the week of 7 July in the year of the run."""
-    end = F.regexp_extract(name, _DAY_SPAN, 1)
-    day = _day(F.regexp_replace(end, r"(..)\.(..)", f"{run_date.year}-$2-$1"))
-    return _found("span", F.weekofyear(day))
+    end = F.regexp_replace(F.regexp_extract(name, _DAY_SPAN, 1), r"(..)\.(..)", f"{run_date.year}-$2-$1")
+    return _found("span", F.weekofyear(_day(end)))
 
 
 def _us_date(name: Column) -> Column:
     """MM-DD-YY is the day of an export that covers the week before."""
-    day = _day(F.regexp_replace(F.regexp_extract(name, _US_DATE, 0), "(..)-(..)-(..)", "20$3-$1-$2"))
-    return _found("us_date", F.weekofyear(day) - 1)
+    exported = F.regexp_replace(F.regexp_extract(name, _US_DATE, 0), "(..)-(..)-(..)", "20$3-$1-$2")
+    return _found("us_date", F.weekofyear(_day(exported)) - 1)
+
+
+def _iso_date(name: Column) -> Column:
+    return _found("iso_date", F.weekofyear(_day(F.regexp_extract(name, _ISO_DATE, 0))))
 
 
 def _compact_date(name: Column) -> Column:
@@ -138,8 +142,7 @@ def _any_date(name: Column) -> Column:
 
     def parse(text: Column) -> Column:
         may_start_with_year = text.contains("-") | (text >= "2023")
-        day_first = _day(F.regexp_replace(text, r"^(\d\d)(-?)(\d\d)\2(\d{4})\z", "$4-$3-$1"))
-        return F.when(may_start_with_year, F.coalesce(_year_first(text), day_first)).otherwise(day_first)
+        return F.coalesce(F.when(may_start_with_year, _year_first(text)), _day_first(text))
 
     return _first_valid_date("date", name, _ANY_DATE, parse)
 
@@ -151,14 +154,18 @@ def _first_valid_date(rule: str, name: Column, pattern: str, parse: Callable[[Co
         week_no = F.weekofyear(day)
         return _found(rule, week_no, ((F.month(day) == 12) & (week_no == 1)).cast("int"))
 
-    days = F.transform(F.regexp_extract_all(name, F.lit(pattern), 0), parse)
-    return F.get(F.array_compact(F.transform(days, week_of)), 0)
+    matches = F.regexp_extract_all(name, F.lit(pattern), 0)
+    return F.aggregate(matches, F.lit(None).cast("date"), lambda day, text: F.coalesce(day, parse(text)), week_of)
 
 
 def _year_first(text: Column) -> Column:
     return _day(F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"))
 
 
+def _day_first(text: Column) -> Column:
+    return _day(F.regexp_replace(matching(text, r"^\d\d(-?)\d\d\1\d{4}\z"), r"(..)-?(..)-?(....)", "$3-$2-$1"))
+
+
 def _day(text: Column) -> Column:
     """The date written exactly as YYYY-MM-DD; a bare cast would accept much more."""
-    return F.regexp_extract(text, r"^(?!0000)\d{4}-\d\d-\d\d\z", 0).try_cast("date")
+    return matching(text, r"^(?!0000)\d{4}-(0[1-9]|1[0-2])-[0-3]\d\z").try_cast("date")

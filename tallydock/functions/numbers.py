@@ -1,8 +1,12 @@
 """Parsing, summing and formatting amounts. Money and volumes are exact, with four decimals."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallydock.functions.text import matching, replace_all
+
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(38,4)"
 
@@ -12,24 +16,24 @@ _SCIENTIFIC_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 def parse_amount(text: Column) -> Column:
     """A signed number of up to 13 whole digits, rounded half away from zero; otherwise null."""
-    return F.regexp_extract(text, _PLAIN_NUMBER, 0).try_cast(AMOUNT)
+    return matching(text, _PLAIN_NUMBER).cast(AMOUNT)
 
 
 def parse_french_amount(text: Column) -> Column:
     """Like `parse_amount`, for numbers written as ``1 234,50``."""
-    return parse_amount(F.translate(text, ", ", "."))
+    return parse_amount(replace_all(text, {",": ".", " ": ""}))
 
 
 def parse_finite(text: Column) -> Column:
     """A decimal number, with or without exponent, as a finite double; otherwise null."""
-    number = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 0).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SCIENTIFIC_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_rounded(text: Column) -> Column:
     """A decimal number below 10^13, with or without exponent, rounded exactly to an amount."""
     # Thirteen whole digits are all that the first cast leaves room for.
-    return F.regexp_extract(text, _SCIENTIFIC_NUMBER, 0).try_cast("decimal(38,25)").cast(AMOUNT)
+    return matching(text, _SCIENTIFIC_NUMBER).try_cast("decimal(38,25)").cast(AMOUNT)
 
 
 def total(amount: Column | str) -> Column:
@@ -64,4 +68,4 @@ def fixed_point(number: Column | str, places: int) -> Column:
 
 def decimal_comma(number: Column) -> Column:
     """A decimal or a formatted number as text with a comma for the point."""
-    return F.translate(number.cast("string"), ".", ",")
+    return replace_all(number.cast("string"), {".": ","})

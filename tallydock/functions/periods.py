@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallydock.functions.text import extracted, matching
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -56,14 +58,13 @@ def is_full_week_id(week_id: Column) -> Column:
 
 def week_id_from_text(year_and_week: Column) -> Column:
     """``'202433'`` as 20245233; null unless the text is six digits."""
-    digits = F.regexp_extract(year_and_week, r"^[1-9]\d{5}\z", 0)
-    return F.regexp_replace(digits, r"^(\d{4})", r"$1\52").try_cast("int")
+    digits = matching(year_and_week, r"^[1-9]\d{5}\z")
+    return F.overlay(digits, F.lit("52"), 5, 0).cast("int")
 
 
 def month_id_from_file_name(file_name: Column | str) -> Column:
     """The month id of a name such as ``20241203_shop.CSV``; null for any other name."""
-    month_id = F.regexp_extract(file_name, r"(?is)^(20\d\d12(?:0[1-9]|1[0-2]))_.*\.csv\z", 1)
-    return month_id.try_cast("int")
+    return extracted(file_name, r"(?is)^(20\d\d12(?:0[1-9]|1[0-2]))_.*\.csv\z").cast("int")
 
 
 def is_weekly_file_name(file_name: Column) -> Column:

@@ -34,9 +34,22 @@ def folded(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
-def real_code(code: Column | str) -> Column:
+def matching(text: Column, pattern: str) -> Column:
+    """The text if it matches the pattern, else null.
+
+    Casting this is far cheaper than a ``try_cast`` that fails, which throws inside for every row.
+    """
+    return F.when(text.rlike(pattern), text)
+
+
+def extracted(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's leftmost match; null if there is none."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
+def real_code(code: Column) -> Column:
     """The code, or null if it is a placeholder: empty, or made only of zeros."""
-    return F.when(F.btrim(code, F.lit("0")) != "", F.col(code) if isinstance(code, str) else code)
+    return matching(code, "[^0]")
 
 
 def contains_any(text: Column, parts: Iterable[str]) -> Column:

@@ -97,34 +97,37 @@ def horizon_totals(weekly: DataFrame, horizons: Sequence[int]) -> DataFrame:
     )
 
 
-def assemble_report(
+def title_details(
     weekly: DataFrame, lookups: DataFrame, horizons: Sequence[int], count_genre_copies: bool = True
 ) -> DataFrame:
-    """Put each title's genres, code and horizon totals beside its weekly rows.
+    """The lookups of the reported titles, with their horizon totals.
 
-    A title with several genres has a copy of each row per genre. Its totals add up the rows as
-    shown, copies included, unless ``count_genre_copies`` is off. Untitled rows get no totals.
+    The report shows a title's rows once per genre. Its totals add up the rows as shown, copies
+    included, unless ``count_genre_copies`` is off.
     """
     totals = horizon_totals(weekly, horizons).withColumnRenamed("title", "totalled_title")
     copies = F.count("*").over(Window.partitionBy("title")) if count_genre_copies else F.lit(1)
-    # The null-safe join adds no filter to the totals' side, so both sides share one scan of the facts.
-    rows = weekly.join(totals, F.col("title").eqNullSafe(F.col("totalled_title")))
-    return rows.join(lookups.withColumn("copies", copies), "title", "left").select(
-        "genre",
-        "title",
-        "external_code",
-        *(column for column in weekly.columns if column != "title"),
-        *((F.col(column) * F.col("copies")).cast(TOTAL).alias(column) for column in totals.columns[1:]),
+    # A null-safe join adds no filter to the totals' side, which can so share the weekly rows' scan of the facts.
+    same_title = F.col("title").eqNullSafe(F.col("totalled_title"))
+    return lookups.withColumn("copies", copies).join(totals, same_title).select(
+        *lookups.columns, *((F.col(name) * F.col("copies")).cast(TOTAL).alias(name) for name in totals.columns[1:])
     )
 
 
-def first_rows(report: DataFrame, row_count: int) -> DataFrame:
+def assemble_report(weekly: DataFrame, details: DataFrame) -> DataFrame:
+    """Put each title's details beside its weekly rows. Untitled rows have none."""
+    heading = ["genre", "title", "external_code"]
+    rows = weekly.join(details, "title", "left")
+    return rows.select(*heading, *(column for column in rows.columns if column not in heading))
+
+
+def first_rows(weekly: DataFrame, details: DataFrame, row_count: int) -> DataFrame:
     """The report's first rows in an order without ties, numbered by ``line_no``."""
-    order = [
-        F.asc_nulls_last(column)
-        for column in ("title", "week_id", "distributor", "store", "nationality", "release_week", "genre")
-    ]
-    extract = report.orderBy(order).limit(row_count)
+    weekly_key = ("title", "week_id", "distributor", "store", "nationality", "release_week")
+    weekly_order = [F.asc_nulls_last(column) for column in weekly_key]
+    order = [*weekly_order, F.asc_nulls_last("genre")]
+    # Each weekly row gives at least one report row, so only the first ones need their details.
+    extract = assemble_report(weekly.orderBy(weekly_order).limit(row_count), details).orderBy(order).limit(row_count)
     return extract.select(F.row_number().over(Window.orderBy(order)).alias("line_no"), "*")
 
 

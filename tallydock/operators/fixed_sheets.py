@@ -9,53 +9,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import parse_finite
-from tallydock.operators.pivot_sheets import cell_at, number_text_at, with_section
+from tallydock.operators.pivot_sheets import SHEET_ROW, is_filled, with_section
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import PivotLayout
 from tallydock.sources.workbooks import SHEET
 
 
-def locate_columns(rows: DataFrame, layout: PivotLayout, header_row: int) -> DataFrame:
-    """Per sheet with that row: its ``label_column``, ``quantity_columns`` and ``value_columns``."""
+def locate_columns(cells: DataFrame, layout: PivotLayout, header_row: int) -> DataFrame:
+    """A stored table of the sheets with a ``label_column``, and their ``quantity_columns`` and ``value_columns``."""
 
     def headed(heading: str) -> Column:
-        return F.map_keys(F.map_filter("cells", lambda _, cell: cell["text"] == heading))
+        return F.when(F.col("cell_text") == heading, F.col("col_no"))
 
-    return rows.where(F.col("row_no") == header_row).select(
-        *SHEET,
-        F.array_min(headed(layout.label_heading)).alias("label_column"),
-        headed(layout.quantity_heading).alias("quantity_columns"),
-        headed(layout.value_heading).alias("value_columns"),
+    sheets = cells.where(F.col("row_no") == header_row).groupBy(SHEET).agg(
+        F.min(headed(layout.label_heading)).alias("label_column"),
+        F.sort_array(F.collect_list(headed(layout.quantity_heading))).alias("quantity_columns"),
+        F.sort_array(F.collect_list(headed(layout.value_heading))).alias("value_columns"),
     )
+    return materialize(sheets.dropna(subset="label_column"), "sheet-columns")
 
 
-def stack_tables(rows: DataFrame, layout: PivotLayout, header_row: int, years: Sequence[int]) -> DataFrame:
+def stack_tables(
+    cells: DataFrame, columns: DataFrame, layout: PivotLayout, header_row: int, years: Sequence[int]
+) -> DataFrame:
     """The rows of all sheets under common column names, each with the month row above it.
 
     Month rows themselves are left out. A month never carries over into another sheet.
     """
-    sheets = materialize(locate_columns(rows, layout, header_row).dropna(subset="label_column"), "sheet-layouts")
-    label = cell_at("label_column")
-    measures = {
-        f"{measure}_{year}": parse_finite(number_text_at(F.get(f"{measure}_columns", index)))
+    col_no, text, kind = F.col("col_no"), F.col("cell_text"), F.col("cell_kind")
+    body = cells.where((F.col("row_no") > header_row) & is_filled()).join(columns, SHEET)
+    positions = {
+        f"{measure}_{year}": F.get(f"{measure}_columns", index)
         for index, year in enumerate(years)
         for measure in ("quantity", "value")
     }
-    body = (
-        rows.where((F.col("row_no") > header_row) & (F.size("cells") > 0))
-        .join(sheets, SHEET)
-        .withColumns({"label": label["text"], "label_kind": label["kind"], **measures})
+    figures = body.groupBy(SHEET_ROW).agg(
+        *(F.max(F.when((col_no == at) & (kind == "number"), parse_finite(text))).alias(n) for n, at in positions.items())
     )
+    labels = body.where(col_no == F.col("label_column")).select(*SHEET_ROW, text.alias("label"), kind)
     return (
-        with_section(body, layout.months)
+        with_section(figures.join(labels, SHEET_ROW, "left"), labels, layout.months)
         .where(~F.col("row_no").eqNullSafe(F.col("section.row_no")))
         .select(
-            *SHEET,
-            "row_no",
+            *SHEET_ROW,
             F.col("label").alias("row_label"),
-            "label_kind",
+            kind.alias("label_kind"),
             F.col("section.label").alias("month_name"),
-            *measures,
+            *positions,
         )
     )
 

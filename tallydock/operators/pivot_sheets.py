@@ -1,156 +1,168 @@
 """Tidying pivot sheets whose header has to be found.
 
 A sheet shows one brand: captions, a row of years, the header, then month rows above their product
-rows. Each sheet's layout is reduced to one small row and joined back, so no step needs a whole
-sheet in one task.
+rows. The work is done on flat cells. Each sheet's layout is reduced to a few rows that are joined
+back, so no step needs a whole sheet in one task.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import or_zero, parse_finite, parse_rounded, ratio, total, total_or_zero
-from tallydock.functions.text import contains_any, respelled, trimmed
+from tallydock.functions.text import contains_any, looked_up, matching, respelled, trimmed
 from tallydock.operators.ordered import with_running
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import PivotLayout
 from tallydock.sources.workbooks import SHEET
 
+SHEET_ROW = [*SHEET, "row_no"]
+
 # Product labels look like `101 - Cream`.
 _CODED_LABEL = r"^\d+ - "
 
 
-def is_summary_sheet(layout: PivotLayout) -> Column:
-    """`PivotLayout.is_summary` for the column ``sheet_name``."""
-    name = F.col("sheet_name")
-    return name.isin(*layout.summary_names) | contains_any(name, layout.summary_keywords)
+class PivotSheets(NamedTuple):
+    """The parts of a set of sheets. All but ``headers`` cover only sheets with a usable header and a label column."""
 
+    # Per sheet: column_count, header_row_no.
+    headers: DataFrame
+    # Per column: is_label, and for a measure column its measure_name and sales_year.
+    columns: DataFrame
+    # Per labelled row below the header: label, and is_top_row right under the header.
+    labels: DataFrame
+    # Per number cell in a measure column below the header: the cell, measure_name, sales_year.
+    figures: DataFrame
 
-def cell_at(col_no: Column | str) -> Column:
-    """The row's cell in a column; null if it is not filled."""
-    return F.try_element_at("cells", col_no)
 
+def is_filled() -> Column:
+    """Whether a cell has text; spaces count."""
+    return F.col("cell_text") != ""
 
-def number_text_at(col_no: Column) -> Column:
-    """The stored text of the row's cell in a column, if that is a number cell."""
-    cell = cell_at(col_no)
-    return F.when(cell["kind"] == "number", cell["text"])
 
+def with_section(rows: DataFrame, labels: DataFrame, openers: Sequence[str]) -> DataFrame:
+    """Add ``section``: the ``row_no`` and ``label`` of the nearest opener at or above each row.
 
-def with_section(rows: DataFrame, openers: Sequence[str]) -> DataFrame:
-    """Add ``section``: the ``row_no`` and ``label`` of the nearest opener at or above each row."""
+    ``rows`` has a ``label`` column and includes the openers among the sheets' ``labels``.
+    """
     opener = F.when(F.col("label").isin(*openers), F.struct("row_no", "label"))
-    return with_running(rows, "section", F.max, opener, group=SHEET, position="row_no")
+    return with_running(rows, "section", F.max, opener, group=SHEET, position="row_no", values_from=labels)
 
 
-def find_headers(rows: DataFrame) -> DataFrame:
-    """Per sheet: ``column_count``, and the ``header_row_no`` and ``headings`` of its header, if any.
+def find_headers(cells: DataFrame) -> DataFrame:
+    """Per sheet: ``column_count`` and ``header_row_no``.
 
     The header is the first row after row 1 that is filled in every column. If there is one, it is
     also the first of the fullest rows, so one pass finds both the width and the header.
     """
-    filled, row_no = F.size("cells"), F.col("row_no")
-    candidate = F.struct(row_no, F.map_values("cells")["text"].alias("texts"))
-    sheets = rows.groupBy(SHEET).agg(
-        F.coalesce(F.max(F.array_max(F.map_keys("cells"))) + 1, F.lit(0)).alias("column_count"),
-        F.max_by(candidate, F.when((row_no > 1) & (filled > 0), F.struct(filled, -row_no))).alias("fullest"),
+    rows = cells.groupBy(SHEET_ROW).agg(
+        F.count_if(is_filled()).alias("filled"), F.max(F.when(is_filled(), F.col("col_no"))).alias("last_column")
     )
-    header = F.when(F.array_size("fullest.texts") == F.col("column_count"), F.col("fullest"))
-    return sheets.select(
-        *SHEET, "column_count", header["row_no"].alias("header_row_no"), header["texts"].alias("headings")
+    row_no, width = F.col("row_no"), F.max("last_column") + 1
+    filled = F.when(row_no > 1, F.col("filled"))
+    first_fullest = F.max_by(row_no, filled * 2**32 - row_no)
+    return rows.groupBy(SHEET).agg(
+        F.coalesce(width, F.lit(0)).alias("column_count"),
+        F.when(F.max(filled) == width, first_fullest).alias("header_row_no"),
     )
 
 
-def screen(rows: DataFrame, layout: PivotLayout) -> DataFrame:
-    """Each sheet's header and ``verdict``: ok, excluded, no_header, no_label or no_marker."""
-    sheets = find_headers(rows).withColumn("col_no", _label_column(layout))
-    marker_columns = F.map_keys(F.map_filter("cells", lambda _, cell: cell["text"].isin(*layout.markers)))
-    last_markers = (
-        rows.select(*SHEET, "row_no", F.explode(marker_columns).alias("col_no"))
-        .groupBy(*SHEET, "col_no")
-        .agg(F.max("row_no").alias("last_marker"))
-    )
-    header_row_no = F.col("header_row_no")
-    verdict = (
-        F.when(is_summary_sheet(layout), "excluded")
-        .when(header_row_no.isNull() | (header_row_no == 2), "no_header")
-        .when(F.col("col_no") < 0, "no_label")
-        .when(F.col("last_marker") > header_row_no, "ok")
-        .otherwise("no_marker")
-    )
-    return sheets.join(last_markers, [*SHEET, "col_no"], "left").select(
-        *SHEET, "column_count", "header_row_no", verdict.alias("verdict")
-    )
-
+def header_columns(cells: DataFrame, headers: DataFrame, layout: PivotLayout) -> DataFrame:
+    """One row per cell of a usable header: ``heading``, ``caption`` and a name such as ``quantity_2023``.
 
-def header_columns(rows: DataFrame, layout: PivotLayout) -> DataFrame:
-    """One row per header cell, with the caption above it and a name such as ``quantity_2023``."""
-    canonical = respelled("heading", {layout.label_heading: "product_id", **_measure_names(layout)})
-    columns = _captioned_headers(rows, layout).select(*SHEET, F.inline_outer("columns"))
-    return columns.withColumn("composed_name", F.concat_ws("_", canonical, "caption"))
-
-
-def body_rows(rows: DataFrame, layout: PivotLayout) -> DataFrame:
-    """The rows below the header of regular sheets, with their ``label`` and ``figures``.
-
-    ``figures`` has a ``struct(col_no, measure_name, sales_year, number)`` for each measure column,
-    where ``number`` is the text of the cell if that is a number cell.
+    The caption is the nearest filled cell at or left of the column in the row above.
     """
-    names = _measure_names(layout)
-
-    def is_measure(column: Column) -> Column:
-        return column["heading"].isin(*names) & column["caption"].rlike(r"^\d{4}\z")
+    text, header_row_no = F.col("cell_text"), F.col("header_row_no")
+    usable = headers.where(~_is_summary(layout) & (header_row_no > 2))
+    both_rows = usable.withColumn("row_no", F.explode(F.array(header_row_no - 1, header_row_no)))
+    is_heading = F.col("row_no") == header_row_no
+    rightwards = Window.partitionBy(SHEET).orderBy("col_no", "row_no")
+    canonical = respelled(text, {layout.label_heading: "product_id", **_measure_names(layout)})
+    return (
+        cells.where(is_filled())
+        .join(both_rows, SHEET_ROW)
+        .withColumn("caption", F.last(F.when(~is_heading, text), ignorenulls=True).over(rightwards))
+        .where(is_heading)
+        .select(
+            *SHEET,
+            "header_row_no",
+            "col_no",
+            text.alias("heading"),
+            "caption",
+            F.concat_ws("_", canonical, "caption").alias("composed_name"),
+        )
+    )
 
-    def measure(column: Column) -> Column:
-        name, year = respelled(column["heading"], names), column["caption"].cast("int")
-        return F.struct(column["col_no"].alias("col_no"), name.alias("measure_name"), year.alias("sales_year"))
 
-    sheets = _captioned_headers(rows, layout).select(
+def take_apart(cells: DataFrame, layout: PivotLayout) -> PivotSheets:
+    """Find each sheet's header and the meaning of its columns, and pick out labels and figures."""
+    headers = materialize(find_headers(cells), "sheet-headers")
+    col_no, row_no, header_row_no = F.col("col_no"), F.col("row_no"), F.col("header_row_no")
+    label_column = F.min(F.when(F.col("heading") == layout.label_heading, col_no)).over(Window.partitionBy(SHEET))
+    described = header_columns(cells, headers, layout).select(
         *SHEET,
         "header_row_no",
-        _label_column(layout).alias("label_column"),
-        F.transform(F.filter("columns", is_measure), measure).alias("measures"),
+        "col_no",
+        (col_no == label_column).alias("is_label"),
+        looked_up("heading", _measure_names(layout)).alias("measure_name"),
+        matching(F.col("caption"), r"^\d{4}\z").cast("int").alias("sales_year"),
     )
-    regular = materialize(sheets.where(F.col("label_column") >= 0), "sheet-layouts")
-    figures = F.transform("measures", lambda column: column.withField("number", number_text_at(column["col_no"])))
-    return (
-        rows.join(regular, SHEET)
-        .where(F.col("row_no") > F.col("header_row_no"))
-        .withColumns({"label": cell_at("label_column")["text"], "figures": figures})
-        .drop("cells", "label_column", "measures")
+    columns = materialize(described.dropna(subset="is_label"), "sheet-columns")
+
+    def below(chosen: DataFrame) -> DataFrame:
+        return cells.join(chosen, [*SHEET, "col_no"]).where(is_filled() & (row_no > header_row_no))
+
+    labels = below(columns.where("is_label")).select(
+        *SHEET_ROW, F.col("cell_text").alias("label"), (row_no == header_row_no + 1).alias("is_top_row")
     )
+    figures = below(_measure_columns(columns)).where(F.col("cell_kind") == "number")
+    return PivotSheets(headers, columns, labels, figures.drop("header_row_no", "is_label", "cell_kind"))
 
 
-def melt_blocks(body: DataFrame, layout: PivotLayout) -> DataFrame:
-    """One row per product figure, with the ``block_no`` and ``block_label`` of its block.
+def screen(sheets: PivotSheets, layout: PivotLayout) -> DataFrame:
+    """Each sheet's header and ``verdict``: excluded, no_header, no_label, no_marker or ok."""
+    labelled = sheets.columns.where("is_label").select(*SHEET, "is_label")
+    marked = sheets.labels.where(F.col("label").isin(*layout.markers)).groupBy(SHEET).agg(F.count("*").alias("markers"))
+    header_row_no = F.col("header_row_no")
+    verdict = (
+        F.when(_is_summary(layout), "excluded")
+        .when(header_row_no.isNull() | (header_row_no == 2), "no_header")
+        .when(F.col("is_label").isNull(), "no_label")
+        .when(F.col("markers").isNull(), "no_marker")
+        .otherwise("ok")
+    )
+    findings = sheets.headers.join(labelled, SHEET, "left").join(marked, SHEET, "left")
+    return findings.select(*sheets.headers.columns, verdict.alias("verdict"))
+
+
+def melt_blocks(sheets: PivotSheets, layout: PivotLayout) -> DataFrame:
+    """One row per product figure, with its ``amount`` and the ``block_no`` and ``block_label`` of its block.
 
     Only a marker's first occurrence opens a block. Rows above the first marker are block 0, named
     by the label right under the header. Sheets without a marker give nothing.
     """
     label, row_no = F.col("label"), F.col("row_no")
-    is_top_row = row_no == F.col("header_row_no") + 1
-    first_occurrences = [
-        F.struct(F.min(F.when(label == marker, row_no)).alias("row_no"), F.lit(marker).alias("label"))
-        for marker in layout.markers
-    ]
-    starts = F.sort_array(F.filter(F.array(first_occurrences), lambda start: start["row_no"].isNotNull()))
-    blocks = (
-        body.where(label.isin(*layout.markers) | is_top_row)
-        .groupBy(SHEET)
-        .agg(starts.alias("starts"), F.max(F.when(is_top_row, label)).alias("top_label"))
-        .where(F.size("starts") > 0)
+    is_marker = label.isin(*layout.markers)
+    first_occurrences = (
+        sheets.labels.where(is_marker | F.col("is_top_row"))
+        .groupBy(*SHEET, "label")
+        .agg(F.min("row_no").alias("row_no"), F.max("is_top_row").alias("is_top_row"))
     )
-    return (
-        body.where(label.rlike(_CODED_LABEL))
-        .join(blocks, SHEET)
+    blocks = first_occurrences.groupBy(SHEET).agg(
+        F.sort_array(F.collect_list(F.when(is_marker, F.struct(row_no, label)))).alias("starts"),
+        F.max(F.when(F.col("is_top_row"), label)).alias("top_label"),
+    )
+    block_label = F.coalesce(F.get("starts", F.col("block_no") - 1)["label"], "top_label")
+    products = (
+        sheets.labels.where(label.rlike(_CODED_LABEL))
+        .join(blocks.where(F.size("starts") > 0), SHEET)
         .withColumn("block_no", F.size(F.filter("starts", lambda start: start["row_no"] <= row_no)))
-        .withColumn("block_label", F.coalesce(F.get("starts", F.col("block_no") - 1)["label"], "top_label"))
-        .select("*", F.inline_outer("figures"))
-        .withColumns({"product_label": label, "amount": parse_finite(F.col("number"))})
-        .where(F.col("amount").isNotNull())
-        .drop("header_row_no", "label", "figures", "starts", "top_label", "number")
+        .select(*SHEET_ROW, "block_no", block_label.alias("block_label"), label.alias("product_label"))
     )
+    amounts = sheets.figures.withColumn("amount", parse_finite(F.col("cell_text"))).drop("cell_text")
+    return amounts.dropna(subset="amount").join(products, SHEET_ROW)
 
 
 def pivot_measures(melted: DataFrame, combine: Callable[[Column], Column] = F.avg) -> DataFrame:
@@ -174,64 +186,59 @@ def pivot_measures(melted: DataFrame, combine: Callable[[Column], Column] = F.av
     )
 
 
-def reconcile_subtotals(body: DataFrame, layout: PivotLayout) -> DataFrame:
+def reconcile_subtotals(sheets: PivotSheets, layout: PivotLayout) -> DataFrame:
     """Per month row and measure column: the printed subtotal against the rows beneath it."""
-    amount = F.col("amount")
+    amount, label, month = F.col("amount"), F.col("label"), F.col("section.label")
+    numbers = sheets.figures.select(*SHEET_ROW, "col_no", parse_rounded(F.col("cell_text")).alias("amount"))
+    # A marker row counts in every measure column, even one with no number in or under it.
+    marker_cells = sheets.labels.where(label.isin(*layout.markers)).join(_measure_columns(sheets.columns), SHEET)
+    entries = numbers.unionByName(marker_cells.select(*SHEET_ROW, "col_no"), allowMissingColumns=True)
+    sectioned = with_section(entries.join(sheets.labels, SHEET_ROW, "left"), sheets.labels, layout.markers)
+
     is_detail = F.col("row_no") > F.col("section.row_no")
-    is_uncoded = ~F.col("label").rlike(_CODED_LABEL).eqNullSafe(True)
-    month_row = [F.col("section.row_no").alias("row_no"), "col_no", F.col("section.label").alias("month_name")]
-    sums = _month_figures(body, layout).groupBy(*SHEET, *month_row).agg(
-        total(F.when(~is_detail, amount)).alias("stated"),
-        total_or_zero(F.when(is_detail, amount)).alias("detail_sum"),
-        total_or_zero(F.when(is_detail & is_uncoded, amount)).alias("uncoded_sum"),
+    is_uncoded = ~label.rlike(_CODED_LABEL).eqNullSafe(True)
+    return (
+        sectioned.where(month.isin(*layout.months))
+        .groupBy(*SHEET, F.col("section.row_no").alias("row_no"), "col_no", month.alias("month_name"))
+        .agg(
+            total(F.when(~is_detail, amount)).alias("stated"),
+            total_or_zero(F.when(is_detail, amount)).alias("detail_sum"),
+            total_or_zero(F.when(is_detail & is_uncoded, amount)).alias("uncoded_sum"),
+        )
+        .withColumn("balanced", or_zero("stated") == F.col("detail_sum"))
     )
-    return sums.withColumn("balanced", or_zero("stated") == F.col("detail_sum"))
 
 
-def yearly_growth(body: DataFrame, layout: PivotLayout, years: tuple[int, int]) -> DataFrame:
+def yearly_growth(sheets: PivotSheets, layout: PivotLayout, years: tuple[int, int]) -> DataFrame:
     """Per brand and month: the products' net value in two years, and the growth between them."""
-    month_no = F.array_position(F.lit(list(layout.months)), F.col("section.label")).cast("int")
-    amount, year = F.col("amount"), F.col("sales_year")
+    year, month = F.col("sales_year"), F.col("section.label")
+    products = (
+        with_section(sheets.labels, sheets.labels, layout.markers)
+        .where(F.col("label").rlike(_CODED_LABEL) & month.isin(*layout.months))
+        .select(*SHEET_ROW, F.array_position(F.lit(list(layout.months)), month).cast("int").alias("month_no"))
+    )
+    values = sheets.figures.where((F.col("measure_name") == "value") & year.isin(*years))
     earlier, later = (F.col(f"value_{number}") for number in years)
     return (
-        _month_figures(body, layout)
-        .where(F.col("label").rlike(_CODED_LABEL) & (F.col("measure_name") == "value"))
-        .where(year.isin(*years) & amount.isNotNull())
-        .groupBy(trimmed("sheet_name").alias("brand"), month_no.alias("month_no"))
+        values.withColumn("amount", parse_rounded(F.col("cell_text")))
+        .dropna(subset="amount")
+        .join(products, SHEET_ROW)
+        .groupBy(trimmed("sheet_name").alias("brand"), "month_no")
         .agg(
             F.count_distinct("workbook_id").alias("workbook_count"),
-            *(total(F.when(year == number, amount)).alias(f"value_{number}") for number in years),
+            *(total(F.when(year == number, F.col("amount"))).alias(f"value_{number}") for number in years),
         )
         .withColumn("growth_percent", F.when(earlier > 0, ratio(later - earlier, earlier) * 100))
     )
 
 
-def _month_figures(body: DataFrame, layout: PivotLayout) -> DataFrame:
-    """One row per figure at or under a month row, with its exact ``amount``."""
-    in_months = with_section(body, layout.markers).where(F.col("section.label").isin(*layout.months))
-    return in_months.select("*", F.inline("figures")).withColumn("amount", parse_rounded(F.col("number")))
-
-
-def _captioned_headers(rows: DataFrame, layout: PivotLayout) -> DataFrame:
-    """The usable headers, with ``columns``: each heading and the nearest caption above or left of it."""
-
-    def column(heading: Column, col_no: Column) -> Column:
-        caption = cell_at(F.array_max(F.filter(F.map_keys("cells"), lambda other: other <= col_no)))["text"]
-        return F.struct(col_no.alias("col_no"), heading.alias("heading"), caption.alias("caption"))
-
-    brand_rows = rows.where(~is_summary_sheet(layout))
-    rows_above = brand_rows.select(*SHEET, (F.col("row_no") + 1).alias("header_row_no"), "cells")
-    return (
-        find_headers(brand_rows)
-        .where(F.col("header_row_no") > 2)
-        .join(rows_above, [*SHEET, "header_row_no"], "left")
-        .withColumn("columns", F.transform("headings", column))
-    )
+def _is_summary(layout: PivotLayout) -> Column:
+    name = F.col("sheet_name")
+    return name.isin(*layout.summary_names) | contains_any(name, layout.summary_keywords)
 
 
-def _label_column(layout: PivotLayout) -> Column:
-    """The leftmost column with the label heading; -1 if there is none."""
-    return F.array_position("headings", layout.label_heading).cast("int") - 1
+def _measure_columns(columns: DataFrame) -> DataFrame:
+    return columns.dropna(subset=["measure_name", "sales_year"])
 
 
 def _measure_names(layout: PivotLayout) -> dict[str, str]:

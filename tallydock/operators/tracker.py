@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import MONTHLY_PREFIX
 from tallydock.functions.periods import production_week
-from tallydock.functions.text import folded, has_text
+from tallydock.functions.text import extracted, folded, has_text
 from tallydock.operators.containment import join_contained
 from tallydock.runtime.scratch import materialize
 
@@ -19,7 +19,7 @@ def with_provider_cell(deliveries: DataFrame, run_date: date) -> DataFrame:
     """Add the ``tab_name`` and ``label`` under which each folder delivery is expected."""
     target = F.col("target_name")
     is_monthly = target.startswith(MONTHLY_PREFIX)
-    named_week = F.nullif(F.regexp_extract(target, r"52(\d\d)__", 1), F.lit(""))
+    named_week = extracted(target, r"52(\d\d)__")
     week = F.coalesce(F.when(~is_monthly, named_week), F.lit(f"{production_week(run_date).number:02}"))
     label = F.concat("provider", F.when(is_monthly, _MONTHLY_LABEL_SUFFIX).otherwise(""))
     return deliveries.withColumns({"tab_name": _tab(week, run_date), "label": label})
@@ -75,7 +75,7 @@ def without_tab(deliveries: DataFrame, tracker: DataFrame) -> DataFrame:
 def outstanding(tracker: DataFrame, run_date: date) -> DataFrame:
     """The labelled rows not received by the production week, how late each is, and how often its label is."""
     current = production_week(run_date).number
-    week_no = F.regexp_extract("tab_name", rf"^{_tab_year(run_date)}(\d\d)\z", 1).try_cast("int")
+    week_no = extracted("tab_name", rf"^{_tab_year(run_date)}(\d\d)\z").cast("int")
     missing = tracker.where(has_text("row_label") & (week_no <= current) & ~F.col("received").eqNullSafe(True))
     missing = materialize(missing.select("row_id", "row_label", week_no.alias("week_no")), "outstanding")
     weeks = missing.groupBy("row_label").agg(F.count_distinct("week_no").cast("int").alias("weeks_outstanding"))

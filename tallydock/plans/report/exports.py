@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.operators.film_report import assemble_report
 from tallydock.operators.video_star import MEASURES, with_week
-from tallydock.plans.report.weekly import title_week_report
+from tallydock.plans.report.weekly import report_parts
 from tallydock.settings import CHANNELS, REPORT_SCOPE, ReportScope
 from tallydock.sinks.exports import (
     csv_writer,
@@ -32,9 +33,10 @@ def export_title_report_csv(
 
     Replaces the export ``title_report_csv`` and returns its records, as text.
     """
-    report = title_week_report(spark, tables_dir, scope=scope)
+    # Formatting comes before the join, which repeats each title's totals on all its rows.
+    report = assemble_report(*map(with_decimal_commas, report_parts(Tables(spark, tables_dir), scope)))
     with Store(spark, output_root).commit() as out:
-        folder = out.export("title_report_csv", csv_writer(with_decimal_commas(report), "gzip"))
+        folder = out.export("title_report_csv", csv_writer(report, "gzip"))
     return read_csv_export(spark, folder, report.columns)
 
 

@@ -43,16 +43,14 @@ def title_week_report(
 
     ``scope`` sets the country, the start date, the focus distributor and the coverage rules.
     """
-    weekly = weekly_title_sales(spark, tables_dir, scope=scope)
-    lookups = title_codes_and_genres(spark, tables_dir, scope=scope)
-    return film_report.assemble_report(weekly, lookups, scope.horizons, count_genre_copies)
+    return film_report.assemble_report(*report_parts(Tables(spark, tables_dir), scope, count_genre_copies))
 
 
 def title_report_first_rows(
     spark: SparkSession, tables_dir: str, *, scope: ReportScope = REPORT_SCOPE, row_count: int = 1000
 ) -> DataFrame:
     """The extract of the report that gets mailed. Its totals still cover the whole report."""
-    return film_report.first_rows(title_week_report(spark, tables_dir, scope=scope), row_count)
+    return film_report.first_rows(*report_parts(Tables(spark, tables_dir), scope), row_count)
 
 
 def report_coverage_funnel(
@@ -62,5 +60,13 @@ def report_coverage_funnel(
     return film_report.coverage_funnel(*_video_star(Tables(spark, tables_dir)), scope)
 
 
+def report_parts(tables: Tables, scope: ReportScope, count_genre_copies: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The weekly rows and the title details, which joined on the title make the report."""
+    facts, products, sources, calendar = _video_star(tables)
+    weekly = film_report.weekly_sales(facts, products, sources, calendar, scope)
+    lookups = film_report.title_lookups(facts, products, calendar, scope)
+    return weekly, film_report.title_details(weekly, lookups, scope.horizons, count_genre_copies)
+
+
 def _video_star(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return tables["video_facts"], tables["video_products"], tables["video_sources"], tables["calendar_days"]

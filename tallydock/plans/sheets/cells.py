@@ -8,17 +8,19 @@ from tallydock.operators import fixed_sheets, pivot_sheets
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import FIXED_HEADER_ROW, FIXED_YEARS, PIVOT_LAYOUT, PivotLayout
 from tallydock.sources.tables import Tables
-from tallydock.sources.workbooks import SHEET, rows_from_cells
+from tallydock.sources.workbooks import SHEET
 
 
 def screen_sheets(spark: SparkSession, tables_dir: str, *, layout: PivotLayout = PIVOT_LAYOUT) -> DataFrame:
     """Say for every sheet where its header is and whether it can be tidied, or else why not."""
-    return pivot_sheets.screen(_sheet_rows(spark, tables_dir), layout)
+    return pivot_sheets.screen(_sheets(spark, tables_dir, layout), layout)
 
 
 def sheet_header_columns(spark: SparkSession, tables_dir: str, *, layout: PivotLayout = PIVOT_LAYOUT) -> DataFrame:
     """Flatten each sheet's two header rows into column names such as ``quantity_2023``."""
-    return pivot_sheets.header_columns(_sheet_rows(spark, tables_dir), layout)
+    cells = Tables(spark, tables_dir)["sheet_cells"]
+    headers = materialize(pivot_sheets.find_headers(cells), "sheet-headers")
+    return pivot_sheets.header_columns(cells, headers, layout).drop("header_row_no")
 
 
 def stack_sheet_tables(
@@ -30,12 +32,14 @@ def stack_sheet_tables(
     years: Sequence[int] = FIXED_YEARS,
 ) -> DataFrame:
     """Read all sheets with a fixed header row, stack them by column name and carry the months down."""
-    return fixed_sheets.stack_tables(_sheet_rows(spark, tables_dir), layout, header_row, years).drop("label_kind")
+    cells = Tables(spark, tables_dir)["sheet_cells"]
+    columns = fixed_sheets.locate_columns(cells, layout, header_row)
+    return fixed_sheets.stack_tables(cells, columns, layout, header_row, years).drop("label_kind")
 
 
 def melt_sheet_measures(spark: SparkSession, tables_dir: str, *, layout: PivotLayout = PIVOT_LAYOUT) -> DataFrame:
     """Cut sheets into month blocks, and list every product figure with its cell's address."""
-    melted = pivot_sheets.melt_blocks(pivot_sheets.body_rows(_sheet_rows(spark, tables_dir), layout), layout)
+    melted = pivot_sheets.melt_blocks(_sheets(spark, tables_dir, layout), layout)
     return melted.select(
         *SHEET, "row_no", "col_no", "block_no", "block_label", "product_label", "measure_name", "sales_year", "amount"
     )
@@ -43,15 +47,15 @@ def melt_sheet_measures(spark: SparkSession, tables_dir: str, *, layout: PivotLa
 
 def reconcile_sheet_subtotals(spark: SparkSession, tables_dir: str, *, layout: PivotLayout = PIVOT_LAYOUT) -> DataFrame:
     """Check each month's printed subtotal, and show how much tidying would drop as uncoded."""
-    return pivot_sheets.reconcile_subtotals(pivot_sheets.body_rows(_sheet_rows(spark, tables_dir), layout), layout)
+    return pivot_sheets.reconcile_subtotals(_sheets(spark, tables_dir, layout), layout)
 
 
 def brand_month_growth(
     spark: SparkSession, tables_dir: str, *, layout: PivotLayout = PIVOT_LAYOUT, years: tuple[int, int] = FIXED_YEARS
 ) -> DataFrame:
     """Year-on-year net sales per brand and month, across all shops."""
-    return pivot_sheets.yearly_growth(pivot_sheets.body_rows(_sheet_rows(spark, tables_dir), layout), layout, years)
+    return pivot_sheets.yearly_growth(_sheets(spark, tables_dir, layout), layout, years)
 
 
-def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(rows_from_cells(Tables(spark, tables_dir)["sheet_cells"]), "sheet-rows")
+def _sheets(spark: SparkSession, tables_dir: str, layout: PivotLayout) -> pivot_sheets.PivotSheets:
+    return pivot_sheets.take_apart(Tables(spark, tables_dir)["sheet_cells"], layout)

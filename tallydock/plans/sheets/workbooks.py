@@ -14,7 +14,7 @@ from tallydock.sinks.exports import csv_writer
 from tallydock.sinks.files import write_files
 from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
-from tallydock.sources.workbooks import SHEET, cells_from_rows, read_workbooks
+from tallydock.sources.workbooks import SHEET, read_workbooks
 
 _TIDY_NAMES = {"workbook_id": "file_id", "sheet_name": "brand"}
 
@@ -22,7 +22,7 @@ _TIDY_NAMES = {"workbook_id": "file_id", "sheet_name": "brand"}
 def read_workbook_cells(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Decode all workbooks into ``workbook_cells``, one row per filled cell; lists ``unreadable_files``."""
     workbooks = read_workbooks(Tables(spark, tables_dir).files("workbook"))
-    cells = cells_from_rows(workbooks.rows).withColumnRenamed("workbook_id", "file_id")
+    cells = workbooks.cells.where(pivot_sheets.is_filled()).withColumnRenamed("workbook_id", "file_id")
     with Store(spark, output_root).commit() as out:
         stored = out.replace("workbook_cells", cells)
         out.replace("unreadable_files", workbooks.unreadable)
@@ -47,8 +47,9 @@ def tidy_workbooks(
     workbooks = read_workbooks(files, lambda sheet_no, name: not layout.is_summary(name))
     with Store(spark, output_root).commit() as out:
         out.replace("unreadable_files", workbooks.unreadable)
-        out.replace("skipped_sheets", _skipped(pivot_sheets.screen(workbooks.rows, layout)))
-        melted = pivot_sheets.melt_blocks(pivot_sheets.body_rows(workbooks.rows, layout), layout)
+        sheets = pivot_sheets.take_apart(workbooks.cells, layout)
+        out.replace("skipped_sheets", _skipped(pivot_sheets.screen(sheets, layout)))
+        melted = pivot_sheets.melt_blocks(sheets, layout)
         tidy = materialize(pivot_sheets.pivot_measures(melted, combine).withColumnsRenamed(_TIDY_NAMES), "tidy")
         ordered = tidy.orderBy("file_id", "sheet_no", "block_no", "product_label", "sales_year")
         export = ordered.drop("sheet_no", "block_no").withColumn("net_value", fixed_point("net_value", 2))
@@ -72,19 +73,19 @@ def tidy_workbooks_fixed(
     ``unreadable_files``.
     """
     workbooks = read_workbooks(Tables(spark, tables_dir).files("workbook"), lambda sheet_no, name: name in sheets)
-    rows = workbooks.rows
+    columns = fixed_sheets.locate_columns(workbooks.cells, layout, header_row)
     verdict = (
         F.when(~F.col("sheet_name").isin(*sheets), "not_listed")
         .when(F.col("label_column").isNull(), "no_label")
         .when(F.least(F.size("quantity_columns"), F.size("value_columns")) == 0, "no_measures")
         .otherwise("ok")
     )
-    tabs = rows.where(F.col("row_no") == 0).join(fixed_sheets.locate_columns(rows, layout, header_row), SHEET, "left")
+    tabs = workbooks.cells.where(F.col("row_no") == 0).join(columns, SHEET, "left")
     with Store(spark, output_root).commit() as out:
         out.replace("unreadable_files", workbooks.unreadable)
         out.replace("skipped_sheets", _skipped(tabs.withColumn("verdict", verdict)))
-        products = fixed_sheets.product_years(fixed_sheets.stack_tables(rows, layout, header_row, years), years)
-        tidy = materialize(products.withColumnsRenamed(_TIDY_NAMES), "tidy")
+        stacked = fixed_sheets.stack_tables(workbooks.cells, columns, layout, header_row, years)
+        tidy = materialize(fixed_sheets.product_years(stacked, years).withColumnsRenamed(_TIDY_NAMES), "tidy")
         listed_order = F.array_position(F.lit(list(sheets)), F.col("brand"))
         out.export("tidy_csv", csv_writer(tidy.orderBy("file_id", "sales_year", "row_no", listed_order)))
     return tidy
@@ -98,7 +99,7 @@ def convert_workbooks_to_csv(spark: SparkSession, tables_dir: str, *, output_roo
     """
     files, store = Tables(spark, tables_dir).files("workbook"), Store(spark, output_root)
     workbooks = read_workbooks(files, lambda sheet_no, name: sheet_no == 0)
-    records = materialize(_csv_records(workbooks.rows), "csv-records")
+    records = materialize(_csv_records(workbooks.cells), "csv-records")
 
     # One sheet's text goes back into one value, just as it came out of one.
     lines = F.sort_array(F.collect_list(F.struct("row_no", F.concat("csv_record", F.lit("\n")).alias("line"))))
@@ -116,16 +117,16 @@ def convert_workbooks_to_csv(spark: SparkSession, tables_dir: str, *, output_roo
     return records
 
 
-def _csv_records(rows: DataFrame) -> DataFrame:
+def _csv_records(cells: DataFrame) -> DataFrame:
     """For one sheet per workbook: every row up to the last filled one, padded to the sheet's width."""
-    filled = rows.where(F.col("row_no") > 0)
-    extents = filled.groupBy("workbook_id").agg(
-        F.max("row_no").alias("last_row"), F.max(F.array_max(F.map_keys("cells"))).alias("last_column")
-    )
+    filled = cells.where(pivot_sheets.is_filled()).withColumnRenamed("workbook_id", "file_id")
+    by_column = F.map_from_entries(F.collect_list(F.struct("col_no", csv_field(F.col("cell_text")))))
+    rows = filled.groupBy("file_id", "row_no").agg(by_column.alias("fields"))
+    extents = filled.groupBy("file_id").agg(F.max("row_no").alias("last_row"), F.max("col_no").alias("last_column"))
     grid = extents.withColumn("row_no", F.explode(F.sequence(F.lit(1), "last_row")))
-    fields = F.transform(F.sequence(F.lit(0), "last_column"), lambda at: csv_field(pivot_sheets.cell_at(at)["text"]))
-    return grid.join(filled, ["workbook_id", "row_no"], "left").select(
-        F.col("workbook_id").alias("file_id"), "row_no", F.array_join(fields, ",", "").alias("csv_record")
+    padded = F.transform(F.sequence(F.lit(0), "last_column"), lambda col_no: F.try_element_at("fields", col_no))
+    return grid.join(rows, ["file_id", "row_no"], "left").select(
+        "file_id", "row_no", F.array_join(padded, ",", "").alias("csv_record")
     )
 
 

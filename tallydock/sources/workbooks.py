@@ -1,9 +1,4 @@
-"""Workbooks as a table of sheet rows.
-
-*Sheet rows* are ``(workbook_id, sheet_name, row_no, cells)``, where ``cells`` maps the column number
-of each filled cell, in ascending order, to its ``struct(text, kind)``. Rows count from 1 and
-columns from 0. They come from .xlsx bytes or from a table of single cells.
-"""
+"""Decoding .xlsx files into a table of cells like ``sheet_cells``. Rows count from 1 and columns from 0."""
 
 import io
 import posixpath
@@ -28,18 +23,18 @@ SHEET = ["workbook_id", "sheet_name"]
 # Says from a tab's position and name whether its cells are needed.
 SheetFilter = Callable[[int, str], bool]
 
-_DECODED = "sheet_no int, sheet_name string, row_no int, cells map<int, struct<text: string, kind: string>>"
+_DECODED = "sheet_no int, sheet_name string, row_no int, col_no int, cell_text string, cell_kind string"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, LookupError, ValueError, SyntaxError)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
 class Workbooks(NamedTuple):
-    """Sheet rows with ``sheet_no``, the tab's position, and ``(file_id, error)`` for unreadable files.
+    """The filled cells with ``sheet_no``, the tab's position, and ``(file_id, error)`` for unreadable files.
 
-    Every tab also has a row 0 without cells, so that empty and skipped ones can be listed.
+    Every tab also has an empty cell in row 0, so that empty and skipped ones can be listed.
     """
 
-    rows: DataFrame
+    cells: DataFrame
     unreadable: DataFrame
 
 
@@ -52,37 +47,24 @@ def read_workbooks(files: DataFrame, wanted: SheetFilter = lambda sheet_no, name
         keep=["workbook_id"],
         returns=f"{_DECODED}, error string",
     )
-    stored, error = materialize(decoded, "sheet-rows"), F.col("error")
+    stored, error = materialize(decoded, "sheet-cells"), F.col("error")
     unreadable = stored.where(error.isNotNull()).select(F.col("workbook_id").alias("file_id"), error)
     return Workbooks(stored.where(error.isNull()).drop("error"), unreadable)
 
 
-def rows_from_cells(cells: DataFrame) -> DataFrame:
-    """Sheet rows from a table like ``sheet_cells``; a cell without text is not filled."""
-    cell = F.struct(F.col("cell_text").alias("text"), F.col("cell_kind").alias("kind"))
-    filled = F.collect_set(F.when(F.col("cell_text") != "", F.struct("col_no", cell)))
-    return cells.groupBy(*SHEET, "row_no").agg(F.map_from_entries(F.sort_array(filled)).alias("cells"))
-
-
-def cells_from_rows(rows: DataFrame) -> DataFrame:
-    """One row per filled cell, as ``col_no``, ``cell_text`` and ``cell_kind``."""
-    position = [column for column in rows.columns if column != "cells"]
-    cells = rows.select(*position, F.explode("cells").alias("col_no", "cell")).select(*position, "col_no", "cell.*")
-    return cells.withColumnsRenamed({"text": "cell_text", "kind": "cell_kind"})
-
-
 def _decode(wanted: SheetFilter, payload: bytes) -> list[tuple]:
-    """All rows of a workbook, or only its error: half a workbook must not pass for a whole one."""
-    rows = []
+    """All cells of a workbook, or only its error: half a workbook must not pass for a whole one."""
+    cells = []
     try:
         with zipfile.ZipFile(io.BytesIO(payload)) as package:
             tabs, shared_strings = _contents(package)
             for sheet_no, (name, part) in enumerate(tabs):
-                filled = _filled_rows(package, part, shared_strings) if wanted(sheet_no, name) else ()
-                rows += [(sheet_no, name, row_no, cells, None) for row_no, cells in [(0, []), *filled]]
+                cells.append((sheet_no, name, 0, 0, None, None, None))
+                if wanted(sheet_no, name):
+                    cells += [(sheet_no, name, *cell, None) for cell in _filled_cells(package, part, shared_strings)]
     except _DAMAGE as error:
-        return [(None, None, None, None, f"{type(error).__name__}: {error}")]
-    return rows
+        return [(None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
+    return cells
 
 
 def _contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str]]:
@@ -99,19 +81,18 @@ def _contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str
     return tabs, shared_strings
 
 
-def _filled_rows(package: zipfile.ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple[int, list]]:
+def _filled_cells(package: zipfile.ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple]:
+    """Rows and cells without an address follow the one before."""
     row_no = 0
     for row in _elements(package, part, "row"):
-        row_no, col_no, cells = int(row.get("r", row_no + 1)), -1, {}
+        row_no, col_no = int(row.get("r", row_no + 1)), -1
         for cell in row:
             col_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else col_no + 1
+            if not (0 < row_no < 2**31 and 0 <= col_no < 2**31):
+                raise ValueError(f"{part} has a cell outside any sheet")
             text, kind = _cell_value(cell, shared_strings)
             if text:
-                cells[col_no] = (text, kind)
-        if cells:
-            if row_no < 1 or max(row_no, *cells) >= 2**31:
-                raise ValueError(f"{part} has a cell outside any sheet")
-            yield row_no, sorted(cells.items())
+                yield row_no, col_no, text, kind
 
 
 def _cell_value(cell: Element, shared_strings: list[str]) -> tuple[str, str]:
