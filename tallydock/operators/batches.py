@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import stamped_name
+from tallydock.operators.joins import skew_join
 from tallydock.operators.ordered import with_running
 from tallydock.runtime.sizing import lookup_side
 
@@ -40,7 +41,7 @@ def with_batch_status(verdicts: DataFrame) -> DataFrame:
     stops = verdicts.where(F.col("fault").isNotNull()).groupBy("batch_id").agg(F.min("file_id").alias("stop_file_id"))
     file_id, stop = F.col("file_id"), F.col("stop_file_id")
     status = F.when(file_id == stop, ERR).when(file_id > stop, TODO).otherwise(DONE)
-    return verdicts.join(stops, "batch_id", "left").withColumn("status", status)
+    return skew_join(verdicts, stops, "batch_id", "left").withColumn("status", status)
 
 
 def with_run_numbers(verdicts: DataFrame) -> DataFrame:

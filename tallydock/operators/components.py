@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import skew_join
 from tallydock.runtime.scratch import materialize
 
 
@@ -19,13 +20,14 @@ def with_linked_group(rows: DataFrame, id_column: str, keys: Sequence[Column]) -
     anchor_names = [f"_anchor_{index}" for index in range(len(keys))]
     anchored = keyed = rows.withColumns(dict(zip(key_names, keys)))
     for key, anchor in zip(key_names, anchor_names):
-        anchored = anchored.join(keyed.groupBy(key).agg(F.min(id_column).alias(anchor)), key, "left")
+        anchored = skew_join(anchored, keyed.groupBy(key).agg(F.min(id_column).alias(anchor)), key, "left")
     node = F.least(id_column, *anchor_names).alias("node")
     anchored = materialize(anchored.select(*rows.columns, *anchor_names, node), "anchors")
 
     links = anchored.select(F.explode(F.array(anchor_names)).alias("high"), F.col("node").alias("low"))
     roots = component_roots(links.where(F.col("high") > F.col("low")))
-    return anchored.join(roots, "node", "left").select(*rows.columns, F.coalesce("root", "node").alias("group_id"))
+    group_id = F.coalesce("root", "node").alias("group_id")
+    return skew_join(anchored, roots, "node", "left").select(*rows.columns, group_id)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -44,14 +46,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return skew_join(edges, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
+    return skew_join(edges, lowest, "high").select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

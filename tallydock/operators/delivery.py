@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import skew_join
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import lookup_side, spread
 from tallydock.sinks.files import write_files
@@ -23,7 +24,7 @@ def with_kept(copies: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Add ``kept``: among the files bound for one target, that with the highest key stays there."""
     file = F.struct(*file_key)
     winners = copies.groupBy(TARGET).agg(F.max(file).alias("winner"))
-    return copies.join(winners, TARGET).select(*copies.columns, (file == F.col("winner")).alias("kept"))
+    return skew_join(copies, winners, TARGET).select(*copies.columns, (file == F.col("winner")).alias("kept"))
 
 
 def deliver(copies: DataFrame, payloads: DataFrame, file_key: Sequence[str], root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.numbers import TOTAL, share, total, total_or_zero
 from tallydock.functions.periods import period_year, weeks_since_release
 from tallydock.functions.text import real_code
+from tallydock.operators.joins import skew_join
 from tallydock.operators.video_star import (
     CHANNEL_MEASURES,
     MEASURES,
@@ -117,7 +118,7 @@ def title_details(
 def assemble_report(weekly: DataFrame, details: DataFrame) -> DataFrame:
     """Put each title's details beside its weekly rows. Untitled rows have none."""
     heading = ["genre", "title", "external_code"]
-    rows = weekly.join(details, "title", "left")
+    rows = skew_join(weekly, details, "title", "left")
     return rows.select(*heading, *(column for column in rows.columns if column not in heading))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import parse_finite
+from tallydock.operators.joins import skew_join
 from tallydock.operators.pivot_sheets import SHEET_ROW, is_filled, with_section
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import PivotLayout
@@ -37,7 +38,7 @@ def stack_tables(
     Month rows themselves are left out. A month never carries over into another sheet.
     """
     col_no, text, kind = F.col("col_no"), F.col("cell_text"), F.col("cell_kind")
-    body = cells.where((F.col("row_no") > header_row) & is_filled()).join(columns, SHEET)
+    body = skew_join(cells.where((F.col("row_no") > header_row) & is_filled()), columns, SHEET)
     positions = {
         f"{measure}_{year}": F.get(f"{measure}_columns", index)
         for index, year in enumerate(years)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.file_names import clean_name
 from tallydock.functions.name_weeks import WeekReader, cadence_prefix, week_prefix
 from tallydock.operators.delivery import FAILED
+from tallydock.operators.joins import skew_join
 from tallydock.sources.ledger import ENTRY
 
 _SUMMARY_COUNTS = ("new_files", "copies", "copied_bytes")
@@ -50,7 +51,7 @@ def classify(files: DataFrame, providers: DataFrame, ledger: DataFrame) -> DataF
         files.withColumn("clean_name", clean_name("file_name"))
         .join(watched_folders(providers), "folder", "left")
         .withColumn("matched", F.get(F.filter("patterns", lambda item: name.contains(item["pattern"])), 0))
-        .join(known, ["provider", "clean_name"], "left")
+        .transform(skew_join, known, ["provider", "clean_name"], "left")
         .withColumn("verdict", verdict)
         .drop("patterns", "is_known")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import WeekReader, is_future_week, week_prefix
+from tallydock.operators.joins import skew_join
 from tallydock.sources.mail import ATTACHMENT
 
 MEMBER = [*ATTACHMENT, "member_no"]
@@ -35,7 +36,7 @@ def with_routes(attachments: DataFrame, rules: DataFrame) -> DataFrame:
     It is null for an unknown sender. A sender's rules are one row, so the join multiplies nothing.
     """
     routes = F.filter("rules", lambda rule: F.col("safe_name").contains(rule["pattern"]))["destination"]
-    return attachments.join(rules, "sender", "left").select(*attachments.columns, routes.alias("routes"))
+    return skew_join(attachments, rules, "sender", "left").select(*attachments.columns, routes.alias("routes"))
 
 
 def is_routed() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import or_zero, parse_finite, parse_rounded, ratio, total, total_or_zero
 from tallydock.functions.text import contains_any, looked_up, matching, respelled, trimmed
+from tallydock.operators.joins import skew_join
 from tallydock.operators.ordered import with_running
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import PivotLayout
@@ -156,8 +157,7 @@ def melt_blocks(sheets: PivotSheets, layout: PivotLayout) -> DataFrame:
     )
     block_label = F.coalesce(F.get("starts", F.col("block_no") - 1)["label"], "top_label")
     products = (
-        sheets.labels.where(label.rlike(_CODED_LABEL))
-        .join(blocks.where(F.size("starts") > 0), SHEET)
+        skew_join(sheets.labels.where(label.rlike(_CODED_LABEL)), blocks.where(F.size("starts") > 0), SHEET)
         .withColumn("block_no", F.size(F.filter("starts", lambda start: start["row_no"] <= row_no)))
         .select(*SHEET_ROW, "block_no", block_label.alias("block_label"), label.alias("product_label"))
     )
@@ -191,7 +191,7 @@ def reconcile_subtotals(sheets: PivotSheets, layout: PivotLayout) -> DataFrame:
     amount, label, month = F.col("amount"), F.col("label"), F.col("section.label")
     numbers = sheets.figures.select(*SHEET_ROW, "col_no", parse_rounded(F.col("cell_text")).alias("amount"))
     # A marker row counts in every measure column, even one with no number in or under it.
-    marker_cells = sheets.labels.where(label.isin(*layout.markers)).join(_measure_columns(sheets.columns), SHEET)
+    marker_cells = skew_join(sheets.labels.where(label.isin(*layout.markers)), _measure_columns(sheets.columns), SHEET)
     entries = numbers.unionByName(marker_cells.select(*SHEET_ROW, "col_no"), allowMissingColumns=True)
     sectioned = with_section(entries.join(sheets.labels, SHEET_ROW, "left"), sheets.labels, layout.markers)
 

@@ -9,6 +9,7 @@ from tallydock.functions.name_weeks import MONTHLY_PREFIX
 from tallydock.functions.periods import production_week
 from tallydock.functions.text import extracted, folded, has_text
 from tallydock.operators.containment import join_contained
+from tallydock.operators.joins import skew_join
 from tallydock.runtime.scratch import materialize
 
 # Monthly files have a row of their own, labelled with the provider's name and this suffix.
@@ -79,7 +80,7 @@ def outstanding(tracker: DataFrame, run_date: date) -> DataFrame:
     missing = tracker.where(has_text("row_label") & (week_no <= current) & ~F.col("received").eqNullSafe(True))
     missing = materialize(missing.select("row_id", "row_label", week_no.alias("week_no")), "outstanding")
     weeks = missing.groupBy("row_label").agg(F.count_distinct("week_no").cast("int").alias("weeks_outstanding"))
-    return missing.join(weeks, "row_label").select(
+    return skew_join(missing, weeks, "row_label").select(
         *missing.columns, (current - F.col("week_no")).alias("weeks_overdue"), "weeks_outstanding"
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import skew_join
 from tallydock.operators.keys import with_new_ids
 
 _BOOKING = ["source_id", "day_id"]
@@ -27,7 +28,7 @@ def new_products(records: DataFrame, products: DataFrame, facts: DataFrame) -> D
     Their ids also avoid those that only facts mention, or such facts would gain a product.
     """
     first = F.min(F.struct("file_id", "row_no", "studio", "genre")).alias("first")
-    unknown = records.groupBy(_OFFER).agg(first).join(products, _OFFER, "anti")
+    unknown = records.groupBy(_OFFER).agg(first).join(products.select(_OFFER).distinct(), _OFFER, "anti")
     described = with_new_ids(unknown, "product_id", _OFFER, above=[products, facts]).select(
         "product_id",
         *_OFFER,
@@ -40,5 +41,5 @@ def new_products(records: DataFrame, products: DataFrame, facts: DataFrame) -> D
 def new_facts(records: DataFrame, products: DataFrame, facts: DataFrame, country_id: int) -> DataFrame:
     """One fact per staged record, on the lowest product of its offer, with ids above those in ``facts``."""
     offers = products.groupBy(_OFFER).agg(F.min("product_id").alias("product_id"))
-    sales = records.join(offers, _OFFER).withColumn("country_id", F.lit(country_id))
+    sales = skew_join(records, offers, _OFFER).withColumn("country_id", F.lit(country_id))
     return with_new_ids(sales, "fact_id", ["file_id", "row_no"], above=[facts]).select(facts.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.numbers import total_or_zero
 from tallydock.functions.text import real_code, trimmed, trimmed_or_null
 from tallydock.operators.components import with_linked_group
+from tallydock.operators.joins import skew_join
 from tallydock.sources.tables import Tables
 
 
@@ -20,7 +21,7 @@ def title_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("title").alias("spelling_count")
     )
-    return members.join(groups, "group_id").select("product_id", "group_id", "group_size", "spelling_count")
+    return skew_join(members, groups, "group_id").select("product_id", "group_id", "group_size", "spelling_count")
 
 
 def retail_article_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import TOTAL, share, total_or_zero
 from tallydock.operators.calendar import numbered_weeks
+from tallydock.operators.joins import skew_join
 from tallydock.operators.video_star import MEASURES, sales_by_product, with_week
 from tallydock.plans.report.weekly import weekly_title_sales
 from tallydock.runtime.scratch import materialize
@@ -51,7 +52,7 @@ def _previous_positions(chart: DataFrame, sales: DataFrame) -> DataFrame:
     value, rival_value = F.col("sales_value"), F.col("rival_value")
     not_behind = (rival_value > value) | ((rival_value == value) & (F.col("rival") <= F.col("title")))
     return (
-        rivals.join(materialize(charted, "charted"), ["week_index", "channel"])
+        skew_join(rivals, materialize(charted, "charted"), ["week_index", "channel"])
         .groupBy("week_index", "channel", "title")
         .agg(F.count_if(not_behind).cast("int").alias("previous_position"))
     )

@@ -9,6 +9,7 @@ from tallydock.functions.file_names import clean_name
 from tallydock.functions.name_weeks import WeekReader, folder_week, week_prefix
 from tallydock.operators import folder_intake
 from tallydock.operators.delivery import fingerprint
+from tallydock.operators.joins import skew_join
 from tallydock.plans.intake.folders import providers_in_force
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import RUN_DATE
@@ -58,7 +59,7 @@ def duplicate_drop_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.struct("file_id", "folder", "clean_name")).alias("original"), F.count("*").alias("group_size")
     )
     return (
-        prints.join(groups.where(F.col("group_size") > 1), "sha256")
+        skew_join(prints, groups.where(F.col("group_size") > 1), "sha256")
         .where(F.col("file_id") != F.col("original.file_id"))
         .select(
             "file_id",

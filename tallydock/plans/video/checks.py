@@ -7,7 +7,6 @@ from tallydock.functions.numbers import TOTAL, or_zero
 from tallydock.functions.text import folded
 from tallydock.operators import batches, video_feed
 from tallydock.operators.near_match import nearest_within_one_edit
-from tallydock.operators.slices import slice_owners
 from tallydock.operators.video_feed import WEEK_SLICE
 from tallydock.operators.video_merge import replaced_facts
 from tallydock.plans.video.load import check_video_area
@@ -65,7 +64,7 @@ def vod_restatement_diff(spark: SparkSession, tables_dir: str, *, layout: VideoL
 
     tables = Tables(spark, tables_dir)
     lines = check_video_area(tables, layout).sound().lines
-    owners = materialize(slice_owners(lines.where("is_record"), [*WEEK_SLICE, "day_id"]), "owners")
+    owners = video_feed.week_owners(lines)
     in_file, in_warehouse = [*WEEK_SLICE, "file_id"], ["source_id", "day_id"]
     new = figures(video_feed.titled(lines), in_file, "new")
     old = figures(replaced_facts(tables["video_facts"], tables["video_products"], owners), in_warehouse, "old")

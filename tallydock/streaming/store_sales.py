@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import share, total_or_zero
+from tallydock.operators.joins import salted_join
 from tallydock.operators.video_star import channel_amounts, with_week
 from tallydock.runtime.scratch import materialize
-from tallydock.runtime.sizing import salted_join
 from tallydock.settings import CHANNELS, HOME_COUNTRY
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.tables import Tables
