@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallydock.plans import provider_files
+from tallydock.plans import archive, provider_files
 from tallydock.plans.analysis import identity, lifecycle, market, quality, stock
 from tallydock.plans.intake import configuration, folder_checks, folders, mail, mail_checks, tracking
 from tallydock.plans.report import exports, weekly
@@ -18,6 +18,7 @@ from tallydock.plans.sheets import cells, workbooks
 from tallydock.plans.video import checks as video_checks
 from tallydock.plans.video import from_intake
 from tallydock.plans.video import load as video_load
+from tallydock.runtime.scratch import discarding_scratch
 from tallydock.runtime.session import build_session
 from tallydock.streaming import intake, loads, store_sales
 from tallydock.streaming.runner import CATCH_UP, Pace
@@ -25,7 +26,7 @@ from tallydock.streaming.runner import CATCH_UP, Pace
 _JOB_MODULES = (
     folders, mail, folder_checks, mail_checks, configuration, tracking,
     workbooks, cells,
-    provider_files, retail_load, resume, retail_checks, video_load, from_intake, video_checks,
+    provider_files, retail_load, resume, retail_checks, video_load, from_intake, video_checks, archive,
     weekly, exports, market, lifecycle, quality, identity, stock,
     intake, loads, store_sales,
 )
@@ -47,11 +48,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the top of its result or save all of it."""
     options = vars(_parser().parse_args(arguments))
     job, tables_dir, master, result_path = (options.pop(name) for name in ("job", "tables", "master", "result"))
-    result = jobs()[job](build_session(master), tables_dir, **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show()
+    spark = build_session(master)
+    with discarding_scratch(spark):
+        result = jobs()[job](spark, tables_dir, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show()
 
 
 def _job_options() -> dict[str, tuple[str, dict]]:
@@ -64,6 +67,7 @@ def _job_options() -> dict[str, tuple[str, dict]]:
         "run_dates": ("--run-date", {"type": date.fromisoformat, "nargs": "+", "default": [today]}),
         "run_time": ("--run-time", {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}),
         "retake_changed": ("--retake-changed", {"action": "store_true", "help": "take changed files again"}),
+        "convert_workbooks": ("--convert-workbooks", {"action": "store_true", "help": "also load .xlsx files"}),
         "drop_zeros": ("--drop-zeros", {"action": "store_true", "help": "do not stage records without sales"}),
         "runs": ("--runs", {"type": int, "help": "stop after this many restarts"}),
         "pace": ("--every", {"type": Pace, "default": CATCH_UP, "help": "keep running, e.g. '5 minutes'"}),

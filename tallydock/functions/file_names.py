@@ -37,6 +37,11 @@ def escapes_folder(path: Column) -> Column:
     return path.rlike(r"^/|(^|/)\.\.(/|\z)")
 
 
+def run_stamp(run_time: datetime) -> str:
+    """The minute of a run as it appears in archived names."""
+    return f"{run_time:%Y%m%d%H%M}"
+
+
 def stamped_name(file_name: Column, run_time: datetime) -> Column:
     """``sales.csv`` as ``sales_202408210600.csv``."""
-    return F.concat(replace_all(file_name, {".csv": ""}), F.lit(f"_{run_time:%Y%m%d%H%M}.csv"))
+    return F.concat(replace_all(file_name, {".csv": ""}), F.lit(f"_{run_stamp(run_time)}.csv"))

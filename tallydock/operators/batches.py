@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import stamped_name
@@ -63,9 +63,14 @@ def quarantined(verdicts: DataFrame, files: DataFrame) -> DataFrame:
     return files.select("file_id", "payload").join(lookup_side(rejects(verdicts)), "file_id")
 
 
-def archive_places(verdicts: DataFrame, run_time: datetime) -> DataFrame:
-    """Where each file is archived. In a stopped batch, the name also shows the file's status."""
+def archive_places(verdicts: DataFrame, loaded_folder: str, loaded_name: Column, run_time: datetime) -> DataFrame:
+    """Where each file is archived. All files of a stopped batch go to ``error``, named with their status."""
     stopped = F.col("stop_file_id").isNotNull()
-    name = F.concat_ws("_", F.when(stopped, F.col("status")), stamped_name(F.col("file_name"), run_time))
-    folder = F.concat("folder", F.when(stopped, "/error").otherwise("/Loaded"))
-    return verdicts.select("file_id", "folder", "file_name", folder.alias("archive_folder"), name.alias("archive_name"))
+    name_with_status = F.concat_ws("_", "status", stamped_name(F.col("file_name"), run_time))
+    return verdicts.select(
+        "file_id",
+        "folder",
+        "file_name",
+        F.concat_ws("/", "folder", F.when(stopped, "error").otherwise(loaded_folder)).alias("archive_folder"),
+        F.when(stopped, name_with_status).otherwise(loaded_name).alias("archive_name"),
+    )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import skew_join
+from tallydock.operators.joins import fetch, skew_join
 from tallydock.runtime.scratch import materialize
-from tallydock.runtime.sizing import lookup_side, spread
+from tallydock.runtime.sizing import spread
 from tallydock.sinks.files import write_files
 
 TARGET = ["destination", "target_name"]
@@ -35,7 +35,7 @@ def deliver(copies: DataFrame, payloads: DataFrame, file_key: Sequence[str], roo
     last and read once. ``payloads`` is a stored table with the file key and ``payload``.
     """
     plan = materialize(with_kept(copies, file_key), "copies")
-    loaded = spread(payloads.select(*file_key, "payload"), file_key[0]).join(lookup_side(plan), list(file_key))
+    loaded = fetch(spread(payloads.select(*file_key, "payload"), file_key[0]), plan, file_key)
     to_write = loaded.withColumns({**fingerprint(), "payload": F.when(F.col("kept"), F.col("payload"))})
     status = F.when(F.col("error").isNotNull(), FAILED).when(F.col("kept"), DELIVERED).otherwise(SUPERSEDED)
     return write_files(to_write, root).withColumn("status", status)

@@ -43,7 +43,8 @@ def with_bindings(files: DataFrame, headings: Mapping[str, Sequence[str]], *, la
     top = F.slice("records", 1, F.col("header_row_no"))
     cells = F.flatten(F.transform(top, lambda record: F.transform(record["fields"], entry)))
     nothing_bound = F.create_map().cast("map<string, struct<col_no: int, heading: string>>")
-    return files.withColumn("bindings", F.aggregate(F.reverse(cells) if last_wins else cells, nothing_bound, keep_first))
+    by_precedence = F.reverse(cells) if last_wins else cells
+    return files.withColumn("bindings", F.aggregate(by_precedence, nothing_bound, keep_first))
 
 
 def layout_fault(field_count: int) -> Column:

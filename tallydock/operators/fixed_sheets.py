@@ -39,14 +39,13 @@ def stack_tables(
     """
     col_no, text, kind = F.col("col_no"), F.col("cell_text"), F.col("cell_kind")
     body = skew_join(cells.where((F.col("row_no") > header_row) & is_filled()), columns, SHEET)
-    positions = {
-        f"{measure}_{year}": F.get(f"{measure}_columns", index)
+    number = F.when(kind == "number", parse_finite(text))
+    measures = {
+        f"{measure}_{year}": F.when(col_no == F.get(f"{measure}_columns", index), number)
         for index, year in enumerate(years)
         for measure in ("quantity", "value")
     }
-    figures = body.groupBy(SHEET_ROW).agg(
-        *(F.max(F.when((col_no == at) & (kind == "number"), parse_finite(text))).alias(n) for n, at in positions.items())
-    )
+    figures = body.groupBy(SHEET_ROW).agg(*(F.max(cell).alias(name) for name, cell in measures.items()))
     labels = body.where(col_no == F.col("label_column")).select(*SHEET_ROW, text.alias("label"), kind)
     return (
         with_section(figures.join(labels, SHEET_ROW, "left"), labels, layout.months)
@@ -56,7 +55,7 @@ def stack_tables(
             F.col("label").alias("row_label"),
             kind.alias("label_kind"),
             F.col("section.label").alias("month_name"),
-            *positions,
+            *measures,
         )
     )
 

@@ -1,11 +1,12 @@
-"""Joins in which one key may hold a large part of the rows."""
+"""Joins for hot keys, and for tables of payloads that should not be moved."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.runtime.sizing import fits_broadcast
+from tallydock.runtime.scratch import materialize
+from tallydock.runtime.sizing import fits_broadcast, lookup_side
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,3 +31,21 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: Column, sa
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
     return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def fetch(payloads: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Attach the columns of a large table to a stored list of ``wanted`` rows.
+
+    The first key column rises with arrival and a run mostly wants recent rows, so the scan is told
+    to skip everything before the oldest of them. A short list is broadcast and no payload moves.
+    """
+    oldest = wanted.agg(F.min(key[0])).scalar()
+    return payloads.where(F.col(key[0]) >= oldest).join(lookup_side(wanted), list(key))
+
+
+def except_handled(payloads: DataFrame, handled: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is not in ``handled``. The ids are compared first, without the payloads."""
+    if handled.isEmpty():
+        return payloads
+    pending = materialize(payloads.select(id_column).join(handled, id_column, "anti"), "pending")
+    return fetch(payloads, pending, [id_column])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import WeekReader, basic_mail_week, mail_week
 from tallydock.operators import delivery, mail_intake, tracker
+from tallydock.operators.joins import except_handled
 from tallydock.plans.intake.checklist import Checklist
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import RUN_DATE
@@ -70,7 +71,7 @@ class _MailRun:
         self.files_root = f"{store.root}/files"
         self.rules = sender_rules(tables["intake_rules"])
         handled = store.read("handled_messages", "message_id bigint")
-        self.messages = mail_intake.unseen(tables["mail_messages"]).join(handled, "message_id", "anti")
+        self.messages = except_handled(mail_intake.unseen(tables["mail_messages"]), handled, "message_id")
         self._pending = store.read("pending_attachments", _PENDING_SCHEMA)
 
         attachments = read_attachments(self.messages).select(self._pending.columns).union(self._pending)

@@ -1,15 +1,10 @@
-"""Looking at retail files before a load, and putting them away after it."""
-
-from datetime import datetime
+"""Looking at retail files before a load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallydock.operators import batches, retail_feed, retail_star
 from tallydock.operators.slices import owned_rows
-from tallydock.runtime.scratch import materialize
-from tallydock.runtime.sizing import lookup_side
-from tallydock.settings import RETAIL_LAYOUT, RUN_TIME, RetailLayout
+from tallydock.settings import RETAIL_LAYOUT, RetailLayout
 from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
 
@@ -18,7 +13,8 @@ def validate_retail_files(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, layout: RetailLayout = RETAIL_LAYOUT
 ) -> DataFrame:
     """Check every monthly file, say where each batch would stop, and write the ``rejects``."""
-    verdicts = _verdicts(Tables(spark, tables_dir), layout)
+    tables = Tables(spark, tables_dir)
+    verdicts = retail_feed.validate(tables.files("retail"), tables["calendar_days"], layout)
     with Store(spark, output_root).commit() as out:
         out.replace("rejects", batches.rejects(verdicts))
     return batches.with_batch_status(verdicts).select("file_id", "month_id", "day_id", "fault", "status")
@@ -38,32 +34,3 @@ def retail_restatement_diff(
         tables["retail_products"],
         tables["retail_outlets"],
     )
-
-
-def archive_retail_files(
-    spark: SparkSession,
-    tables_dir: str,
-    *,
-    output_root: str | None = None,
-    run_time: datetime = RUN_TIME,
-    layout: RetailLayout = RETAIL_LAYOUT,
-) -> DataFrame:
-    """Archive the files under stamped names that show how their batch ended.
-
-    ``archive`` is a table of payloads, so files whose names collide are all kept, and
-    ``archive_manifest`` maps old names to new ones. A file is archived only once.
-    """
-    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
-    places = batches.archive_places(batches.with_batch_status(_verdicts(tables, layout)), run_time)
-    places = materialize(places.join(store.read("archive_manifest", "file_id bigint"), "file_id", "anti"), "places")
-    archive = tables.files("retail").select("file_id", "payload").join(lookup_side(places), "file_id")
-    with store.commit() as out:
-        archived = out.append("archive", archive.withColumn("size_bytes", F.octet_length("payload").cast("bigint")))
-        manifest = archived.result().drop("payload")
-        out.append("archive_manifest", manifest)
-    return store.read("archive_manifest", manifest.schema).drop("folder", "file_name")
-
-
-def _verdicts(tables: Tables, layout: RetailLayout) -> DataFrame:
-    lines = retail_feed.read_lines(tables.files("retail"), layout)
-    return materialize(retail_feed.judge_files(lines, tables["calendar_days"]), "retail-verdicts")

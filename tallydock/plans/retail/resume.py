@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators import retail_feed
 from tallydock.operators.batches import CheckedFeed, quarantined, with_run_numbers
+from tallydock.operators.joins import except_handled
 from tallydock.plans.retail.monthly_facts import MonthlyFacts
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import RETAIL_LAYOUT, RetailLayout
@@ -33,7 +34,7 @@ def resume_retail_load(
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     monthly = MonthlyFacts(store)
     progress = store.read("file_progress", _PROGRESS_SCHEMA)
-    files = tables.files("retail").join(progress, "file_id", "anti")
+    files = except_handled(tables.files("retail"), progress, "file_id")
 
     lines = materialize(retail_feed.read_lines(files, layout), "retail-lines")
     verdicts = with_run_numbers(materialize(retail_feed.judge_files(lines, tables["calendar_days"]), "retail-verdicts"))

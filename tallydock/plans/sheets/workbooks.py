@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import fixed_point
-from tallydock.functions.text import csv_field
 from tallydock.operators import fixed_sheets, pivot_sheets
+from tallydock.operators.sheet_csv import convert_to_csv
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import BRAND_SHEETS, FIXED_HEADER_ROW, FIXED_YEARS, PIVOT_LAYOUT, PivotLayout
 from tallydock.sinks.exports import csv_writer
@@ -94,40 +94,16 @@ def tidy_workbooks_fixed(
 def convert_workbooks_to_csv(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Convert each workbook's first sheet to CSV, the form in which the loaders read deliveries.
 
-    Writes ``csv/<folder>/<name>_<file_id>.csv`` below the output root, their ``manifest`` and
+    Writes ``csv/<folder>/<file_id>/<name>.csv`` below the output root, their ``csv_manifest`` and
     ``unreadable_files``. Returns the records, empty rows included.
     """
-    files, store = Tables(spark, tables_dir).files("workbook"), Store(spark, output_root)
-    workbooks = read_workbooks(files, lambda sheet_no, name: sheet_no == 0)
-    records = materialize(_csv_records(workbooks.cells), "csv-records")
-
-    # One sheet's text goes back into one value, just as it came out of one.
-    lines = F.sort_array(F.collect_list(F.struct("row_no", F.concat("csv_record", F.lit("\n")).alias("line"))))
-    texts = records.groupBy("file_id").agg(F.array_join(lines["line"], "").alias("text"))
-    stem = F.regexp_replace("file_name", r"(?i)\.xlsx\z", "")
-    csv_files = files.join(workbooks.unreadable, "file_id", "anti").join(texts, "file_id", "left").select(
-        "file_id",
-        F.col("folder").alias("destination"),
-        F.format_string("%s_%d.csv", stem, "file_id").alias("target_name"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("payload"),
-    )
+    conversion, store = convert_to_csv(Tables(spark, tables_dir).files("workbook")), Store(spark, output_root)
+    destination = F.concat_ws("/", "folder", "file_id").alias("destination")
+    csv_files = conversion.files.select("file_id", destination, F.col("file_name").alias("target_name"), "payload")
     with store.commit() as out:
-        out.replace("manifest", write_files(csv_files, f"{store.root}/csv"))
-        out.replace("unreadable_files", workbooks.unreadable)
-    return records
-
-
-def _csv_records(cells: DataFrame) -> DataFrame:
-    """For one sheet per workbook: every row up to the last filled one, padded to the sheet's width."""
-    filled = cells.where(pivot_sheets.is_filled()).withColumnRenamed("workbook_id", "file_id")
-    by_column = F.map_from_entries(F.collect_list(F.struct("col_no", csv_field(F.col("cell_text")))))
-    rows = filled.groupBy("file_id", "row_no").agg(by_column.alias("fields"))
-    extents = filled.groupBy("file_id").agg(F.max("row_no").alias("last_row"), F.max("col_no").alias("last_column"))
-    grid = extents.withColumn("row_no", F.explode(F.sequence(F.lit(1), "last_row")))
-    padded = F.transform(F.sequence(F.lit(0), "last_column"), lambda col_no: F.try_element_at("fields", col_no))
-    return grid.join(rows, ["file_id", "row_no"], "left").select(
-        "file_id", "row_no", F.array_join(padded, ",", "").alias("csv_record")
-    )
+        out.replace("csv_manifest", write_files(csv_files, f"{store.root}/csv"))
+        out.replace("unreadable_files", conversion.unreadable)
+    return conversion.records
 
 
 def _skipped(verdicts: DataFrame) -> DataFrame:

@@ -21,9 +21,7 @@ def validate_vod_files(
 ) -> DataFrame:
     """Check every weekly file, give its scope and control totals, and write the ``rejects``."""
     tables = Tables(spark, tables_dir)
-    lines = video_feed.read_lines(tables.files("video"), layout)
-    lines = video_feed.resolve_lines(lines, tables["video_sources"], tables["calendar_days"])
-    verdicts = materialize(video_feed.judge_files(lines), "video-verdicts")
+    verdicts = video_feed.validate(tables.files("video"), tables["video_sources"], tables["calendar_days"], layout)
     with Store(spark, output_root).commit() as out:
         out.replace("rejects", batches.rejects(verdicts))
     return batches.with_batch_status(verdicts).select(

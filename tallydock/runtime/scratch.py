@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The scratch tables written inside the innermost `discarding_scratch` block.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the checkpoint directory that nothing has used yet."""
@@ -22,6 +28,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_work_folder(spark, f"scratch/{spark.sparkContext.applicationId}/{purpose}")
     rows.write.parquet(path)
+    _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -30,12 +37,28 @@ def materialize_all(**by_purpose: DataFrame) -> list[DataFrame]:
     spark = next(iter(by_purpose.values())).sparkSession
     with ThreadPoolExecutor(len(by_purpose)) as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(materialize), rows, purpose)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(materialize), rows, purpose)
             for purpose, rows in by_purpose.items()
         ]
     return [result.result() for result in running]
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch tables that `materialize` created inside it, and nothing else.
+
+    A job's result may read from them, so consume it inside the block.
+    """
+    created: list[str] = []
+    outer = _written.set(created)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, created):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

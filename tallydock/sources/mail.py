@@ -22,6 +22,9 @@ ATTACHMENT = ["message_id", "attachment_no"]
 _ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[^?]*\?="
 _ENCODED_WORDS = re.compile(rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*")
 
+# What the parser raises on contradictory parameters, nonsense character sets and endless nesting.
+_GARBLED = (TypeError, ValueError, RecursionError)
+
 
 def read_attachments(messages: DataFrame, *, with_payload: bool = True) -> DataFrame:
     """``(message_id, sender, attachment_no, attachment_name, payload, safe_name)``.
@@ -57,7 +60,7 @@ def _parts(with_payload: bool, raw_message: bytes) -> Iterator[tuple]:
         message = message_from_bytes(raw_message, policy=_PlainHeaders())
         leaves = [part for part in message.walk() if not part.is_multipart() and "content-disposition" in part]
         sender = _sender(message)
-    except RecursionError:
+    except _GARBLED:
         sender, leaves = None, []
     attachments = [(name, part) for part in leaves if (name := _name(part))]
     for number, (name, part) in enumerate(attachments, start=1):
@@ -73,8 +76,11 @@ def _sender(message: Message) -> str | None:
 
 
 def _name(part: Message) -> str:
-    written = part.get_param("filename", header="content-disposition") or part.get_param("name") or ""
-    name = collapse_rfc2231_value(written) if isinstance(written, tuple) else written
+    try:
+        written = part.get_param("filename", header="content-disposition") or part.get_param("name") or ""
+        name = collapse_rfc2231_value(written) if isinstance(written, tuple) else written
+    except _GARBLED:
+        return ""
     return _ENCODED_WORDS.sub(_decoded_words, name).encode(errors="replace").decode()
 
 

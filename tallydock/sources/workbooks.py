@@ -61,7 +61,8 @@ def _decode(wanted: SheetFilter, payload: bytes) -> list[tuple]:
             for sheet_no, (name, part) in enumerate(tabs):
                 cells.append((sheet_no, name, 0, 0, None, None, None))
                 if wanted(sheet_no, name):
-                    cells += [(sheet_no, name, *cell, None) for cell in _filled_cells(package, part, shared_strings)]
+                    filled = dict(_filled_cells(package, part, shared_strings))
+                    cells += [(sheet_no, name, *address, *value, None) for address, value in filled.items()]
     except _DAMAGE as error:
         return [(None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
     return cells
@@ -82,7 +83,7 @@ def _contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str
 
 
 def _filled_cells(package: zipfile.ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple]:
-    """Rows and cells without an address follow the one before."""
+    """Pairs of address and value. Rows and cells without an address follow the one before."""
     row_no = 0
     for row in _elements(package, part, "row"):
         row_no, col_no = int(row.get("r", row_no + 1)), -1
@@ -92,7 +93,7 @@ def _filled_cells(package: zipfile.ZipFile, part: str, shared_strings: list[str]
                 raise ValueError(f"{part} has a cell outside any sheet")
             text, kind = _cell_value(cell, shared_strings)
             if text:
-                yield row_no, col_no, text, kind
+                yield (row_no, col_no), (text, kind)
 
 
 def _cell_value(cell: Element, shared_strings: list[str]) -> tuple[str, str]:

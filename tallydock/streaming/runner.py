@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallydock.runtime.scratch import discarding_scratch
 from tallydock.sinks.store import Commit, Store
 
 
@@ -41,7 +42,7 @@ def run_stream(
             # Stateful steps only save their state for a batch that is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as out:
+        with discarding_scratch(store.spark), store.commit(label) as out:
             handle(batch, out)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -178,7 +178,8 @@ def xlsx(sheets: dict[str, str], shared_strings: str = "") -> bytes:
             tabs += f'<sheet name={quoteattr(name)} r:id="r{part_no}"/>'
             links += f'<Relationship Id="r{part_no}" Type="{relations}/worksheet" Target="/{part}"/>'
             package.writestr(part, f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
-        package.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{relations}"><sheets>{tabs}</sheets></workbook>')
+        workbook = f'<workbook {main} xmlns:r="{relations}"><sheets>{tabs}</sheets></workbook>'
+        package.writestr("xl/workbook.xml", workbook)
         package.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         package.writestr("xl/sharedStrings.xml", f"<sst {main}>{shared_strings}</sst>")
     return content.getvalue()

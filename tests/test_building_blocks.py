@@ -1,7 +1,7 @@
 import random
-from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallydock.operators.containment import join_contained
 from tallydock.operators.keys import with_new_ids
 from tallydock.operators.ordered import with_running
-from tallydock.runtime.scratch import materialize, new_work_folder
+from tallydock.runtime.scratch import discarding_scratch, materialize, materialize_all, new_work_folder
 from tallydock.runtime.tasks import flat_map
 from tallydock.sinks.files import write_files
 from tallydock.sinks.store import Store
@@ -46,23 +46,34 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def test_work_folders_lie_in_the_checkpoint_directory_and_a_cluster_must_name_one():
-    def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
-    assert new_work_folder(cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x").startswith("hdfs://shared/tallydock/")
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs://shared/"})
+    assert new_work_folder(configured, "x").startswith("hdfs://shared/tallydock/")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        new_work_folder(cluster({}), "x")
+        new_work_folder(SimpleNamespace(sparkContext=cluster, conf={}), "x")
+
+
+def test_only_scratch_tables_made_inside_a_block_are_discarded(spark):
+    def exists(table):
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    earlier = materialize(spark.range(3), "earlier")
+    with discarding_scratch(spark):
+        inside = [materialize(earlier, "one"), *materialize_all(two=earlier, three=earlier)]
+        assert all(map(exists, inside))
+    assert exists(earlier) and not any(map(exists, inside))
 
 
 def test_running_aggregates_cross_stretches(spark):
-    draw = random.Random(1)
-    groups = {group: [(at, draw.randrange(9)) for at in sorted(draw.sample(range(-40, 200), 60))] for group in "ab"}
-    rows = spark.createDataFrame([(group, *row) for group in groups for row in groups[group]], "g string, at int, n long")
-    summed = with_running(rows, "so_far", F.sum, F.col("n"), group=["g"], position="at", span=7)
-    expected = [
-        (group, *row, so_far) for group, own in groups.items() for row, so_far in zip(own, accumulate(n for _, n in own))
-    ]
-    assert_rows(summed, expected)
+    draw, expected = random.Random(1), []
+    for group in "ab":
+        so_far = None
+        for position in sorted(draw.sample(range(-40, 200), 60)):
+            value = draw.choice([None, None, None, 1, 5])
+            so_far = so_far if value is None else (so_far or 0) + value
+            expected.append((group, position, value, so_far))
+    rows = spark.createDataFrame([row[:3] for row in expected], "g string, at int, n long")
+    assert_rows(with_running(rows, "so_far", F.sum, F.col("n"), group=["g"], position="at", span=7), expected)
 
 
 def test_new_ids_are_unique_nearly_dense_and_independent_of_partitioning(spark):
@@ -93,8 +104,8 @@ def test_flat_map_keeps_rows_with_their_origin_across_batches(spark):
 
 
 def test_no_name_leads_out_of_its_destination(spark, tmp_path):
-    targets = [("../up", "a"), ("/etc", "a"), ("d", "../../a"), ("d", ".."), ("d", ""), ("d", "nul\0"), ("d", "é" * 200),
-               ("d", "é" * 201), ("d", "plain.gz")]
+    targets = [("../up", "a"), ("/etc", "a")]
+    targets += [("d", name) for name in ("../../a", "..", "", "nul\0", "é" * 200, "é" * 201, "./plain.gz")]
     files = [(*target, bytes([number])) for number, target in enumerate(targets)]
     copies = spark.createDataFrame(files, "destination string, target_name string, payload binary")
     written = write_files(copies, str(tmp_path / "a/root")).collect()

@@ -23,6 +23,7 @@ def test_running_a_job(spark, tmp_path):
     rules = rule_rows(("folder", "Ann", provider("Weekly", [("in", "inbox")])))
     tables = write_tables(tmp_path, intake_rules=rules, share_files=[ledger(0, "Ann"), drop(1, "a.csv")])
     output, result = tmp_path / "out", str(tmp_path / "result")
-    main(["ingest_folders_full", "--tables", tables, "--output", str(output), "--run-date=2025-01-08", "--result", result])
+    options = ["--tables", tables, "--output", str(output), "--run-date", "2025-01-08", "--result", result]
+    main(["ingest_folders_full", *options])
     assert files_below(output / "files") == {"inbox/20255201__a.csv": b"x"}
     assert_rows(spark.read.parquet(result).select("file_id", "kept"), [(1, True)])

@@ -48,7 +48,8 @@ def applied(spark, function, values, kind="string"):
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (text.trimmed, {"\t\xa0a b\N{EM SPACE}\r\n": "a b", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}", None: None}),
+        (text.trimmed, {"\t\xa0a b\N{EM SPACE}\r\n": "a b", None: None}),
+        (text.trimmed, {"\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"}),
         (text.has_text, {"a": True, " \xa0": False, None: False}),
         (text.real_code, {"000": None, "": None, "0010": "0010", None: None}),
         (text.csv_field, {" a;b ": " a;b ", 'a"b': '"a""b"', "a\r": '"a\r"'}),
@@ -62,7 +63,7 @@ def applied(spark, function, values, kind="string"):
             {"-0.00005": Decimal("-0.0001"), "+007": 7, "1." + "4" * 60: Decimal("1.4444"), "9" * 13 + ".99995": 10**13}
             | dict.fromkeys(["", "-", "1.", ".5", "1e3", "1\n", "٣", "1" * 14, None]),
         ),
-        (numbers.parse_french_amount, {"1 234,50": Decimal("1234.5"), "- 1.5": -1.5, "1\xa0234": None, "1.234,5": None}),
+        (numbers.parse_french_amount, {"1 234,50": 1234.5, "- 1.5": -1.5, "1\xa0234": None, "1.234,5": None}),
         (numbers.parse_finite, {"1E-3": 0.001, "5.": 5.0} | dict.fromkeys(["NaN", "-1e999", "1d", "0x1", "Infinity"])),
         (periods.week_id_from_text, {"202433": 20245233} | dict.fromkeys(["20243", "2024333", "+20243", "002433", ""])),
         (periods.month_id_from_file_name, {"20241203_.CSV": 20241203, "20241200_a.csv": None, "19991203_a.csv": None}),

@@ -46,7 +46,8 @@ ODD_SHEETS = {
     "Delmyr ": TOP + [
         ["7 - Before any month", 1, 1], ["May", None, 3], ["8 - Text", "n/a", Number("1E-3")], [None, 1, 1],
         ["June"], ["May"], ["9 - Huge", Number("1e13"), Number("9999999999999.99996")], [3.5, 1, 1],
-        ["10 - Odd", Number("NaN"), Number("1e999"), Number(".5"), Number("-0.00005")], ["Hovedtotal"], ["11 - x", 1, 1],
+        ["10 - Odd", Number("NaN"), Number("1e999"), Number(".5"), Number("-0.00005")],
+        ["Hovedtotal"], ["11 - x", 1, 1],
     ],
     "Èlvorra": TOP + [[], ["1 - No label above", 1, 1], ["March", 1, 1], ['2 - "a", b\nc', 0, -1]],
     "No marker": TOP + [["1 - Alone", 1, 1]],
@@ -260,7 +261,7 @@ def test_converting_to_csv(spark, tables_dir, tmp_path):
         workbooks.convert_workbooks_to_csv(spark, tables_dir, output_root=str(tmp_path)),
         [(file_id, *numbered) for file_id, lines in texts.items() for numbered in enumerate(lines, start=1)],
     )
-    manifest = Store(spark, str(tmp_path)).read("manifest").collect()
+    manifest = Store(spark, str(tmp_path)).read("csv_manifest").collect()
     written = {row.file_id: (tmp_path / "csv" / row.stored_path).read_bytes().decode() for row in manifest}
     assert written == {file_id: "".join(line + "\n" for line in lines) for file_id, lines in texts.items()}
     assert_unreadable_files_listed(spark, tables_dir, tmp_path)
