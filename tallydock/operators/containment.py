@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.runtime.sizing import lookup_side, shuffle_width
+from tallydock.runtime.sizing import lookup_side, over_all_cores
 
 
 def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_column: str) -> DataFrame:
@@ -19,7 +19,7 @@ def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_col
         rows.select(text_column)
         .distinct()
         .select(text_column, text_id.alias("_text_id"), lengths.alias("_lengths"))
-        .repartition(shuffle_width(rows), "_text_id")
+        .transform(over_all_cores, "_text_id")
         .withColumn("_length", F.explode_outer("_lengths"))
         .where(length <= F.length(text))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.runtime.sizing import shuffle_width
+from tallydock.runtime.sizing import over_all_cores
 
 _DIGEST_LENGTH = 64
 
@@ -22,11 +22,9 @@ def nearest_within_one_edit(queries: DataFrame, catalogue: DataFrame) -> DataFra
     length = F.length(text)
     remainder = _compact(F.when(hole == 0, text).otherwise(F.overlay(text, F.lit(""), hole, F.lit(1))))
 
-    # Few texts make many keys, so these stages must not be sized by their input.
-    tasks = shuffle_width(catalogue)
     entries = catalogue.groupBy("text").agg(F.min("id").alias("id"))
     index = (
-        entries.repartition(tasks, "id")
+        over_all_cores(entries, "id")
         .withColumn("hole", F.explode(F.sequence(F.lit(0), length)))
         .groupBy("hole", remainder.alias("rest"))
         .agg(F.min("id").alias("id"))
@@ -39,8 +37,7 @@ def nearest_within_one_edit(queries: DataFrame, catalogue: DataFrame) -> DataFra
     character_added = probe(F.lit(0), remainder)
     character_lost = probe(hole, _compact(text))
     near = (
-        queries.join(entries, "text", "anti")
-        .repartition(tasks, "text")
+        over_all_cores(queries.join(entries, "text", "anti"), "text")
         .withColumn("hole", F.explode(F.sequence(F.lit(1), length + 1)))
         .select("text", F.inline(F.array(character_changed, character_added, character_lost)))
         .join(index.hint("merge"), ["hole", "rest"])

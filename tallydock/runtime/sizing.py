@@ -39,6 +39,11 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(tasks, key)
 
 
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """One task per core, for a step whose work is far larger than its input, by which Spark would size it."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return _sql_settings(rows).numShufflePartitions()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.runtime.filesystem import SharedFolder, is_plain_name
-from tallydock.runtime.sizing import shuffle_width
+from tallydock.runtime.sizing import over_all_cores
 from tallydock.runtime.tasks import flat_map
 
 
@@ -20,7 +20,7 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
 
     A folder that does not exist there gives one row with a null name.
     """
-    distinct = folders.select("folder").distinct().repartition(shuffle_width(folders), "folder")
+    distinct = over_all_cores(folders.select("folder").distinct(), "folder")
     names = partial(_names, SharedFolder(root))
     return flat_map(distinct, names, arguments=["folder"], keep=["folder"], returns="file_name string")
 
@@ -28,7 +28,7 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
 def read_listed(listing: DataFrame, root: str) -> DataFrame:
     """``(folder, file_name, payload)``. Files are shared out one by one, however full a folder is."""
     path = ["folder", "file_name"]
-    files = listing.where(F.col("file_name").isNotNull()).repartition(shuffle_width(listing), *path)
+    files = over_all_cores(listing.where(F.col("file_name").isNotNull()), *path)
     return flat_map(files, partial(_content, SharedFolder(root)), arguments=path, keep=path, returns="payload binary")
 
 

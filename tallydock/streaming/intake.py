@@ -76,7 +76,7 @@ def run_mail_stream(tables: Tables, store: Store, run_date: date, pace: Pace = C
     """Append unseen mail's attachments to ``deliveries``, or to ``pending`` if their week is still to come.
 
     A stream cannot read a message twice, so each run first releases what has become due in
-    ``pending``, even if no mail has arrived.
+    ``pending``, even if no mail has arrived. A run keeps its date: restart a continuous one weekly.
     """
     current = production_week(run_date)
     is_due = (F.col("week_year") < current.year) | (F.col("week_no") <= current.number)

@@ -9,12 +9,11 @@ from tallydock.runtime.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
-# `odd` has extra nulls, repeated rows and repeated keys.
-SAMPLE_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,odd").split(",")
+SAMPLE_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01").split(",")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
@@ -27,15 +26,12 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    session._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
+    session._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return session
 
 
 def _sample_folder(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.is_dir():
-        pytest.skip(f"{folder} is not there")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")

@@ -23,9 +23,49 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    """Tables drawn from few values, so that nulls, ties, repeats, refunds and unknown ids all meet."""
+    draw = random.Random(11)
+
+    def drawn(id_column, count, **choices):
+        return [
+            {id_column: row_id} | {name: draw.choice(values) for name, values in choices.items()}
+            for row_id in range(count)
+        ]
+
+    amounts = [None, 0, 1, 1, 2, -1, "0.0001"]
+    days = [None, 19990101, 20211227, 20220103, 20220104, 20220110, 20220131, 20220704, 20230102]
+    titles = [None, "", " ", "É", "é", "Z", "🎬", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", *"abcdefghijkl"]
+    return write_tables(
+        tmp_path_factory.mktemp("odd_analysis"),
+        video_sources=drawn("source_id", 4, source_name=[None, "canal"]),
+        video_products=drawn(
+            "product_id", 150, title=titles, distributor=[None, "HELIOR", "MAJOR01", "Indie"],
+            release_week=[None, 2022, 20215253, 20225201, 20225202], channel=[None, "est", "EST", "EST", "VOD"],
+            display_category=[None, "Film", "Film"],
+        ),
+        video_facts=drawn(
+            "fact_id", 8000, product_id=[None, *range(155)], source_id=[None, 1, 3, 9], day_id=days,
+            country_id=[None, 1, 1, 2], sales_volume=amounts, sales_value=amounts,
+        ),
+        retail_outlets=drawn(
+            "outlet_id", 12, source_name=["A", "A_STOCK", "A_STOCK_STOCK", "_STOCK"], outlet_code=[None, "X", "X "]
+        ),
+        retail_products=drawn(
+            "product_id", 30, source_name=["A", "B"], ean=[None, None, None, "", " 00", "01", "1 ", "1", "M1"],
+            material_code=[None, None, None, "", "0", " m1", "M1", "ß", "SS", "1"],
+        ),
+        retail_facts=drawn(
+            "fact_id", 400, day_id=days[:3], outlet_id=[None, *range(14)], product_id=[None, 0, 1, 2, 3, 99],
+            sales_volume=amounts, stock_volume=amounts,
+        ),
+    )
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_matches_sql_on_samples(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, job.__name__)
+def test_matches_sql(spark, tables_dir, job):
+    assert_matches_sql(job(spark, tables_dir), tables_dir, job.__name__)
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -42,9 +82,9 @@ def test_gaps_run_across_the_year_end(spark, tmp_path):
     assert_rows(quality.store_week_gaps(spark, tables), [(1, 1, 20205253, 20215201, 2, None)])
 
 
-def test_title_estimates_are_close(spark, sample_dir):
-    exact = run_sql(sample_dir, sql_statement("exact_titles_per_store")).to_pylist()
-    found = {(row.source_id, row.week_id): row for row in market.approx_titles_per_store(spark, sample_dir).collect()}
+def test_title_estimates_are_close(spark, tables_dir):
+    exact = run_sql(tables_dir, sql_statement("exact_titles_per_store")).to_pylist()
+    found = {(row.source_id, row.week_id): row for row in market.approx_titles_per_store(spark, tables_dir).collect()}
     assert len(found) == len(exact)
     for truth in exact:
         row = found[truth["source_id"], truth["week_id"]]
@@ -52,14 +92,14 @@ def test_title_estimates_are_close(spark, sample_dir):
         assert abs(row.title_estimate - truth["title_count"]) <= max(2, 0.05 * truth["title_count"])
 
 
-def test_price_quantiles_are_close_in_rank(spark, sample_dir):
-    channels = {product["product_id"]: product["channel"] for product in read_rows(sample_dir, "video_products")}
+def test_price_quantiles_are_close_in_rank(spark, tables_dir):
+    channels = {product["product_id"]: product["channel"] for product in read_rows(tables_dir, "video_products")}
     prices = defaultdict(list)
-    for fact in read_rows(sample_dir, "video_facts"):
+    for fact in read_rows(tables_dir, "video_facts"):
         channel, volume, value = channels.get(fact["product_id"]), fact["sales_volume"] or 0, fact["sales_value"] or 0
         if fact["source_id"] is not None and channel in ("EST", "VOD") and volume > 0 and value > 0:
             prices[fact["source_id"], channel].append(float(value) / float(volume))
-    rows = quality.approx_unit_price_quantiles(spark, sample_dir).collect()
+    rows = quality.approx_unit_price_quantiles(spark, tables_dir).collect()
     assert len(rows) == len(prices)
     for row in rows:
         ordered = sorted(prices[row.source_id, row.channel])
@@ -159,17 +199,17 @@ def test_component_roots_of_a_random_graph(spark, no_broadcast):
     assert_rows(found, [(node, lowest) for node, lowest in root.items() if node != lowest])
 
 
-def test_article_groups_on_samples(spark, sample_dir):
-    products = read_rows(sample_dir, "retail_products")
+def test_article_groups(spark, tables_dir):
+    products = read_rows(tables_dir, "retail_products")
     group = linked_groups(
         {p["product_id"]: [code(p["ean"]), code((p["material_code"] or "").upper())] for p in products}
     )
     sources, volume = defaultdict(list), defaultdict(int)
     for product in products:
         sources[group[product["product_id"]]].append(product["source_name"])
-    for fact in read_rows(sample_dir, "retail_facts"):
+    for fact in read_rows(tables_dir, "retail_facts"):
         volume[group.get(fact["product_id"])] += fact["sales_volume"] or 0
     assert_rows(
-        identity.retail_article_groups(spark, sample_dir),
+        identity.retail_article_groups(spark, tables_dir),
         [(article, len(names), len(set(names)), volume[article]) for article, names in sources.items()],
     )
