@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 
 from tallydock.operators import tracker
 from tallydock.sinks.store import Commit, Store
-from tallydock.sources.tables import SCHEMAS, Tables
+from tallydock.sources.tables import Tables
 
 
 class Checklist:
     """The tracker as earlier runs left it, or as the input tables have it before the first."""
 
     def __init__(self, tables: Tables, store: Store):
-        name = "tracker_rows"
-        self.rows = store.read(name, SCHEMAS[name]) if store.has(name) else tables[name]
+        self.rows = store.read_or("tracker_rows", tables["tracker_rows"])
 
     def tick(self, out: Commit, deliveries: DataFrame, row_ids: DataFrame) -> Future[DataFrame]:
         """Write ``tracker_rows`` with these rows ticked, and ``missing_tabs``: deliveries without a tab."""

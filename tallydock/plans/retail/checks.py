@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators import batches, retail_feed, retail_star
-from tallydock.operators.slices import owned_rows
+from tallydock.operators.slices import slice_owners
 from tallydock.settings import RETAIL_LAYOUT, RetailLayout
 from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
@@ -25,10 +25,10 @@ def retail_restatement_diff(
 ) -> DataFrame:
     """Preview a reload: the sales that each source and month's newest sound file adds, removes or changes."""
     tables = Tables(spark, tables_dir)
-    sound = retail_feed.check_files(tables.files("retail"), tables["calendar_days"], layout).sound()
-    claims = sound.verdicts.withColumnRenamed("folder", "source_name")
+    feed = retail_feed.check_files(tables.files("retail"), tables["calendar_days"], layout)
+    claims = retail_feed.month_claims(feed.verdicts)
     return retail_star.sales_differences(
-        owned_rows(retail_feed.readings(sound), claims, retail_star.FACT_SLICE),
+        retail_feed.readings(feed.lines, slice_owners(claims, retail_star.FACT_SLICE)),
         claims,
         tables["retail_facts"],
         tables["retail_products"],

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame
 from tallydock.functions.numbers import or_zero
 from tallydock.operators import retail_feed
 from tallydock.operators.batches import CheckedFeed
-from tallydock.operators.retail_feed import RETAIL_MEASURES
+from tallydock.operators.retail_feed import MONTH_SLICE, RETAIL_MEASURES
 from tallydock.operators.slices import owned_rows, slice_owners
 from tallydock.sinks.store import Commit, Store
 
-_SLICE = ["source_name", "month_id"]
-_CLAIMS_SCHEMA = "source_name string, month_id int, file_id bigint"
+_CLAIMS_SCHEMA = "source_name string, month_id int, day_id bigint, file_id bigint"
 _FACTS_SCHEMA = f"""
-    {_CLAIMS_SCHEMA}, day_id bigint, row_no int, product_code string, outlet_code string,
+    {_CLAIMS_SCHEMA}, row_no int, product_code string, outlet_code string,
     sales_volume decimal(18,4), sales_value decimal(18,4), stock_volume decimal(18,4)"""
 
 
@@ -22,24 +21,23 @@ class MonthlyFacts:
     def __init__(self, store: Store):
         self._store = store
 
-    def load(self, out: Commit, sound: CheckedFeed) -> None:
-        """Add sound files. The readings of a file that is already outdated are not written at all."""
-        claims = retail_feed.month_claims(sound.verdicts)
-        live = owned_rows(retail_feed.readings(sound), claims.unionByName(self._claims()), _SLICE)
-        out.append("monthly_facts", live, partition_by="month_id")
+    def load(self, out: Commit, feed: CheckedFeed) -> None:
+        """Add the sound files. The readings of a file that is already outdated are not written at all."""
+        claims = retail_feed.month_claims(feed.verdicts)
+        newest = owned_rows(claims, claims.unionByName(self._claims()), MONTH_SLICE)
+        out.append("monthly_facts", retail_feed.readings(feed.lines, newest), partition_by="month_id")
         out.append("month_claims", claims)
 
     def facts(self) -> DataFrame:
         """The current readings."""
-        return owned_rows(self._fact_log(), self._claims(), _SLICE)
+        return owned_rows(self._fact_log(), self._claims(), MONTH_SLICE)
 
     def totals(self) -> DataFrame:
         """One row per source and month with its file and that file's counts and sums, 0 without readings."""
         totals = self._fact_log().groupBy("file_id").agg(*retail_feed.reading_totals())
-        months = slice_owners(self._claims(), _SLICE).join(totals, "file_id", "left")
-        return months.fillna(0, ["sales_facts", "stock_facts"]).select(
-            *_SLICE, "file_id", "sales_facts", "stock_facts", *(or_zero(name).alias(name) for name in RETAIL_MEASURES)
-        )
+        months = slice_owners(self._claims(), MONTH_SLICE).join(totals, "file_id", "left")
+        counts, sums = ["sales_facts", "stock_facts"], (or_zero(name).alias(name) for name in RETAIL_MEASURES)
+        return months.fillna(0, counts).select(*MONTH_SLICE, "file_id", *counts, *sums)
 
     def _fact_log(self) -> DataFrame:
         return self._store.read("monthly_facts", _FACTS_SCHEMA)

@@ -43,7 +43,7 @@ def resume_retail_load(
     earlier_runs = progress.agg(F.coalesce(F.max("run_no"), F.lit(0))).scalar()
     handled = materialize(verdicts.withColumn("run_no", F.col("run_no") + earlier_runs), "handled-files")
     with store.commit() as out:
-        monthly.load(out, CheckedFeed(handled, lines).sound())
+        monthly.load(out, CheckedFeed(handled, lines))
         out.append("quarantine", quarantined(handled, files))
         out.append("file_progress", handled.select("file_id", "run_no", "fault"))
 

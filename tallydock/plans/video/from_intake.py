@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallydock.operators import delivery, video_feed
 from tallydock.operators.delivery import TARGET
+from tallydock.operators.joins import fetch
 from tallydock.operators.keys import with_new_ids
 from tallydock.plans.intake.folders import FolderRun
 from tallydock.runtime.scratch import materialize
-from tallydock.runtime.sizing import lookup_side
+from tallydock.runtime.sizing import spread
 from tallydock.settings import RUN_DATE, VIDEO_LAYOUT, VideoLayout
 from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
@@ -38,7 +39,7 @@ def intake_to_vod_staging(
     payloads = run.files.select("file_id", "payload")
     with run.store.commit() as out:
         deliveries = _video_deliveries(run.deliver(out))
-        as_files = payloads.join(lookup_side(deliveries), "file_id").select(
+        as_files = fetch(spread(payloads, "file_id"), deliveries, ["file_id"]).select(
             F.col("delivery_id").alias("file_id"),
             F.col("delivery_id").alias("batch_id"),
             F.substr("destination", F.lit(len(_VIDEO_DESTINATION) + 1)).alias("folder"),
@@ -54,7 +55,7 @@ def intake_to_vod_staging(
         verdicts = feed.verdicts.select("file_id", "fault", "fault_row_no", *video_feed.CONTROL_TOTALS)
         outcomes = out.append("video_deliveries", by_delivery(verdicts)).result()
         faulty = outcomes.where(F.col("fault").isNotNull()).drop(*video_feed.CONTROL_TOTALS)
-        out.append("quarantine", payloads.join(lookup_side(faulty), "file_id"))
+        out.append("quarantine", fetch(payloads, faulty, ["file_id"]))
     return outcomes.drop("fault_row_no").withColumnRenamed("titled_rows", "staged_rows")
 
 

@@ -13,6 +13,9 @@ class SharedFolder:
 
     def __init__(self, root: str):
         self._root = root
+        self._is_mounted = root.startswith("file:") or "://" not in root
+        # How many requests a task should keep under way. A remote one takes tens of milliseconds.
+        self.threads = 1 if self._is_mounted else 16
 
     @property
     def files(self) -> fs.FileSystem:
@@ -25,7 +28,7 @@ class SharedFolder:
 
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
-        if self._root.startswith("file:") or "://" not in self._root:
+        if self._is_mounted:
             return fs.LocalFileSystem(), self._root.removeprefix("file:")
         return fs.FileSystem.from_uri(quote(self._root.replace("s3a://", "s3://", 1), safe=":/@"))
 

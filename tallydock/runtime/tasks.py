@@ -1,6 +1,8 @@
 """The one bridge to Python on the executors, for work on bytes that Spark has no function for."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, starmap
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,11 +26,13 @@ def flat_map(
     arguments: Sequence[str],
     keep: Sequence[str],
     returns: str,
+    threads: int = 1,
 ) -> DataFrame:
     """Call ``function`` with each row's ``arguments``, and give one row per tuple that it yields.
 
     The result has the ``keep`` columns, which stay in Arrow, and then those declared in
     ``returns``. Output is flushed by size, since small payloads can expand to large ones.
+    A function that mostly waits for storage can be called from several ``threads`` in each task.
     """
     keep, arguments = list(keep), list(arguments)
     added = StructType.fromDDL(returns)
@@ -39,11 +43,20 @@ def flat_map(
         made = [pa.array(values, kind) for values, kind in zip(zip(*results), added_types.values())]
         return pa.RecordBatch.from_arrays(kept + made, names=keep + list(added_types))
 
+    def call_each(calls: Iterable[tuple]) -> Iterator[Iterable[tuple]]:
+        if threads == 1:
+            yield from starmap(function, calls)
+            return
+        with ThreadPoolExecutor(threads) as pool:
+            for some in batched(calls, threads):
+                yield from pool.map(function, *zip(*some))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, results, size = [], [], 0
-            for origin, values in enumerate(zip(*(batch[name].to_pylist() for name in arguments))):
-                for result in function(*values):
+            calls = zip(*(batch[name].to_pylist() for name in arguments))
+            for origin, made in enumerate(call_each(calls)):
+                for result in made:
                     origins.append(origin)
                     results.append(result)
                     size += sum(len(value) for value in result if isinstance(value, bytes))

@@ -17,12 +17,14 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     The result has the other columns, ``stored_path`` and ``error``: a copy that fails is reported
     and does not stop the rest. A file appears whole or not at all, so a task may safely run twice.
     """
+    folder = SharedFolder(root)
     return flat_map(
         files,
-        partial(_copy, SharedFolder(root)),
+        partial(_copy, folder),
         arguments=["destination", "target_name", "payload"],
         keep=[column for column in files.columns if column != "payload"],
         returns="stored_path string, error string",
+        threads=folder.threads,
     )
 
 

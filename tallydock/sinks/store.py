@@ -57,6 +57,10 @@ class Store:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.option("basePath", f"{self.root}/{table}").parquet(*folders).drop("version")
 
+    def read_or(self, table: str, opening: DataFrame) -> DataFrame:
+        """The table's current rows, or its opening state if no run has written it yet."""
+        return self.read(table, opening.schema) if self.has(table) else opening
+
     def has_commit(self, label: str) -> bool:
         """Whether a run with this label has finished."""
         return any(commit_id.split("-", 2)[2] == label for commit_id in self._list("_commits"))

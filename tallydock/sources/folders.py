@@ -4,6 +4,7 @@ Spark's ``binaryFile`` source skips empty files and names that start with ``_``
 a missing folder and takes its paths from a list, not a table. Here the executors list and read.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyarrow import fs
@@ -20,16 +21,18 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
 
     A folder that does not exist there gives one row with a null name.
     """
-    distinct = over_all_cores(folders.select("folder").distinct(), "folder")
-    names = partial(_names, SharedFolder(root))
-    return flat_map(distinct, names, arguments=["folder"], keep=["folder"], returns="file_name string")
+    return _for_each(folders.select("folder").distinct(), _names, SharedFolder(root), "file_name string")
 
 
 def read_listed(listing: DataFrame, root: str) -> DataFrame:
     """``(folder, file_name, payload)``. Files are shared out one by one, however full a folder is."""
-    path = ["folder", "file_name"]
-    files = over_all_cores(listing.where(F.col("file_name").isNotNull()), *path)
-    return flat_map(files, partial(_content, SharedFolder(root)), arguments=path, keep=path, returns="payload binary")
+    return _for_each(listing.where(F.col("file_name").isNotNull()), _content, SharedFolder(root), "payload binary")
+
+
+def _for_each(paths: DataFrame, visit: Callable[..., list[tuple]], root: SharedFolder, returns: str) -> DataFrame:
+    key = paths.columns
+    shared_out = over_all_cores(paths, *key)
+    return flat_map(shared_out, partial(visit, root), arguments=key, keep=key, returns=returns, threads=root.threads)
 
 
 def _names(root: SharedFolder, folder: str) -> list[tuple]:

@@ -43,7 +43,7 @@ def stream_retail_loads(
     def load(files: DataFrame, out: Commit) -> None:
         feed = retail_feed.check_files(files, tables["calendar_days"], layout)
         out.append("quarantine", quarantined(feed.verdicts, files))
-        monthly.load(out, feed.sound())
+        monthly.load(out, feed)
 
     run_stream(in_area(tables.stream("share_files", pace.max_batch_bytes), "retail"), store, "retail_files", load, pace)
     return monthly.totals()

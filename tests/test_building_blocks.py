@@ -97,9 +97,10 @@ def test_containment_finds_exactly_the_contained_parts(spark):
     assert join_contained(rows, "text", stored.limit(0), "part").isEmpty()
 
 
-def test_flat_map_keeps_rows_with_their_origin_across_batches(spark):
+@pytest.mark.parametrize("threads", [1, 2])
+def test_flat_map_keeps_rows_with_their_origin_across_batches(spark, threads):
     rows = spark.createDataFrame([("none", 0), ("many", 25_000), (None, 2)], "name string, size int").coalesce(1)
-    made = flat_map(rows, lambda size: zip(range(size)), arguments=["size"], keep=["name"], returns="n int")
+    made = flat_map(rows, lambda n: zip(range(n)), arguments=["size"], keep=["name"], returns="n int", threads=threads)
     assert_rows(made.groupBy("name").agg(F.count_distinct("n")), [("many", 25_000), (None, 2)])
 
 
