@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import skew_join
 from tallydock.runtime.sizing import lookup_side, over_all_cores
 
 
@@ -26,4 +27,4 @@ def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_col
         .select("_text_id", F.substring(text, F.col("_start"), length).alias(part_column))
     )
     found = pieces.join(lookup_side(parts.select(part_column)), part_column, "semi").distinct()
-    return rows.withColumn("_text_id", text_id).join(found, "_text_id").drop("_text_id")
+    return skew_join(rows.withColumn("_text_id", text_id), found, "_text_id").drop("_text_id")
