@@ -11,7 +11,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # One load generates more classes than the default cache holds, so each micro-batch would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

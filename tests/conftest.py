@@ -21,7 +21,6 @@ def spark():
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs: the optimizing compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
