@@ -2,8 +2,12 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -58,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _job_options() -> dict[str, tuple[str, dict]]:
-    """The flag for each job parameter that can be set here. Layouts and scopes are set in Python."""
+    """The flag for each plain job parameter that can be set here."""
     today = date.today()
     return {
         "output_root": ("--output", {"required": True, "help": "folder of the job's tables; reuse it between runs"}),
@@ -69,6 +73,8 @@ def _job_options() -> dict[str, tuple[str, dict]]:
         "retake_changed": ("--retake-changed", {"action": "store_true", "help": "take changed files again"}),
         "convert_workbooks": ("--convert-workbooks", {"action": "store_true", "help": "also load .xlsx files"}),
         "drop_zeros": ("--drop-zeros", {"action": "store_true", "help": "do not stage records without sales"}),
+        "sheets": ("--sheets", {"nargs": "+", "default": argparse.SUPPRESS, "help": "the sheets to read"}),
+        "header_row": ("--header-row", {"type": int, "default": argparse.SUPPRESS, "help": "row of the headings"}),
         "runs": ("--runs", {"type": int, "help": "stop after this many restarts"}),
         "pace": ("--every", {"type": Pace, "default": CATCH_UP, "help": "keep running, e.g. '5 minutes'"}),
     }
@@ -77,13 +83,29 @@ def _job_options() -> dict[str, tuple[str, dict]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydock", description="Run one intake, load or report job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    options = _job_options()
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--tables", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="save the returned rows to this new Parquet folder")
-        for parameter, (flag, settings) in _job_options().items():
-            if parameter in inspect.signature(job).parameters:
-                command.add_argument(flag, dest=parameter, **settings)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name in options:
+                flag, settings = options[parameter.name]
+                command.add_argument(flag, dest=parameter.name, **settings)
+            elif is_dataclass(parameter.default):
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    type=partial(_overridden, parameter.default),
+                    default=parameter.default,
+                    help=f"JSON file with the fields of {type(parameter.default).__name__} to change",
+                )
     return parser
+
+
+def _overridden[Settings](defaults: Settings, path: str) -> Settings:
+    try:
+        return replace(defaults, **json.loads(Path(path).read_text("utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tallydock.operators.joins import skew_join
 from tallydock.runtime.sizing import lookup_side, over_all_cores
 
+# Spark finds a position by walking the text, so long texts are first cut into overlapping passages.
+_STARTS_PER_PASSAGE = 256
+
 
 def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_column: str) -> DataFrame:
     """One row per row and distinct part that its text contains, literally; ``parts`` is a stored table.
@@ -14,6 +17,7 @@ def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_col
     are looked up by equality. The work grows with the texts, not with texts times parts.
     """
     text, length = F.col(text_column), F.col("_length")
+    passage_length = length + _STARTS_PER_PASSAGE - 1
     text_id = F.unhex(F.sha2(text, 256))
     lengths = parts.agg(F.collect_set(F.length(part_column))).scalar()
     pieces = (
@@ -23,8 +27,10 @@ def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_col
         .transform(over_all_cores, "_text_id")
         .withColumn("_length", F.explode_outer("_lengths"))
         .where(length <= F.length(text))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
-        .select("_text_id", F.substring(text, F.col("_start"), length).alias(part_column))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1, F.lit(_STARTS_PER_PASSAGE))))
+        .select("_text_id", length, F.substring(text, F.col("_offset"), passage_length).alias("_passage"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_passage") - length + 1)))
+        .select("_text_id", F.substring("_passage", F.col("_start"), length).alias(part_column))
     )
     found = pieces.join(lookup_side(parts.select(part_column)), part_column, "semi").distinct()
     return skew_join(rows.withColumn("_text_id", text_id), found, "_text_id").drop("_text_id")

@@ -16,7 +16,7 @@ def nearest_within_one_edit(queries: DataFrame, catalogue: DataFrame) -> DataFra
     Each catalogue text is filed under itself and, for each position, under what is left without
     that character. A query looks up the entries that its one-edit neighbours would be filed under.
     The position is part of the key, so every hit is a true match: the catalogue can be reduced to
-    one id per key beforehand, and the work is linear in the length of the texts on both sides.
+    one id per key beforehand, and each side shuffles a few short keys per character.
     """
     text, hole = F.col("text"), F.col("hole")
     length = F.length(text)
@@ -35,9 +35,10 @@ def nearest_within_one_edit(queries: DataFrame, catalogue: DataFrame) -> DataFra
 
     character_changed = probe(hole, remainder)
     character_added = probe(F.lit(0), remainder)
-    character_lost = probe(hole, _compact(text))
+    character_lost = probe(hole, F.col("whole"))
     near = (
         over_all_cores(queries.join(entries, "text", "anti"), "text")
+        .withColumn("whole", _compact(text))
         .withColumn("hole", F.explode(F.sequence(F.lit(1), length + 1)))
         .select("text", F.inline(F.array(character_changed, character_added, character_lost)))
         .join(index.hint("merge"), ["hole", "rest"])

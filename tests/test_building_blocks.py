@@ -90,6 +90,8 @@ def test_containment_finds_exactly_the_contained_parts(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices("ab🎬", k=draw.randrange(9))) for _ in range(120)]
     parts = ["".join(draw.choices("ab🎬", k=draw.choice([0, 2, 3, 7, 30]))) for _ in range(60)]
+    texts.append("".join(draw.choices("ab🎬", k=700)))
+    parts += [texts[-1][start : start + 30] for start in (240, 255, 256, 511, 670)]
     rows = spark.createDataFrame([*enumerate([*texts, None])], "id int, text string")
     stored = materialize(spark.createDataFrame([(part,) for part in parts], "part string"), "parts")
     expected = [(number, text, part) for number, text in enumerate(texts) for part in set(parts) if part in text]

@@ -27,3 +27,17 @@ def test_running_a_job(spark, tmp_path):
     main(["ingest_folders_full", *options])
     assert files_below(output / "files") == {"inbox/20255201__a.csv": b"x"}
     assert_rows(spark.read.parquet(result).select("file_id", "kept"), [(1, True)])
+
+
+def test_a_scope_can_be_changed_from_a_file(spark, small_dir, tmp_path):
+    scope, result = tmp_path / "scope.json", str(tmp_path / "result")
+    scope.write_text('{"coverage": {"HELIOR": [1, 2]}, "other_coverage": [], "merged_store": "Both"}')
+    main(["weekly_title_sales", "--tables", small_dir, "--scope", str(scope), "--result", result])
+    assert_rows(spark.read.parquet(result).select("distributor", "store").distinct(), [("HELIOR", "Both")])
+
+
+def test_a_misspelt_setting_is_refused(tmp_path, capsys):
+    (tmp_path / "scope.json").write_text('{"countri_id": 2}')
+    with pytest.raises(SystemExit):
+        main(["weekly_title_sales", "--tables", "somewhere", "--scope", str(tmp_path / "scope.json")])
+    assert "countri_id" in capsys.readouterr().err
