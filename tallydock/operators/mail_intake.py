@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import WeekReader, is_future_week, week_prefix
+from tallydock.functions.periods import production_week
 from tallydock.operators.joins import skew_join
 from tallydock.sources.mail import ATTACHMENT
 
@@ -19,17 +20,24 @@ def unseen(messages: DataFrame) -> DataFrame:
 
 
 def with_week(attachments: DataFrame, read_week: WeekReader, run_date: date) -> DataFrame:
-    """Add ``week_rule``, ``week_no``, ``prefix``, and ``deferred`` for a week not in production yet."""
+    """Add ``week_rule``, ``week_year``, ``week_no``, ``prefix``, and ``deferred`` for a week not in production yet."""
     week = F.col("week")
     return attachments.withColumn("week", read_week(F.col("safe_name"), run_date)).select(
         *attachments.columns,
         "week.week_rule",
+        (week["years_ahead"] + production_week(run_date).year).alias("week_year"),
         "week.week_no",
         week_prefix(week, run_date).alias("prefix"),
         is_future_week(week, run_date).alias("deferred"),
     )
 
 
+def is_due(run_date: date) -> Column:
+    """Whether production has reached the week for which an attachment was deferred."""
+    current = production_week(run_date)
+    return (F.col("week_year") < current.year) | (F.col("week_no") <= current.number)
+
+
 def with_routes(attachments: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``routes``: the destination of each rule of the sender whose pattern the name contains.
 

@@ -3,6 +3,7 @@
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydock.operators import tracker
 from tallydock.sinks.store import Commit, Store
@@ -10,12 +11,15 @@ from tallydock.sources.tables import Tables
 
 
 class Checklist:
-    """The tracker as earlier runs left it, or as the input tables have it before the first."""
+    """The tracker as people now have it, new tabs and rows included, with the ticks of earlier runs."""
 
     def __init__(self, tables: Tables, store: Store):
-        self.rows = store.read_or("tracker_rows", tables["tracker_rows"])
+        earlier = store.read("tracker_rows", "row_id bigint, ever_ticked boolean").where("ever_ticked")
+        with_earlier = tracker.tick(tables["tracker_rows"], earlier.select("row_id"))
+        self.rows = with_earlier.withColumnRenamed("ticked", "ever_ticked")
 
     def tick(self, out: Commit, deliveries: DataFrame, row_ids: DataFrame) -> Future[DataFrame]:
         """Write ``tracker_rows`` with these rows ticked, and ``missing_tabs``: deliveries without a tab."""
         out.replace("missing_tabs", tracker.without_tab(deliveries, self.rows))
-        return out.replace("tracker_rows", tracker.tick(self.rows, row_ids))
+        ticked = tracker.tick(self.rows, row_ids)
+        return out.replace("tracker_rows", ticked.withColumn("ever_ticked", F.col("ever_ticked") | F.col("ticked")))

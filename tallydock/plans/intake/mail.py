@@ -22,7 +22,9 @@ from tallydock.sources.mail import ATTACHMENT, read_attachments
 from tallydock.sources.rules import sender_rules
 from tallydock.sources.tables import Tables
 
-_PENDING_SCHEMA = "message_id bigint, attachment_no int, sender string, safe_name string, payload binary"
+_PENDING_SCHEMA = """
+    message_id bigint, attachment_no int, sender string, safe_name string, payload binary,
+    week_year int, week_no int, prefix string, deferred boolean"""
 
 
 def ingest_mail_full(
@@ -74,10 +76,11 @@ class _MailRun:
         self.messages = except_handled(mail_intake.unseen(tables["mail_messages"]), handled, "message_id")
         self._pending = store.read("pending_attachments", _PENDING_SCHEMA)
 
-        attachments = read_attachments(self.messages).select(self._pending.columns).union(self._pending)
-        dated = mail_intake.with_week(attachments, read_week, run_date)
-        dated = dated.withColumn("deferred", F.col("deferred") & F.lit(defer))
-        self.attachments = materialize(mail_intake.with_routes(dated, self.rules), "attachments")
+        deferred = F.col("deferred")
+        arrived = mail_intake.with_week(read_attachments(self.messages), read_week, run_date)
+        arrived = arrived.withColumn("deferred", deferred & F.lit(defer)).select(self._pending.columns)
+        carried_over = self._pending.withColumn("deferred", deferred & ~mail_intake.is_due(run_date))
+        self.attachments = materialize(mail_intake.with_routes(arrived.union(carried_over), self.rules), "attachments")
         self.accepted = self.attachments.where(~F.col("deferred"))
 
     def record(self, out: Commit, manifest: DataFrame, members: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import mail_week
-from tallydock.functions.periods import production_week
 from tallydock.operators import folder_intake, mail_intake
 from tallydock.operators.delivery import TARGET
 from tallydock.plans.intake.folders import providers_in_force
@@ -78,8 +77,7 @@ def run_mail_stream(tables: Tables, store: Store, run_date: date, pace: Pace = C
     A stream cannot read a message twice, so each run first releases what has become due in
     ``pending``, even if no mail has arrived. A run keeps its date: restart a continuous one weekly.
     """
-    current = production_week(run_date)
-    is_due = (F.col("week_year") < current.year) | (F.col("week_no") <= current.number)
+    is_due = mail_intake.is_due(run_date)
 
     def delivered(copies: DataFrame) -> DataFrame:
         return copies.drop("week_year", "week_no", "deferred").withColumn("delivered_on", F.lit(run_date))
@@ -87,8 +85,8 @@ def run_mail_stream(tables: Tables, store: Store, run_date: date, pace: Pace = C
     def route(messages: DataFrame, out: Commit) -> None:
         dated = mail_intake.with_week(read_attachments(messages), mail_week, run_date)
         routed = mail_intake.with_routes(dated, sender_rules(tables["intake_rules"]))
-        copies = mail_intake.attachment_copies(routed, "payload", "week_no", "deferred")
-        copies = materialize(copies.withColumn("week_year", F.lit(current.year)), "mail-copies")
+        copies = mail_intake.attachment_copies(routed, "payload", "week_year", "week_no", "deferred")
+        copies = materialize(copies, "mail-copies")
         out.append("deliveries", delivered(copies.where(~F.col("deferred"))))
         out.append("pending", copies.where("deferred").drop("deferred"))
 
