@@ -70,7 +70,7 @@ def tick(tracker: DataFrame, row_ids: DataFrame) -> DataFrame:
 
 def without_tab(deliveries: DataFrame, tracker: DataFrame) -> DataFrame:
     """The deliveries whose week has no tab."""
-    return deliveries.join(tracker.select("tab_name").distinct(), "tab_name", "anti")
+    return skew_join(deliveries, tracker.select("tab_name").distinct(), "tab_name", "anti")
 
 
 def outstanding(tracker: DataFrame, run_date: date) -> DataFrame:

@@ -37,7 +37,8 @@ def resume_retail_load(
     files = except_handled(tables.files("retail"), progress, "file_id")
 
     lines = materialize(retail_feed.read_lines(files, layout), "retail-lines")
-    verdicts = with_run_numbers(materialize(retail_feed.judge_files(lines, tables["calendar_days"]), "retail-verdicts"))
+    assessed = materialize(retail_feed.assess_files(lines, tables["calendar_days"]), "retail-verdicts")
+    verdicts = with_run_numbers(assessed)
     if runs is not None:
         verdicts = verdicts.where(F.col("run_no") <= runs)
     earlier_runs = progress.agg(F.coalesce(F.max("run_no"), F.lit(0))).scalar()

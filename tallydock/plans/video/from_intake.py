@@ -30,7 +30,7 @@ def intake_to_vod_staging(
 ) -> DataFrame:
     """Run folder intake, then validate and stage what it delivered to the video destinations.
 
-    Each delivery is judged alone. Sound ones are appended to ``staging`` and faulty ones to
+    Each delivery is assessed alone. Sound ones are appended to ``staging`` and faulty ones to
     ``quarantine``, together with the ledger, so no file is recorded as taken without being loaded.
     Returns each of this run's video deliveries with its fault or its control totals.
     """

@@ -1,6 +1,6 @@
 """Loading providers' files as they arrive.
 
-Each file is judged alone: a faulty one goes to ``quarantine`` and stops nothing. The newest sound
+Each file is assessed alone: a faulty one goes to ``quarantine`` and stops nothing. The newest sound
 file owns a period, in whatever order the files come.
 """
 
