@@ -1,36 +1,52 @@
 """An exact "text contains part" join that does not compare every text with every part."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import skew_join
-from tallydock.runtime.sizing import lookup_side, over_all_cores
+from tallydock.runtime.scratch import materialize
+from tallydock.runtime.sizing import lookup_side, share_out
 
+# A part's anchor has the first of these lengths that fits into it.
+_ANCHOR_LENGTHS = (12, 6, 3, 1, 0)
 # Spark finds a position by walking the text, so long texts are first cut into overlapping passages.
 _STARTS_PER_PASSAGE = 256
+_CHARACTERS_PER_TASK = 4_000_000
 
 
 def join_contained(rows: DataFrame, text_column: str, parts: DataFrame, part_column: str) -> DataFrame:
     """One row per row and distinct part that its text contains, literally; ``parts`` is a stored table.
 
-    Each distinct text is cut into all its pieces of the lengths that parts have, and the pieces
-    are looked up by equality. The work grows with the texts, not with texts times parts.
+    Each part is filed under an *anchor*, the piece of it that the fewest parts have. Each distinct text
+    looks up its pieces of those few lengths, and only the parts that it finds are compared with it.
     """
-    text, length = F.col(text_column), F.col("_length")
-    passage_length = length + _STARTS_PER_PASSAGE - 1
-    text_id = F.unhex(F.sha2(text, 256))
-    lengths = parts.agg(F.collect_set(F.length(part_column))).scalar()
-    pieces = (
-        rows.select(text_column)
-        .distinct()
-        .select(text_column, text_id.alias("_text_id"), lengths.alias("_lengths"))
-        .transform(over_all_cores, "_text_id")
-        .withColumn("_length", F.explode_outer("_lengths"))
-        .where(length <= F.length(text))
+    text, text_id = F.col(text_column), F.unhex(F.sha2(text_column, 256)).alias("_text_id")
+    anchors = materialize(_anchors(parts.select(part_column).distinct(), part_column), "anchors")
+    lengths = anchors.agg(F.collect_set(F.length("_piece"))).scalar()
+    texts = rows.select(text_column).distinct().select(text, text_id)
+    texts = share_out(texts, F.length(text) / _CHARACTERS_PER_TASK, "_text_id").withColumn("_lengths", lengths)
+    pieces = _pieces(texts.withColumn("_length", F.explode_outer("_lengths")), text, "_text_id")
+    suspects = pieces.join(lookup_side(anchors), "_piece").select("_text_id", part_column).distinct()
+    compared = skew_join(rows.select("*", text_id), suspects, "_text_id").drop("_text_id")
+    return compared.where(text.contains(F.col(part_column)))
+
+
+def _anchors(parts: DataFrame, part_column: str) -> DataFrame:
+    length = F.coalesce(*(F.when(F.length(part_column) >= size, size) for size in _ANCHOR_LENGTHS))
+    parts = parts.withColumns({"_length": length, "_part_id": F.unhex(F.sha2(part_column, 256))})
+    pieces = _pieces(parts, F.col(part_column), "_part_id")
+    counted = skew_join(pieces, pieces.groupBy("_piece").count(), "_piece")
+    rarest = counted.groupBy("_part_id").agg(F.min(F.struct("count", "_piece"))["_piece"].alias("_piece"))
+    return parts.join(rarest, "_part_id").select("_piece", part_column)
+
+
+def _pieces(rows: DataFrame, text: Column, key: str) -> DataFrame:
+    """The ``key`` with each ``_piece`` of the text that has the row's ``_length``."""
+    length = F.col("_length")
+    return (
+        rows.where(length <= F.length(text))
         .withColumn("_offset", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1, F.lit(_STARTS_PER_PASSAGE))))
-        .select("_text_id", length, F.substring(text, F.col("_offset"), passage_length).alias("_passage"))
+        .select(key, length, F.substring(text, F.col("_offset"), length + _STARTS_PER_PASSAGE - 1).alias("_passage"))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_passage") - length + 1)))
-        .select("_text_id", F.substring("_passage", F.col("_start"), length).alias(part_column))
+        .select(key, F.substring("_passage", F.col("_start"), length).alias("_piece"))
     )
-    found = pieces.join(lookup_side(parts.select(part_column)), part_column, "semi").distinct()
-    return skew_join(rows.withColumn("_text_id", text_id), found, "_text_id").drop("_text_id")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import fits_broadcast, lookup_side
 
+# 16 MiB, which every task of the scan receives.
+_MAX_BITMAP_WORDS = 2**21
+
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(table, key, how)``, in a form whose hot keys adaptive execution does split.
@@ -21,26 +24,17 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how:
     return left.join(right, [*columns, "_key_hash"], how).drop("_key_hash")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: Column, salts: int = 16) -> DataFrame:
-    """Inner join that spreads each key over ``salts`` tasks if the stored table is too large to broadcast.
-
-    For plans without adaptive execution, such as stateful streams.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
-
 def fetch(payloads: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Attach the columns of a large table to a stored list of ``wanted`` rows.
 
-    The first key column rises with arrival and a run mostly wants recent rows, so the scan is told
-    to skip everything before the oldest of them. A short list is broadcast and no payload moves.
+    The first key column is an id that rises with arrival, and a run mostly wants recent rows, so the
+    scan is told to skip everything before the oldest of them. A short list is broadcast and no payload
+    moves. For a long one, a bitmap of the wanted ids filters the scan, so only wanted payloads move.
     """
-    oldest = wanted.agg(F.min(key[0])).scalar()
-    return payloads.where(F.col(key[0]) >= oldest).join(lookup_side(wanted), list(key))
+    candidates = payloads.where(F.col(key[0]) >= wanted.agg(F.min(key[0])).scalar())
+    if not fits_broadcast(wanted):
+        candidates = candidates.where(_in_bitmap(key[0], wanted))
+    return candidates.join(lookup_side(wanted), list(key))
 
 
 def except_handled(payloads: DataFrame, handled: DataFrame, id_column: str) -> DataFrame:
@@ -49,3 +43,14 @@ def except_handled(payloads: DataFrame, handled: DataFrame, id_column: str) -> D
         return payloads
     pending = materialize(payloads.select(id_column).join(handled, id_column, "anti"), "pending")
     return fetch(payloads, pending, [id_column])
+
+
+def _in_bitmap(id_column: str, wanted: DataFrame) -> Column:
+    """True for all wanted ids, and for few others: those that are a whole length of the bitmap away from one."""
+    words = min(wanted.count() + 1, _MAX_BITMAP_WORDS)
+    word, bit = F.pmod(F.shiftright(id_column, 6), F.lit(words)), F.pmod(id_column, F.lit(64)).cast("int")
+    ones = wanted.select(word.alias("id"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
+    zeros = wanted.sparkSession.range(words).withColumn("bits", F.lit(0))
+    filled = ones.union(zeros).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bitmap = filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    return F.getbit(F.get(bitmap, word.cast("int")), bit) == 1

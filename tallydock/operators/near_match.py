@@ -1,11 +1,13 @@
 """Exact search for texts that differ by at most one character, without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.runtime.sizing import over_all_cores
+from tallydock.runtime.sizing import share_out
 
-_DIGEST_LENGTH = 64
+_CHARACTERS_PER_TASK = 1_000_000
+# Two independent hashes of 64 bits, so that texts are as safe from being confused as under a digest.
+_HALVES = ("left", "right")
 
 
 def nearest_within_one_edit(queries: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -18,36 +20,60 @@ def nearest_within_one_edit(queries: DataFrame, catalogue: DataFrame) -> DataFra
     The position is part of the key, so every hit is a true match: the catalogue can be reduced to
     one id per key beforehand, and each side shuffles a few short keys per character.
     """
-    text, hole = F.col("text"), F.col("hole")
-    length = F.length(text)
-    remainder = _compact(F.when(hole == 0, text).otherwise(F.overlay(text, F.lit(""), hole, F.lit(1))))
-
     entries = catalogue.groupBy("text").agg(F.min("id").alias("id"))
-    index = (
-        over_all_cores(entries, "id")
-        .withColumn("hole", F.explode(F.sequence(F.lit(0), length)))
-        .groupBy("hole", remainder.alias("rest"))
-        .agg(F.min("id").alias("id"))
-    )
+    inexact = queries.join(entries, "text", "anti")
+    lengths = inexact.select(F.explode(F.sequence(F.length("text") - 1, F.length("text") + 1)).alias("length"))
+    in_reach = entries.join(lengths.distinct(), F.length("text") == F.col("length"), "semi")
+    # The place after a text's end, where nothing is left out, stands for the text itself.
+    hole = F.when(F.col("rest") == F.col("whole"), 0).otherwise(F.col("hole")).alias("hole")
+    index = _remainders(in_reach, "id").groupBy(hole, "rest").agg(F.min("id").alias("id"))
 
-    def probe(at: Column, rest: Column) -> Column:
-        return F.struct(at.alias("hole"), rest.alias("rest"))
+    def probe(at: Column, rest: str) -> Column:
+        return F.struct(at.alias("hole"), F.col(rest).alias("rest"))
 
-    character_changed = probe(hole, remainder)
-    character_added = probe(F.lit(0), remainder)
-    character_lost = probe(hole, F.col("whole"))
+    changed, added, lost = probe(F.col("hole"), "rest"), probe(F.lit(0), "rest"), probe(F.col("hole"), "whole")
     near = (
-        over_all_cores(queries.join(entries, "text", "anti"), "text")
-        .withColumn("whole", _compact(text))
-        .withColumn("hole", F.explode(F.sequence(F.lit(1), length + 1)))
-        .select("text", F.inline(F.array(character_changed, character_added, character_lost)))
+        _remainders(inexact)
+        .select("digest", F.inline(F.array(changed, added, lost)))
         .join(index.hint("merge"), ["hole", "rest"])
-        .groupBy("text")
-        .agg(F.lit(1).alias("distance"), F.min("id").alias("id"))
+        .groupBy("digest")
+        .agg(F.min("id").alias("id"))
+        .join(queries.select("text", _digest()), "digest")
+        .select("text", F.lit(1).alias("distance"), "id")
     )
     return queries.join(entries, "text").select("text", F.lit(0).alias("distance"), "id").unionByName(near)
 
 
-def _compact(text: Column) -> Column:
-    """Long texts are shuffled as their digest, or a text of n characters would take n * n."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _remainders(texts: DataFrame, *carried: str) -> DataFrame:
+    """For each ``hole`` from 1 to a text's length + 1: the hashes of the ``rest`` without it and of the ``whole``.
+
+    A text's hash is the XOR of the hashes of its characters with their positions. Leaving a character out
+    keeps the terms before it and moves those after it up, so running totals give all of them in linear time.
+    """
+    characters = (
+        share_out(texts.select(_digest(), "text", *carried), F.length("text") / _CHARACTERS_PER_TASK, "digest")
+        .select("digest", *carried, F.posexplode(F.regexp_extract_all("text", F.lit(r"(?s).|\z"), 0)))
+        .withColumn("hole", F.col("pos") + 1)
+    )
+    own = Window.partitionBy("digest").orderBy("hole")
+    before, through = (own.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    everywhere = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def terms(half: str, shift: int, frame: Window) -> Column:
+        term = F.when(F.col("col") != "", F.xxhash64(F.lit(half), F.col("hole") + shift, "col"))
+        return F.coalesce(F.bit_xor(term).over(frame), F.lit(0))
+
+    def rest(half: str) -> Column:
+        return terms(half, 0, before).bitwiseXOR(terms(half, -1, through)).bitwiseXOR(terms(half, -1, everywhere))
+
+    return characters.select(
+        "digest",
+        *carried,
+        "hole",
+        F.struct(*(rest(half).alias(half) for half in _HALVES)).alias("rest"),
+        F.struct(*(terms(half, 0, everywhere).alias(half) for half in _HALVES)).alias("whole"),
+    )

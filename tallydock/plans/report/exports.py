@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.operators.film_report import assemble_report
 from tallydock.operators.video_star import MEASURES, with_week
 from tallydock.plans.report.weekly import report_parts
+from tallydock.runtime.scratch import releasing_scratch
 from tallydock.settings import CHANNELS, REPORT_SCOPE, ReportScope
 from tallydock.sinks.exports import (
     csv_writer,
@@ -22,6 +23,7 @@ from tallydock.sources.tables import Tables
 _log = logging.getLogger(__name__)
 
 
+@releasing_scratch
 def export_title_report_csv(
     spark: SparkSession,
     tables_dir: str,
@@ -31,7 +33,8 @@ def export_title_report_csv(
 ) -> DataFrame:
     """Export the weekly film report as gzipped CSV with decimal commas, for European spreadsheets.
 
-    Replaces the export ``title_report_csv`` and returns its records, as text.
+    Replaces the export ``title_report_csv`` and returns its records, as text. The file
+    ``title_report_csv.current`` in the output root always names the folder of the latest export.
     """
     # Formatting comes before the join, which repeats each title's totals on all its rows.
     report = assemble_report(*map(with_decimal_commas, report_parts(Tables(spark, tables_dir), scope)))
@@ -42,15 +45,17 @@ def export_title_report_csv(
 
 def export_json_records(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Publish every purchase and rental, with its title, store and week, as JSON records."""
-    tables = Tables(spark, tables_dir)
+    return publish_json(labelled_sales(Tables(spark, tables_dir)), Store(spark, output_root))
+
+
+def labelled_sales(tables: Tables) -> DataFrame:
+    """The facts of purchases and rentals with their title, store and week."""
     offers = tables["video_products"].where(F.col("channel").isin(*CHANNELS))
-    sales = (
-        with_week(tables["video_facts"], tables["calendar_days"])
+    return (
+        with_week(tables["video_facts"].join(offers, "product_id"), tables["calendar_days"])
         .join(tables["video_sources"], "source_id")
-        .join(offers, "product_id")
         .select("fact_id", "title", "channel", "source_name", "week_id", *MEASURES)
     )
-    return publish_json(sales, Store(spark, output_root))
 
 
 def publish_json(result: DataFrame, store: Store) -> DataFrame:

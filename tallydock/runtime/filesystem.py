@@ -1,11 +1,18 @@
 """File access from inside Python tasks."""
 
-from functools import cached_property
+import os
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from functools import cached_property, partial
+from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
-_MAX_NAME_BYTES = 255
+MAX_NAME_BYTES = 255
+_CHUNK_BYTES = 2**20
 
 
 class SharedFolder:
@@ -26,6 +33,33 @@ class SharedFolder:
         """A path below the folder, in the terms of its file system."""
         return "/".join([self._connection[1], *parts])
 
+    def list_files(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """The name, size and change time in nanoseconds of each file directly in a folder below this one."""
+        if not self._is_mounted:
+            entries = self.files.get_file_info(fs.FileSelector(self.path(folder)))
+            yield from ((entry.base_name, entry.size, entry.mtime_ns) for entry in entries if entry.is_file)
+            return
+        with os.scandir(self.path(folder)) as entries:
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    if entry.is_file():
+                        yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[NativeFile]:
+        """A stream to a file below the folder, which gets its name only once the block has ended well."""
+        parent = posixpath.dirname(self.path(name))
+        unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+        self.files.create_dir(parent)
+        stream = self.files.open_output_stream(unfinished, compression=None, buffer_size=2**16)
+        try:
+            with stream:
+                yield stream
+            self.files.move(unfinished, self.path(name))
+        except OSError:
+            self.files.delete_file(unfinished)
+            raise
+
     @cached_property
     def _connection(self) -> tuple[fs.FileSystem, str]:
         if self._is_mounted:
@@ -35,4 +69,9 @@ class SharedFolder:
 
 def is_plain_name(name: str) -> bool:
     """Whether a part of a path can name a file or folder, as it is, directly inside its parent."""
-    return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= _MAX_NAME_BYTES
+    return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= MAX_NAME_BYTES
+
+
+def in_chunks(stream: BinaryIO) -> Iterator[bytes]:
+    """The rest of a stream, a bounded piece at a time."""
+    return iter(partial(stream.read, _CHUNK_BYTES), b"")

@@ -6,7 +6,7 @@ read or materialized, possibly filtered and projected: after a join or an explod
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MIN_TASK_BYTES = 128 * 1024
@@ -39,9 +39,13 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(tasks, key)
 
 
-def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """One task per core, for a step whose work is far larger than its input, by which Spark would size it."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def share_out(rows: DataFrame, work: Column, *key: str) -> DataFrame:
+    """Repartition for a step whose work is far larger than its input, by which Spark would size it.
+
+    ``work`` is the part of one task that a row takes. It is added up first; every core gets a task at least.
+    """
+    tasks = math.ceil(rows.agg(F.sum(work)).first()[0] or 0)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
 def shuffle_width(rows: DataFrame) -> int:

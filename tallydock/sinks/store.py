@@ -2,14 +2,17 @@
 
 Each run writes to new folders, ``<root>/<table>/version=<commit>.<append|replace>``, and finishes
 by creating the marker ``<root>/_commits/<commit>``. Readers ignore folders without a marker, so a
-run that stops halfway changes nothing, and nothing is ever overwritten or deleted. A table is its
+run that stops halfway changes nothing, and no data is ever overwritten or deleted. A table is its
 latest replacement plus the appends since. One job at a time may write to a root.
+
+For readers outside the library, the file ``<root>/<export>.current`` names an export's current folder.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -77,12 +80,24 @@ class Store:
         if self._list("_commits") != earlier:
             raise RuntimeError(f"Another job wrote to {self.root} meanwhile; this run is not published")
         self._files.create(self._path(f"{self.root}/_commits/{commit_id}"), False).close()
+        for name, folder in commit.exports.items():
+            with closing(self._files.create(self._path(f"{self.root}/{name}.current"), True)) as pointer:
+                pointer.write(f"{folder}\n".encode())
+
+    def compact(self, table: str, partition_by: str | None = None) -> None:
+        """Rewrite a table that many runs have appended to as one version, which is quicker to open."""
+        with self.commit(f"compact_{table}") as out:
+            out.replace(table, self.read(table), partition_by)
 
     def _list(self, folder: str) -> list[str]:
         path = self._path(f"{self.root}/{folder}")
         if not self._files.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        # Printing the paths in the JVM takes one call, where asking each for its name takes three.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(path))
+        printed = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(rf"{re.escape(path.toString())}/([^,}}]+)", printed))
 
 
 class Commit:
@@ -96,6 +111,7 @@ class Commit:
         self._id = commit_id
         self._pool = pool
         self._writes: list[Future] = []
+        self.exports: dict[str, str] = {}
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Future[DataFrame]:
         """Add the rows to a Parquet table."""
@@ -107,7 +123,7 @@ class Commit:
 
     def export(self, name: str, writer: DataFrameWriter) -> str:
         """Replace an export with the files of a configured writer, and return their folder."""
-        folder = self._folder(name, "replace")
+        folder = self.exports[name] = self._folder(name, "replace")
         writer.save(folder)
         return folder
 

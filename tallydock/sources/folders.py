@@ -2,47 +2,78 @@
 
 Spark's ``binaryFile`` source skips empty files and names that start with ``_`` or ``.``, fails on
 a missing folder and takes its paths from a list, not a table. Here the executors list and read.
+Live folders change meanwhile, so whatever cannot be listed or read is a row with a ``problem``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.runtime.filesystem import SharedFolder, is_plain_name
-from tallydock.runtime.sizing import over_all_cores
+from tallydock.runtime.sizing import share_out
 from tallydock.runtime.tasks import flat_map
 
+MISSING_FOLDER = "missing_folder"
+
+_FOLDERS_PER_TASK = 64
+_BYTES_PER_TASK = 64 * 2**20
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 2**16
+
 
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
-    """``(folder, file_name)`` for the files directly in each ``folder`` below the root.
+    """``(folder, file_name, size_bytes, modified_at, problem)`` for the files directly in each ``folder``.
 
-    A folder that does not exist there gives one row with a null name.
+    A folder that is missing below the root, or cannot be listed, gives a row with a null name.
     """
-    return _for_each(folders.select("folder").distinct(), _names, SharedFolder(root), "file_name string")
+    shared_out = share_out(folders.select("folder").distinct(), F.lit(1 / _FOLDERS_PER_TASK), "folder")
+    returns = "file_name string, size_bytes bigint, modified_at bigint, problem string"
+    listing = _for_each(shared_out, ["folder"], _entries, root, returns)
+    return listing.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
 def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """``(folder, file_name, payload)``. Files are shared out one by one, however full a folder is."""
-    return _for_each(listing.where(F.col("file_name").isNotNull()), _content, SharedFolder(root), "payload binary")
+    """The files of a stored listing with their ``payload``, or else their ``problem``.
+
+    Files are shared out one by one, however full a folder is.
+    """
+    files, path = listing.where(is_sound()).drop("problem"), ["folder", "file_name"]
+    shared_out = share_out(files, (F.col("size_bytes") + _OPENING_BYTES) / _BYTES_PER_TASK, *path)
+    return _for_each(shared_out, path, _content, root, "payload binary, problem string")
+
+
+def is_sound() -> Column:
+    """Whether a row is a file that could be listed, or read."""
+    return F.col("problem").isNull()
 
 
-def _for_each(paths: DataFrame, visit: Callable[..., list[tuple]], root: SharedFolder, returns: str) -> DataFrame:
-    key = paths.columns
-    shared_out = over_all_cores(paths, *key)
-    return flat_map(shared_out, partial(visit, root), arguments=key, keep=key, returns=returns, threads=root.threads)
+def _for_each(
+    rows: DataFrame, path: list[str], visit: Callable[..., Iterable[tuple]], root: str, returns: str
+) -> DataFrame:
+    drive = SharedFolder(root)
+    return flat_map(
+        rows, partial(visit, drive), arguments=path, keep=rows.columns, returns=returns, threads=drive.threads
+    )
 
 
-def _names(root: SharedFolder, folder: str) -> list[tuple]:
-    is_below_root = all(map(is_plain_name, folder.split("/")))
-    if not is_below_root or root.files.get_file_info(root.path(folder)).type != fs.FileType.Directory:
-        return [(None,)]
-    entries = root.files.get_file_info(fs.FileSelector(root.path(folder)))
-    return [(entry.base_name,) for entry in entries if entry.is_file]
+def _entries(drive: SharedFolder, folder: str) -> Iterator[tuple]:
+    try:
+        if not all(map(is_plain_name, folder.split("/"))):
+            raise FileNotFoundError(folder)
+        for name, size, modified_ns in drive.list_files(folder):
+            readable = name.encode(errors="replace").decode()
+            yield readable, size, modified_ns // 1000, None if readable == name else "unreadable_file"
+    except (FileNotFoundError, NotADirectoryError):
+        yield None, None, None, MISSING_FOLDER
+    except OSError:
+        yield None, None, None, "unreadable_folder"
 
 
-def _content(root: SharedFolder, folder: str, file_name: str) -> list[tuple]:
-    with root.files.open_input_file(root.path(folder, file_name)) as stream:
-        return [(stream.read(),)]
+def _content(drive: SharedFolder, folder: str, file_name: str) -> list[tuple]:
+    try:
+        with drive.files.open_input_file(drive.path(folder, file_name)) as stream:
+            return [(stream.read(), None)]
+    except OSError as error:
+        return [(None, "vanished_file" if isinstance(error, FileNotFoundError) else "unreadable_file")]

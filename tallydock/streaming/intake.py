@@ -10,7 +10,7 @@ from tallydock.functions.name_weeks import mail_week
 from tallydock.operators import folder_intake, mail_intake
 from tallydock.operators.delivery import TARGET
 from tallydock.plans.intake.folders import providers_in_force
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import materialize, materialize_all, releasing_scratch
 from tallydock.runtime.sizing import lookup_side
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.store import Commit, Store
@@ -28,17 +28,20 @@ _PENDING_SCHEMA = f"{_COPY_SCHEMA}, week_year int, week_no int"
 _DELIVERIES_SCHEMA = f"{_COPY_SCHEMA}, delivered_on date"
 
 
+@releasing_scratch
 def stream_new_files(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Take each provider's file name exactly once, appending the file to ``taken_files``.
 
     That table is also the stream's memory. Names are settled first, so payloads are not shuffled
-    to find duplicates, however often one name is sent. Returns all files taken so far.
+    to find duplicates, however often one name is sent. Rules and ledger files are read once, when the
+    stream starts. Returns all files taken so far.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     name = ["provider", "clean_name"]
-    providers, ledger = providers_in_force(tables), read_ledger_files(tables.files("ledger"))
+    ledger_entries = read_ledger_files(tables.files("ledger"))
+    providers, ledger = materialize_all(providers=providers_in_force(tables), ledger=ledger_entries)
 
     def take(files: DataFrame, out: Commit) -> None:
         new = folder_intake.classify(files.drop("payload"), providers, ledger).where(F.col("verdict") == "new")
@@ -50,6 +53,7 @@ def stream_new_files(
     return store.read("taken_files", _TAKEN_SCHEMA)
 
 
+@releasing_scratch
 def stream_new_messages(
     spark: SparkSession,
     tables_dir: str,
@@ -77,14 +81,14 @@ def run_mail_stream(tables: Tables, store: Store, run_date: date, pace: Pace = C
     A stream cannot read a message twice, so each run first releases what has become due in
     ``pending``, even if no mail has arrived. A run keeps its date: restart a continuous one weekly.
     """
-    is_due = mail_intake.is_due(run_date)
+    is_due, rules = mail_intake.is_due(run_date), materialize(sender_rules(tables["intake_rules"]), "sender-rules")
 
     def delivered(copies: DataFrame) -> DataFrame:
         return copies.drop("week_year", "week_no", "deferred").withColumn("delivered_on", F.lit(run_date))
 
     def route(messages: DataFrame, out: Commit) -> None:
         dated = mail_intake.with_week(read_attachments(messages), mail_week, run_date)
-        routed = mail_intake.with_routes(dated, sender_rules(tables["intake_rules"]))
+        routed = mail_intake.with_routes(dated, rules)
         copies = mail_intake.attachment_copies(routed, "payload", "week_year", "week_no", "deferred")
         copies = materialize(copies, "mail-copies")
         out.append("deliveries", delivered(copies.where(~F.col("deferred"))))

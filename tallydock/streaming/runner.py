@@ -23,12 +23,7 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    handle: Callable[[DataFrame, Commit], None],
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, Commit], None], pace: Pace
 ) -> None:
     """Call ``handle(batch, out)`` for each micro-batch, and publish its writes as one commit.
 
@@ -38,15 +33,12 @@ def run_stream(
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         label = f"{name}_{batch_id}"
-        if store.has_commit(label):
-            # Stateful steps only save their state for a batch that is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with discarding_scratch(store.spark), store.commit(label) as out:
-            handle(batch, out)
+        if not store.has_commit(label):
+            with discarding_scratch(store.spark), store.commit(label) as out:
+                handle(batch, out)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
     query = writer.foreachBatch(handle_once).trigger(**trigger).start()
     try:
         query.awaitTermination()

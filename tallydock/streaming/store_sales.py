@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.numbers import share, total_or_zero
-from tallydock.operators.joins import salted_join
-from tallydock.operators.video_star import channel_amounts, with_week
-from tallydock.runtime.scratch import materialize
+from tallydock.functions.numbers import TOTAL, share, total_or_zero
+from tallydock.operators.video_star import CHANNEL_MEASURES, channel_amounts, sales_by_product, with_week
 from tallydock.settings import CHANNELS, HOME_COUNTRY
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.tables import Tables
 from tallydock.streaming.runner import CATCH_UP, Pace, run_stream
 
 _KEY = ["source_id", "week_id"]
+_TOTALS_SCHEMA = f"""
+    source_id bigint, week_id int, fact_count bigint, {", ".join(f"{name} {TOTAL}" for name in CHANNEL_MEASURES)},
+    est_value_share double"""
 
 
 def stream_weekly_store_sales(
@@ -25,26 +26,23 @@ def stream_weekly_store_sales(
 ) -> DataFrame:
     """Keep ``weekly_store_sales``, each store's purchases and rentals per week, up to date; returns it.
 
-    Facts are loaded months late, so there is no watermark. The state is one row per store and week.
+    Facts are loaded months late, so there is no watermark. The stored totals are the only state. Each
+    micro-batch is summed per product before it meets a large catalogue, so a blockbuster is no hot key.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
-    facts = tables.stream("video_facts", pace.max_batch_bytes).where(F.col("country_id") == country_id)
-    at_stores = with_week(facts, tables["calendar_days"]).join(tables["video_sources"], "source_id", "semi")
     offers = tables["video_products"].where(F.col("channel").isin(*CHANNELS)).select("product_id", "channel")
-    totals = (
-        salted_join(at_stores, offers, "product_id", salt_by=F.col("fact_id"))
-        .groupBy(_KEY)
-        .agg(
-            F.count("*").alias("fact_count"),
-            *(total_or_zero(amount).alias(name) for name, amount in channel_amounts().items()),
-        )
-        .withColumn("est_value_share", share(F.col("est_value"), F.col("est_value") + F.col("vod_value")))
-    )
-
-    def upsert(changes: DataFrame, out: Commit) -> None:
-        changed = materialize(changes, "changed-totals")
-        unchanged = store.read("weekly_store_sales", totals.schema).join(changed, _KEY, "anti")
-        out.replace("weekly_store_sales", changed.unionByName(unchanged))
-
-    run_stream(totals, store, "video_facts", upsert, pace, output_mode="update")
-    return store.read("weekly_store_sales", totals.schema)
+
+    def add(facts: DataFrame, out: Commit) -> None:
+        sales = sales_by_product(with_week(facts, tables["calendar_days"]), offers, _KEY).withColumns(channel_amounts())
+        arrived = _totals(sales).join(tables["video_sources"], "source_id", "semi")
+        out.replace("weekly_store_sales", _totals(arrived.union(store.read("weekly_store_sales", _TOTALS_SCHEMA))))
+
+    at_home = tables.stream("video_facts", pace.max_batch_bytes).where(F.col("country_id") == country_id)
+    run_stream(at_home, store, "video_facts", add, pace)
+    return store.read("weekly_store_sales", _TOTALS_SCHEMA)
+
+
+def _totals(amounts: DataFrame) -> DataFrame:
+    sums = (total_or_zero(name).alias(name) for name in CHANNEL_MEASURES)
+    totals = amounts.groupBy(_KEY).agg(F.sum("fact_count").alias("fact_count"), *sums)
+    return totals.withColumn("est_value_share", share(F.col("est_value"), F.col("est_value") + F.col("vod_value")))
