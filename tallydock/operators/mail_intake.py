@@ -73,12 +73,12 @@ def member_copies(members: DataFrame) -> DataFrame:
 
 def quarantined(members: DataFrame) -> DataFrame:
     """The archives that cannot be opened and the members with unsafe paths, with their bytes."""
-    suspect = members.where(F.col("status").isin("corrupt", "too_large", "unsafe"))
-    return suspect.select(*MEMBER, "sender", "safe_name", "out_name", "status", "payload")
+    suspect = members.where(F.col("status").isin("corrupt", "unsafe"))
+    return suspect.select(*MEMBER, "sender", "safe_name", "out_name", "status", "payload", "payload_file")
 
 
-def summarize(messages: DataFrame, routed: DataFrame, members: DataFrame | None = None) -> DataFrame:
-    """One row of counts about a run: its messages, their attachments and, if any were unpacked, their members."""
+def summarize(messages: DataFrame, routed: DataFrame, corrupt: DataFrame | None = None) -> DataFrame:
+    """One row of counts about a run: its messages, their attachments and, if it unpacks them, the corrupt ones."""
     accepted = ~F.col("deferred")
     figures = [
         messages.agg(F.count("*").alias("unseen_messages")),
@@ -90,8 +90,8 @@ def summarize(messages: DataFrame, routed: DataFrame, members: DataFrame | None
             F.count_if(accepted & ~is_routed()).alias("unrouted_attachments"),
         ),
     ]
-    if members is not None:
-        figures.append(members.agg(F.count_if(F.col("status") == "corrupt").alias("corrupt_attachments")))
+    if corrupt is not None:
+        figures.append(corrupt.agg(F.count("*").alias("corrupt_attachments")))
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)
     return stacked.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in stacked.columns))
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import mail_week
+from tallydock.functions.payloads import fingerprint
 from tallydock.functions.periods import production_week_id
 from tallydock.operators import mail_intake
-from tallydock.operators.delivery import fingerprint
 from tallydock.operators.mail_intake import MEMBER
 from tallydock.runtime.scratch import materialize
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.store import Store
-from tallydock.sources.archives import unpack
+from tallydock.sources.archives import is_corrupt, unpack
 from tallydock.sources.mail import ATTACHMENT, read_attachments, read_message_parts
 from tallydock.sources.rules import sender_rules
 from tallydock.sources.tables import Tables
@@ -31,15 +31,17 @@ def extract_mail_attachments(spark: SparkSession, tables_dir: str, *, output_roo
 def unpack_mail_attachments(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Expand all attachments into ``unpacked_files``, and put what is corrupt or unsafe in ``mail_quarantine``.
 
-    Returns every member's status, with size and checksum for the sound ones.
+    A file's bytes are its ``payload`` or, if it is large, lie in its ``payload_file``. Returns every
+    member's status, with size and checksum for the sound ones.
     """
-    is_ok = F.col("status") == "ok"
-    members = unpack(read_attachments(Tables(spark, tables_dir)["mail_messages"]), "safe_name")
-    members = materialize(members.withColumns(fingerprint(F.when(is_ok, F.col("payload")))), "members")
-    with Store(spark, output_root).commit() as out:
+    store, is_ok = Store(spark, output_root), F.col("status") == "ok"
+    attachments = read_attachments(Tables(spark, tables_dir)["mail_messages"])
+    members = unpack(materialize(attachments, "attachments"), "safe_name", store.root)
+    with store.commit() as out:
         out.replace("unpacked_files", members.where(is_ok).drop("status"))
         out.replace("mail_quarantine", mail_intake.quarantined(members))
-    return members.select(*MEMBER, "out_name", "status", "size_bytes", "sha256")
+    measures = (F.when(is_ok, F.col(name)).alias(name) for name in fingerprint())
+    return members.select(*MEMBER, "out_name", "status", *measures)
 
 
 def attachment_week_prefixes(spark: SparkSession, tables_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -59,10 +61,11 @@ def mail_run_summary(spark: SparkSession, tables_dir: str, *, run_date: date = R
     """One row about a full mail intake: its senders, attachments, routes, deferrals and corrupt archives."""
     tables = Tables(spark, tables_dir)
     messages = mail_intake.unseen(tables["mail_messages"])
-    dated = mail_intake.with_week(read_attachments(messages), mail_week, run_date)
+    flagged = read_attachments(messages).withColumn("is_corrupt", is_corrupt("safe_name")).drop("payload")
+    dated = mail_intake.with_week(flagged, mail_week, run_date)
     routed = materialize(mail_intake.with_routes(dated, sender_rules(tables["intake_rules"])), "attachments")
-    due = routed.where(~F.col("deferred") & mail_intake.is_routed())
-    return mail_intake.summarize(messages, routed, unpack(due.select("safe_name", "payload"), "safe_name"))
+    corrupt = routed.where(~F.col("deferred") & mail_intake.is_routed() & F.col("is_corrupt"))
+    return mail_intake.summarize(messages, routed, corrupt)
 
 
 def sender_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,106 +1,158 @@
-"""Opening zip, tar.gz and gz payloads."""
+"""Opening zip, tar.gz and gz payloads, in bounded memory however far they expand."""
 
 import gzip
+import hashlib
 import io
 import lzma
 import stat
 import tarfile
+import uuid
 import zipfile
 import zlib
+from collections import deque
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import archive_kind, escapes_folder, unwrapped_name
+from tallydock.functions.payloads import fingerprint
+from tallydock.runtime.filesystem import SharedFolder, in_chunks
+from tallydock.runtime.scratch import materialize
 from tallydock.runtime.tasks import flat_map
 
-# What one payload may expand to. A Spark value cannot exceed 2 GiB, and a few kilobytes of crafted
-# archive could otherwise exhaust an executor.
-MAX_EXPANDED_BYTES = 2**30
+# This much of an archive's members travels as values, and so does every tiny member. The others are
+# streamed to files that their rows name, since Spark reads thousands of rows into memory at once.
+VALUE_BYTES = 4 * 2**20
+_TINY_BYTES = 16 * 2**10
 
 _DAMAGE = (
     zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError,
+    OverflowError,
 )
 
 
-def unpack(files: DataFrame, name_column: str, max_expanded_bytes: int = MAX_EXPANDED_BYTES) -> DataFrame:
-    """Replace each file by the files it holds: ``member_no, out_name, status, payload``.
+def unpack(files: DataFrame, name_column: str, root: str) -> DataFrame:
+    """Replace each file of a stored table by the files it holds. Only what comes out of archives is stored anew."""
+    unpacked = materialize(archive_members(files, name_column, root), "members")
+    return unpacked.unionByName(plain_members(files, name_column))
 
-    The name's ending says what a file is. Archive members count from 1; a gz or plain file is its
-    own member 0. Inner archives stay closed. Zip members lose their folder. The ``status`` is:
+
+def plain_members(files: DataFrame, name_column: str) -> DataFrame:
+    """Each file that is no archive as its own member 0, with the columns of `archive_members`."""
+    name = F.col(name_column)
+    member = {"member_no": F.lit(0), "out_name": unwrapped_name(name), "status": F.lit("ok")}
+    plain = files.where(archive_kind(name).isNull())
+    return plain.withColumns({**member, "payload_file": F.lit(None).cast("string"), **fingerprint()})
+
+
+def archive_members(files: DataFrame, name_column: str, root: str) -> DataFrame:
+    """The files inside the archives: ``member_no, out_name, status, size_bytes, sha256`` and their bytes.
+
+    The bytes are in ``payload`` or, if they are many, in ``payload_file``, which is written below ``root``.
+    The name's ending says what a file is. Archive members count from 1; a gz file is its own member 0.
+    Inner archives stay closed. Zip members lose their folder. The ``status`` is:
 
     - ``ok``;
     - ``unsafe``: the member's path could lead out of a destination;
     - ``too_deep``: a zip member more than one folder down;
-    - ``corrupt`` or ``too_large``: the only row of such a file, with its bytes as they came.
+    - ``corrupt``: the only row of a file that cannot be read to its end, with its bytes as they came.
     """
     name = F.col(name_column)
     carried = [column for column in files.columns if column != "payload"]
     members = flat_map(
-        files.withColumn("kind", archive_kind(name)),
-        partial(_members, max_expanded_bytes),
+        files.withColumn("kind", archive_kind(name)).dropna(subset="kind"),
+        partial(_members, root),
         arguments=["kind", "payload"],
         keep=[*carried, "kind"],
-        returns="member_no int, path string, payload binary, failure string",
+        returns="""member_no int, path string, is_corrupt boolean, payload binary, payload_file string,
+            size_bytes bigint, sha256 string""",
     )
     path, is_zip = F.col("path"), F.col("kind") == "zip"
-    misplaced = F.when(escapes_folder(path), "unsafe").when(is_zip & path.rlike("/[^/]*/"), "too_deep")
-    status = F.coalesce("failure", misplaced, F.lit("ok"))
+    status = (
+        F.when(F.col("is_corrupt"), "corrupt")
+        .when(escapes_folder(path), "unsafe")
+        .when(is_zip & path.rlike("/[^/]*/"), "too_deep")
+        .otherwise("ok")
+    )
     out_name = (
         F.when(status != "ok", F.coalesce(path, name))
         .when(is_zip, F.substring_index(path, "/", -1))
         .otherwise(F.coalesce(path, unwrapped_name(name)))
     )
-    return members.select(*carried, "member_no", out_name.alias("out_name"), status.alias("status"), "payload")
+    return members.withColumns({"out_name": out_name, "status": status}).drop("kind", "path", "is_corrupt")
 
 
-class _TooLarge(Exception):
-    pass
+def is_corrupt(name_column: str) -> Column:
+    """Whether a row's ``payload`` is an archive that cannot be read to its end. Nothing is kept of it."""
 
+    @F.arrow_udf("boolean")
+    def check(kinds: pa.Array, payloads: pa.Array) -> pa.Array:
+        pairs = zip(kinds.to_pylist(), payloads)
+        return pa.array([kind is not None and not _is_whole(kind, payload.as_py()) for kind, payload in pairs])
 
-def _members(limit: int, kind: str | None, payload: bytes) -> list[tuple]:
-    if kind is None:
-        return [(0, None, payload, None)]
-    try:
-        if kind == "gz":
-            return [(0, None, _gunzipped(payload, limit), None)]
-        files = _zip_files(payload, limit) if kind == "zip" else _tar_files(_gunzipped(payload, limit), limit)
-        return [(number, path, content, None) for number, (path, content) in enumerate(files, start=1)]
-    except _TooLarge:
-        return [(0, None, payload, "too_large")]
-    except _DAMAGE:
-        return [(0, None, payload, "corrupt")]
+    kind = archive_kind(F.col(name_column))
+    return check(kind, F.when(kind.isNotNull(), F.col("payload")))
 
 
-def _gunzipped(payload: bytes, limit: int) -> bytes:
-    if not payload:
-        raise EOFError("no gzip stream")
-    return _read_all(gzip.GzipFile(fileobj=io.BytesIO(payload)), limit)
+def _members(root: str, kind: str, payload: bytes) -> Iterator[tuple]:
+    """Reads the archive twice: no member may leave before the whole is known to be sound."""
+    if not _is_whole(kind, payload):
+        yield 0, None, True, *_as_value(payload)
+        return
+    room = VALUE_BYTES
+    for number, (path, stream) in enumerate(_streams(kind, payload), start=int(kind != "gz")):
+        head = stream.read(room + 1)
+        content = _as_value(head) if len(head) <= room else _as_file(chain([head], in_chunks(stream)), root)
+        yield number, path, False, *content
+        room = max(room - len(head), _TINY_BYTES)
 
 
-def _zip_files(payload: bytes, limit: int) -> list[tuple[str, bytes]]:
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        entries = [e for e in archive.infolist() if not e.is_dir() and not stat.S_ISLNK(e.external_attr >> 16)]
-        if sum(entry.file_size for entry in entries) > limit:
-            raise _TooLarge
-        return [(entry.filename, _read_all(archive.open(entry), limit)) for entry in entries]
+def _as_value(content: bytes) -> tuple:
+    return content, None, len(content), hashlib.sha256(content).hexdigest()
 
 
-def _tar_files(tar: bytes, limit: int) -> list[tuple[str, bytes]]:
-    with tarfile.open(fileobj=io.BytesIO(tar), mode="r:", encoding="utf-8", errors="replace") as archive:
-        entries = [entry for entry in archive if entry.isfile()]
-        if sum(entry.size for entry in entries) > limit:
-            raise _TooLarge
-        return [(entry.name, archive.extractfile(entry).read()) for entry in entries]
+def _as_file(chunks: Iterator[bytes], root: str) -> tuple:
+    name, digest = f"large_payloads/{uuid.uuid4().hex}", hashlib.sha256()
+    with SharedFolder(root).create(name) as file:
+        for chunk in chunks:
+            digest.update(chunk)
+            file.write(chunk)
+        return None, f"{root}/{name}", file.tell(), digest.hexdigest()
 
 
-def _read_all(stream: BinaryIO, limit: int) -> bytes:
-    content = io.BytesIO()
-    with stream:
-        while chunk := stream.read(1 << 16):
-            content.write(chunk)
-            if content.tell() > limit:
-                raise _TooLarge
-    return content.getvalue()
+def _is_whole(kind: str, payload: bytes) -> bool:
+    try:
+        for _, stream in _streams(kind, payload):
+            deque(in_chunks(stream), maxlen=0)
+    except _DAMAGE:
+        return False
+    return bool(payload)
+
+
+def _streams(kind: str, payload: bytes) -> Iterator[tuple[str | None, BinaryIO]]:
+    """The path and the content of each regular file. A stream is only valid until the next is asked for."""
+    if kind == "zip":
+        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+            for entry in archive.infolist():
+                if not entry.is_dir() and not stat.S_ISLNK(entry.external_attr >> 16):
+                    with archive.open(entry) as stream:
+                        yield entry.filename, stream
+        return
+    unzipped = gzip.GzipFile(fileobj=io.BytesIO(payload))
+    if kind == "gz":
+        yield None, unzipped
+        return
+    with tarfile.open(fileobj=unzipped, mode="r:", encoding="utf-8", errors="replace") as archive:
+        while entry := archive.next():
+            if entry.isfile():
+                yield entry.name, archive.extractfile(entry)
+        # tarfile also stops, without a word, at a header that is cut off or invalid.
+        unzipped.seek(archive.offset)
+        if unzipped.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+            raise tarfile.ReadError("the archive does not end with a block of zeros")
+    deque(in_chunks(unzipped), maxlen=0)

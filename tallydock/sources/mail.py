@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from email import message_from_bytes
 from email.errors import HeaderParseError
 from email.header import decode_header
+from email.headerregistry import HeaderRegistry
 from email.message import Message
 from email.policy import Compat32
-from email.utils import collapse_rfc2231_value, getaddresses
+from email.utils import collapse_rfc2231_value
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,11 @@ ATTACHMENT = ["message_id", "attachment_no"]
 _ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[^?]*\?="
 _ENCODED_WORDS = re.compile(rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*")
 
+_HEADERS = HeaderRegistry()
+# Nearly all senders have one of these two forms, and need not go through the slow, full parser.
+_PLAIN_SENDER = re.compile(r"\s*(?:([\w.+-]+@[\w.-]+)|[\w .-]*<([\w.+-]+@[\w.-]+)>)\s*")
+_BRACKETED = re.compile(r"<\s*([^<>\s@]+@[^<>\s]+)\s*>")
+
 # What the parser raises on contradictory parameters, nonsense character sets and endless nesting.
 _GARBLED = (TypeError, ValueError, RecursionError)
 
@@ -70,8 +76,19 @@ def _parts(with_payload: bool, raw_message: bytes) -> Iterator[tuple]:
 
 
 def _sender(message: Message) -> str | None:
-    """The first address in the From header. An unquoted comma in a display name also splits off words."""
-    found = [address for _, address in getaddresses([message.get("from", "")]) if address]
+    """The first address in the From header; if the header is not valid, the first in angle brackets."""
+    header = message.get("from", "")
+    if plain := _PLAIN_SENDER.fullmatch(header):
+        return plain[1] or plain[2]
+    try:
+        parsed = _HEADERS("from", header)
+        found = [address.addr_spec for address in parsed.addresses if address.username]
+        is_valid = not parsed.defects
+    except (*_GARBLED, AttributeError, LookupError, HeaderParseError):
+        found, is_valid = [], False
+    if not is_valid:
+        found = _BRACKETED.findall(header) + found
+    # An unquoted comma in a display name splits off words that look like local addresses.
     return max(found, key=lambda address: "@" in address, default=None)
 
 

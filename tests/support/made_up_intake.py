@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from email.message import EmailMessage
 from pathlib import Path
 
+from tallydock.operators.delivery import unfiled_deliveries
+from tallydock.sinks.store import Store
 from tests.support.plain_intake import digest
 from tests.support.tables import records, share_file, write_tables
 
@@ -87,6 +89,14 @@ def files_below(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def assert_delivered(store: Store, files: Path, expected: dict[tuple[str, str], bytes]) -> None:
+    """Exactly these bytes lie under these destinations and names: as files, or else in the table."""
+    unfiled = {row[:2]: row.payload for row in unfiled_deliveries(store).collect()}
+    assert unfiled.items() <= expected.items()
+    filed = {str(Path(f"./{'/'.join(target)}")): expected[target] for target in expected.keys() - unfiled}
+    assert files_below(files) == filed and len(filed) > 5 * len(unfiled)
+
+
 def write_odd_tables(folder: Path) -> str:
     """Tables in which every rule of the intake meets its exception."""
     weekly = provider("Weekly", [("in", "out")])
