@@ -1,51 +1,109 @@
-"""Carrying out planned copies. A *copy* puts one file under a ``destination`` and ``target_name``."""
+"""Carrying out planned copies. A *copy* puts one file under a ``destination`` and ``target_name``.
+
+Among all files that were ever bound for one target, that with the highest key stays there. The manifest
+of earlier runs takes part in that, so a copy that is tried again never puts older bytes over newer ones.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.payloads import fingerprint
 from tallydock.operators.joins import fetch, skew_join
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import spread
-from tallydock.sinks.files import write_files
+from tallydock.sinks.files import file_path, write_files
+from tallydock.sinks.store import Commit, Store
 
 TARGET = ["destination", "target_name"]
 
 DELIVERED, SUPERSEDED, FAILED = "delivered", "superseded", "failed"
 
+# The deliveries whose names no file can have, such as names of over 255 bytes.
+UNFILED = "unfiled_deliveries"
+_UNFILED_SCHEMA = "destination string, target_name string, payload binary, payload_file string, delivered_at timestamp"
 
-def fingerprint(payload: Column | str = "payload") -> dict[str, Column]:
-    """The ``size_bytes`` and ``sha256`` of some bytes."""
-    return {"size_bytes": F.octet_length(payload).cast("bigint"), "sha256": F.sha2(payload, 256)}
 
+class Delivery(NamedTuple):
+    """What a run has done: the manifest of its copies, and the bytes of those that cannot be files."""
 
-def with_kept(copies: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Add ``kept``: among the files bound for one target, that with the highest key stays there."""
-    file = F.struct(*file_key)
-    winners = copies.groupBy(TARGET).agg(F.max(file).alias("winner"))
-    return skew_join(copies, winners, TARGET).select(*copies.columns, (file == F.col("winner")).alias("kept"))
+    manifest: DataFrame
+    unfiled: DataFrame
+
+    def record(self, out: Commit, manifest_table: str) -> DataFrame:
+        """Append both to their tables, and return the manifest as stored."""
+        out.append(UNFILED, self.unfiled)
+        return out.append(manifest_table, self.manifest).result()
 
 
-def deliver(copies: DataFrame, payloads: DataFrame, file_key: Sequence[str], root: str) -> DataFrame:
-    """The manifest of the copies, which delivers them below ``root`` as it is computed.
+def deliver(
+    copies: DataFrame, payloads: DataFrame, file_key: Sequence[str], root: str, earlier: DataFrame | None = None
+) -> Delivery:
+    """Write the copies below ``root``, given the manifest of ``earlier`` runs if there were any.
 
-    It adds ``kept``, the `fingerprint`, ``stored_path``, ``error`` and ``status``. Clashes are
-    settled on names alone, so the outcome does not depend on task order, and the bytes are attached
-    last and read once. ``payloads`` is a stored table with the file key and ``payload``.
+    The manifest adds ``kept``, the `fingerprint`, ``status``, ``error``, and where the bytes are:
+    ``stored_path``, or ``stored_table``. Clashes are settled on names alone, so the outcome does not depend
+    on task order, and the bytes are attached last and read once. ``payloads`` is a stored table with
+    the file key and ``payload``; if it has a ``payload_file`` too, it also brings the fingerprint.
     """
-    plan = materialize(with_kept(copies, file_key), "copies")
-    loaded = fetch(spread(payloads.select(*file_key, "payload"), file_key[0]), plan, file_key)
-    to_write = loaded.withColumns({**fingerprint(), "payload": F.when(F.col("kept"), F.col("payload"))})
-    status = F.when(F.col("error").isNotNull(), FAILED).when(F.col("kept"), DELIVERED).otherwise(SUPERSEDED)
-    return write_files(to_write, root).withColumn("status", status)
+    plan = materialize(_with_kept(copies, file_key, earlier), "copies")
+    described = {"payload_file": F.lit(None).cast("string"), **fingerprint()}
+    given = [column for column in ("payload", *described) if column in payloads.columns]
+    loaded = fetch(spread(payloads.select(*file_key, *given), file_key[0]), plan, file_key)
+    loaded = loaded.withColumns({name: value for name, value in described.items() if name not in given})
+
+    kept, path = F.col("kept"), F.col("stored_path")
+    loaded = loaded.withColumn("stored_path", F.when(kept, file_path(*map(F.col, TARGET))))
+    loaded = loaded.withColumn("unfiled", F.when(kept & path.isNull(), F.struct("payload", "payload_file")))
+    written = materialize(write_files(loaded, root), "written")
+
+    error = F.col("error")
+    outcome = {
+        "status": F.when(error.isNotNull(), FAILED).when(kept, DELIVERED).otherwise(SUPERSEDED),
+        "stored_path": F.when(error.isNull(), path),
+        "stored_table": F.when(kept & path.isNull(), UNFILED),
+    }
+    unfiled = written.dropna(subset="unfiled").select(*TARGET, "unfiled.*", F.current_timestamp().alias("delivered_at"))
+    return Delivery(_sharing_errors(written.drop("unfiled")).withColumns(outcome), unfiled)
+
+
+def outstanding(copies: DataFrame, earlier: DataFrame | None, copy_key: Sequence[str]) -> DataFrame:
+    """The copies that no earlier run has settled."""
+    return copies if earlier is None else copies.join(succeeded(earlier), list(copy_key), "anti")
 
 
 def succeeded(manifest: DataFrame) -> DataFrame:
-    """The copies that were delivered, or overtaken by a newer file for the same target."""
+    """The copies that were delivered, or overtaken by a newer file that was delivered to the same target."""
     return manifest.where(F.col("status") != FAILED)
 
 
 def failed(manifest: DataFrame) -> DataFrame:
-    """The copies that could not be written."""
+    """The copies whose target could not be written."""
     return manifest.where(F.col("status") == FAILED)
+
+
+def unfiled_deliveries(store: Store) -> DataFrame:
+    """The current bytes of each delivery that cannot be a file, under its whole destination and target name."""
+    latest = F.max_by(F.struct("payload", "payload_file"), "delivered_at").alias("latest")
+    return store.read(UNFILED, _UNFILED_SCHEMA).groupBy(TARGET).agg(latest).select(*TARGET, "latest.*")
+
+
+def _with_kept(copies: DataFrame, file_key: Sequence[str], earlier: DataFrame | None) -> DataFrame:
+    file = F.struct(*file_key)
+    rivals = copies.select(*TARGET, *file_key)
+    if earlier is not None:
+        rivals = rivals.union(earlier.where(F.col("status") == DELIVERED).select(rivals.columns))
+    winners = rivals.groupBy(TARGET).agg(F.max(file).alias("winner"))
+    return skew_join(copies, winners, TARGET).select(*copies.columns, (file == F.col("winner")).alias("kept"))
+
+
+def _sharing_errors(written: DataFrame) -> DataFrame:
+    """Give a copy that made way for a newer file the error of that file, so that both are tried again."""
+    errors = written.dropna(subset="error")
+    if errors.isEmpty():
+        return written
+    blocked = errors.groupBy(TARGET).agg(F.min("error").alias("blocked"))
+    error = F.when(F.col("kept"), F.col("error")).otherwise(F.col("blocked"))
+    return skew_join(written, blocked, TARGET, "left").withColumn("error", error).select(written.columns)

@@ -1,6 +1,7 @@
 """Deciding, on names alone, which dropped files are new and where they go."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallydock.functions.file_names import clean_name
 from tallydock.functions.name_weeks import WeekReader, cadence_prefix, week_prefix
 from tallydock.operators.delivery import FAILED
 from tallydock.operators.joins import skew_join
+from tallydock.sources.folders import MISSING_FOLDER
 from tallydock.sources.ledger import ENTRY
 
 _SUMMARY_COUNTS = ("new_files", "copies", "copied_bytes")
@@ -63,10 +65,14 @@ def is_changed() -> Column:
     return (F.col("verdict") == "known") & F.col("checksum_activated") & differs
 
 
-def latest_changes(classified: DataFrame) -> DataFrame:
-    """The changed files that are the newest of their name; older versions are not taken again."""
-    newest = classified.groupBy("provider", "clean_name").agg(F.max("file_id").alias("file_id"))
-    return classified.where(is_changed()).join(newest, newest.columns, "semi")
+def unjudged_changes(classified: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The changed files that came after the one up to which their name's ledger entry has judged.
+
+    Once a correction is recorded, all other files of that name differ from the ledger. They are not taken again.
+    """
+    judged = ledger.select("provider", F.col("entry_name").alias("clean_name"), F.col("file_id").alias("judged"))
+    changed = skew_join(classified.where(is_changed()), judged, ["provider", "clean_name"])
+    return changed.where(F.coalesce(F.col("file_id") > F.col("judged"), F.lit(True))).drop("judged")
 
 
 def with_target_name(files: DataFrame, read_week: WeekReader, run_date: date) -> DataFrame:
@@ -111,19 +117,26 @@ def ledger_additions(manifest: DataFrame) -> DataFrame:
     return names.where("is_complete").drop("is_complete")
 
 
-def problems(providers: DataFrame, files: DataFrame, named: DataFrame) -> DataFrame:
-    """What someone should look into: ``(provider, problem, folder, file_id)``."""
+def empty_folders(providers: DataFrame, files: DataFrame) -> DataFrame:
+    """For a file table, where a folder without files cannot be told from a missing one: their scan problems."""
+    absent = watched_folders(providers).select("folder").subtract(files.select("folder").distinct())
+    return absent.withColumns({"file_name": F.lit(None).cast("string"), "problem": F.lit(MISSING_FOLDER)})
+
+
+def problems(providers: DataFrame, scan_problems: DataFrame, named: DataFrame) -> DataFrame:
+    """What someone should look into: ``(provider, problem, folder, file_name, file_id)``."""
 
     def report(rows: DataFrame, problem: Column | str, *details: str) -> DataFrame:
         return rows.select("provider", F.lit(problem).alias("problem"), *details)
 
-    absent = watched_folders(providers).join(files.select("folder").distinct(), "folder", "anti")
+    unscanned = skew_join(scan_problems, watched_folders(providers), "folder")
     stuck = F.when(F.col("target_name").isNull(), "unknown_cadence").when(F.size("destinations") == 0, "no_destination")
-    return (
-        report(providers.where(~F.col("has_ledger")), "missing_ledger")
-        .unionByName(report(absent, "missing_folder", "folder"), allowMissingColumns=True)
-        .unionByName(report(named.where(stuck.isNotNull()), stuck, "folder", "file_id"), allowMissingColumns=True)
+    reports = (
+        report(providers.where(~F.col("has_ledger")), "missing_ledger"),
+        report(unscanned, F.col("problem"), "folder", "file_name"),
+        report(named.where(stuck.isNotNull()), stuck, "folder", "file_name", "file_id"),
     )
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), reports)
 
 
 def summarize(providers: DataFrame, named: DataFrame, copies: DataFrame) -> DataFrame:

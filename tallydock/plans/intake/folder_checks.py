@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import clean_name
 from tallydock.functions.name_weeks import WeekReader, folder_week, week_prefix
+from tallydock.functions.payloads import fingerprint
 from tallydock.operators import folder_intake
-from tallydock.operators.delivery import fingerprint
 from tallydock.operators.joins import skew_join
+from tallydock.plans.intake.drive import ScannedDrive
 from tallydock.plans.intake.folders import providers_in_force
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import materialize, releasing_scratch
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.store import Store
-from tallydock.sources.folders import list_folders, read_listed
 from tallydock.sources.ledger import read_ledger_files
-from tallydock.sources.rules import provider_rules
 from tallydock.sources.tables import Tables
 
 
@@ -73,20 +72,18 @@ def duplicate_drop_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@releasing_scratch
 def scan_provider_folders(
     spark: SparkSession, tables_dir: str, *, drive_root: str, output_root: str | None = None
 ) -> DataFrame:
     """Read the providers' real folders below ``drive_root`` into the table ``drop_files``.
 
-    Hidden and empty files count; subfolders are not entered. Lists the ``missing_folders``, and
-    returns each file's size and checksum.
+    Hidden and empty files count; subfolders are not entered. Lists the ``missing_folders`` and all
+    other ``scan_problems``, and returns each file's size and checksum.
     """
-    providers = provider_rules(Tables(spark, tables_dir)["intake_rules"])
-    listing = materialize(list_folders(folder_intake.watched_folders(providers), drive_root), "listing")
-    with Store(spark, output_root).commit() as out:
-        files = out.replace("drop_files", read_listed(listing, drive_root).withColumns(fingerprint()))
-        out.replace("missing_folders", listing.where(F.col("file_name").isNull()).select("folder"))
-    return files.result().drop("payload")
+    drive = ScannedDrive(Store(spark, output_root))
+    drive.scan(Tables(spark, tables_dir), drive_root)
+    return drive.present()
 
 
 def new_drop_files(tables: Tables, read_week: WeekReader, run_date: date, *carried: str) -> DataFrame:

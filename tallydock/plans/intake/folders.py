@@ -2,6 +2,7 @@
 
 A run delivers to ``<output_root>/files/<destination>/<target_name>``, and only then publishes its
 tables. If it stops in between, the next run finds the same files new and writes the same copies.
+A name enters the ledger once all its copies are made; until then, each run tries only the missing ones.
 """
 
 from collections.abc import Callable
@@ -13,17 +14,23 @@ from pyspark.sql import functions as F
 from tallydock.functions.name_weeks import WeekReader, basic_folder_week, folder_week
 from tallydock.operators import delivery, folder_intake, tracker
 from tallydock.plans.intake.checklist import Checklist
-from tallydock.runtime.scratch import materialize, materialize_all
+from tallydock.plans.intake.drive import ScannedDrive
+from tallydock.runtime.scratch import materialize, materialize_all, releasing_scratch
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.ledger import ENTRY, read_ledger_files
 from tallydock.sources.rules import provider_rules
 from tallydock.sources.tables import Tables
 
-# `file_id` is the delivered file, and null for entries taken over from the providers' ledger files.
+# `file_id` is the last file of that name that was judged; null for entries from the providers' ledger files.
 _LEDGER_SCHEMA = "provider string, entry_name string, checksum string, file_id bigint"
+_MANIFEST_SCHEMA = """
+    provider string, file_id bigint, destination string, clean_name string, target_name string,
+    checksum_activated boolean, sha256 string, status string"""
+_COPY = ["provider", "file_id", "destination"]
 
 
+@releasing_scratch
 def ingest_folders_full(
     spark: SparkSession,
     tables_dir: str,
@@ -35,13 +42,13 @@ def ingest_folders_full(
     """Deliver new files with their week read in every style, and tick tracker rows by exact label.
 
     Writes ``manifest``, ``ledger``, ``tracker_rows``, ``missing_tabs``, ``problems`` and
-    ``run_summary``, and returns this run's copies. With ``retake_changed``, a known file is taken
-    again if its provider keeps checksums and the bytes differ.
+    ``run_summary``, and returns this run's copies. For ``retake_changed``, see `ingest_changed_files`.
     """
     run = FolderRun(Tables(spark, tables_dir), Store(spark, output_root), run_date, folder_week, retake_changed)
-    return _ingest(run, tracker.rows_with_label).drop("week_rule")
+    return _ingest(run, tracker.rows_with_label).select(*_COPY, "clean_name", "target_name", "sha256", "kept")
 
 
+@releasing_scratch
 def ingest_folders_basic(
     spark: SparkSession,
     tables_dir: str,
@@ -55,7 +62,48 @@ def ingest_folders_basic(
     Everything else is as in `ingest_folders_full`.
     """
     run = FolderRun(Tables(spark, tables_dir), Store(spark, output_root), run_date, basic_folder_week, retake_changed)
-    return _ingest(run, tracker.rows_containing_label)
+    copies = _ingest(run, tracker.rows_containing_label)
+    return copies.select(*_COPY, "clean_name", "week_rule", "target_name", "sha256", "kept")
+
+
+@releasing_scratch
+def ingest_changed_files(
+    spark: SparkSession, tables_dir: str, *, output_root: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Deliver new files and corrections: known names whose checksum differs from the ledger's, or is not in it.
+
+    Corrections count only for providers that keep checksums. Each file is judged against the ledger as it
+    was before the run, and only once. The rest is as in `ingest_folders_full`. Returns this run's copies,
+    with the ``reason`` for each: new or changed.
+    """
+    run = FolderRun(Tables(spark, tables_dir), Store(spark, output_root), run_date, retake_changed=True)
+    copies = _ingest(run, tracker.rows_with_label)
+    return copies.select(*_COPY, "clean_name", "reason", "ledger_checksum", "target_name", "sha256", "kept")
+
+
+@releasing_scratch
+def ingest_provider_folders(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    drive_root: str,
+    output_root: str | None = None,
+    run_date: date = RUN_DATE,
+    retake_changed: bool = False,
+) -> DataFrame:
+    """Scan the providers' real folders below ``drive_root``, and deliver the new files found there.
+
+    The files go to the table ``drop_files`` first, and any that vanished or could not be read is listed in
+    ``problems``. The rest is as in `ingest_folders_full`. Returns this run's copies with their source.
+    """
+    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
+    drive = ScannedDrive(store)
+    drive.scan(tables, drive_root)
+    run = FolderRun(tables, store, run_date, retake_changed=retake_changed, drive=drive)
+    return _ingest(run, tracker.rows_with_label).select(
+        "provider", "folder", "file_name", "destination", "file_id",
+        "clean_name", "target_name", "size_bytes", "sha256", "kept",
+    )
 
 
 def append_intake_ledger(
@@ -66,7 +114,7 @@ def append_intake_ledger(
     with run.store.commit() as out:
         manifest = run.deliver(out)
     earlier = run.ledger.select(*ENTRY, "checksum", F.lit(False).alias("added"))
-    return earlier.union(folder_intake.ledger_additions(manifest).select(*ENTRY, "checksum", F.lit(True)))
+    return earlier.union(run.ledger_additions(manifest).select(*ENTRY, "checksum", F.lit(True)))
 
 
 def providers_in_force(tables: Tables) -> DataFrame:
@@ -84,21 +132,38 @@ class FolderRun:
         run_date: date,
         read_week: WeekReader = folder_week,
         retake_changed: bool = False,
+        drive: ScannedDrive | None = None,
     ):
-        self.tables, self.store, self.run_date = tables, store, run_date
-        self.files = tables.files("drop")
+        self.tables, self.store, self.run_date, self._retake_changed = tables, store, run_date, retake_changed
+        self.files = drive.files() if drive else tables.files("drop")
         self.providers, self.ledger = materialize_all(providers=providers_in_force(tables), ledger=self._ledger())
-        named = folder_intake.with_target_name(self._due(retake_changed), read_week, run_date)
-        self.taken = materialize(named, "new-files")
+        self.scan_problems = drive.problems() if drive else folder_intake.empty_folders(self.providers, self.files)
+        self._earlier = store.read("manifest", _MANIFEST_SCHEMA) if store.has("manifest") else None
+
+        checksum = F.col("sha256") if drive else F.sha2("payload", 256).alias("sha256")
+        described = self.files.select("file_id", "folder", "file_name", checksum)
+        self._classified = folder_intake.classify(described, self.providers, self.ledger)
+        self.taken = materialize(folder_intake.with_target_name(self._due(), read_week, run_date), "new-files")
 
     def deliver(self, out: Commit) -> DataFrame:
-        """Write the copies, then add them to ``manifest`` and their names to ``ledger``; returns the manifest."""
-        copies = folder_intake.planned_copies(self.taken, "checksum_activated")
-        written = delivery.deliver(copies, self.files, ["file_id"], f"{self.store.root}/files")
-        manifest = out.append("manifest", written).result()
+        """Write the missing copies, then add them to ``manifest`` and their names to ``ledger``; returns them."""
+        carried = ("folder", "file_name", "reason", "checksum_activated", "ledger_checksum")
+        copies = delivery.outstanding(folder_intake.planned_copies(self.taken, *carried), self._earlier, _COPY)
+        done = delivery.deliver(copies, self.files, ["file_id"], f"{self.store.root}/files", self._earlier)
         taken_over = self.ledger.where(~F.col("is_stored")).drop("is_stored")
-        out.append("ledger", folder_intake.ledger_additions(manifest).unionByName(taken_over, allowMissingColumns=True))
-        return manifest
+        out.append("ledger", self.ledger_additions(done.manifest).unionByName(taken_over))
+        return done.record(out, "manifest")
+
+    def ledger_additions(self, manifest: DataFrame) -> DataFrame:
+        """The entries that this run's copies earn, together with those that earlier runs made of the same files."""
+        if self._earlier is not None:
+            settled = delivery.succeeded(self._earlier).join(self.taken, ["provider", "file_id"], "semi")
+            manifest = settled.unionByName(manifest.select(settled.columns))
+        additions = folder_intake.ledger_additions(manifest)
+        if self._retake_changed:
+            names = self._classified.groupBy("provider", F.col("clean_name").alias("entry_name"))
+            additions = additions.drop("file_id").join(names.agg(F.max("file_id").alias("file_id")), ENTRY)
+        return additions
 
     def _ledger(self) -> DataFrame:
         """The stored ledger, and any name that so far only the providers' ledger files have."""
@@ -106,27 +171,25 @@ class FolderRun:
         listed = read_ledger_files(self.tables.files("ledger")).withColumn("is_stored", F.lit(False))
         return stored.unionByName(listed, allowMissingColumns=True).groupBy(ENTRY).agg(
             F.max_by("checksum", F.struct("file_id", "is_stored")).alias("checksum"),
+            F.max("file_id").alias("file_id"),
             F.bool_or("is_stored").alias("is_stored"),
         )
 
-    def _due(self, retake_changed: bool) -> DataFrame:
-        files = self.files.select("file_id", "folder", "file_name", F.sha2("payload", 256).alias("sha256"))
-        classified = folder_intake.classify(files, self.providers, self.ledger)
-        due = classified.where(F.col("verdict") == "new")
-        if retake_changed:
-            due = due.unionByName(folder_intake.latest_changes(classified))
+    def _due(self) -> DataFrame:
+        due = self._classified.where(F.col("verdict") == "new").withColumn("reason", F.lit("new"))
+        if self._retake_changed:
+            changed = folder_intake.unjudged_changes(self._classified, self.ledger)
+            due = due.unionByName(changed.withColumn("reason", F.lit("changed")))
         return due.drop("sha256")
 
 
 def _ingest(run: FolderRun, find_rows: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     checklist = Checklist(run.tables, run.store)
     with run.store.commit() as out:
-        out.replace("problems", folder_intake.problems(run.providers, run.files, run.taken))
+        out.replace("problems", folder_intake.problems(run.providers, run.scan_problems, run.taken))
         manifest = run.deliver(out)
         delivered = delivery.succeeded(manifest)
         out.replace("run_summary", folder_intake.summarize(run.providers, run.taken, delivered))
         expected = tracker.with_provider_cell(delivered.select("provider", "file_id", *delivery.TARGET), run.run_date)
         checklist.tick(out, expected, find_rows(checklist.rows, expected))
-    return manifest.select(
-        "provider", "file_id", "destination", "clean_name", "week_rule", "target_name", "sha256", "kept"
-    )
+    return manifest

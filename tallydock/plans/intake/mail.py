@@ -2,7 +2,7 @@
 
 A run delivers to ``<output_root>/files/<destination>/<target_name>``, and only then publishes its
 tables. ``handled_messages`` keeps a message from being read twice, and ``pending_attachments`` holds
-whatever could not be delivered yet, for the next run to pick up.
+whatever could not be delivered yet. The next run picks that up, and makes only the copies still missing.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from tallydock.functions.name_weeks import WeekReader, basic_mail_week, mail_wee
 from tallydock.operators import delivery, mail_intake, tracker
 from tallydock.operators.joins import except_handled
 from tallydock.plans.intake.checklist import Checklist
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import materialize, releasing_scratch
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.archives import unpack
@@ -25,8 +25,11 @@ from tallydock.sources.tables import Tables
 _PENDING_SCHEMA = """
     message_id bigint, attachment_no int, sender string, safe_name string, payload binary,
     week_year int, week_no int, prefix string, deferred boolean"""
+_MANIFEST_SCHEMA = """
+    message_id bigint, attachment_no int, member_no int, destination string, target_name string, status string"""
 
 
+@releasing_scratch
 def ingest_mail_full(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -36,16 +39,17 @@ def ingest_mail_full(
     Returns the files that this run has put in the destinations.
     """
     run = _MailRun(Tables(spark, tables_dir), Store(spark, output_root), mail_week, run_date, defer=True)
-    members = materialize(unpack(run.accepted.where(mail_intake.is_routed()), "safe_name"), "members")
+    members = unpack(run.accepted.where(mail_intake.is_routed()), "safe_name", run.store.root)
     with run.store.commit() as out:
         out.append("mail_quarantine", mail_intake.quarantined(members))
-        written = delivery.deliver(mail_intake.member_copies(members), members, mail_intake.MEMBER, run.files_root)
-        manifest = run.record(out, written, members)
+        manifest = run.deliver(out, mail_intake.member_copies(members), members, mail_intake.MEMBER)
+        run.summarize(out, manifest, members.where(F.col("status") == "corrupt"))
     return manifest.where(F.col("status") == delivery.DELIVERED).select(
         *delivery.TARGET, "sender", *ATTACHMENT, "size_bytes", "sha256"
     )
 
 
+@releasing_scratch
 def ingest_mail_basic(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -58,7 +62,8 @@ def ingest_mail_basic(
     run = _MailRun(tables, Store(spark, output_root), basic_mail_week, run_date, defer=False)
     checklist, copies = Checklist(tables, run.store), mail_intake.attachment_copies(run.accepted)
     with run.store.commit() as out:
-        manifest = run.record(out, delivery.deliver(copies, run.accepted, ATTACHMENT, run.files_root))
+        manifest = run.deliver(out, copies, run.accepted, ATTACHMENT)
+        run.summarize(out, manifest)
         delivered = delivery.succeeded(manifest).select(*ATTACHMENT, "sender", *delivery.TARGET)
         expected = tracker.with_mail_tab(delivered, run_date)
         checklist.tick(out, expected, tracker.rows_naming_sender(checklist.rows, expected, run.rules))
@@ -70,7 +75,6 @@ class _MailRun:
 
     def __init__(self, tables: Tables, store: Store, read_week: WeekReader, run_date: date, *, defer: bool):
         self.store = store
-        self.files_root = f"{store.root}/files"
         self.rules = sender_rules(tables["intake_rules"])
         handled = store.read("handled_messages", "message_id bigint")
         self.messages = except_handled(mail_intake.unseen(tables["mail_messages"]), handled, "message_id")
@@ -80,17 +84,25 @@ class _MailRun:
         arrived = mail_intake.with_week(read_attachments(self.messages), read_week, run_date)
         arrived = arrived.withColumn("deferred", deferred & F.lit(defer)).select(self._pending.columns)
         carried_over = self._pending.withColumn("deferred", deferred & ~mail_intake.is_due(run_date))
-        self.attachments = materialize(mail_intake.with_routes(arrived.union(carried_over), self.rules), "attachments")
-        self.accepted = self.attachments.where(~F.col("deferred"))
+        routed = mail_intake.with_routes(arrived.union(carried_over), self.rules)
+        needed = F.when(mail_intake.is_routed() | deferred, F.col("payload"))
+        self.attachments = materialize(routed.withColumn("payload", needed), "attachments")
+        self.accepted = self.attachments.where(~deferred)
 
-    def record(self, out: Commit, manifest: DataFrame, members: DataFrame | None = None) -> DataFrame:
-        """Write the manifest, which delivers the copies, and then the run's other tables."""
+    def deliver(self, out: Commit, copies: DataFrame, payloads: DataFrame, file_key: list[str]) -> DataFrame:
+        """Write the copies that are still missing, and note what is handled and what waits; returns their manifest."""
         out.append("handled_messages", self.messages.select("message_id"))
         out.append("unrouted_attachments", mail_intake.unrouted(self.accepted))
-        manifest = out.append("mail_manifest", manifest).result()
-        failed = delivery.failed(manifest)
-        waiting = self.attachments.where("deferred").unionByName(self.accepted.join(failed, ATTACHMENT, "semi"))
+        earlier = self.store.read("mail_manifest", _MANIFEST_SCHEMA) if self.store.has("mail_manifest") else None
+        due = delivery.outstanding(copies, earlier, [*file_key, "destination"])
+        done = delivery.deliver(due, payloads, file_key, f"{self.store.root}/files", earlier)
+        retried = self.accepted.join(delivery.failed(done.manifest), ATTACHMENT, "semi")
+        waiting = self.attachments.where("deferred").unionByName(retried)
         out.replace("pending_attachments", waiting.select(self._pending.columns))
-        summary = mail_intake.summarize(self.messages, self.attachments, members)
-        out.replace("mail_summary", summary.withColumn("failed_copies", failed.agg(F.count("*")).scalar()))
-        return manifest
+        return done.record(out, "mail_manifest")
+
+    def summarize(self, out: Commit, manifest: DataFrame, corrupt: DataFrame | None = None) -> None:
+        """Write ``mail_summary``."""
+        summary = mail_intake.summarize(self.messages, self.attachments, corrupt)
+        failures = delivery.failed(manifest).agg(F.count("*")).scalar()
+        out.replace("mail_summary", summary.withColumn("failed_copies", failures))

@@ -10,7 +10,7 @@ from tallydock.operators.delivery import TARGET
 from tallydock.operators.joins import fetch
 from tallydock.operators.keys import with_new_ids
 from tallydock.plans.intake.folders import FolderRun
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import materialize, releasing_scratch
 from tallydock.runtime.sizing import spread
 from tallydock.settings import RUN_DATE, VIDEO_LAYOUT, VideoLayout
 from tallydock.sinks.store import Store
@@ -20,6 +20,7 @@ from tallydock.sources.tables import Tables
 _VIDEO_DESTINATION = "video/"
 
 
+@releasing_scratch
 def intake_to_vod_staging(
     spark: SparkSession,
     tables_dir: str,

@@ -1,69 +1,82 @@
-"""Delivering payloads as real files, from the executors."""
+"""Writing real files from the executors. A file appears whole or not at all, so a task may safely run twice."""
 
-import hashlib
-import posixpath
-import uuid
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched, chain, groupby
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallydock.runtime.filesystem import SharedFolder, is_plain_name
+from tallydock.runtime.filesystem import MAX_NAME_BYTES, SharedFolder, in_chunks
 from tallydock.runtime.tasks import flat_map
 
+# What object stores allow for a key, less some room for the root.
+_MAX_PATH_BYTES = 900
+
+
+def file_path(folder: Column, name: Column) -> Column:
+    """The path of a file below a root; null if no file can have it, or if it would lead out of the folder."""
+    parts = F.split(F.concat(folder, F.lit("/"), name), "/")
+    parts = F.filter(parts, lambda part, index: ~part.isin("", ".") | (index == F.size(parts) - 1))
+    path = F.array_join(parts, "/")
+    is_plain = F.forall(parts, lambda part: ~part.isin("", ".", "..") & (F.octet_length(part) <= MAX_NAME_BYTES))
+    return F.when(is_plain & ~path.contains("\0") & (F.octet_length(path) <= _MAX_PATH_BYTES), path)
+
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each non-null ``payload`` to ``<root>/<destination>/<target_name>`` when the result is computed.
+    """Write each row that has a ``stored_path`` there, from ``payload`` or else from ``payload_file``.
 
-    The result has the other columns, ``stored_path`` and ``error``: a copy that fails is reported
-    and does not stop the rest. A file appears whole or not at all, so a task may safely run twice.
+    That happens when the result is computed. It has the other columns and ``error``: a copy that
+    fails is reported and does not stop the rest.
     """
-    folder = SharedFolder(root)
+    folder, content = SharedFolder(root), ["payload", "payload_file"]
     return flat_map(
-        files,
+        files.withColumn("payload", F.when(F.col("stored_path").isNotNull(), F.col("payload"))),
         partial(_copy, folder),
-        arguments=["destination", "target_name", "payload"],
-        keep=[column for column in files.columns if column != "payload"],
-        returns="stored_path string, error string",
+        arguments=["stored_path", *content],
+        keep=[column for column in files.columns if column not in content],
+        returns="error string",
         threads=folder.threads,
     )
 
 
-def stored_path(destination: str, target_name: str) -> str:
-    """Where a copy lies below the root.
+def write_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Stream each ``line``, by ``line_no``, to its ``stored_path``; gives each path with its ``error``, if any.
 
-    Names come from outside. A part that no file system would take, or that would lead out of its
-    folder, is replaced by its beginning and a digest, so the copy is neither lost nor misplaced.
+    A null line writes nothing, which is how to ask for an empty file. No file is ever held in memory.
     """
-    return f"{_usable_path(destination)}/{_usable_path(target_name)}"
+    folder = SharedFolder(root)
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        outcomes = (
+            (path, _write(folder, path, (f"{line}\n".encode() for _, line in own if line is not None)))
+            for path, own in groupby(rows, lambda row: row[0])
+        )
+        for some in batched(outcomes, 1000):
+            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], ["stored_path", "error"])
 
-def _usable_path(path: str) -> str:
-    *folders, last = path.split("/")
-    names = [*(folder for folder in folders if folder not in ("", ".")), last]
-    digest = hashlib.sha256(path.encode()).hexdigest()[:32]
-    return "/".join(name if is_plain_name(name) else name[:50].replace("\0", "_") + "~" + digest for name in names)
+    in_order = lines.repartition("stored_path").sortWithinPartitions("stored_path", "line_no")
+    return in_order.select("stored_path", "line").mapInArrow(write, "stored_path string, error string")
 
 
-def _copy(root: SharedFolder, destination: str, target_name: str, payload: bytes | None) -> list[tuple]:
-    if payload is None:
-        return [(None, None)]
-    path = stored_path(destination, target_name)
-    try:
-        _write_whole(root, root.path(path), payload)
-    except OSError as error:
-        return [(None, str(error))]
-    return [(path, None)]
+def _copy(root: SharedFolder, path: str | None, payload: bytes | None, payload_file: str | None) -> list[tuple]:
+    return [(path and _write(root, path, _read(payload_file) if payload is None else [payload]),)]
+
 
+def _read(location: str) -> Iterator[bytes]:
+    parent, _, name = location.rpartition("/")
+    folder = SharedFolder(parent)
+    with folder.files.open_input_file(folder.path(name)) as file:
+        yield from in_chunks(file)
 
-def _write_whole(root: SharedFolder, target: str, payload: bytes) -> None:
-    folder = posixpath.dirname(target)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-    root.files.create_dir(folder)
-    stream = root.files.open_output_stream(unfinished, compression=None)
+
+def _write(root: SharedFolder, path: str, chunks: Iterable[bytes]) -> str | None:
     try:
-        with stream:
-            stream.write(payload)
-        root.files.move(unfinished, target)
-    except OSError:
-        root.files.delete_file(unfinished)
-        raise
+        with root.create(path) as file:
+            for chunk in chunks:
+                file.write(chunk)
+    except OSError as error:
+        return str(error)
+    return None

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock.operators.containment import join_contained
+from tallydock.operators.delivery import deliver
 from tallydock.operators.keys import with_new_ids
 from tallydock.operators.ordered import with_running
-from tallydock.runtime.scratch import discarding_scratch, materialize, materialize_all, new_work_folder
+from tallydock.runtime.scratch import materialize, materialize_all, new_work_folder, releasing_scratch
+from tallydock.runtime.sizing import share_out
 from tallydock.runtime.tasks import flat_map
-from tallydock.sinks.files import write_files
 from tallydock.sinks.store import Store
 from tests.support.compare import assert_rows
 from tests.support.made_up_intake import files_below
@@ -26,6 +27,16 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, tmp_path):
         with store.commit() as out:
             getattr(out, mode)("numbers", spark.range(number, number + 1))
     assert_rows(Store(spark, str(tmp_path)).read("numbers"), [(1,), (2,)])
+    store.compact("numbers")
+    assert len(store.folders("numbers")) == 1
+    assert_rows(store.read("numbers"), [(1,), (2,)])
+
+
+def test_a_file_at_a_fixed_path_names_the_latest_export(spark, tmp_path):
+    for rows in (3, 2):
+        with Store(spark, str(tmp_path)).commit() as out:
+            out.export("numbers", spark.range(rows).write.format("csv"))
+    assert spark.read.csv((tmp_path / "numbers.current").read_text().strip()).count() == 2
 
 
 def test_one_failing_write_publishes_nothing(spark, tmp_path):
@@ -53,15 +64,24 @@ def test_work_folders_lie_in_the_checkpoint_directory_and_a_cluster_must_name_on
         new_work_folder(SimpleNamespace(sparkContext=cluster, conf={}), "x")
 
 
-def test_only_scratch_tables_made_inside_a_block_are_discarded(spark):
+def test_a_job_releases_only_the_scratch_tables_that_it_made(spark):
     def exists(table):
         return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
 
-    earlier = materialize(spark.range(3), "earlier")
-    with discarding_scratch(spark):
+    @releasing_scratch
+    def job(spark):
         inside = [materialize(earlier, "one"), *materialize_all(two=earlier, three=earlier)]
         assert all(map(exists, inside))
-    assert exists(earlier) and not any(map(exists, inside))
+        return inside
+
+    earlier = materialize(spark.range(3), "earlier")
+    assert not any(map(exists, job(spark))) and exists(earlier)
+
+
+def test_the_number_of_tasks_follows_the_work_with_the_cores_as_a_floor(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tasks = [share_out(spark.range(rows), F.lit(0.5), "id").rdd.getNumPartitions() for rows in (1, 20 * cores)]
+    assert tasks == [cores, 10 * cores]
 
 
 def test_running_aggregates_cross_stretches(spark):
@@ -109,9 +129,16 @@ def test_flat_map_keeps_rows_with_their_origin_across_batches(spark, threads):
 def test_no_name_leads_out_of_its_destination(spark, tmp_path):
     targets = [("../up", "a"), ("/etc", "a")]
     targets += [("d", name) for name in ("../../a", "..", "", "nul\0", "é" * 200, "é" * 201, "./plain.gz")]
-    files = [(*target, bytes([number])) for number, target in enumerate(targets)]
-    copies = spark.createDataFrame(files, "destination string, target_name string, payload binary")
-    written = write_files(copies, str(tmp_path / "a/root")).collect()
-    assert files_below(tmp_path) == {f"a/root/{row.stored_path}": file[2] for row, file in zip(written, files)}
-    assert len({row.stored_path for row in written}) == len(targets)
-    assert all(Path(row.stored_path).parts[0] == "d" for row in written if row.destination == "d")
+    rows = [(*target, bytes([number]), number) for number, target in enumerate(targets)]
+    files = spark.createDataFrame(rows, "destination string, target_name string, payload binary, file_id bigint")
+    delivery = deliver(files.drop("payload"), files, ["file_id"], str(tmp_path / "a/root"))
+    assert files_below(tmp_path) == {"a/root/etc/a": b"\1", "a/root/d/plain.gz": b"\10"}
+    assert_rows(delivery.unfiled.select(files.columns[:3]), [row[:3] for row in rows if row[3] not in (1, 8)])
+
+
+def test_an_old_file_that_is_tried_again_does_not_replace_one_delivered_since(spark, tmp_path):
+    columns = "file_id bigint, destination string, target_name string"
+    retried = spark.createDataFrame([(1, "d", "a", b"old")], f"{columns}, payload binary")
+    earlier = spark.createDataFrame([(1, "d", "a", "failed"), (2, "d", "a", "delivered")], f"{columns}, status string")
+    delivery = deliver(retried.drop("payload"), retried, ["file_id"], str(tmp_path), earlier)
+    assert delivery.manifest.first().status == "superseded" and files_below(tmp_path) == {}
