@@ -1,4 +1,4 @@
-"""Jobs on the .xlsx files of the shared drive. An unreadable file is listed and never fails a job."""
+"""Jobs on the Excel files of the shared drive. An unreadable file is listed and never fails a job."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import fixed_point
-from tallydock.operators import fixed_sheets, pivot_sheets
-from tallydock.operators.sheet_csv import convert_to_csv
-from tallydock.runtime.scratch import materialize
+from tallydock.operators import fixed_sheets, pivot_sheets, sheet_csv
+from tallydock.runtime.scratch import materialize, releasing_scratch
 from tallydock.settings import BRAND_SHEETS, FIXED_HEADER_ROW, FIXED_YEARS, PIVOT_LAYOUT, PivotLayout
 from tallydock.sinks.exports import csv_writer
-from tallydock.sinks.files import write_files
+from tallydock.sinks.files import file_path, write_lines
 from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
-from tallydock.sources.workbooks import SHEET, read_workbooks
+from tallydock.sources.workbooks import SHEET, is_legacy, read_workbooks
 
 _TIDY_NAMES = {"workbook_id": "file_id", "sheet_name": "brand"}
 
 
+@releasing_scratch
 def read_workbook_cells(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Decode all workbooks into ``workbook_cells``, one row per filled cell; lists ``unreadable_files``."""
     workbooks = read_workbooks(Tables(spark, tables_dir).files("workbook"))
@@ -94,16 +94,34 @@ def tidy_workbooks_fixed(
 def convert_workbooks_to_csv(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
     """Convert each workbook's first sheet to CSV, the form in which the loaders read deliveries.
 
-    Writes ``csv/<folder>/<file_id>/<name>.csv`` below the output root, their ``csv_manifest`` and
-    ``unreadable_files``. Returns the records, empty rows included.
+    Writes ``csv/<folder>/<file_id>/<name>.csv`` below the output root, ``unreadable_files``, and a
+    ``csv_manifest`` with each whole name and its path; that is ``<file_id>.csv`` if no file can have the
+    name. Returns the records, empty rows included. Numbers appear exactly as stored.
     """
-    conversion, store = convert_to_csv(Tables(spark, tables_dir).files("workbook")), Store(spark, output_root)
-    destination = F.concat_ws("/", "folder", "file_id").alias("destination")
-    csv_files = conversion.files.select("file_id", destination, F.col("file_name").alias("target_name"), "payload")
+    return _convert(Tables(spark, tables_dir).files("workbook"), Store(spark, output_root))
+
+
+def convert_legacy_workbooks(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
+    """Convert the retail deliveries that are Excel 97-2003 files, whatever their names, to CSV.
+
+    Everything else is as in `convert_workbooks_to_csv`. A number is the shortest decimal that has its value.
+    """
+    return _convert(Tables(spark, tables_dir)["retail_workbooks"].where(is_legacy()), Store(spark, output_root))
+
+
+def _convert(files: DataFrame, store: Store) -> DataFrame:
+    workbooks = read_workbooks(files, sheet_csv.is_first_tab)
+    records = materialize(sheet_csv.csv_records(workbooks.cells), "csv-records")
+    name = F.concat(F.regexp_replace("file_name", sheet_csv.WORKBOOK_ENDING, ""), F.lit(".csv"))
+    path = F.coalesce(file_path(F.concat_ws("/", "folder", "file_id"), name), F.format_string("%d.csv", "file_id"))
+    readable = files.join(workbooks.unreadable, "file_id", "anti")
+    targets = readable.select("file_id", "folder", name.alias("target_name"), path.alias("stored_path"))
+    lines = targets.join(records, "file_id", "left").withColumnsRenamed({"row_no": "line_no", "csv_record": "line"})
+    outcomes = materialize(write_lines(lines, f"{store.root}/csv"), "written")
     with store.commit() as out:
-        out.replace("csv_manifest", write_files(csv_files, f"{store.root}/csv"))
-        out.replace("unreadable_files", conversion.unreadable)
-    return conversion.records
+        out.replace("csv_manifest", targets.join(outcomes, "stored_path"))
+        out.replace("unreadable_files", workbooks.unreadable)
+    return records
 
 
 def _skipped(verdicts: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ SCHEMAS = {
     "share_files": """
         file_id bigint, batch_id bigint, area string, folder string, file_name string,
         modified_at timestamp, payload binary""",
+    "retail_workbooks": """
+        file_id bigint, batch_id bigint, folder string, file_name string, modified_at timestamp, payload binary""",
     "sheet_cells": """
         workbook_id bigint, sheet_name string, row_no int, col_no int, cell_text string,
         cell_kind string""",

@@ -1,22 +1,23 @@
-"""Decoding .xlsx files into a table of cells like ``sheet_cells``. Rows count from 1 and columns from 0."""
+"""Decoding Excel files into a table of cells like ``sheet_cells``. Rows count from 1 and columns from 0.
 
-import io
-import posixpath
-import re
+The bytes tell whether a file is .xlsx or .xls; its name does not.
+"""
+
+import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import spread
 from tallydock.runtime.tasks import flat_map
+from tallydock.sources import compound_file, xls, xlsx
 
 SHEET = ["workbook_id", "sheet_name"]
 
@@ -24,8 +25,10 @@ SHEET = ["workbook_id", "sheet_name"]
 SheetFilter = Callable[[int, str], bool]
 
 _DECODED = "sheet_no int, sheet_name string, row_no int, col_no int, cell_text string, cell_kind string"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, LookupError, ValueError, SyntaxError)
-_ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, LookupError, ValueError, SyntaxError,
+)
+_CELLS_AT_ONCE = 200_000
 
 
 class Workbooks(NamedTuple):
@@ -42,7 +45,7 @@ def read_workbooks(files: DataFrame, wanted: SheetFilter = lambda sheet_no, name
     """Decode each file's payload once, on the executors. Unwanted sheets are not even unzipped."""
     decoded = flat_map(
         spread(files.select(F.col("file_id").alias("workbook_id"), "payload"), "workbook_id"),
-        partial(_decode, wanted),
+        partial(decode_cells, wanted),
         arguments=["payload"],
         keep=["workbook_id"],
         returns=f"{_DECODED}, error string",
@@ -52,94 +55,32 @@ def read_workbooks(files: DataFrame, wanted: SheetFilter = lambda sheet_no, name
     return Workbooks(stored.where(error.isNull()).drop("error"), unreadable)
 
 
-def _decode(wanted: SheetFilter, payload: bytes) -> list[tuple]:
-    """All cells of a workbook, or only its error: half a workbook must not pass for a whole one."""
-    cells = []
+def is_legacy() -> Column:
+    """Whether a row's ``payload`` starts like an Excel 97-2003 file."""
+    return F.col("payload").substr(1, len(compound_file.SIGNATURE)) == F.lit(compound_file.SIGNATURE)
+
+
+def decode_cells(wanted: SheetFilter, payload: bytes) -> Iterable[tuple]:
+    """All cells of a workbook in order, or only its error: half a workbook must not pass for a whole one.
+
+    A large workbook is therefore read to its end once, and then streamed. Only one whose addresses
+    repeat or run backwards, which Excel never writes, has to be sorted in memory; the last value counts.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as package:
-            tabs, shared_strings = _contents(package)
-            for sheet_no, (name, part) in enumerate(tabs):
-                cells.append((sheet_no, name, 0, 0, None, None, None))
-                if wanted(sheet_no, name):
-                    filled = dict(_filled_cells(package, part, shared_strings))
-                    cells += [(sheet_no, name, *address, *value, None) for address, value in filled.items()]
+        cells = _cells(wanted, payload)
+        held = list(islice(cells, _CELLS_AT_ONCE))
+        if len(held) == _CELLS_AT_ONCE:
+            if all(cell[:4] < following[:4] for cell, following in pairwise(chain(held, cells))):
+                return _cells(wanted, payload)
+            held = _cells(wanted, payload)
+        return sorted({cell[:4]: cell for cell in held}.values())
     except _DAMAGE as error:
         return [(None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
-    return cells
-
-
-def _contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str]]:
-    """The name and part of each tab, in the workbook's own order, and the shared strings."""
-    parts, shared_strings = {}, []
-    for link in ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels")):
-        part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        if link.attrib["Type"].endswith("/sharedStrings") and part in package.namelist():
-            shared_strings = [_joined_runs(item) for item in _elements(package, part, "si")]
-    tabs = []
-    for sheet in _elements(package, "xl/workbook.xml", "sheet"):
-        attributes = {_local_name(name): value for name, value in sheet.items()}
-        tabs.append((attributes["name"], parts[attributes["id"]]))
-    return tabs, shared_strings
-
-
-def _filled_cells(package: zipfile.ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple]:
-    """Pairs of address and value. Rows and cells without an address follow the one before."""
-    row_no = 0
-    for row in _elements(package, part, "row"):
-        row_no, col_no = int(row.get("r", row_no + 1)), -1
-        for cell in row:
-            col_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else col_no + 1
-            if not (0 < row_no < 2**31 and 0 <= col_no < 2**31):
-                raise ValueError(f"{part} has a cell outside any sheet")
-            text, kind = _cell_value(cell, shared_strings)
-            if text:
-                yield (row_no, col_no), (text, kind)
-
-
-def _cell_value(cell: Element, shared_strings: list[str]) -> tuple[str, str]:
-    """A cell's text and kind. Formulas give their stored result, and errors nothing."""
-    for child in cell:
-        name = _local_name(child.tag)
-        if name == "is":
-            return _joined_runs(child), "text"
-        if name == "v" and child.text:
-            match cell.get("t", "n"):
-                case "n":
-                    return child.text, "number"
-                case "s":
-                    return shared_strings[int(child.text)], "text"
-                case "b":
-                    return "TRUE" if child.text in ("1", "true") else "FALSE", "text"
-                case "str" | "d":
-                    return _unescaped(child.text), "text"
-    return "", "text"
-
-
-def _joined_runs(item: Element) -> str:
-    """A string's plain text or formatted runs, without its phonetic hints."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _unescaped("".join(piece.text or "" for piece in pieces))
-
-
-def _unescaped(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
-
-
-def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the part's elements of one name, releasing each after use."""
-    with package.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(name) and _local_name(element.tag) == name:
-                yield element
-                element.clear()
-
-
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
+
+
+def _cells(wanted: SheetFilter, payload: bytes) -> Iterator[tuple]:
+    read_tabs = xls.read_tabs if payload.startswith(compound_file.SIGNATURE) else xlsx.read_tabs
+    for sheet_no, (name, cells) in enumerate(read_tabs(payload)):
+        yield sheet_no, name, 0, 0, None, None, None
+        if wanted(sheet_no, name):
+            yield from ((sheet_no, name, *cell, None) for cell in cells if cell[2])
