@@ -71,7 +71,8 @@ def _job_options() -> dict[str, tuple[str, dict]]:
         "run_dates": ("--run-date", {"type": date.fromisoformat, "nargs": "+", "default": [today]}),
         "run_time": ("--run-time", {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}),
         "retake_changed": ("--retake-changed", {"action": "store_true", "help": "take changed files again"}),
-        "convert_workbooks": ("--convert-workbooks", {"action": "store_true", "help": "also load .xlsx files"}),
+        "convert_workbooks": ("--convert-workbooks", {"action": "store_true", "help": "also load Excel files"}),
+        "kept_currency": ("--kept-currency", {"default": argparse.SUPPRESS, "help": "sources booked in it keep it"}),
         "drop_zeros": ("--drop-zeros", {"action": "store_true", "help": "do not stage records without sales"}),
         "sheets": ("--sheets", {"nargs": "+", "default": argparse.SUPPRESS, "help": "the sheets to read"}),
         "header_row": ("--header-row", {"type": int, "default": argparse.SUPPRESS, "help": "row of the headings"}),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import stamped_name
-from tallydock.operators.joins import skew_join
+from tallydock.operators.joins import fetch, skew_join
 from tallydock.operators.ordered import with_running
 from tallydock.runtime.sizing import lookup_side
 
@@ -59,8 +59,8 @@ def rejects(verdicts: DataFrame) -> DataFrame:
 
 
 def quarantined(verdicts: DataFrame, files: DataFrame) -> DataFrame:
-    """The `rejects` of stored verdicts with their bytes, to be repaired or sent back."""
-    return files.select("file_id", "payload").join(lookup_side(rejects(verdicts)), "file_id")
+    """The `rejects` of stored verdicts with their name and bytes as they came, to be repaired or sent back."""
+    return fetch(files.select("file_id", "file_name", "payload"), rejects(verdicts).drop("file_name"), ["file_id"])
 
 
 def archive_places(verdicts: DataFrame, loaded_folder: str, loaded_name: Column, run_time: datetime) -> DataFrame:

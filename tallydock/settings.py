@@ -114,6 +114,8 @@ class RetailLayout:
     # Texts that mean "nothing to report".
     no_stock: tuple[str, ...] = ("", "0", "-")
     no_sales: tuple[str, ...] = ("", "0")
+    # The currency of each source that has one of its own, and that of all others.
+    currencies: Mapping[str, str] = field(default_factory=dict)
     currency_code: str = "USD"
 
 
@@ -124,6 +126,10 @@ STOCK_SUFFIX = "_STOCK"
 # counters of loads that the warehouse already holds.
 LOAD_ID_OFFSET = 10**12
 
+# Workbook deliveries have file and batch ids of their own. In the warehouse they count from here, which
+# keeps them apart from those of the CSV files, and lets a workbook replace a CSV file of the same month.
+WORKBOOK_ID_OFFSET = 2**62
+
 
 @dataclass(frozen=True)
 class VideoLayout:
