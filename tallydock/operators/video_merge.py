@@ -5,31 +5,34 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.joins import skew_join
 from tallydock.operators.keys import with_new_ids
+from tallydock.operators.video_star import MEASURES
 
-_BOOKING = ["source_id", "day_id"]
+BOOKING = ["source_id", "day_id"]
 # A staged record is a sale of the product with exactly its title and channel.
 _OFFER = ["title", "channel"]
 
 
 def replaced_facts(facts: DataFrame, products: DataFrame, claims: DataFrame) -> DataFrame:
     """The facts that the claimed weeks replace: those of a known product on the week's first day."""
-    return facts.join(claims, _BOOKING, "semi").join(products, "product_id", "semi")
+    return facts.join(claims, BOOKING, "semi").join(products, "product_id", "semi")
 
 
 def surviving_facts(facts: DataFrame, products: DataFrame, claims: DataFrame) -> DataFrame:
-    """All facts but the `replaced_facts`. Only the few inside the claimed weeks meet the products."""
-    orphans = facts.join(claims, _BOOKING, "semi").join(products, "product_id", "anti")
-    return facts.join(claims, _BOOKING, "anti").unionByName(orphans).select(facts.columns)
+    """All facts but the `replaced_facts`, in one pass."""
+    claimed = claims.select(BOOKING).distinct().withColumn("is_claimed", F.lit(True))
+    known = products.select("product_id", F.lit(True).alias("is_known"))
+    marked = skew_join(facts, claimed, BOOKING, "left").join(known, "product_id", "left")
+    return marked.where(F.col("is_claimed").isNull() | F.col("is_known").isNull()).select(facts.columns)
 
 
-def new_products(records: DataFrame, products: DataFrame, facts: DataFrame) -> DataFrame:
+def new_products(records: DataFrame, products: DataFrame, in_use: DataFrame) -> DataFrame:
     """Catalogue rows for the offers that no product matches, described by their first record.
 
-    Their ids also avoid those that only facts mention, or such facts would gain a product.
+    Their ids are also above those ``in_use`` by facts, or a fact of an unknown product would gain one.
     """
     first = F.min(F.struct("file_id", "row_no", "studio", "genre")).alias("first")
     unknown = records.groupBy(_OFFER).agg(first).join(products.select(_OFFER).distinct(), _OFFER, "anti")
-    described = with_new_ids(unknown, "product_id", _OFFER, above=[products, facts]).select(
+    described = with_new_ids(unknown, "product_id", _OFFER, above=[products, in_use]).select(
         "product_id",
         *_OFFER,
         F.nullif(F.col("first.studio"), F.lit("")).alias("distributor"),
@@ -38,8 +41,9 @@ def new_products(records: DataFrame, products: DataFrame, facts: DataFrame) -> D
     return products.limit(0).unionByName(described, allowMissingColumns=True)
 
 
-def new_facts(records: DataFrame, products: DataFrame, facts: DataFrame, country_id: int) -> DataFrame:
-    """One fact per staged record, on the lowest product of its offer, with ids above those in ``facts``."""
+def new_facts(records: DataFrame, products: DataFrame, in_use: DataFrame, country_id: int) -> DataFrame:
+    """One fact per staged record, on the lowest product of its offer, with ids above those ``in_use``."""
     offers = products.groupBy(_OFFER).agg(F.min("product_id").alias("product_id"))
     sales = skew_join(records, offers, _OFFER).withColumn("country_id", F.lit(country_id))
-    return with_new_ids(sales, "fact_id", ["file_id", "row_no"], above=[facts]).select(facts.columns)
+    numbered = with_new_ids(sales, "fact_id", ["file_id", "row_no"], above=[in_use])
+    return numbered.select("fact_id", "product_id", *BOOKING, "country_id", *MEASURES)
