@@ -1,5 +1,7 @@
 """How sales develop in the weeks after a release."""
 
+import sys
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +20,6 @@ MIN_DECAY_POINTS = 3
 
 # The forecast sees ages 0 to 8, as the volumes of these stretches.
 _EARLY_STRETCHES = {"opening": (0, 2), "middle": (3, 5), "latest": (6, 8)}
-# No first year is predicted at more than e^10 times its early volume, which keeps results finite.
-_MAX_LOG_GROWTH = 10.0
 
 
 def title_release_curves(spark: SparkSession, tables_dir: str, *, country_id: int = HOME_COUNTRY) -> DataFrame:
@@ -88,7 +88,7 @@ def forecast_first_year_volume(
     else:
         scored = LinearRegression(regParam=0.01, solver="normal").fit(history).transform(later)
 
-    predicted = F.expm1(F.log1p(early) + _clamp(F.col("prediction"), 0.0, _MAX_LOG_GROWTH))
+    predicted = _clamp(F.expm1(F.log1p(early) + F.col("prediction")), 0.0, sys.float_info.max)
     return scored.select("product_id", "release_week", "early_volume", predicted.alias("predicted_volume"))
 
 

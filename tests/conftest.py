@@ -9,7 +9,10 @@ from tallydock.runtime.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
-SAMPLE_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01").split(",")
+DATA_DIR = os.environ.get("TEST_DATA_DIR")
+# The set "odd" is as large as "sf0.01" and has nulls and repeats besides, so it is the better one where it exists.
+_DEFAULT_SET = "odd" if DATA_DIR and Path(DATA_DIR, "odd").is_dir() else "sf0.01"
+SAMPLE_SETS = os.environ.get("TEST_DATA_SETS", _DEFAULT_SET).split(",")
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +33,9 @@ def spark():
 
 
 def _sample_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not DATA_DIR:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(DATA_DIR, name))
 
 
 @pytest.fixture(scope="session")
