@@ -13,6 +13,7 @@ _MARKUP = re.compile(
     r"""|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/\Z""")
 # Elements whose content is not markup and is not shown as text, with the pattern that ends each.
 _UNSHOWN = {
     name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE)
@@ -45,48 +46,72 @@ _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 
 class Line(NamedTuple):
-    """A block's text, what it is declared to be, and whether all of it is links."""
+    """A block's text, what it is declared to be, and whether all of it is links or it is a top heading.
+
+    ``joint`` is the number of elements that hold both this line and the one before it.
+    """
 
     text: str
     zone: int
     is_link: bool
+    is_title: bool
+    joint: int
 
 
 def read_lines(page: str) -> list[Line]:
     """The page's blocks in order, with references decoded and white space collapsed. Any text is accepted."""
-    lines, parts = [], []
-    stack, open_names = [("", UNDECLARED)], Counter()
+    reader = _Reader()
+    for text, name, is_end, attributes in _tokens(page):
+        if text:
+            reader.add_text(text)
+        if name in _BLOCKS:
+            reader.end_line()
+        if is_end:
+            reader.close(name)
+        elif name:
+            reader.open(name, attributes)
+    reader.end_line()
+    return reader.lines
+
+
+class _Reader:
+    """The lines so far, the parts of the current one, and the open elements with their zones."""
+
+    def __init__(self):
+        self.lines, self._parts = [], []
+        self._stack, self._open_names, self._joint = [("", UNDECLARED)], Counter(), 0
 
-    def end_line() -> None:
+    def add_text(self, text: str) -> None:
+        inside = (self._open_names[name] > 0 for name in ("a", "h1"))
+        self._parts.append(Line(_unescape(text), self._stack[-1][1], *inside, self._joint))
+
+    def end_line(self) -> None:
+        parts, self._parts = self._parts, []
         # A share button or an advert inside a paragraph is cut out of it.
-        kept = [part for part in parts if part.zone != FURNITURE]
-        if not any(part.text.strip() for part in kept):
-            kept = parts
-        if worded := [part for part in kept if part.text.strip()]:
+        if any(part.zone != FURNITURE and part.text.strip() for part in parts):
+            parts = [part for part in parts if part.zone != FURNITURE]
+        if worded := [part for part in parts if part.text.strip()]:
             is_link = any(part.is_link for part in worded) and all(part.is_link or _is_filler(part) for part in worded)
-            lines.append(Line(" ".join("".join(part.text for part in kept).split()), worded[0].zone, is_link))
-        parts.clear()
+            text = " ".join("".join(part.text for part in parts).split())
+            self.lines.append(worded[0]._replace(text=text, is_link=is_link))
+            self._joint = len(self._stack)
 
-    def close(name: str) -> None:
-        remaining = open_names[name] - 1
-        while open_names[name] > remaining >= 0:
-            open_names[stack.pop()[0]] -= 1
+    def open(self, name: str, attributes: str) -> None:
+        while name in _ENDED_BY and (inner := self._innermost_block()) in _ENDED_BY[name]:
+            self.close(inner)
+        if name not in _VOID and (name in _BLOCKS or not _SELF_CLOSING.search(attributes[-2:])):
+            self._stack.append((name, _zone(name, attributes, self._stack[-1][1])))
+            self._open_names[name] += 1
 
-    for text, name, is_end, attributes in _tokens(page):
-        if text:
-            parts.append(Line(_unescape(text), stack[-1][1], open_names["a"] > 0))
-        if parts and name in _BLOCKS:
-            end_line()
-        if is_end:
-            close(name)
-            continue
-        while name in _ENDED_BY and (inner := _innermost_block(stack)) in _ENDED_BY[name]:
-            close(inner)
-        if name and name not in _VOID and (name in _BLOCKS or not attributes.endswith("/")):
-            stack.append((name, _zone(name, attributes, stack[-1][1])))
-            open_names[name] += 1
-    end_line()
-    return lines
+    def close(self, name: str) -> None:
+        """Close the innermost element of the name, if one is open, and all that are open inside it."""
+        remaining = self._open_names[name] - 1
+        while self._open_names[name] > remaining >= 0:
+            self._open_names[self._stack.pop()[0]] -= 1
+        self._joint = min(self._joint, len(self._stack))
+
+    def _innermost_block(self) -> str:
+        return next((name for name, _ in reversed(self._stack[-16:]) if name in _BLOCKS), "")
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -97,7 +122,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
         name = name.lower()
         yield page[place : tag.start()], name, bool(slash), attributes
         place = tag.end()
-        if name in _UNSHOWN and not slash and not attributes.endswith("/"):
+        if name in _UNSHOWN and not slash and not _SELF_CLOSING.search(attributes[-2:]):
             place = _UNSHOWN[name].search(page, place).start()
     yield page[place:], "", False, ""
 
@@ -111,10 +136,6 @@ def _is_filler(part: Line) -> bool:
     return not any(character.isalnum() for character in part.text)
 
 
-def _innermost_block(stack: list[tuple[str, int]]) -> str:
-    return next((name for name, _ in reversed(stack[-16:]) if name in _BLOCKS), "")
-
-
 def _zone(name: str, attributes: str, outer: int) -> int:
     if outer == FURNITURE or name in _FURNITURE_TAGS or name == "header" and outer == UNDECLARED:
         return FURNITURE

@@ -10,6 +10,7 @@ paragraph, and a page may be alone on its host. Where the markup declares such t
 import zlib
 from collections import Counter
 from collections.abc import Collection, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -30,6 +31,8 @@ _REACH = 2
 _STRETCH = 64
 # A neighbour that has this share of a page's characters is taken for another version of the same page.
 _SAME_PAGE = 0.9
+# An element with less than this share of what remains of a page is a teaser or a heading, not its article.
+_LEAST_ARTICLE = 0.3
 
 
 def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame:
@@ -40,17 +43,20 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
     ``url`` has no neighbours. Repeated rows stay, and other columns are ignored. Without ``use_markup``,
     the result is that of differencing alone.
     """
-    page, host = text_or_empty("html"), host_of(F.col("url"))
+    page, host, path = F.make_valid_utf8(text_or_empty("html")), host_of(F.col("url")), path_of(F.col("url"))
     identity = F.unhex(F.md5(F.concat_ws("/", host, page))).alias("identity")
-    outlines = pages.where(host != "").select(host.alias("host"), path_of(F.col("url")).alias("path"), identity, page)
-    outlines = outlines.toDF("host", "path", "identity", "page").withColumn("outline", _outline("page")).drop("page")
-    distinct = outlines.groupBy("host", "identity").agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
-    partnered = _with_neighbours(materialize(distinct, "outlines"))
+    outlines = (
+        pages.where(host != "")
+        .select(host.alias("host"), path.alias("path"), identity, _outline(page).alias("outline"))
+        .groupBy("host", "identity")
+        .agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
+    )
+    partnered = _with_neighbours(materialize(outlines, "outlines"))
     templates = partnered.select("identity", _template("outline", "neighbours").alias("shared"))
 
     # The pages themselves are shuffled once, to meet their templates. Packed, they take half the space.
     packed = pages.select("page_id", "url", identity, _pack(page.cast("binary")).alias("packed"))
-    article = _article("packed", "shared", F.lit(use_markup)).alias("article")
+    article = _article("packed", "shared", use_markup).alias("article")
     joined = skew_join(packed, templates, "identity", "left")
     return joined.select("page_id", "url", article).select("page_id", "url", "article.*")
 
@@ -68,23 +74,47 @@ def template_lines(hashes: Sequence[int], sizes: Sequence[int], neighbours: Sequ
 
 def main_lines(lines: Sequence[Line], shared: Collection[int], use_markup: bool) -> tuple[list[Line], int]:
     """The lines that remain of a page, and how many went because they are shared."""
-    own = [line for place, line in enumerate(lines) if place not in shared or use_markup and _is_article_prose(line)]
-    deleted = len(lines) - len(own)
     if use_markup:
-        own = [line for line in own if line.zone != FURNITURE and (line.zone == ARTICLE or not line.is_link)]
+        shared = {place for place in shared if lines[place].zone != ARTICLE or lines[place].is_link}
+    own = {place: line for place, line in enumerate(lines) if place not in shared}
+    if use_markup:
+        own = {place: line for place, line in own.items() if line.zone == ARTICLE or not _is_furniture(line)}
         for zone in (MAIN, ARTICLE):
-            # A declaration that covers little of the page is a teaser for some other article.
-            declared = [line for line in own if line.zone >= zone]
-            own = declared if 4 * _size(declared) >= _size(own) else own
-    return own, deleted
+            declared = {place: line for place, line in own.items() if line.zone >= zone}
+            own = declared if _size(declared) >= _LEAST_ARTICLE * _size(own) else own
+        if not any(line.zone == ARTICLE for line in own.values()):
+            own = _around_title(lines, own, shared)
+    return list(own.values()), len(shared)
+
 
+def _is_furniture(line: Line) -> bool:
+    return line.zone == FURNITURE or line.is_link and not line.is_title
 
-def _is_article_prose(line: Line) -> bool:
-    return line.zone == ARTICLE and not line.is_link
 
+def _size(lines: dict[int, Line]) -> int:
+    return sum(len(line.text) for line in lines.values())
 
-def _size(lines: Sequence[Line]) -> int:
-    return sum(len(line.text) for line in lines)
+
+def _around_title(lines: Sequence[Line], own: dict[int, Line], shared: Collection[int]) -> dict[int, Line]:
+    """Keep the smallest element with the title and a good part of the text, and on to the template's next lines.
+
+    What lies beyond those fills other slots of the template, such as that for comments.
+    """
+    title = next((place for place, line in own.items() if line.is_title), None)
+    if title is None:
+        return own
+    before = [0, *accumulate(len(line.text) * (place in own and place != title) for place, line in enumerate(lines))]
+    start, stop = title, title + 1
+    for depth in sorted({line.joint for line in lines}, reverse=True):
+        while start > 0 and lines[start].joint >= depth:
+            start -= 1
+        while stop < len(lines) and lines[stop].joint >= depth:
+            stop += 1
+        if before[stop] - before[start] >= _LEAST_ARTICLE * before[-1]:
+            break
+    start = max((place for place in shared if place < start), default=0)
+    stop = min((place for place in shared if place >= stop), default=len(lines))
+    return {place: line for place, line in own.items() if start <= place < stop}
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
@@ -106,7 +136,7 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _outline(page: str) -> Column:
+def _outline(page: Column) -> Column:
     def of_page(markup: str) -> tuple[list[int], list[int]]:
         texts = [line.text for line in read_lines(markup)]
         return [zlib.crc32(text.encode()) - 2**31 for text in texts], [len(text) for text in texts]
@@ -137,14 +167,14 @@ def _pack(page: Column) -> Column:
     return pack(page)
 
 
-def _article(packed: str, shared: str, use_markup: Column) -> Column:
-    def of_page(page: bytes, places: list[int] | None, corrected: bool) -> tuple[str, int]:
-        lines, deleted = main_lines(read_lines(zstandard.decompress(page).decode()), set(places or ()), corrected)
+def _article(packed: str, shared: str, use_markup: bool) -> Column:
+    def of_page(page: bytes, places: list[int] | None) -> tuple[str, int]:
+        lines, deleted = main_lines(read_lines(zstandard.decompress(page).decode()), set(places or ()), use_markup)
         return "\n".join(line.text for line in lines), deleted
 
     @F.arrow_udf("struct<text: string, shared_lines: int>")
-    def article(*columns: pa.Array) -> pa.Array:
-        results = [of_page(*(value.as_py() for value in row)) for row in zip(*columns)]
+    def article(pages: pa.Array, templates: pa.Array) -> pa.Array:
+        results = [of_page(page.as_py(), places) for page, places in zip(pages, templates.to_pylist())]
         return pa.array(results, pa.struct({"text": pa.string(), "shared_lines": pa.int32()}))
 
-    return article(packed, shared, use_markup)
+    return article(packed, shared)
