@@ -29,9 +29,10 @@ _SIGNATURE_BYTES = {
 
 
 def from_base64(text: str) -> bytes:
-    """Decode either base64 alphabet, padded or not. What is no base64 gives no bytes."""
+    """Decode either base64 alphabet, up to any padding. What is no base64 gives no bytes."""
+    digits = text.partition("=")[0]
     try:
-        return base64.b64decode(text + "==", altchars="-_")
+        return base64.b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==", altchars="-_")
     except binascii.Error:
         return b""
 
@@ -42,8 +43,8 @@ def key_at_start(data: bytes) -> tuple[str, int] | None:
         if data.startswith(_OPENSSH_MAGIC):
             return "openssh_private_key", _openssh_end(data)
         if data.startswith(b"{"):
-            fields = _json_object(data)
-            return ("json_web_key", len(data)) if "kty" in fields and fields.keys() & {"d", "k"} else None
+            fields, end = _json_object(data)
+            return ("json_web_key", end) if "kty" in fields and fields.keys() & {"d", "k"} else None
         if data[:1] == bytes([_SEQUENCE]):
             outline, end = _der_outline(data, 0, len(data), 0)
             return next(((kind, end) for kind, shape in _DER_KINDS.items() if shape.fullmatch(outline)), None)
@@ -54,16 +55,17 @@ def key_at_start(data: bytes) -> tuple[str, int] | None:
 
 def signature_lengths(header: bytes) -> list[int] | range:
     """How long the signature of a token with this header can be; no length if it is no such header."""
-    algorithm = _json_object(header).get("alg")
+    algorithm = _json_object(header)[0].get("alg")
     return _SIGNATURE_BYTES.get(algorithm, []) if isinstance(algorithm, str) else []
 
 
-def _json_object(data: bytes) -> dict:
+def _json_object(data: bytes) -> tuple[dict, int]:
+    """The object that the bytes start with, or an empty one, and where it ends."""
     try:
-        parsed = json.loads(data)
+        parsed, end = json.JSONDecoder().raw_decode(data.decode("latin-1"))
     except (ValueError, RecursionError):
-        return {}
-    return parsed if isinstance(parsed, dict) else {}
+        return {}, 0
+    return parsed if isinstance(parsed, dict) else {}, end
 
 
 def _der_outline(data: bytes, start: int, limit: int, depth: int) -> tuple[str, int]:

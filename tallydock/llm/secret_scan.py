@@ -98,7 +98,7 @@ def scan(text: str, wrappings: int = _MAX_WRAPPINGS) -> list[Span]:
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, _SUSPECT)).to_pylist()
-    return ((row, texts[row].as_py()) for row in rows)
+    return ((row, texts[row].as_buffer().to_pybytes().decode(errors="replace")) for row in rows)
 
 
 def _confirm(data: bytes, wrappings: int) -> tuple[str, int] | None:
