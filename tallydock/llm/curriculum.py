@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.llm.exclusion import once_each
 from tallydock.llm.ordering import with_offset
 from tallydock.llm.words import text_or_empty, word_count
 from tallydock.operators.joins import skew_join
@@ -69,8 +70,7 @@ def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
     give one row per planned use, and rows without an id give none.
     """
     uses = plan.select("doc_id", F.posexplode("positions").alias("epoch", "position"))
-    once = docs.drop("epoch", "position").dropDuplicates(["doc_id"])
-    return once.join(uses.hint("merge"), "doc_id").orderBy("position", "doc_id")
+    return once_each(docs.drop("epoch", "position")).join(uses.hint("merge"), "doc_id").orderBy("position", "doc_id")
 
 
 def _with_demand(sources: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Removing documents by id."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import lookup_side
@@ -10,3 +11,9 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not among the unwanted. The ids are measured; if they are few, no text moves."""
     ids = materialize(unwanted.select("doc_id"), "unwanted-ids")
     return docs.join(lookup_side(ids), docs["doc_id"] == ids["doc_id"], "anti")
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``. The ids are compared first; if none repeats, no text moves."""
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id"])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.exclusion import without
+from tallydock.llm.exclusion import once_each, without
 from tallydock.llm.hamming_trie import Tries, merge_classes
 from tallydock.llm.words import hash_all, lower_words, text_or_empty
 from tallydock.operators.components import component_roots
@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distanc
     """One row, with all its columns, per group of near duplicates: the lowest id. Rows without an id go."""
     docs = docs.where(F.col("doc_id").isNotNull())
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id"))).dropDuplicates(["doc_id"])
+    return without(once_each(docs), groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def with_component(prints: DataFrame, *, max_distance: int = 4, trie_size: int = 2**15) -> DataFrame:
