@@ -72,7 +72,9 @@ def _overlapping(firsts: Sequence[str], lasts: Sequence[str], low: str, high: st
     return range(bisect_left(lasts, low), bisect_right(firsts, high))
 
 
-def _search_file(folder: SharedFolder, blocks: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_file(
+    folder: SharedFolder, blocks: pa.Table, requests: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     directory = blocks.sort_by("offset").to_pydict()
     for batch in requests:
         by_block = defaultdict(list)

@@ -16,10 +16,8 @@ def new_file(folder: SharedFolder, subfolder: str, suffix: str) -> Iterator[tupl
     Each attempt of a task draws a name of its own, so it never changes what another attempt has reported.
     """
     name = f"{subfolder}/{uuid.uuid4().hex}{suffix}"
-    folder.files.create_dir(folder.path(subfolder))
-    with folder.files.open_output_stream(folder.path(f"{name}.open"), compression=None, buffer_size=2**20) as stream:
+    with folder.create(name) as stream:
         yield name, stream
-    folder.files.move(folder.path(f"{name}.open"), folder.path(name))
 
 
 def read_range(folder: SharedFolder, name: str, offset: int, length: int) -> bytes:

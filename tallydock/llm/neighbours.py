@@ -122,8 +122,8 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            everyone = [(np.arange(len(matrix)), slice(0, len(batch)))]
-            yield _top_hits(query_ids, matrix, batch["vec_id"].to_numpy(), to_matrix(batch["vector"]), everyone, k, True)
+            ids, everyone = batch["vec_id"].to_numpy(), [(np.arange(len(matrix)), slice(0, len(batch)))]
+            yield _top_hits(query_ids, matrix, ids, to_matrix(batch["vector"]), everyone, k, skip_own_id=True)
 
     return _best(vectors.mapInArrow(scan, _HITS), k)
 

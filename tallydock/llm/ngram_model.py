@@ -65,7 +65,8 @@ def train_model(docs: DataFrame, *, order: int = 2, novelty: float = 50.0, shard
     columns = "shard int, cells binary, words binary, counts binary, tokens bigint, vocabulary bigint, bytes bigint"
     table = materialize(parts.groupBy("shard").applyInArrow(_build_shard, columns), "ngram-filter")
     tokens, vocabulary, size = (total or 0 for total in table.groupBy().sum("tokens", "vocabulary", "bytes").first())
-    return NgramModel(table.drop("tokens", "vocabulary", "bytes"), shards, size, Totals(order, novelty, tokens, vocabulary))
+    totals = Totals(order, novelty, tokens, vocabulary)
+    return NgramModel(table.drop("tokens", "vocabulary", "bytes"), shards, size, totals)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, *, max_broadcast_bytes: int = 256 * 2**20) -> DataFrame:
@@ -88,9 +89,9 @@ def score_texts(docs: DataFrame, model: NgramModel, *, max_broadcast_bytes: int
     def score_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_blocks(batches):
             block = _Block.of(some["text"])
-            keys, places = np.unique(block.ngram_keys(totals.order), return_inverse=True)
-            answers = {shard: _look_up(*held.value[shard], keys[run]) for shard, run in _by_shard(keys, shards)
-                       if shard in held.value}
+            keys, places = block.distinct_keys(totals.order)
+            asked = ((shard, keys[run]) for shard, run in _by_shard(keys, shards) if shard in held.value)
+            answers = {shard: _look_up(*held.value[shard], own_keys) for shard, own_keys in asked}
             yield block.scores(some["doc_id"], *_spread(answers, keys, places, shards), totals)
 
     return texts.mapInArrow(score_locally, _SCORES)
@@ -122,6 +123,10 @@ class _Block(NamedTuple):
             keys.append(mix(np.roll(keys[-1], 1) * _ORDER_STEP + self.tokens))
         return np.array(keys)
 
+    def distinct_keys(self, highest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct `ngram_keys`, and the place of each n-gram's among them."""
+        return np.unique(self.ngram_keys(highest), return_inverse=True)
+
     def scores(self, ids: pa.Array, levels: np.ndarray, exact: np.ndarray, totals: Totals) -> pa.RecordBatch:
         """The texts' result rows, given the level of each of the `ngram_keys` and each token's exact count."""
         mass = totals.tokens + 0.5 * (totals.vocabulary + 1)
@@ -134,7 +139,8 @@ class _Block(NamedTuple):
             context = typical_counts(context_level)
             successors = totals.novelty * np.sqrt(np.maximum(context, 1))
             probability = (typical_counts(level) + successors * probability) / (context + successors)
-        by_token = {"n_known": (exact > 0) * 1, "base_score": np.log10((exact + 0.5) / mass), "score": np.log10(probability)}
+        baseline = (exact + 0.5) / mass
+        by_token = {"n_known": np.sign(exact), "base_score": np.log10(baseline), "score": np.log10(probability)}
         sums = {name: np.add.reduceat(values, self.starts) for name, values in by_token.items()}
         return pa.record_batch({"doc_id": ids, "n_tokens": self.lengths, **sums})
 
@@ -210,8 +216,7 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                keys = np.unique_counts(_Block.of(rows.values.field("text")).ngram_keys(totals.order)).values
-                keys.sort()
+                keys, _ = _Block.of(rows.values.field("text")).distinct_keys(totals.order)
                 asked = _by_shard(keys, shards)
                 yield _batch([{"shard": shard, "block": number, "keys": keys[run].tobytes()} for shard, run in asked])
 
@@ -225,7 +230,7 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
     def score(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         rows = blocks["rows"][0].values
         block = _Block.of(rows.field("text"))
-        keys, places = np.unique(block.ngram_keys(totals.order), return_inverse=True)
+        keys, places = block.distinct_keys(totals.order)
         answers = {
             reply["shard"]: (np.frombuffer(reply["levels"], np.uint8), np.frombuffer(reply["exact"], np.int64))
             for reply in replies.to_pylist()
