@@ -49,8 +49,8 @@ class Span(NamedTuple):
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets`` for each row: the ``kind``, ``start`` and ``end`` of all that its ``text`` holds.
 
-    They are ordered by start, and spans of different kinds may overlap. An assignment's span runs from its
-    keyword to the end of its value. A null text holds none. Repeated rows stay; other columns are ignored.
+    They are ordered by start, and spans of different kinds may overlap. An assignment's span is its value,
+    without the keyword. A null text holds none. Repeated rows stay; other columns are ignored.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
@@ -85,7 +85,7 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
 
 def scan(text: str, wrappings: int = _MAX_WRAPPINGS) -> list[Span]:
     """The secrets in one text, looking through that many layers of encoding."""
-    spans = [Span("assign", *found.span()) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
+    spans = [Span("assign", *found.span(2)) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
     spans += [Span("access", *found.span()) for found in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *found.span()) for found in _LOWER_HEX.finditer(text)]
     for found in _TOKEN.finditer(text):

@@ -25,7 +25,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         docs = materialize(stage(spark, docs, str(tmp_path)), name)
         remaining -= dropped
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == remaining
-    texts[16] = f"{prose(9, 102)} [REDACTED]"
+    texts[16] = f"{prose(9, 102)} password=[REDACTED]"
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(kept, texts[kept], len(texts[kept])) for kept in remaining])
     mixed = mix(spark, docs, str(tmp_path)).collect()
     assert all(row.text == texts[row.doc_id] for row in mixed) and max(row.epoch for row in mixed) == 2
