@@ -85,7 +85,7 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
 
 def scan(text: str, wrappings: int = _MAX_WRAPPINGS) -> list[Span]:
     """The secrets in one text, looking through that many layers of encoding."""
-    spans = [Span("assign", *found.span(2)) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
+    spans = [Span("assign", *found.span(1)) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
     spans += [Span("access", *found.span()) for found in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *found.span()) for found in _LOWER_HEX.finditer(text)]
     for found in _TOKEN.finditer(text):
