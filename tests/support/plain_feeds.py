@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
 from tallydock.settings import RETAIL_LAYOUT, VIDEO_LAYOUT
+from tallydock.sources.workbooks import decode_cells
 from tests.support.tables import read_files, read_rows
 
 csv.field_size_limit(2**30)
@@ -26,6 +27,7 @@ class File:
     status: str | None = None
     month_id: int | None = None
     day_id: int | None = None
+    is_xlsx: bool = False
     outlets: dict = field(default_factory=dict)
     lines: list = field(default_factory=list)
     # (outlet code, product code, sales volume, sales value, stock volume)
@@ -84,6 +86,23 @@ def retail_files(tables_dir: str) -> list[File]:
     return with_statuses([_retail_file(File.of(row), calendar) for row in read_files(tables_dir, "retail")])
 
 
+def retail_workbooks(tables_dir: str) -> list[File]:
+    """The Excel deliveries as the padded CSV of the cells that the library decodes."""
+    files = []
+    for row in read_rows(tables_dir, "retail_workbooks"):
+        cells, text = list(decode_cells(lambda sheet_no, name: sheet_no == 0, row["payload"])), io.StringIO()
+        grid = {cell[2:4]: cell[4] for cell in cells if cell[4]}
+        rows, columns = (range(max((address[axis] for address in grid), default=0) + 1) for axis in (0, 1))
+        csv.writer(text).writerows([grid.get((row_no, col_no)) for col_no in columns] for row_no in rows[1:])
+        converted = {
+            "file_name": re.sub(r"(?i)\.xlsx?\Z", ".csv", row["file_name"]),
+            "payload": b"\xff" if cells[0][-1] else text.getvalue().encode(),
+        }
+        files.append(_retail_file(File.of(row | converted), read_rows(tables_dir, "calendar_days")))
+        files[-1].is_xlsx = row["payload"].startswith(b"PK")
+    return with_statuses(files)
+
+
 def newest_retail_files(tables_dir: str) -> list[File]:
     return list({(file.folder, file.month_id): file for file in retail_files(tables_dir) if not file.fault}.values())
 
