@@ -35,8 +35,8 @@ def stream_new_files(
     """Take each provider's file name exactly once, appending the file to ``taken_files``.
 
     That table is also the stream's memory. Names are settled first, so payloads are not shuffled
-    to find duplicates, however often one name is sent. Rules and ledger files are read once, when the
-    stream starts. Returns all files taken so far.
+    to find duplicates, however often one name is sent. Rules and ledger files are read once, when
+    the stream starts. Returns all files taken so far.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     name = ["provider", "clean_name"]
