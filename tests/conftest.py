@@ -25,6 +25,9 @@ def spark():
             # Thousands of tiny jobs: the optimizing compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            # Hadoop starts a process for each local file that it creates, so write no checksums and no markers.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
