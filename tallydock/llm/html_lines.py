@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
     consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
+_HEADER_NAMES = ("header", "site-header", "topbar")
 # A name that starts like "has-sidebar" or "tag-social" describes the element's surroundings or its subject.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -137,17 +138,20 @@ def _is_filler(part: Line) -> bool:
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:
-    if outer == FURNITURE or name in _FURNITURE_TAGS or name == "header" and outer == UNDECLARED:
+    if outer == FURNITURE or name in _FURNITURE_TAGS:
         return FURNITURE
     if name in ("html", "body"):
         return outer
     values = {found[0]: "".join(found[1:]) for found in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return FURNITURE
-    for label in f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split():
-        words = re.findall("[a-z]+", label)
+    for label in " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))]).split():
+        words = re.findall("[a-z0-9]+", label)
         if _DESCRIPTIVE_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
             return FURNITURE
+        # Inside an article, a header holds the title.
+        if label in _HEADER_NAMES and outer == UNDECLARED:
+            return FURNITURE
     if name == "article" or values.get("itemprop") == "articlebody":
         return ARTICLE
     return max(outer, MAIN) if "main" in (name, values.get("role")) else outer

@@ -78,7 +78,10 @@ def main_lines(lines: Sequence[Line], shared: Collection[int], use_markup: bool)
         shared = {place for place in shared if lines[place].zone != ARTICLE or lines[place].is_link}
     own = {place: line for place, line in enumerate(lines) if place not in shared}
     if use_markup:
-        own = {place: line for place, line in own.items() if line.zone == ARTICLE or not _is_furniture(line)}
+        plain = {place: line for place, line in own.items() if line.zone == ARTICLE or not _is_furniture(line)}
+        # Some sites wrap everything in a form, say. A title that the neighbours lack shows that there is an article.
+        is_wrapped = shared and not plain and any(line.is_title for line in own.values())
+        own = own if is_wrapped else plain
         for zone in (MAIN, ARTICLE):
             declared = {place: line for place, line in own.items() if line.zone >= zone}
             own = declared if _size(declared) >= _LEAST_ARTICLE * _size(own) else own

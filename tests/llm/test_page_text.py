@@ -51,7 +51,7 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<main><article>Body text</article><div id=comments><article>First!</article></div></main>", ["Body text"]),
         ('<div class="has-sidebar"><p>Body</div><div class="sidebar">More</div><form>Mail</form>', ["Body"]),
         ("<p><a href=/>Home</a> | <a href=/a>News</a><p>See <a href=/b>this</a>.", ["See this."]),
-        ("<ul><li class=ad>Buy<li>Item</ul>", ["Item"]),
+        ("<div id=header>Site</div><ul><li class=ad>Buy<li class=x1ad4>Item</ul>", ["Item"]),
         ("<p>A long text that is not declared at all</p><article>Next</article>",
          ["A long text that is not declared at all", "Next"]),
         ("&#" + "9" * 5000 + "; &#0000000065; <div", ["� A"]),
@@ -71,6 +71,11 @@ def test_unmarked_comments_and_adverts_in_other_slots_of_the_template_go():
     assert [line.text for line in main_lines(lines, shared, True)[0]] == ["Title", "By Kim", body]
 
 
+def test_differencing_prevails_where_the_markup_would_leave_nothing_of_an_article():
+    lines = read_lines("<form><div>Menu</div><h1>Title</h1><p>Body</form>")
+    assert [line.text for line in main_lines(lines, {0}, True)[0]] == ["Title", "Body"]
+
+
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "nav", "script", "<!--", "-->", '="', '"', "&#", "9", " ", "/"])))
 def test_broken_markup_never_raises(parts):
     assert all(line.text == line.text.strip() != "" for line in read_lines("".join(parts)))
