@@ -2,6 +2,7 @@
 
 Pages with similar paths on one host are made from one template. So each host's pages are sorted by path,
 a page's lines are aligned with those of the pages nearest to it, and the lines that they share are deleted.
+Where a host mixes templates under one path, their closing lines tell them apart, and each is sorted on its own.
 
 A comparison cannot see everything: comments and adverts differ from page to page, two articles may quote one
 paragraph, and a page may be alone on its host. Where the markup declares such things, it corrects the result.
@@ -120,6 +121,14 @@ def _around_title(lines: Sequence[Line], own: dict[int, Line], shared: Collectio
     return {place: line for place, line in own.items() if start <= place < stop}
 
 
+def _with_family(outlines: DataFrame) -> DataFrame:
+    """Add ``family``: the page's closing line if other pages of the host close with it too, else null."""
+    closed = outlines.withColumn("closing", F.try_element_at("outline.hashes", F.lit(-1)))
+    families = closed.groupBy("host", "closing").count().where(F.col("count") > 1)
+    families = families.select("host", "closing", F.col("closing").alias("family"))
+    return skew_join(closed, families, ["host", "closing"], "left").drop("closing")
+
+
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Add the line hashes of the nearest pages of the host. A page near a stretch's end also visits the next."""
     place = F.col("place")
@@ -132,7 +141,7 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
 
     neighbours = F.array_compact(F.array(*(neighbour(step) for step in range(-_REACH, _REACH + 1) if step)))
     return (
-        with_offset(outlines, "place", ["host", "path", "identity"])
+        with_offset(_with_family(outlines), "place", ["host", "family", "path", "identity"])
         .withColumn("stretch", F.explode(stretches))
         .withColumn("neighbours", neighbours)
         .where(F.col("stretch") == F.floor(place / _STRETCH))

@@ -102,6 +102,15 @@ def test_differencing_alone_finds_each_sections_template_on_a_hot_host(spark, se
     assert_rows(texts, [(number, url, f"{prose(20, number)}\n{'x' * number}", 4) for number, url, _ in rows])
 
 
+def test_templates_that_a_host_mixes_under_one_path_are_told_apart(spark):
+    def page(number):
+        return unmarked_page(f"skin {number % 9}", prose(20, number)) + f"<div>Design {number % 9}</div>"
+
+    pages = table(spark, [(number, f"//a.example/{number:02}", page(number)) for number in range(45)], PAGES)
+    texts = extract_main_text(pages, use_markup=False).select("page_id", "text")
+    assert_rows(texts, [(number, prose(20, number)) for number in range(45)])
+
+
 def test_copies_versions_and_odd_rows(spark):
     story, long = [prose(200, 1), "Read more"], [prose(5, number) for number in range(20_000)]
     articles = [story] * 6 + [[*story, "Updated"], [prose(9, 2)], [prose(9, 3)], long]
