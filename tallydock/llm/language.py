@@ -1,9 +1,11 @@
 """Language identification with a recurrent network that reads bytes in both directions.
 
 A text is cut into windows that the network reads side by side, so one very long document takes no more
-steps than many short ones. Every byte gets a probability per language; a document's is their mean.
+steps than many short ones. Every byte gets a probability per language. These are pooled per window, and a
+document's probability is the mean over its windows: about the share of its text that is in the language.
 """
 
+import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +21,8 @@ from tallydock.llm.sampling import bounded_sample, uniform
 UNDETERMINED = "und"
 
 _WINDOW_BYTES = 64
+# Neighbouring positions repeat each other's evidence. This many of them count as one independent opinion.
+_OPINION_BYTES = 16
 # Windows read at once: enough to keep numpy busy, few enough for one step's arrays to stay in the cache.
 _LANES = 768
 _PIECE_BYTES = 2**20
@@ -35,12 +39,14 @@ class LanguageModel:
     network: Network | None
 
 
-def fit_languages(docs: DataFrame, *, max_documents: int = 8_000, units: int = 8, steps: int = 300) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, *, max_documents: int = 8_000, units: int | None = None, steps: int = 300
+) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows with a null language or without a letter teach nothing.
 
     The network is fitted on ``max_documents`` at most, an equal number per language where there are
     enough, each represented by 512 characters from a random place. The same rows give the same model.
-    ``units`` is the size of each direction's state; raise it and ``steps`` for many or close languages.
+    ``units`` is the size of each direction's state: by default 8, and more for over four languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     counts = dict(labelled.groupBy("lang").count().take(max_documents + 1))
@@ -55,6 +61,7 @@ def fit_languages(docs: DataFrame, *, max_documents: int = 8_000, units: int = 8
 
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     windows, owners = _cut(sample["excerpt"].to_pylist())
+    units = units or 4 * max(2, math.ceil(math.sqrt(len(languages))))
     return LanguageModel(tuple(languages), _train(windows, labels[owners], units, steps))
 
 
@@ -140,7 +147,10 @@ def _pooled(model: LanguageModel, texts: Sequence[bytes]) -> np.ndarray:
     windows, owners = _cut(texts)
     sums = np.zeros((len(texts), len(model.languages)))
     for lanes, probabilities in _read(model, windows):
-        np.add.at(sums, owners[lanes], probabilities.sum(1).T.astype(np.float64))
+        totals = probabilities.sum(1).astype(np.float64)
+        filled = totals.sum(0)
+        agreed = (totals / filled) ** np.maximum(filled / _OPINION_BYTES, 1)
+        np.add.at(sums, owners[lanes], (agreed / agreed.sum(0) * filled).T)
     return sums / np.maximum(sums.sum(1, keepdims=True), 1e-9)
 
 

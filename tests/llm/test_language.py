@@ -1,3 +1,5 @@
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -73,6 +75,18 @@ def test_whole_texts_odd_rows_and_filtering(spark, model):
     assert_rows(keep_identified(docs, model, languages=["ru"]).select("doc_id"), [(4,)])
 
 
+def test_clean_texts_are_kept_among_many_close_languages(spark):
+    syllables, draw = [first + second for first in "bcdfghklmnprstv" for second in "aeiou"], Random(0)
+
+    def text(language: int) -> str:
+        own = Random(language).sample(syllables, 25)
+        return " ".join("".join(draw.choices(own, k=draw.randint(1, 4))) for _ in range(60))
+
+    docs = table(spark, [(number, text(number % 12), f"l{number % 12}") for number in range(600)], DOCUMENTS)
+    model = fit_languages(docs.where("doc_id >= 120"))
+    assert keep_identified(docs.where("doc_id < 120"), model).count() == 120
+
+
 def test_spans_show_where_the_language_changes(spark, model):
     first, second = prose(30, 1, LETTERS["ru"]), prose(30, 2, LETTERS["kk"])
     spans = language_spans(documents(spark, [None, f"{first} {second}"]), model).collect()
