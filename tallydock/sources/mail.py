@@ -70,7 +70,7 @@ def _parts(with_payload: bool, raw_message: bytes) -> Iterator[tuple]:
         sender, leaves = None, []
     attachments = [(name, part) for part in leaves if (name := _name(part))]
     for number, (name, part) in enumerate(attachments, start=1):
-        yield sender, number, name, part.get_payload(decode=True) if with_payload else None
+        yield sender, number, name, (part.get_payload(decode=True) or b"") if with_payload else None
     if not attachments:
         yield sender, None, None, None
 
