@@ -33,6 +33,17 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def in_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """For batches that are sorted by a whole number, each number with a stream of its rows."""
+
+    def stretches() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            yield from ((int(keys[run.start]), batch[run]) for run in runs(keys))
+
+    return ((number, map(itemgetter(1), group)) for number, group in groupby(stretches(), itemgetter(0)))
+
+
 def serve(
     resident: DataFrame,
     requests: DataFrame,
@@ -47,18 +58,13 @@ def serve(
     """
     resident_columns, request_columns = resident.columns, requests.columns
 
-    def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            side = batch["side"].to_numpy()
-            yield from ((side[run.start], batch[run]) for run in runs(side))
-
     def run_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_side, held = None, None
-        for side, group in groupby(sides(batches), itemgetter(0)):
+        for side, group in in_groups(batches, "side"):
             if side % 2 == 0:
-                held_side, held = side, pa.Table.from_batches(batch.select(resident_columns) for _, batch in group)
+                held_side, held = side, pa.Table.from_batches(batch.select(resident_columns) for batch in group)
             elif side - 1 == held_side:
-                yield from answer(held, (batch.select(request_columns) for _, batch in group))
+                yield from answer(held, (batch.select(request_columns) for batch in group))
 
     shard = F.col("shard")
     return (

@@ -20,14 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.batches import pieces, runs, serve
+from tallydock.llm.batches import in_groups, pieces, runs, serve
 from tallydock.llm.count_filter import build_filter, mix, read_levels, typical_counts
 from tallydock.llm.words import hash_all, lower_words, text_or_empty
 from tallydock.runtime.scratch import materialize
 
 # No word is empty, so the empty text can stand for the end.
 _END = b""
-_BLOCK_BYTES = 2 * 2**20
+# The larger a block of texts, the fewer of its keys are shuffled. Where none is, a small one saves memory.
+_SHUFFLED_BLOCK_BYTES = 2 * 2**20
+_LOCAL_BLOCK_BYTES = 2**19
+# A shard adds up the partial counts that it has received whenever they reach this size.
+_UNSUMMED_BYTES = 16 * 2**20
+_MOST_BUILD_TASKS = 2**15
 _ORDER_STEP = 0xD6E8FEB86659FD93
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -55,15 +60,19 @@ def train_model(docs: DataFrame, *, order: int = 2, novelty: float = 50.0, shard
     """Count the n-grams up to ``order`` in each ``text``; null is empty, and a repeated row counts again.
 
     There is a shard for each ``shard_bytes`` of text and order above 1. Counts are summed per block before
-    they are shuffled, so a frequent word weighs no more than a rare one. See `score_texts` for ``novelty``.
+    they are shuffled, and a shard adds them up as they arrive, so even a word that every block has takes
+    one entry of its memory. See `score_texts` for ``novelty``.
     """
     texts = docs.select(text_or_empty().cast("binary").alias("text"))
     volume = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     shards = math.ceil(volume * max(order - 1, 1) / shard_bytes)
     columns = "shard int, is_word boolean, keys binary, counts binary"
     parts = texts.mapInArrow(partial(_count, order, shards), columns)
+    parts = parts.repartitionById(min(shards, _MOST_BUILD_TASKS), F.col("shard"))
+    # Only a task that builds several shards has to sort what it receives.
+    parts = parts.sortWithinPartitions("shard") if shards > _MOST_BUILD_TASKS else parts
     columns = "shard int, cells binary, words binary, counts binary, tokens bigint, vocabulary bigint, bytes bigint"
-    table = materialize(parts.groupBy("shard").applyInArrow(_build_shard, columns), "ngram-filter")
+    table = materialize(parts.mapInArrow(_build_shards, columns), "ngram-filter")
     tokens, vocabulary, size = (total or 0 for total in table.groupBy().sum("tokens", "vocabulary", "bytes").first())
     totals = Totals(order, novelty, tokens, vocabulary)
     return NgramModel(table.drop("tokens", "vocabulary", "bytes"), shards, size, totals)
@@ -87,7 +96,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, max_broadcast_bytes: int
     held = docs.sparkSession.sparkContext.broadcast({shard: tuple(map(bytes, arrays)) for shard, *arrays in rows})
 
     def score_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _in_blocks(batches):
+        for some in _in_blocks(batches, _LOCAL_BLOCK_BYTES):
             block = _Block.of(some["text"])
             keys, places = block.distinct_keys(totals.order)
             asked = ((shard, keys[run]) for shard, run in _by_shard(keys, shards) if shard in held.value)
@@ -145,9 +154,9 @@ class _Block(NamedTuple):
         return pa.record_batch({"doc_id": ids, "n_tokens": self.lengths, **sums})
 
 
-def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_blocks(batches: Iterable[pa.RecordBatch], size: int = _SHUFFLED_BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[piece] for piece in pieces(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES))
+        yield from (batch[piece] for piece in pieces(pc.binary_length(batch["text"]).to_numpy(), size))
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -173,27 +182,58 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return batch.set_column(0, "shard", batch["shard"].cast(pa.int32()))
 
 
-def _summed(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(parts["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)
-    keys, places = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(places, counts).astype(np.int64)
+class _Tally(NamedTuple):
+    """Sorted, distinct keys and how often each has been seen."""
+
+    keys: np.ndarray = np.empty(0, np.uint64)
+    counts: np.ndarray = np.empty(0, np.int64)
+
+    def plus(self, parts: pa.Table) -> "_Tally":
+        """With the packed ``keys`` and ``counts`` of more blocks added."""
+        keys = np.concatenate([self.keys, np.frombuffer(b"".join(parts["keys"].to_pylist()), np.uint64)])
+        counts = np.concatenate([self.counts, np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)])
+        if not len(keys):
+            return self
+        counts = counts[np.argsort(keys)]
+        keys.sort()
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return _Tally(keys[firsts], np.add.reduceat(counts, firsts))
+
+
+def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, received in in_groups(batches, "shard"):
+        words = longer = _Tally()
+        for parts in _gathered(received):
+            is_word = parts["is_word"]
+            words, longer = words.plus(parts.filter(is_word)), longer.plus(parts.filter(pc.invert(is_word)))
+        arrays = {
+            "cells": build_filter(*map(np.concatenate, zip(words, longer))).tobytes(),
+            "words": words.keys.tobytes(),
+            "counts": words.counts.astype(np.min_scalar_type(words.counts.max(initial=0))).tobytes(),
+        }
+        totals = {"tokens": words.counts.sum(), "vocabulary": len(words.keys), "bytes": sum(map(len, arrays.values()))}
+        yield _batch([{"shard": shard, **arrays, **totals}])
 
 
-def _build_shard(parts: pa.Table) -> pa.Table:
-    words, counts = _summed(parts.filter(parts["is_word"]))
-    arrays = {"cells": build_filter(*_summed(parts)).tobytes(), "words": words.tobytes(), "counts": counts.tobytes()}
-    totals = {"tokens": counts.sum(), "vocabulary": len(words), "bytes": sum(map(len, arrays.values()))}
-    return pa.table(_batch([{"shard": parts["shard"][0].as_py(), **arrays, **totals}]))
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= _UNSUMMED_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _look_up(cells: bytes, words: bytes, counts: bytes, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From one shard: each key's level in the filter, and its exact count if it is a word."""
-    words, counts = np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64)
-    exact = np.zeros(len(keys), np.int64)
+    words, exact = np.frombuffer(words, np.uint64), np.zeros(len(keys), np.int64)
     if len(words):
+        # A shard's counts are only as wide as its highest needs.
+        counts = np.frombuffer(counts, f"u{len(counts) // len(words)}")
         places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        exact = counts[places] * (words[places] == keys)
+        exact = counts[places].astype(np.int64) * (words[places] == keys)
     return read_levels(np.frombuffer(cells, np.uint64), keys), exact
 
 

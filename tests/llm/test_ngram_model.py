@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallydock.llm import ngram_model
 from tallydock.llm.count_filter import build_filter, read_levels
 from tallydock.llm.ngram_model import score_texts, train_model
 from tallydock.llm.queries import ngram_scores
@@ -75,6 +76,20 @@ def test_scores_follow_exact_counts_whether_the_filter_is_broadcast_or_not(spark
     assert scores[-1].score < 3 * min(row.score for row in scores[:-1])
 
 
+def test_the_model_is_the_same_when_shards_share_tasks_and_add_up_in_small_steps(spark, session_settings, monkeypatch):
+    docs = documents(spark, [f"{sentence(seed)} {'the ' * 300}" for seed in range(300)], 3)
+    at_once = train_model(docs, shard_bytes=50_000)
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(ngram_model, "_UNSUMMED_BYTES", 1)
+    monkeypatch.setattr(ngram_model, "_MOST_BUILD_TASKS", 2)
+    in_steps = train_model(docs, shard_bytes=50_000)
+    assert in_steps.shards > 2 and in_steps.totals == at_once.totals
+    assert sorted(in_steps.table.collect()) == sorted(at_once.table.collect())
+    mass = in_steps.totals.tokens + 0.5 * (in_steps.totals.vocabulary + 1)
+    expected = math.log10(90_000.5 / mass) + math.log10(300.5 / mass)
+    assert score_texts(documents(spark, ["the"]), in_steps).first().base_score == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [2**20, -1])
 def test_odd_rows_by_hand(spark, max_broadcast_bytes):
     model = train_model(documents(spark, ["A a É", None]), shard_bytes=1)
