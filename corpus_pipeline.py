@@ -3,10 +3,12 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
 All but the last return the columns that they were given. To run them all:
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output> [--work <folder>]
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tallydock.llm.simhash import drop_near_duplicates
 from tallydock.llm.tables import read_table
 from tallydock.runtime.scratch import discarding_scratch, materialize
 from tallydock.runtime.session import build_session
+from tallydock.sinks.store import Store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,23 +60,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the checkpoint directory and read back."""
+def run(spark: SparkSession, sf_dir: str, *, work_root: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the checkpoint directory and read back.
+
+    With a ``work_root``, the results are kept there instead, and a run that stopped goes on from its first
+    unfinished stage. Finished stages do not notice a change of the tables, so give new input a new root.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = _kept(Store(spark, work_root), name, compute) if work_root else materialize(compute(), name)
     return docs
 
 
+def _kept(store: Store, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's result from the store. It is computed only if no earlier run has published it."""
+    if not store.has(name):
+        with discarding_scratch(store.spark), store.commit(name) as out:
+            out.replace(name, compute())
+    # Reading the folder itself keeps a column named ``version``, which `Store.read` takes for its own.
+    return store.spark.read.parquet(*store.folders(name))
+
+
 def main() -> None:
     """Save the mix as Parquet files whose names and rows are in training order."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("--work", help="keep each stage's result here, and resume from it after a stop")
     options = parser.parse_args()
     spark = build_session()
     with discarding_scratch(spark):
-        run(spark, options.tables).orderBy("position", "doc_id").write.parquet(options.output)
+        mix = run(spark, options.tables, work_root=options.work)
+        mix.orderBy("position", "doc_id").write.parquet(options.output)
 
 
 if __name__ == "__main__":
