@@ -6,6 +6,7 @@ from tallydock.llm.tables import read_table
 from tallydock.runtime.scratch import materialize
 from tests.llm.support import DOCUMENTS, prose, sample_rows, table, with_clashes
 from tests.support.compare import assert_rows
+from tests.support.faults import stopped_before_publishing
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -39,6 +40,27 @@ def test_the_samples_come_out_without_copies_leaks_or_secrets(spark, small_dir):
     assert not any(scan(text) or any(item in text for item in items) for text in texts.values())
 
 
+def test_a_stopped_run_goes_on_from_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return materialize(docs.where(F.col("doc_id") != doc_id), "kept")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    docs = table(spark, [(doc_id, "mine") for doc_id in range(4)], "doc_id bigint, version string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tables, work_root = str(tmp_path), str(tmp_path / "work")
+    with stopped_before_publishing("without_1"):
+        corpus_pipeline.run(spark, tables, work_root=work_root)
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, tables, work_root=work_root), [(3, "mine")])
+    assert started == [0, 1, 1, 2]
+
+
 def test_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
