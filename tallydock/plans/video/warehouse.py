@@ -33,10 +33,15 @@ class VideoWarehouse:
     def facts(self) -> DataFrame:
         """The current facts. Reading them takes no join."""
         opening, editions, day = self.tables[_FACTS], self._editions(), F.col("day_id")
-        stored = self.store.read(_FACTS, f"{SCHEMAS[_FACTS]}, edition int")
-        is_latest = F.concat_ws("/", day, "edition").isin([f"{day_id}/{number}" for day_id, number in editions.items()])
         untouched = opening.where(day.isNull() | ~day.isin(list(editions)))
-        return untouched.unionByName(stored.where(is_latest).drop("edition"))
+        return untouched.unionByName(self._stored(editions).drop("edition"))
+
+    def compact(self) -> None:
+        """Rewrite the stored facts as just each day's latest edition, so that readers no longer scan old ones."""
+        if editions := self._editions():
+            with self.store.commit("compaction") as out:
+                out.replace(_FACTS, self._stored(editions), partition_by="day_id")
+                out.replace(_SLICES, self.store.read(_SLICES, _SLICES_SCHEMA))
 
     def highest_ids(self) -> DataFrame:
         """The highest fact and product id that facts have ever had. Only the first load scans for them."""
@@ -67,6 +72,11 @@ class VideoWarehouse:
         out.append(_PRODUCTS, products)
         out.replace(_HIGHEST_IDS, _highest(in_use.union(facts.select(_IDS))))
 
+    def _stored(self, editions: dict[int, int]) -> DataFrame:
+        wanted = [f"{day_id}/{number}" for day_id, number in editions.items()]
+        stored = self.store.read(_FACTS, f"{SCHEMAS[_FACTS]}, edition int")
+        return stored.where(F.concat_ws("/", "day_id", "edition").isin(wanted))
+
     def _editions(self) -> dict[int, int]:
         if not self.store.has(_SLICES):
             return {}
