@@ -29,8 +29,13 @@ _LOWER_HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ANY_HEX = re.compile(r"[0-9a-fA-F]{32,}")
 # Base64 may go on over lines, also inside a string literal where the line breaks are escaped.
-_BASE64 = re.compile(r"[\w+/-]{24,}+(?:[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+[\w+/-]++)*+={0,2}", re.ASCII)
-_BASE64_LINE = re.compile(r"(?!(?<=\\)[nr])[\w+/-]+={0,2}", re.ASCII)
+_LINE_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
+# After a line as wide as those of PEM, OpenSSH or MIME, the break may have become a space, as in extracted
+# pages, or lie among the marks of a quoted mail, a comment or joined string literals.
+_AFTER_FULL_LINE = "|".join(rf"(?<=(?:(?<![\w+/-])|(?<=\\n))[\w+/-]{{{width}}})" for width in (64, 70, 76))
+_LOOSE_BREAK = rf"""(?:{_AFTER_FULL_LINE})(?:\\[rn]|\s(?:\+|//)(?=\s)|[\s"'>#*,])++"""
+_BASE64 = re.compile(rf"[\w+/-]{{24,}}+(?:(?:{_LOOSE_BREAK}|{_LINE_BREAK})[\w+/-]++)*+={{0,2}}", re.ASCII)
+_BASE64_LINE = re.compile(r"(?!(?<=\\)[nr]|(?<=\s)(?:\+|//)\s|(?<=\s/)/\s)[\w+/-]+={0,2}", re.ASCII)
 _TOKEN = re.compile(r"(?<![\w-])(?=(([\w-]{16,}+)\.[\w-]*+\.([\w-]{24,}+)))", re.ASCII)
 _READABLE = re.compile(rb"[\t\n\r -~]{12,}")
 _MAX_WRAPPINGS = 3
