@@ -1,13 +1,25 @@
 """Files made of members that are read one by one, by offset and length."""
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 
 from tallydock.runtime.filesystem import SharedFolder
 
+_STEP_BYTES = 2**16
+
+
+class Member(NamedTuple):
+    """A gzip member's length in its file, the size of what it holds, and the first 64 KiB or more of that."""
+
+    length: int
+    size: int
+    beginning: bytes
+
 
 @contextmanager
 def new_file(folder: SharedFolder, subfolder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
@@ -24,3 +36,19 @@ def read_range(folder: SharedFolder, name: str, offset: int, length: int) -> byt
     """That part of a file, in one request."""
     with folder.files.open_input_file(folder.path(name)) as file:
         return file.read_at(length, offset)
+
+
+def gzip_members(folder: SharedFolder, name: str) -> Iterator[Member]:
+    """The members of a file in order, in bounded memory. Damage raises ``zlib.error`` or ``EOFError``."""
+    with folder.files.open_input_stream(folder.path(name), compression=None, buffer_size=2**22) as stream:
+        unread = b""
+        while unread := unread or stream.read(_STEP_BYTES):
+            inflater, length, size, beginning = zlib.decompressobj(zlib.MAX_WBITS | 16), 0, 0, b""
+            while not inflater.eof:
+                if not (given := unread or stream.read(_STEP_BYTES)):
+                    raise EOFError("The file ends inside a record")
+                content = inflater.decompress(given, _STEP_BYTES)
+                unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+                beginning += content if size < _STEP_BYTES else b""
+                length, size = length + len(given) - len(unread), size + len(content)
+            yield Member(length, size, beginning)

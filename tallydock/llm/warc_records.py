@@ -3,11 +3,15 @@
 import base64
 import gzip
 import hashlib
+import re
 import string
 from typing import NamedTuple
 from urllib.parse import quote
 
+from tallydock.llm.http_messages import charset_of, decoded_body, split_head
+
 _ID_PREFIX = "<urn:page:"
+_OWN_ID = re.compile(rf"{_ID_PREFIX}(-?[0-9]+)>")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "".join(sorted(set(string.punctuation) - set('"<>')))
 _GAP = b"\r\n\r\n"
@@ -20,8 +24,9 @@ class Record(NamedTuple):
     url: str
     record_type: str
     refers_to: int | None
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
+    charset: str | None
     payload: bytes | None
 
 
@@ -32,7 +37,7 @@ def encode_page(page_id: int, url: str | None, payload: bytes, refers_to: int |
         "WARC-Record-ID": f"{_ID_PREFIX}{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", _URI_PUNCTUATION),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
+        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
     }
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
@@ -42,22 +47,29 @@ def encode_page(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def decode_page(member: bytes) -> Record:
-    """Read back a record of `encode_page`. Damage raises an error: gzip checks the bytes, this the lengths."""
-    head, _, rest = gzip.decompress(member).partition(_GAP)
-    fields = _fields(head)
-    if not head.startswith(b"WARC/1.") or rest[int(fields["content-length"]) :] != _GAP:
-        raise ValueError("Not a whole WARC record")
-    http, _, payload = rest[: -len(_GAP)].partition(_GAP)
-    is_revisit = fields["warc-type"] == "revisit"
-    return Record(
-        page_id=_page_id(fields["warc-record-id"]),
-        url=fields["warc-target-uri"],
-        record_type=fields["warc-type"],
-        refers_to=_page_id(fields["warc-refers-to"]) if is_revisit else None,
-        payload_bytes=int(_fields(http)["content-length"]) if is_revisit else len(payload),
-        payload_digest=fields["warc-payload-digest"].removeprefix("sha1:"),
-        payload=None if is_revisit else payload,
-    )
+    """Read a response or revisit record. Damage raises an error: gzip checks the bytes, this the lengths.
+
+    What another crawler's revisit does not state is null. A response without a digest gets its payload's SHA-1.
+    """
+    record = gzip.decompress(member)
+    fields, start = _checked_head(record, len(record))
+    http, body = split_head(record[start : -len(_GAP)])
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if fields["warc-type"] == "revisit":
+        refers_to = _page_id(fields["warc-refers-to"]) if "warc-refers-to" in fields else None
+        size = int(http["content-length"]) if re.fullmatch("[0-9]{1,18}", http.get("content-length", "")) else None
+        return Record(*_identity(fields), "revisit", refers_to, size, digest, charset_of(http), None)
+    payload = decoded_body(http, body)
+    digest = digest or _digest(payload)
+    return Record(*_identity(fields), "response", None, len(payload), digest, charset_of(http), payload)
+
+
+def captured_page(beginning: bytes, size: int) -> tuple[int, str] | None:
+    """The page id and URL of a record of that size that begins so; None if it holds no answer of a web server."""
+    fields, _ = _checked_head(beginning, size)
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    is_capture = fields["warc-type"] == "revisit" or fields["warc-type"] == "response" and is_http
+    return _identity(fields) if is_capture else None
 
 
 def _head(first_line: str, fields: dict) -> bytes:
@@ -69,10 +81,26 @@ def _member(fields: dict, block: bytes) -> bytes:
     return gzip.compress(record, compresslevel=1, mtime=0)
 
 
-def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in head.decode().split("\r\n")[1:])
-    return {name.lower(): value.strip() for name, _, value in pairs}
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _checked_head(beginning: bytes, size: int) -> tuple[dict[str, str], int]:
+    """A record's fields, and where its block starts."""
+    fields, rest = split_head(beginning)
+    start = len(beginning) - len(rest)
+    is_record = beginning.startswith(b"WARC/1.") and fields.keys() >= {"warc-type", "warc-record-id", "content-length"}
+    if not is_record or start + int(fields["content-length"]) + len(_GAP) != size:
+        raise ValueError("Not one whole WARC record")
+    return fields, start
+
+
+def _identity(fields: dict[str, str]) -> tuple[int, str]:
+    return _page_id(fields["warc-record-id"]), fields.get("warc-target-uri", "about:blank").strip("<>")
 
 
 def _page_id(record_id: str) -> int:
-    return int(record_id.removeprefix(_ID_PREFIX).removesuffix(">"))
+    """The number in one of our own record ids, and 64 bits of the hash of any other."""
+    if (own := _OWN_ID.fullmatch(record_id)) and -(2**63) <= int(own[1]) < 2**63:
+        return int(own[1])
+    return int.from_bytes(hashlib.sha1(record_id.encode()).digest()[:8], signed=True)

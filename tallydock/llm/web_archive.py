@@ -1,5 +1,6 @@
 """Pages as WARC files, with an index that finds the records of a URL, a site or a domain without scanning them."""
 
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -10,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm.capture_index import CAPTURES, DIRECTORY, find_captures, write_blocks
-from tallydock.llm.member_files import new_file, read_range
+from tallydock.llm.http_messages import page_markup
+from tallydock.llm.member_files import gzip_members, new_file, read_range
 from tallydock.llm.urls import url_key
-from tallydock.llm.warc_records import decode_page, encode_page
+from tallydock.llm.warc_records import captured_page, decode_page, encode_page
 from tallydock.llm.words import text_or_empty
 from tallydock.operators.joins import skew_join
 from tallydock.runtime.filesystem import SharedFolder
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import lookup_side, shuffle_width
+from tallydock.runtime.tasks import flat_map
 from tallydock.sinks.store import Store
 
 _RECORDS = """page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint,
-    payload_digest string, payload binary"""
-_RECORD_TYPES = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    payload_digest string, charset string, payload binary"""
+_RECORD_TYPES = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()]
+_SIGHTINGS = "page_id bigint, url string, offset bigint, length bigint, fault string"
 # Wanted records that start in one such stretch of a file are fetched with a single range read.
 _READ_BYTES = 2**20
 _LAST_CHARACTER = "\U0010ffff"
@@ -66,6 +70,24 @@ class WebArchive:
         with self._store.commit() as commit:
             commit.replace("directory", write_blocks(captures, self._folder, block_lines))
 
+    def index_files(self, subfolder: str, *, block_lines: int = 1_000) -> DataFrame:
+        """Make the archive hold the captures of a crawler's ``.warc.gz`` files in a folder below the root.
+
+        The files are read once and stay as they are. Responses and revisits are indexed, with a hash of the
+        record id as ``page_id``. A file counts up to its first damaged record, or its first gzip member that
+        is not one record. The result lists such places as ``file``, ``offset`` and ``fault``.
+        """
+        root = self._store.root
+        reader = self._store.spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+        files = reader.load(f"{root}/{subfolder}", "binaryFile")
+        files = files.select(F.substr("path", F.lit(len(root) + 2)).alias("file"))
+        seen = flat_map(files, partial(_sight, self._folder), arguments=["file"], keep=["file"], returns=_SIGHTINGS)
+        seen, is_sound = materialize(seen.withColumn("key", url_key(F.col("url"))), "captures"), F.isnull("fault")
+        with self._store.commit() as commit:
+            commit.replace("directory", write_blocks(seen.where(is_sound), self._folder, block_lines))
+            faults = commit.replace("faults", seen.where(~is_sound).select("file", "offset", "fault"))
+        return faults.result()
+
     @property
     def directory(self) -> DataFrame:
         """One row per index block."""
@@ -90,13 +112,35 @@ class WebArchive:
         return records if with_payload else records.drop("payload")
 
     def pages(self) -> DataFrame:
-        """All pages again, as ``page_id``, ``url`` and ``html``, with revisits resolved to their payloads."""
+        """All pages again, as ``page_id``, ``url`` and ``html``, with revisits resolved to their payloads.
+
+        A revisit that names no record takes the response with its digest. If the archive has none, ``html`` is null.
+        """
+
+        @F.arrow_udf("string")
+        def html(payloads: pa.Array, charsets: pa.Array) -> pa.Array:
+            return pa.array(map(page_markup, payloads.to_pylist(), charsets.to_pylist()), pa.string())
+
         records = materialize(self.read(self.captures_under()), "records")
-        responses = records.where(F.col("record_type") == "response").dropDuplicates(["page_id", "payload_digest"])
-        responses = responses.select(F.col("page_id").alias("holder"), "payload_digest", "payload")
-        wanted = records.select("page_id", "url", F.coalesce("refers_to", "page_id").alias("holder"), "payload_digest")
-        resolved = skew_join(wanted, responses.hint("merge"), ["holder", "payload_digest"])
-        return resolved.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+        is_response = F.col("record_type") == "response"
+        responses = records.where(is_response).withColumnRenamed("page_id", "holder")
+        firsts = responses.groupBy("payload_digest").agg(F.min("holder").alias("first_id"))
+        holder = F.coalesce(F.when(is_response, F.col("page_id")), "refers_to", "first_id").alias("holder")
+        wanted = skew_join(records, firsts, "payload_digest", "left").select("page_id", "url", holder, "payload_digest")
+        key = ["holder", "payload_digest"]
+        held = responses.dropDuplicates(key).select(*key, html("payload", "charset").alias("html"))
+        return skew_join(wanted, held.hint("merge"), key, "left").select("page_id", "url", "html")
+
+
+def _sight(folder: SharedFolder, name: str) -> Iterator[tuple]:
+    offset = 0
+    try:
+        for member in gzip_members(folder, name):
+            if page := captured_page(member.beginning, member.size):
+                yield *page, offset, member.length, None
+            offset += member.length
+    except (EOFError, ValueError, zlib.error) as fault:
+        yield None, None, offset, None, str(fault)
 
 
 def _write_records(folder: SharedFolder, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
