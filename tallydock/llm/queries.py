@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.curriculum import plan_mix, rotating_schedule, training_order
 from tallydock.llm.decontamination import flag_contaminated
+from tallydock.llm.divergence import profile_sources
 from tallydock.llm.language import fit_languages, identify_languages
 from tallydock.llm.neighbours import build_index
 from tallydock.llm.ngram_model import score_texts, train_model
 from tallydock.llm.page_text import extract_main_text
 from tallydock.llm.quality import fit_quality, score_quality
+from tallydock.llm.repetition import collapse_runs
 from tallydock.llm.secret_scan import PATTERN_KINDS, find_secrets
-from tallydock.llm.settings import CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS, SOURCE_WEIGHTS
+from tallydock.llm.settings import CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS, SHOWN_DOCUMENT, SOURCE_WEIGHTS, URL_RULES
 from tallydock.llm.simhash import near_duplicate_groups
 from tallydock.llm.tables import held_out, read_table
+from tallydock.llm.url_filter import judge_urls, learn_hosts, rule_table
 from tallydock.llm.web_archive import WebArchive
 
 
@@ -98,3 +101,27 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     verdicts = identify_languages(docs, fit_languages(docs.where(~held_out(CLASSIFIER_FOLDS))))
     return verdicts.select("doc_id", held_out(CLASSIFIER_FOLDS), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or by how often its host shows poor or toxic documents."""
+    pages, labels = (read_table(spark, tables_dir, name) for name in ("pages", "labels"))
+    shown = pages.select("url", F.regexp_extract("url", SHOWN_DOCUMENT, 1).try_cast("bigint").alias("doc_id"))
+    is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1).alias("is_bad")
+    reputation = learn_hosts(shown.join(labels.select("doc_id", is_bad), "doc_id"))
+    return judge_urls(pages, rule_table(spark, URL_RULES), reputation)
+
+
+def collapsed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with its loops cut down to one turn, and where they were."""
+    return collapse_runs(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each language and source, how far each other source is from it, and the 50 terms that mark it most."""
+    profiles = profile_sources(read_table(spark, tables_dir, "documents"))
+    pairs, terms = (
+        report.toDF("lang", "source", "item", "value", "rank").withColumn("part", F.lit(part))
+        for part, report in (("pair", profiles.distances()), ("term", profiles.typical_terms()))
+    )
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")

@@ -7,3 +7,14 @@ LANGUAGE_MODEL_FOLDS = 5
 # The weights at the start and at the end of training that the sources get in turn. They average 5, 2 and 1:
 # the heavy sources dominate early, and the light ones gain towards the end.
 SOURCE_WEIGHTS = ((6.5, 3.5), (2.0, 2.0), (0.5, 1.5))
+
+# The hand-written exceptions to host reputation: a host, with its subdomains, and the start of a path.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+# Where a page's URL holds the id of the document that the page shows, as in https://example.org/en/17.html.
+SHOWN_DOCUMENT = r"://[^?#]*/([0-9]{1,18})(?:\.html|/)?(?:[?#]|\z)"

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,3 +33,11 @@ def lower_words(utf8: bytes) -> list[bytes]:
 def hash_all(items: Iterable[bytes]) -> np.ndarray:
     """The unsigned XXH64 of each item."""
     return np.fromiter(map(xxh64_intdigest, items, repeat(_SEED)), np.uint64)
+
+
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For non-null texts: the number of each word in turn, how many words each text has, and each number's word."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(pc.binary_length(trimmed), 0), None, trimmed))
+    numbered, counts = words.flatten().dictionary_encode(), pc.list_value_length(words).fill_null(0)
+    return numbered.indices.to_numpy().astype(np.int64), counts.to_numpy().astype(np.int64), numbered.dictionary
