@@ -1,8 +1,9 @@
-"""The command line: ``python -m tallydock <job> --tables <folder> [options]``."""
+"""The command line: ``python -m tallydock <job> [options]``."""
 
 import argparse
 import inspect
 import json
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date, datetime
@@ -11,29 +12,38 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tallydock.plans import archive, provider_files
+from tallydock.plans import archive, maintenance, provider_files
 from tallydock.plans.analysis import identity, lifecycle, market, quality, stock
 from tallydock.plans.intake import configuration, folder_checks, folders, mail, mail_checks, tracking
 from tallydock.plans.report import exports, weekly
+from tallydock.plans.report.database import export_query, extract_load_totals
 from tallydock.plans.retail import checks as retail_checks
+from tallydock.plans.retail import folders as retail_folders
 from tallydock.plans.retail import load as retail_load
 from tallydock.plans.retail import resume
 from tallydock.plans.sheets import cells, workbooks
+from tallydock.plans.sheets.folders import tidy_folders
 from tallydock.plans.video import checks as video_checks
+from tallydock.plans.video import folders as video_folders
 from tallydock.plans.video import from_intake
 from tallydock.plans.video import load as video_load
+from tallydock.plans.video.database import stage_vod_in_database
 from tallydock.runtime.scratch import discarding_scratch
 from tallydock.runtime.session import build_session
-from tallydock.streaming import intake, loads, store_sales
+from tallydock.sources.database import Database
+from tallydock.streaming import intake, loads, mail_folder, store_sales
 from tallydock.streaming.runner import CATCH_UP, Pace
 
 _JOB_MODULES = (
     folders, mail, folder_checks, mail_checks, configuration, tracking,
     workbooks, cells,
-    provider_files, retail_load, resume, retail_checks, video_load, from_intake, video_checks, archive,
+    provider_files, retail_load, retail_folders, resume, retail_checks,
+    video_load, video_folders, from_intake, video_checks, archive, maintenance,
     weekly, exports, market, lifecycle, quality, identity, stock,
-    intake, loads, store_sales,
+    intake, mail_folder, loads, store_sales,
 )
+# These need a database, or no input tables.
+_OTHER_JOBS = (tidy_folders, export_query, extract_load_totals, stage_vod_in_database)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -51,10 +61,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the top of its result or save all of it."""
     options = vars(_parser().parse_args(arguments))
-    job, tables_dir, master, result_path = (options.pop(name) for name in ("job", "tables", "master", "result"))
+    job, master, result_path = (options.pop(name) for name in ("job", "master", "result"))
+    if "url" in options:
+        options["database"] = _database(*(options.pop(name) for name in ("url", "property", "password", "connections")))
     spark = build_session(master)
     with discarding_scratch(spark):
-        result = jobs()[job](spark, tables_dir, **options)
+        result = job(spark, **options)
         if result_path:
             result.write.parquet(result_path)
         else:
@@ -65,8 +77,17 @@ def _job_options() -> dict[str, tuple[str, dict]]:
     """The flag for each plain job parameter that can be set here."""
     today = date.today()
     return {
+        "tables_dir": ("--tables", {"help": "folder of the input tables"}),
         "output_root": ("--output", {"required": True, "help": "folder of the job's tables; reuse it between runs"}),
-        "drive_root": ("--drive", {"required": True, "help": "folder that the providers' paths start from"}),
+        "drive_root": ("--drive", {"help": "folder that the paths of the real folders start from"}),
+        "folders": ("--folders", {"help": "CSV file with a header, and a line for each folder to read"}),
+        "ledger_root": ("--ledgers", {"help": "folder with a subfolder of ledger files for each provider"}),
+        "mail_folder": ("--mail", {"help": "folder of .eml files"}),
+        "sql_file": ("--sql", {"help": "file with the SELECT statement"}),
+        "split_by": ("--split-by", {"help": "integer column whose ranges the connections share"}),
+        "bounds_table": ("--bounds-table", {"help": "table to take that column's range from"}),
+        "table": ("--table", {"help": "the database's staging table"}),
+        "import_statement": ("--import-statement", {"help": "what the database runs once all rows are in"}),
         "run_date": ("--run-date", {"type": date.fromisoformat, "default": today, "help": "default: today"}),
         "run_dates": ("--run-date", {"type": date.fromisoformat, "nargs": "+", "default": [today]}),
         "run_time": ("--run-time", {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}),
@@ -83,18 +104,21 @@ def _job_options() -> dict[str, tuple[str, dict]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydock", description="Run one intake, load or report job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    commands = parser.add_subparsers(required=True, metavar="job")
     options = _job_options()
-    for name, job in jobs().items():
+    for job in (*jobs().values(), *_OTHER_JOBS):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--tables", required=True, help="folder of the input tables")
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="save the returned rows to this new Parquet folder")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in options:
                 flag, settings = options[parameter.name]
-                command.add_argument(flag, dest=parameter.name, **settings)
+                needed = {"required": parameter.default is parameter.empty}
+                command.add_argument(flag, dest=parameter.name, **needed | settings)
+            elif parameter.name == "database":
+                _add_database_flags(command)
             elif is_dataclass(parameter.default):
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
@@ -105,6 +129,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_database_flags(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--url", required=True, help="JDBC URL of the database")
+    command.add_argument("--property", action="append", default=[], metavar="NAME=VALUE", help="such as user=reports")
+    command.add_argument("--password-env", dest="password", type=_secret, help="variable that holds the password")
+    command.add_argument("--connections", type=int, default=Database.connections, help="the most to open at once")
+
+
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise argparse.ArgumentTypeError(f"the environment has no variable {variable}")
+    return os.environ[variable]
+
+
+def _database(url: str, assignments: list[str], password: str | None, connections: int) -> Database:
+    properties = dict(assignment.partition("=")[::2] for assignment in assignments)
+    return Database(url, properties | ({} if password is None else {"password": password}), connections)
+
+
 def _overridden[Settings](defaults: Settings, path: str) -> Settings:
     try:
         return replace(defaults, **json.loads(Path(path).read_text("utf-8")))

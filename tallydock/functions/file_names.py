@@ -45,3 +45,8 @@ def run_stamp(run_time: datetime) -> str:
 def stamped_name(file_name: Column, run_time: datetime) -> Column:
     """``sales.csv`` as ``sales_202408210600.csv``."""
     return F.concat(replace_all(file_name, {".csv": ""}), F.lit(f"_{run_stamp(run_time)}.csv"))
+
+
+def stamped_original(file_name: Column, run_time: datetime) -> Column:
+    """The name with the stamp before its own ending, which still tells the format: ``sales_202408210600.xlsx``."""
+    return F.regexp_replace(file_name, r"(?=\.[^.]*\z)", f"_{run_stamp(run_time)}")

@@ -1,6 +1,7 @@
 """Parsing, summing and formatting amounts. Money and volumes are exact, with four decimals."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.when(part != 0, ratio(part, whole) * 100), F.lit(0.0))
 
 
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """``isin`` for thousands of whole numbers, which as literals would each take several calls to the JVM."""
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
+
+
 def fixed_point(number: Column | str, places: int) -> Column:
     """A double as text with exactly this many decimals, halves rounded up; null stays null."""
     return F.when(F.isnotnull(number), F.format_string(f"%.{places}f", number))
@@ -68,4 +74,5 @@ def fixed_point(number: Column | str, places: int) -> Column:
 
 def decimal_comma(number: Column) -> Column:
     """A decimal or a formatted number as text with a comma for the point."""
-    return replace_all(number.cast("string"), {".": ","})
+    # Outside ANSI mode, a plain cast would give small decimals an exponent.
+    return replace_all(number.try_cast("string"), {".": ","})

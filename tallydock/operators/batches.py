@@ -1,15 +1,14 @@
 """What becomes of the files of an upload batch. A batch stops at its first faulty file."""
 
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.file_names import stamped_name
 from tallydock.operators.joins import fetch, skew_join
 from tallydock.operators.ordered import with_running
 from tallydock.runtime.sizing import lookup_side
+from tallydock.sources.payloads import payload_columns
 
 DONE, ERR, TODO = "DONE", "ERR", "TODO"
 
@@ -60,17 +59,16 @@ def rejects(verdicts: DataFrame) -> DataFrame:
 
 def quarantined(verdicts: DataFrame, files: DataFrame) -> DataFrame:
     """The `rejects` of stored verdicts with their name and bytes as they came, to be repaired or sent back."""
-    return fetch(files.select("file_id", "file_name", "payload"), rejects(verdicts).drop("file_name"), ["file_id"])
+    originals = files.select("file_id", "file_name", *payload_columns(files))
+    return fetch(originals, rejects(verdicts).drop("file_name"), ["file_id"])
 
 
-def archive_places(verdicts: DataFrame, loaded_folder: str, loaded_name: Column, run_time: datetime) -> DataFrame:
-    """Where each file is archived. All files of a stopped batch go to ``error``, named with their status."""
+def archive_places(verdicts: DataFrame, loaded_folder: str, loaded_name: Column, stamped_name: Column) -> DataFrame:
+    """Add where each file is archived. All files of a stopped batch go to ``error``, named with their status."""
     stopped = F.col("stop_file_id").isNotNull()
-    name_with_status = F.concat_ws("_", "status", stamped_name(F.col("file_name"), run_time))
-    return verdicts.select(
-        "file_id",
-        "folder",
-        "file_name",
-        F.concat_ws("/", "folder", F.when(stopped, "error").otherwise(loaded_folder)).alias("archive_folder"),
-        F.when(stopped, name_with_status).otherwise(loaded_name).alias("archive_name"),
+    return verdicts.withColumns(
+        {
+            "archive_folder": F.concat_ws("/", "folder", F.when(stopped, "error").otherwise(loaded_folder)),
+            "archive_name": F.when(stopped, F.concat_ws("_", "status", stamped_name)).otherwise(loaded_name),
+        }
     )

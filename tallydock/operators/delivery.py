@@ -1,7 +1,7 @@
 """Carrying out planned copies. A *copy* puts one file under a ``destination`` and ``target_name``.
 
-Among all files that were ever bound for one target, that with the highest key stays there. The manifest
-of earlier runs takes part in that, so a copy that is tried again never puts older bytes over newer ones.
+Among all files that were ever bound for one target, that with the highest key stays there. The winners
+of earlier runs take part in that, so a copy that is tried again never puts older bytes over newer ones.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from tallydock.operators.joins import fetch, skew_join
 from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import spread
 from tallydock.sinks.files import file_path, write_files
-from tallydock.sinks.store import Commit, Store
+from tallydock.sinks.store import Store
 
 TARGET = ["destination", "target_name"]
 
@@ -27,28 +27,30 @@ _UNFILED_SCHEMA = "destination string, target_name string, payload binary, paylo
 
 
 class Delivery(NamedTuple):
-    """What a run has done: the manifest of its copies, and the bytes of those that cannot be files."""
+    """What a run has done: all its copies, those that now lie at their target, and those that cannot be files."""
 
     manifest: DataFrame
+    winners: DataFrame
     unfiled: DataFrame
 
-    def record(self, out: Commit, manifest_table: str) -> DataFrame:
-        """Append both to their tables, and return the manifest as stored."""
-        out.append(UNFILED, self.unfiled)
-        return out.append(manifest_table, self.manifest).result()
-
 
 def deliver(
-    copies: DataFrame, payloads: DataFrame, file_key: Sequence[str], root: str, earlier: DataFrame | None = None
+    copies: DataFrame,
+    payloads: DataFrame,
+    file_key: Sequence[str],
+    root: str,
+    holders: DataFrame | None = None,
+    precedence: Sequence[str] = (),
 ) -> Delivery:
-    """Write the copies below ``root``, given the manifest of ``earlier`` runs if there were any.
+    """Write the copies below ``root``, unless they lose to the ``holders`` of their targets from earlier runs.
 
     The manifest adds ``kept``, the `fingerprint`, ``status``, ``error``, and where the bytes are:
-    ``stored_path``, or ``stored_table``. Clashes are settled on names alone, so the outcome does not depend
-    on task order, and the bytes are attached last and read once. ``payloads`` is a stored table with
-    the file key and ``payload``; if it has a ``payload_file`` too, it also brings the fingerprint.
+    ``stored_path``, or ``stored_table``. Clashes are settled on names alone, by the ``precedence`` columns and
+    then the file key. So the outcome does not depend on task order, and the bytes are attached last and read
+    once. ``payloads`` is a stored table with the file key and ``payload``; if it has a ``payload_file`` too, it
+    also brings the fingerprint.
     """
-    plan = materialize(_with_kept(copies, file_key, earlier), "copies")
+    plan = materialize(_with_kept(copies, [*precedence, *file_key], holders), "copies")
     described = {"payload_file": F.lit(None).cast("string"), **fingerprint()}
     given = [column for column in ("payload", *described) if column in payloads.columns]
     loaded = fetch(spread(payloads.select(*file_key, *given), file_key[0]), plan, file_key)
@@ -66,12 +68,8 @@ def deliver(
         "stored_table": F.when(kept & path.isNull(), UNFILED),
     }
     unfiled = written.dropna(subset="unfiled").select(*TARGET, "unfiled.*", F.current_timestamp().alias("delivered_at"))
-    return Delivery(_sharing_errors(written.drop("unfiled")).withColumns(outcome), unfiled)
-
-
-def outstanding(copies: DataFrame, earlier: DataFrame | None, copy_key: Sequence[str]) -> DataFrame:
-    """The copies that no earlier run has settled."""
-    return copies if earlier is None else copies.join(succeeded(earlier), list(copy_key), "anti")
+    written = written.drop("unfiled")
+    return Delivery(_sharing_errors(written).withColumns(outcome), written.where(kept & error.isNull()), unfiled)
 
 
 def succeeded(manifest: DataFrame) -> DataFrame:
@@ -90,11 +88,11 @@ def unfiled_deliveries(store: Store) -> DataFrame:
     return store.read(UNFILED, _UNFILED_SCHEMA).groupBy(TARGET).agg(latest).select(*TARGET, "latest.*")
 
 
-def _with_kept(copies: DataFrame, file_key: Sequence[str], earlier: DataFrame | None) -> DataFrame:
-    file = F.struct(*file_key)
-    rivals = copies.select(*TARGET, *file_key)
-    if earlier is not None:
-        rivals = rivals.union(earlier.where(F.col("status") == DELIVERED).select(rivals.columns))
+def _with_kept(copies: DataFrame, rank: Sequence[str], holders: DataFrame | None) -> DataFrame:
+    file = F.struct(*rank)
+    rivals = copies.select(*TARGET, *rank)
+    if holders is not None:
+        rivals = rivals.union(holders.select(rivals.columns))
     winners = rivals.groupBy(TARGET).agg(F.max(file).alias("winner"))
     return skew_join(copies, winners, TARGET).select(*copies.columns, (file == F.col("winner")).alias("kept"))
 

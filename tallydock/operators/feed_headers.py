@@ -1,6 +1,6 @@
 """Finding the header of a provider's file, and which column holds which field.
 
-These work on a file's ``records`` array, so every file can have its own layout at no shuffle.
+These work on the ``records`` of a file's pieces, so every file can have its own layout at no shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.text import looked_up, trimmed
+from tallydock.sources.delimited import DelimitedFiles
 
 
-def first_row_no(records: Column | str, matches: Callable[[Column], Column]) -> Column:
-    """The number of the first record whose fields match; later records are not tested."""
+def first_record(matches: Callable[[Column], Column]) -> Column:
+    """The first of a piece's ``records`` that matches; later ones are not tested."""
     return F.aggregate(
-        records,
-        F.lit(None).cast("int"),
-        lambda found, record: F.coalesce(found, F.when(matches(record["fields"]), record["row_no"])),
+        "records",
+        F.lit(None).cast("struct<row_no: int, fields: array<string>>"),
+        lambda found, record: F.coalesce(found, F.when(matches(record), record)),
     )
 
 
@@ -25,8 +26,8 @@ def heading_key(text: Column) -> Column:
     return F.upper(trimmed(text))
 
 
-def with_bindings(files: DataFrame, headings: Mapping[str, Sequence[str]], *, last_wins: bool) -> DataFrame:
-    """Add ``bindings``: a map from each field found to its ``struct(col_no, heading)``.
+def with_bindings(files: DelimitedFiles, headings: Mapping[str, Sequence[str]], *, last_wins: bool) -> DataFrame:
+    """The pieces with ``bindings``: a map from each field found to its ``struct(col_no, heading)``.
 
     Records 1 through ``header_row_no`` are searched in reading order. Without a header it is null.
     """
@@ -40,11 +41,12 @@ def with_bindings(files: DataFrame, headings: Mapping[str, Sequence[str]], *, la
         extended = F.map_concat(bound, F.create_map(hit["field"], hit["binding"]))
         return F.when(~F.map_contains_key(bound, hit["field"]), extended).otherwise(bound)
 
-    top = F.slice("records", 1, F.col("header_row_no"))
+    top = F.slice("records", 1, _header_place())
     cells = F.flatten(F.transform(top, lambda record: F.transform(record["fields"], entry)))
     nothing_bound = F.create_map().cast("map<string, struct<col_no: int, heading: string>>")
     by_precedence = F.reverse(cells) if last_wins else cells
-    return files.withColumn("bindings", F.aggregate(by_precedence, nothing_bound, keep_first))
+    bindings = F.aggregate(by_precedence, nothing_bound, keep_first)
+    return files.with_map("bindings", bindings, "header_row_no", last_wins=last_wins).pieces()
 
 
 def layout_fault(field_count: int) -> Column:
@@ -58,10 +60,12 @@ def field_positions(fields: Sequence[str]) -> Column:
     return F.struct(*(F.col(f"bindings.{field}.col_no").alias(field) for field in fields))
 
 
-def records_from_header() -> Column:
-    """A generator of ``row_no`` and ``fields`` from the header on. Every file gives at least a row."""
-    body = F.slice("records", F.col("header_row_no"), F.array_size("records"))
-    return F.inline_outer(F.when(F.col("layout_fault").isNull(), body))
+def records_from_header(pieces: DataFrame) -> DataFrame:
+    """One row with ``row_no`` and ``fields`` per record from the header on; with a ``layout_fault``, one of nulls."""
+    is_sound = F.col("layout_fault").isNull()
+    body = F.slice("records", F.greatest(_header_place(), F.lit(1)), F.array_size("records"))
+    records = pieces.select("*", F.inline_outer(F.when(is_sound, body)))
+    return records.where(F.col("row_no").isNotNull() | (~is_sound & (F.col("first_row_no") == 1)))
 
 
 def field_text(col_no: Column) -> Column:
@@ -69,11 +73,16 @@ def field_text(col_no: Column) -> Column:
     return F.coalesce(trimmed(F.get("fields", col_no)), F.lit(""))
 
 
-def list_bindings(files: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
+def list_bindings(pieces: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
     """One row per file and field, found or not; ``field_names`` says how to call each field."""
     entries = [
         F.struct(F.lit(name).alias("field_name"), F.col(f"bindings.{field}").alias("binding"))
         for field, name in field_names.items()
     ]
-    listed = files.select("file_id", "header_row_no", F.inline(F.array(entries)))
+    listed = pieces.where(F.col("first_row_no") == 1).select("file_id", "header_row_no", F.inline(F.array(entries)))
     return listed.select("file_id", "field_name", "header_row_no", "binding.*")
+
+
+def _header_place() -> Column:
+    """Where the header is in a piece's ``records``, from 1; less than that if it is in an earlier piece."""
+    return F.col("header_row_no") - F.col("first_row_no") + 1

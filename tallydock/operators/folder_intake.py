@@ -35,6 +35,16 @@ def classify(files: DataFrame, providers: DataFrame, ledger: DataFrame) -> DataF
     The verdict is unwatched, no_ledger, no_pattern, known or new. Rows also have the provider's
     settings, ``clean_name``, the first ``matched`` pattern and the ``ledger_checksum``.
     """
+    return with_verdict(with_watchers(files, providers), ledger)
+
+
+def with_watchers(files: DataFrame, providers: DataFrame) -> DataFrame:
+    """The first step of `classify`, which tells the names to look up: each file's ``clean_name`` and providers."""
+    return files.withColumn("clean_name", clean_name("file_name")).join(watched_folders(providers), "folder", "left")
+
+
+def with_verdict(sighted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The second step of `classify`."""
     name = F.col("clean_name")
     known = ledger.select(
         "provider",
@@ -50,9 +60,7 @@ def classify(files: DataFrame, providers: DataFrame, ledger: DataFrame) -> DataF
         .otherwise("new")
     )
     return (
-        files.withColumn("clean_name", clean_name("file_name"))
-        .join(watched_folders(providers), "folder", "left")
-        .withColumn("matched", F.get(F.filter("patterns", lambda item: name.contains(item["pattern"])), 0))
+        sighted.withColumn("matched", F.get(F.filter("patterns", lambda item: name.contains(item["pattern"])), 0))
         .transform(skew_join, known, ["provider", "clean_name"], "left")
         .withColumn("verdict", verdict)
         .drop("patterns", "is_known")
@@ -65,14 +73,15 @@ def is_changed() -> Column:
     return (F.col("verdict") == "known") & F.col("checksum_activated") & differs
 
 
-def unjudged_changes(classified: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The changed files that came after the one up to which their name's ledger entry has judged.
+def unjudged_known(classified: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The known files whose checksum counts, and that came after the one up to which their entry has judged.
 
     Once a correction is recorded, all other files of that name differ from the ledger. They are not taken again.
     """
     judged = ledger.select("provider", F.col("entry_name").alias("clean_name"), F.col("file_id").alias("judged"))
-    changed = skew_join(classified.where(is_changed()), judged, ["provider", "clean_name"])
-    return changed.where(F.coalesce(F.col("file_id") > F.col("judged"), F.lit(True))).drop("judged")
+    known = classified.where((F.col("verdict") == "known") & F.col("checksum_activated"))
+    known = skew_join(known, judged, ["provider", "clean_name"])
+    return known.where(F.coalesce(F.col("file_id") > F.col("judged"), F.lit(True))).drop("judged")
 
 
 def with_target_name(files: DataFrame, read_week: WeekReader, run_date: date) -> DataFrame:

@@ -31,21 +31,37 @@ def fetch(payloads: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     scan is told to skip everything before the oldest of them. A short list is broadcast and no payload
     moves. For a long one, a bitmap of the wanted ids filters the scan, so only wanted payloads move.
     """
-    candidates = payloads.where(F.col(key[0]) >= wanted.agg(F.min(key[0])).scalar())
+    candidates = _from_oldest(payloads, wanted, key[0])
     if not fits_broadcast(wanted):
-        candidates = candidates.where(_in_bitmap(key[0], wanted))
+        candidates = candidates.where(_in_bitmap(F.col(key[0]), wanted))
     return candidates.join(lookup_side(wanted), list(key))
 
 
+def only_wanted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in a stored list. The others are dropped in the scan, by a broadcast or a bitmap."""
+    keys = wanted.select(*key)
+    candidates = rows if fits_broadcast(keys) else rows.where(_in_bitmap(F.xxhash64(*key), keys))
+    return candidates.join(lookup_side(keys), list(key), "semi").select(rows.columns)
+
+
+def recent_rows(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """`only_wanted` for an id that rises with arrival, so that the scan also skips all before the oldest one."""
+    return only_wanted(_from_oldest(rows, wanted, id_column), wanted, [id_column])
+
+
 def except_handled(payloads: DataFrame, handled: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id is not in ``handled``. The ids are compared first, without the payloads."""
     if handled.isEmpty():
         return payloads
     pending = materialize(payloads.select(id_column).join(handled, id_column, "anti"), "pending")
-    return fetch(payloads, pending, [id_column])
+    return payloads.limit(0) if pending.isEmpty() else fetch(payloads, pending, [id_column])
+
+
+def _from_oldest(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    return rows.where(F.col(id_column) >= wanted.agg(F.min(id_column)).scalar())
 
 
-def _in_bitmap(id_column: str, wanted: DataFrame) -> Column:
+def _in_bitmap(id_column: Column, wanted: DataFrame) -> Column:
     """True for all wanted ids, and for few others: those that are a whole length of the bitmap away from one."""
     words = min(wanted.count() + 1, _MAX_BITMAP_WORDS)
     word, bit = F.pmod(F.shiftright(id_column, 6), F.lit(words)), F.pmod(id_column, F.lit(64)).cast("int")

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import shuffle_width
 
 _LANES_PER_TASK = 8
+# `monotonically_increasing_id` has the row's number in this many low bits, and its partition's above them.
+_ROW_BITS = 33
 
 
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: Sequence[DataFrame] = ()) -> DataFrame:
@@ -22,8 +25,25 @@ def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], above: Seq
     lane = F.pmod(F.xxhash64(*key), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
     numbered = rows.withColumn(id_column, turn * lanes + lane + 1)
-    if not above:
-        return numbered
-    taken = reduce(lambda upper, lower: upper.union(lower), (table.select(id_column) for table in above))
-    highest = taken.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    return numbered.withColumn(id_column, F.col(id_column) + _highest(id_column, above))
+
+
+def with_ordered_ids(rows: DataFrame, id_column: str, order: Sequence[str], above: Sequence[DataFrame]) -> DataFrame:
+    """Give the rows of a stored table consecutive ids in this order, greater than any in the tables ``above``.
+
+    Each range of the order counts its own rows, and the sizes of the ranges before it, one number per task, follow.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn(id_column, F.monotonically_increasing_id()), "ranges")
+    ranged = ranged.withColumn("_range", F.shiftright(id_column, _ROW_BITS))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0)).alias("_start"))
+    number = F.col(id_column) % 2**_ROW_BITS + F.col("_start") + _highest(id_column, above) + 1
+    return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, number.alias(id_column))
+
+
+def _highest(id_column: str, tables: Sequence[DataFrame]) -> Column:
+    if not tables:
+        return F.lit(0)
+    taken = reduce(lambda upper, lower: upper.union(lower), (table.select(id_column) for table in tables))
+    return taken.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()

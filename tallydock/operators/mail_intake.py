@@ -64,11 +64,11 @@ def attachment_copies(routed: DataFrame, *carried: str) -> DataFrame:
     return routed.select(*ATTACHMENT, _destinations(), "sender", target_name, *carried)
 
 
-def member_copies(members: DataFrame) -> DataFrame:
+def member_copies(members: DataFrame, *carried: str) -> DataFrame:
     """One copy of each sound unpacked file per distinct destination. Tar members get no prefix."""
     prefix = F.when(F.col("safe_name").endswith(".tar.gz"), "").otherwise(F.col("prefix"))
     target_name = F.concat(prefix, "out_name").alias("target_name")
-    return members.where(F.col("status") == "ok").select(*MEMBER, _destinations(), "sender", target_name)
+    return members.where(F.col("status") == "ok").select(*MEMBER, _destinations(), "sender", target_name, *carried)
 
 
 def quarantined(members: DataFrame) -> DataFrame:

@@ -46,4 +46,4 @@ def new_facts(records: DataFrame, products: DataFrame, in_use: DataFrame, countr
     offers = products.groupBy(_OFFER).agg(F.min("product_id").alias("product_id"))
     sales = skew_join(records, offers, _OFFER).withColumn("country_id", F.lit(country_id))
     numbered = with_new_ids(sales, "fact_id", ["file_id", "row_no"], above=[in_use])
-    return numbered.select("fact_id", "product_id", *BOOKING, "country_id", *MEASURES)
+    return numbered.select("fact_id", "product_id", *BOOKING, "country_id", *MEASURES, "file_id")

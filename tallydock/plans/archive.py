@@ -32,8 +32,8 @@ def archive_retail_files(
     tables = Tables(spark, tables_dir)
     files = tables.files("retail")
     verdicts = with_batch_status(retail_feed.validate(files, tables["calendar_days"], layout))
-    places = archive_places(verdicts, "Loaded", stamped_name(F.col("file_name"), run_time), run_time)
-    return _archive(files, places, Store(spark, output_root))
+    stamped = stamped_name(F.col("file_name"), run_time)
+    return _archive(files, archive_places(verdicts, "Loaded", stamped, stamped), Store(spark, output_root))
 
 
 def archive_vod_files(
@@ -48,11 +48,13 @@ def archive_vod_files(
     tables = Tables(spark, tables_dir)
     files = tables.files("video")
     verdicts = with_batch_status(video_feed.validate(files, tables["video_sources"], tables["calendar_days"], layout))
-    places = archive_places(verdicts, "loaded", F.concat(F.lit(f"{run_stamp(run_time)}_"), "file_name"), run_time)
+    loaded_name = F.concat(F.lit(f"{run_stamp(run_time)}_"), "file_name")
+    places = archive_places(verdicts, "loaded", loaded_name, stamped_name(F.col("file_name"), run_time))
     return _archive(files, places, Store(spark, output_root))
 
 
 def _archive(files: DataFrame, places: DataFrame, store: Store) -> DataFrame:
+    places = places.select("file_id", "folder", "file_name", "archive_folder", "archive_name")
     due = materialize(places.join(store.read("archive_manifest", "file_id bigint"), "file_id", "anti"), "places")
     archive = fetch(files.select("file_id", "payload"), due, ["file_id"])
     with store.commit() as out:

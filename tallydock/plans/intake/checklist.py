@@ -1,5 +1,6 @@
-"""The stored copy of the tracker, which every kind of intake updates in the same way."""
+"""The tracker with the ticks of all intakes. People keep the tracker itself; runs only log the rows they tick."""
 
+from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,28 @@ from tallydock.operators import tracker
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.tables import Tables
 
+TICKS = "tracker_ticks"
+
+# Gives the ``row_id`` of each tracker row, of the first table, that a delivery of the second one ticks.
+RowFinder = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Checklist:
-    """The tracker as people now have it, new tabs and rows included, with the ticks of earlier runs."""
+    """The input table ``tracker_rows`` and the stored log ``tracker_ticks``, which are merged on reading."""
 
     def __init__(self, tables: Tables, store: Store):
-        earlier = store.read("tracker_rows", "row_id bigint, ever_ticked boolean").where("ever_ticked")
-        with_earlier = tracker.tick(tables["tracker_rows"], earlier.select("row_id"))
-        self.rows = with_earlier.withColumnRenamed("ticked", "ever_ticked")
-
-    def tick(self, out: Commit, deliveries: DataFrame, row_ids: DataFrame) -> Future[DataFrame]:
-        """Write ``tracker_rows`` with these rows ticked, and ``missing_tabs``: deliveries without a tab."""
-        out.replace("missing_tabs", tracker.without_tab(deliveries, self.rows))
-        ticked = tracker.tick(self.rows, row_ids)
-        return out.replace("tracker_rows", ticked.withColumn("ever_ticked", F.col("ever_ticked") | F.col("ticked")))
+        self._tracker, self._store = tables["tracker_rows"], store
+
+    def rows(self) -> DataFrame:
+        """The tracker as people now have it, new tabs and rows included, and whether a run has ``ticked`` each row."""
+        return tracker.tick(self._tracker, self._store.read(TICKS, "row_id bigint"))
+
+    def tick(self, out: Commit, deliveries: DataFrame, find_rows: RowFinder) -> Future[DataFrame]:
+        """Log the rows that the deliveries tick, and return them. ``missing_tabs`` gets those without a tab.
+
+        Only the deliveries' tabs are searched. They are at most a hundred, since a name ends in a week number.
+        """
+        out.replace("missing_tabs", tracker.without_tab(deliveries, self._tracker))
+        in_tabs = self._tracker.join(F.broadcast(deliveries.select("tab_name").distinct()), "tab_name", "semi")
+        ticks = find_rows(in_tabs, deliveries).distinct().withColumn("ticked_at", F.current_timestamp())
+        return out.append(TICKS, ticks)

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.payloads import fingerprint
 from tallydock.operators import folder_intake
 from tallydock.operators.keys import with_new_ids
 from tallydock.runtime.scratch import materialize
 from tallydock.sinks.store import Store
-from tallydock.sources.folders import MISSING_FOLDER, is_sound, list_folders, read_listed
+from tallydock.sources.folders import (
+    MISSING_FOLDER,
+    PATH,
+    SCAN_PROBLEMS,
+    changed_since,
+    is_sound,
+    list_folders,
+    problems_in,
+    read_listed,
+)
 from tallydock.sources.rules import provider_rules
 from tallydock.sources.tables import SCHEMAS, Tables
 
-_FILES_SCHEMA = f"{SCHEMAS['share_files']}, size_bytes bigint, sha256 string, problem string"
-# A file that differs in none of these has been read before.
-_VERSION = ["folder", "file_name", "size_bytes", "modified_at"]
+_FILES_SCHEMA = f"{SCHEMAS['share_files']}, payload_file string, size_bytes bigint, sha256 string, problem string"
 
 
 class ScannedDrive:
@@ -33,16 +39,15 @@ class ScannedDrive:
         with self._store.commit("scan") as out:
             listing = out.replace("drop_listing", list_folders(watched, drive_root)).result()
             out.replace("missing_folders", listing.where(F.col("problem") == MISSING_FOLDER).select("folder"))
-            unread = listing.where(is_sound()).join(self.files().select(_VERSION), _VERSION, "anti")
+            unread = changed_since(listing, self.files())
             batch_id = earlier.agg(F.coalesce(F.max("batch_id") + 1, F.lit(1))).scalar()
-            numbered = with_new_ids(unread, "file_id", ["folder", "file_name"], above=[earlier])
+            numbered = with_new_ids(unread, "file_id", PATH, above=[earlier])
             numbered = materialize(numbered.withColumns({"batch_id": batch_id, "area": F.lit("drop")}), "unread")
-            read = out.append("drop_files", read_listed(numbered, drive_root).withColumns(fingerprint())).result()
-            reports = (rows.where(~is_sound()).select("folder", "file_name", "problem") for rows in (listing, read))
-            out.replace("scan_problems", next(reports).union(next(reports)))
+            read = out.append("drop_files", read_listed(numbered, drive_root, self._store.root)).result()
+            out.replace(SCAN_PROBLEMS, problems_in(listing, read))
 
     def files(self) -> DataFrame:
-        """All versions that could be read, with their `fingerprint`."""
+        """All versions that could be read, with their size and checksum. Large ones have a ``payload_file``."""
         return self._store.read("drop_files", _FILES_SCHEMA).where(is_sound()).drop("problem")
 
     def present(self) -> DataFrame:
@@ -53,4 +58,4 @@ class ScannedDrive:
 
     def problems(self) -> DataFrame:
         """``(folder, file_name, problem)`` for what the last scan could not list or read."""
-        return self._store.read("scan_problems")
+        return self._store.read(SCAN_PROBLEMS)

@@ -3,9 +3,10 @@
 A run delivers to ``<output_root>/files/<destination>/<target_name>``, and only then publishes its
 tables. If it stops in between, the next run finds the same files new and writes the same copies.
 A name enters the ledger once all its copies are made; until then, each run tries only the missing ones.
+
+A run judges only files that earlier runs have not settled, and looks up only their names and targets.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,26 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import WeekReader, basic_folder_week, folder_week
 from tallydock.operators import delivery, folder_intake, tracker
-from tallydock.plans.intake.checklist import Checklist
+from tallydock.operators.joins import recent_rows
+from tallydock.plans.intake import ledgers
+from tallydock.plans.intake.checklist import Checklist, RowFinder
+from tallydock.plans.intake.deliveries import Deliveries
 from tallydock.plans.intake.drive import ScannedDrive
+from tallydock.plans.intake.progress import Checksums, IntakeProgress
 from tallydock.runtime.scratch import materialize, materialize_all, releasing_scratch
 from tallydock.settings import RUN_DATE
+from tallydock.sinks.keyed_log import KeyedLog
 from tallydock.sinks.store import Commit, Store
-from tallydock.sources.ledger import ENTRY, read_ledger_files
+from tallydock.sources.ledger import ENTRY
 from tallydock.sources.rules import provider_rules
 from tallydock.sources.tables import Tables
 
-# `file_id` is the last file of that name that was judged; null for entries from the providers' ledger files.
-_LEDGER_SCHEMA = "provider string, entry_name string, checksum string, file_id bigint"
-_MANIFEST_SCHEMA = """
-    provider string, file_id bigint, destination string, clean_name string, target_name string,
-    checksum_activated boolean, sha256 string, status string"""
+WINNERS = KeyedLog(
+    "delivered_files",
+    """destination string, target_name string, provider string, file_id bigint, clean_name string,
+    checksum_activated boolean, size_bytes bigint, sha256 string""",
+    delivery.TARGET,
+)
 _COPY = ["provider", "file_id", "destination"]
 
 
@@ -41,7 +48,7 @@ def ingest_folders_full(
 ) -> DataFrame:
     """Deliver new files with their week read in every style, and tick tracker rows by exact label.
 
-    Writes ``manifest``, ``ledger``, ``tracker_rows``, ``missing_tabs``, ``problems`` and
+    Writes ``manifest``, ``delivered_files``, ``ledger``, ``tracker_ticks``, ``missing_tabs``, ``problems`` and
     ``run_summary``, and returns this run's copies. For ``retake_changed``, see `ingest_changed_files`.
     """
     run = FolderRun(Tables(spark, tables_dir), Store(spark, output_root), run_date, folder_week, retake_changed)
@@ -87,6 +94,7 @@ def ingest_provider_folders(
     tables_dir: str,
     *,
     drive_root: str,
+    ledger_root: str | None = None,
     output_root: str | None = None,
     run_date: date = RUN_DATE,
     retake_changed: bool = False,
@@ -94,12 +102,13 @@ def ingest_provider_folders(
     """Scan the providers' real folders below ``drive_root``, and deliver the new files found there.
 
     The files go to the table ``drop_files`` first, and any that vanished or could not be read is listed in
-    ``problems``. The rest is as in `ingest_folders_full`. Returns this run's copies with their source.
+    ``problems``. With a ``ledger_root``, a provider's ledger files are those in ``<ledger_root>/<provider>/``,
+    which may keep growing. The rest is as in `ingest_folders_full`. Returns this run's copies with their source.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     drive = ScannedDrive(store)
     drive.scan(tables, drive_root)
-    run = FolderRun(tables, store, run_date, retake_changed=retake_changed, drive=drive)
+    run = FolderRun(tables, store, run_date, retake_changed=retake_changed, drive=drive, ledger_root=ledger_root)
     return _ingest(run, tracker.rows_with_label).select(
         "provider", "folder", "file_name", "destination", "file_id",
         "clean_name", "target_name", "size_bytes", "sha256", "kept",
@@ -112,9 +121,9 @@ def append_intake_ledger(
     """Deliver new files and record them, then return the whole ledger; ``added`` marks this run's names."""
     run = FolderRun(Tables(spark, tables_dir), Store(spark, output_root), run_date)
     with run.store.commit() as out:
-        manifest = run.deliver(out)
-    earlier = run.ledger.select(*ENTRY, "checksum", F.lit(False).alias("added"))
-    return earlier.union(run.ledger_additions(manifest).select(*ENTRY, "checksum", F.lit(True)))
+        run.deliver(out)
+    added = run.ledger_additions.select(*ENTRY, F.lit(True).alias("added"))
+    return ledgers.LEDGER.current(run.store).drop("file_id").join(added, ENTRY, "left").fillna(False, "added")
 
 
 def providers_in_force(tables: Tables) -> DataFrame:
@@ -133,63 +142,81 @@ class FolderRun:
         read_week: WeekReader = folder_week,
         retake_changed: bool = False,
         drive: ScannedDrive | None = None,
+        ledger_root: str | None = None,
     ):
         self.tables, self.store, self.run_date, self._retake_changed = tables, store, run_date, retake_changed
-        self.files = drive.files() if drive else tables.files("drop")
-        self.providers, self.ledger = materialize_all(providers=providers_in_force(tables), ledger=self._ledger())
+        self.files, rules = drive.files() if drive else tables.files("drop"), provider_rules(tables["intake_rules"])
+        if ledger_root:
+            self._news = ledgers.news_in_folders(store, rules, ledger_root)
+        else:
+            self._news = ledgers.news_in_table(store, tables.files("ledger"))
+        self.providers, self._new_entries = materialize_all(
+            providers=folder_intake.with_ledger_flag(rules, self._news.files), ledger=self._news.entries
+        )
         self.scan_problems = drive.problems() if drive else folder_intake.empty_folders(self.providers, self.files)
-        self._earlier = store.read("manifest", _MANIFEST_SCHEMA) if store.has("manifest") else None
 
-        checksum = F.col("sha256") if drive else F.sha2("payload", 256).alias("sha256")
-        described = self.files.select("file_id", "folder", "file_name", checksum)
-        self._classified = folder_intake.classify(described, self.providers, self.ledger)
+        self._progress = IntakeProgress(store, self.files.select("file_id", "folder", "file_name"), self._watchers())
+        sighted = folder_intake.with_watchers(self._progress.due, self.providers)
+        names = sighted.withColumnRenamed("clean_name", "entry_name")
+        self._ledger = ledgers.look_up(store, names, self._new_entries)
+        self._classified = folder_intake.with_verdict(sighted, self._ledger)
+        self._checksums: Checksums | None = None
         self.taken = materialize(folder_intake.with_target_name(self._due(), read_week, run_date), "new-files")
+        self.ledger_additions = self._new_entries.limit(0)
 
     def deliver(self, out: Commit) -> DataFrame:
         """Write the missing copies, then add them to ``manifest`` and their names to ``ledger``; returns them."""
+        self._news.progress_log.add(out, self._news.progress, self._new_entries)
+        if self._checksums:
+            self._checksums.record(out)
+        deliveries = Deliveries(self.store, "manifest", WINNERS, self.taken, ["file_id"])
         carried = ("folder", "file_name", "reason", "checksum_activated", "ledger_checksum")
-        copies = delivery.outstanding(folder_intake.planned_copies(self.taken, *carried), self._earlier, _COPY)
-        done = delivery.deliver(copies, self.files, ["file_id"], f"{self.store.root}/files", self._earlier)
-        taken_over = self.ledger.where(~F.col("is_stored")).drop("is_stored")
-        out.append("ledger", self.ledger_additions(done.manifest).unionByName(taken_over))
-        return done.record(out, "manifest")
-
-    def ledger_additions(self, manifest: DataFrame) -> DataFrame:
-        """The entries that this run's copies earn, together with those that earlier runs made of the same files."""
-        if self._earlier is not None:
-            settled = delivery.succeeded(self._earlier).join(self.taken, ["provider", "file_id"], "semi")
-            manifest = settled.unionByName(manifest.select(settled.columns))
-        additions = folder_intake.ledger_additions(manifest)
-        if self._retake_changed:
-            names = self._classified.groupBy("provider", F.col("clean_name").alias("entry_name"))
-            additions = additions.drop("file_id").join(names.agg(F.max("file_id").alias("file_id")), ENTRY)
-        return additions
-
-    def _ledger(self) -> DataFrame:
-        """The stored ledger, and any name that so far only the providers' ledger files have."""
-        stored = self.store.read("ledger", _LEDGER_SCHEMA).withColumn("is_stored", F.lit(True))
-        listed = read_ledger_files(self.tables.files("ledger")).withColumn("is_stored", F.lit(False))
-        return stored.unionByName(listed, allowMissingColumns=True).groupBy(ENTRY).agg(
-            F.max_by("checksum", F.struct("file_id", "is_stored")).alias("checksum"),
-            F.max("file_id").alias("file_id"),
-            F.bool_or("is_stored").alias("is_stored"),
-        )
+        done = deliveries.deliver(folder_intake.planned_copies(self.taken, *carried), self.files, _COPY)
+        manifest = deliveries.record(out, done)
+
+        settled = deliveries.settled.join(self.taken, ["provider", "file_id"], "semi")
+        all_copies = settled.unionByName(done.manifest.select(settled.columns))
+        self.ledger_additions = self._judged_up_to(folder_intake.ledger_additions(all_copies))
+        ledgers.LEDGER.add(out, self.ledger_additions.unionByName(self._new_entries), self.taken, self._new_entries)
+        names = self.taken.withColumnRenamed("clean_name", "entry_name")
+        self._progress.record(out, names.join(self.ledger_additions, ENTRY, "anti"))
+        return manifest.result()
+
+    def _watchers(self) -> DataFrame:
+        """All that decides the fate of a folder's files, beside the names that the ledger has gained."""
+        watchers, files = folder_intake.watched_folders(self.providers), self._news.files
+        if not self._retake_changed:
+            return watchers
+        stamps = files.groupBy(F.col("folder").alias("provider")).agg(F.bit_xor(F.xxhash64(*files.columns)))
+        return watchers.join(stamps, "provider", "left")
 
     def _due(self) -> DataFrame:
         due = self._classified.where(F.col("verdict") == "new").withColumn("reason", F.lit("new"))
-        if self._retake_changed:
-            changed = folder_intake.unjudged_changes(self._classified, self.ledger)
-            due = due.unionByName(changed.withColumn("reason", F.lit("changed")))
-        return due.drop("sha256")
-
-
-def _ingest(run: FolderRun, find_rows: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    checklist = Checklist(run.tables, run.store)
+        if not self._retake_changed:
+            return due
+        suspects = materialize(folder_intake.unjudged_known(self._classified, self._ledger), "known-files")
+        if "sha256" in self.files.columns:
+            checksums = recent_rows(self.files.select("file_id", "sha256"), suspects, "file_id")
+        else:
+            self._checksums = Checksums(self.store, self.files, suspects)
+            checksums = self._checksums.rows
+        changed = suspects.join(checksums, "file_id").where(folder_intake.is_changed()).drop("sha256")
+        return due.unionByName(changed.withColumn("reason", F.lit("changed")))
+
+    def _judged_up_to(self, additions: DataFrame) -> DataFrame:
+        """Where corrections are taken, an entry speaks for all files of its name so far, delivered or not."""
+        if not self._retake_changed:
+            return additions
+        names = self._classified.groupBy("provider", F.col("clean_name").alias("entry_name"))
+        return additions.drop("file_id").join(names.agg(F.max("file_id").alias("file_id")), ENTRY)
+
+
+def _ingest(run: FolderRun, find_rows: RowFinder) -> DataFrame:
     with run.store.commit() as out:
         out.replace("problems", folder_intake.problems(run.providers, run.scan_problems, run.taken))
         manifest = run.deliver(out)
         delivered = delivery.succeeded(manifest)
         out.replace("run_summary", folder_intake.summarize(run.providers, run.taken, delivered))
         expected = tracker.with_provider_cell(delivered.select("provider", "file_id", *delivery.TARGET), run.run_date)
-        checklist.tick(out, expected, find_rows(checklist.rows, expected))
+        Checklist(run.tables, run.store).tick(out, expected, find_rows)
     return manifest

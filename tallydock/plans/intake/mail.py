@@ -3,30 +3,41 @@
 A run delivers to ``<output_root>/files/<destination>/<target_name>``, and only then publishes its
 tables. ``handled_messages`` keeps a message from being read twice, and ``pending_attachments`` holds
 whatever could not be delivered yet. The next run picks that up, and makes only the copies still missing.
+A message that cannot be decoded in full goes to ``garbled_messages``; its sound attachments still count.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.name_weeks import WeekReader, basic_mail_week, mail_week
 from tallydock.operators import delivery, mail_intake, tracker
-from tallydock.operators.joins import except_handled
+from tallydock.operators.joins import except_handled, fetch
 from tallydock.plans.intake.checklist import Checklist
+from tallydock.plans.intake.deliveries import Deliveries
 from tallydock.runtime.scratch import materialize, releasing_scratch
 from tallydock.settings import RUN_DATE
+from tallydock.sinks.keyed_log import KeyedLog
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.archives import unpack
-from tallydock.sources.mail import ATTACHMENT, read_attachments
+from tallydock.sources.mail import ATTACHMENT, message_bytes, read_attachments_and_defects
 from tallydock.sources.rules import sender_rules
 from tallydock.sources.tables import Tables
 
+HANDLED = "handled_messages"
+WINNERS = KeyedLog(
+    "delivered_attachments",
+    """destination string, target_name string, sender string, message_id bigint, attachment_no int, member_no int,
+    size_bytes bigint, sha256 string, accepted_on date, delivered_on date""",
+    delivery.TARGET,
+)
+
 _PENDING_SCHEMA = """
     message_id bigint, attachment_no int, sender string, safe_name string, payload binary,
-    week_year int, week_no int, prefix string, deferred boolean"""
-_MANIFEST_SCHEMA = """
-    message_id bigint, attachment_no int, member_no int, destination string, target_name string, status string"""
+    week_year int, week_no int, prefix string, deferred boolean, accepted_on date"""
 
 
 @releasing_scratch
@@ -35,16 +46,12 @@ def ingest_mail_full(
 ) -> DataFrame:
     """Deliver attachments with archives unpacked, holding back those for future weeks.
 
-    Also writes ``mail_manifest``, ``mail_quarantine``, ``unrouted_attachments`` and ``mail_summary``.
-    Returns the files that this run has put in the destinations.
+    Also writes ``mail_manifest``, ``delivered_attachments``, ``mail_quarantine``, ``unrouted_attachments``,
+    ``mail_summary`` and ``mail_runs``. Returns the files that this run has put in the destinations.
     """
-    run = _MailRun(Tables(spark, tables_dir), Store(spark, output_root), mail_week, run_date, defer=True)
-    members = unpack(run.accepted.where(mail_intake.is_routed()), "safe_name", run.store.root)
-    with run.store.commit() as out:
-        out.append("mail_quarantine", mail_intake.quarantined(members))
-        manifest = run.deliver(out, mail_intake.member_copies(members), members, mail_intake.MEMBER)
-        run.summarize(out, manifest, members.where(F.col("status") == "corrupt"))
-    return manifest.where(F.col("status") == delivery.DELIVERED).select(
+    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
+    run = MailRun(store, _unhandled(tables, store), sender_rules(tables["intake_rules"]), run_date)
+    return run.deliver_unpacked().where(F.col("status") == delivery.DELIVERED).select(
         *delivery.TARGET, "sender", *ATTACHMENT, "size_bytes", "sha256"
     )
 
@@ -55,54 +62,94 @@ def ingest_mail_basic(
 ) -> DataFrame:
     """Deliver attachments as they are, whatever their week, and tick the tracker by sender.
 
-    Also writes ``mail_manifest``, ``tracker_rows``, ``missing_tabs``, ``unrouted_attachments`` and
-    ``mail_summary``. Returns this run's copies.
+    Also writes ``mail_manifest``, ``delivered_attachments``, ``tracker_ticks``, ``missing_tabs``,
+    ``unrouted_attachments``, ``mail_summary`` and ``mail_runs``. Returns this run's copies.
     """
-    tables = Tables(spark, tables_dir)
-    run = _MailRun(tables, Store(spark, output_root), basic_mail_week, run_date, defer=False)
-    checklist, copies = Checklist(tables, run.store), mail_intake.attachment_copies(run.accepted)
-    with run.store.commit() as out:
-        manifest = run.deliver(out, copies, run.accepted, ATTACHMENT)
-        run.summarize(out, manifest)
+    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
+    rules = sender_rules(tables["intake_rules"])
+    run = MailRun(store, _unhandled(tables, store), rules, run_date, basic_mail_week, defer=False)
+    with store.commit() as out:
+        manifest = run.deliver(out, mail_intake.attachment_copies(run.accepted), run.accepted, ATTACHMENT)
         delivered = delivery.succeeded(manifest).select(*ATTACHMENT, "sender", *delivery.TARGET)
+        run.summarize(out, manifest)
         expected = tracker.with_mail_tab(delivered, run_date)
-        checklist.tick(out, expected, tracker.rows_naming_sender(checklist.rows, expected, run.rules))
+        Checklist(tables, store).tick(out, expected, partial(tracker.rows_naming_sender, rules=rules))
     return manifest.select(*ATTACHMENT, "destination", "sender", "target_name", "sha256", "kept")
 
 
-class _MailRun:
-    """The attachments that one run deals with: those of new messages, and those still pending."""
+def handled_messages(store: Store) -> DataFrame:
+    """The ``message_id`` of each message that no run will read again."""
+    return store.read(HANDLED, "message_id bigint")
 
-    def __init__(self, tables: Tables, store: Store, read_week: WeekReader, run_date: date, *, defer: bool):
-        self.store = store
-        self.rules = sender_rules(tables["intake_rules"])
-        handled = store.read("handled_messages", "message_id bigint")
-        self.messages = except_handled(mail_intake.unseen(tables["mail_messages"]), handled, "message_id")
+
+class MailRun:
+    """The attachments that one run deals with: those of new messages, and those still pending.
+
+    Each is ``accepted_on`` the date of the first run that does not hold it back.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        messages: DataFrame,
+        rules: DataFrame,
+        run_date: date,
+        read_week: WeekReader = mail_week,
+        *,
+        defer: bool = True,
+    ):
+        self._store, self._messages, self._run_date = store, messages, run_date
         self._pending = store.read("pending_attachments", _PENDING_SCHEMA)
 
         deferred = F.col("deferred")
-        arrived = mail_intake.with_week(read_attachments(self.messages), read_week, run_date)
-        arrived = arrived.withColumn("deferred", deferred & F.lit(defer)).select(self._pending.columns)
+        arrived = mail_intake.with_week(read_attachments_and_defects(messages), read_week, run_date)
+        arrived = arrived.withColumn("deferred", deferred & F.lit(defer)).drop("attachment_name", "week_rule")
         carried_over = self._pending.withColumn("deferred", deferred & ~mail_intake.is_due(run_date))
-        routed = mail_intake.with_routes(arrived.union(carried_over), self.rules)
-        needed = F.when(mail_intake.is_routed() | deferred, F.col("payload"))
-        self.attachments = materialize(routed.withColumn("payload", needed), "attachments")
-        self.accepted = self.attachments.where(~deferred)
-
-    def deliver(self, out: Commit, copies: DataFrame, payloads: DataFrame, file_key: list[str]) -> DataFrame:
+        routed = mail_intake.with_routes(arrived.unionByName(carried_over, allowMissingColumns=True), rules)
+        changes = {
+            "payload": F.when(mail_intake.is_routed() | deferred, F.col("payload")),
+            "accepted_on": F.when(~deferred, F.coalesce("accepted_on", F.lit(run_date))),
+        }
+        self._parts = materialize(routed.withColumns(changes), "attachments")
+        self._attachments = self._parts.dropna(subset="attachment_no").drop("defect")
+        self.accepted = self._attachments.where(~deferred)
+
+    def deliver_unpacked(self, precedence: Sequence[str] = ()) -> DataFrame:
+        """Unpack and `deliver` the accepted attachments, and publish the run; returns its manifest."""
+        members = unpack(self.accepted.where(mail_intake.is_routed()), "safe_name", self._store.root)
+        with self._store.commit() as out:
+            out.append("mail_quarantine", mail_intake.quarantined(members))
+            copies = mail_intake.member_copies(members, "accepted_on")
+            manifest = self.deliver(out, copies, members, mail_intake.MEMBER, precedence)
+            self.summarize(out, manifest, members.where(F.col("status") == "corrupt"))
+        return manifest
+
+    def deliver(
+        self, out: Commit, copies: DataFrame, payloads: DataFrame, file_key: list[str], precedence: Sequence[str] = ()
+    ) -> DataFrame:
         """Write the copies that are still missing, and note what is handled and what waits; returns their manifest."""
-        out.append("handled_messages", self.messages.select("message_id"))
+        out.append(HANDLED, self._messages.select("message_id"))
         out.append("unrouted_attachments", mail_intake.unrouted(self.accepted))
-        earlier = self.store.read("mail_manifest", _MANIFEST_SCHEMA) if self.store.has("mail_manifest") else None
-        due = delivery.outstanding(copies, earlier, [*file_key, "destination"])
-        done = delivery.deliver(due, payloads, file_key, f"{self.store.root}/files", earlier)
+        defects = self._parts.dropna(subset="defect").select("message_id", "sender", "defect")
+        out.append("garbled_messages", fetch(message_bytes(self._messages), defects, ["message_id"]))
+
+        deliveries = Deliveries(self._store, "mail_manifest", WINNERS, self.accepted, file_key)
+        dated = copies.withColumn("delivered_on", F.lit(self._run_date))
+        done = deliveries.deliver(dated, payloads, [*file_key, "destination"], precedence)
+        manifest = deliveries.record(out, done)
         retried = self.accepted.join(delivery.failed(done.manifest), ATTACHMENT, "semi")
-        waiting = self.attachments.where("deferred").unionByName(retried)
+        waiting = self._attachments.where("deferred").unionByName(retried)
         out.replace("pending_attachments", waiting.select(self._pending.columns))
-        return done.record(out, "mail_manifest")
+        return manifest.result()
 
     def summarize(self, out: Commit, manifest: DataFrame, corrupt: DataFrame | None = None) -> None:
-        """Write ``mail_summary``."""
-        summary = mail_intake.summarize(self.messages, self.attachments, corrupt)
+        """Write this run's counts as ``mail_summary``, and add them to ``mail_runs`` with its date."""
         failures = delivery.failed(manifest).agg(F.count("*")).scalar()
-        out.replace("mail_summary", summary.withColumn("failed_copies", failures))
+        summary = mail_intake.summarize(self._messages, self._attachments, corrupt)
+        summary = summary.withColumn("failed_copies", failures)
+        out.replace("mail_summary", summary)
+        out.append("mail_runs", summary.select(F.lit(self._run_date).alias("run_date"), "*"))
+
+
+def _unhandled(tables: Tables, store: Store) -> DataFrame:
+    return except_handled(mail_intake.unseen(tables["mail_messages"]), handled_messages(store), "message_id")

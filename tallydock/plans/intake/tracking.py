@@ -1,16 +1,17 @@
 """Bringing the tracker up to date with what the intakes take, and chasing what is still missing.
 
-These jobs plan the intake but deliver nothing. Each ``tick_`` job writes ``tracker_rows`` and
-``missing_tabs``, and returns every tracker row with ``ticked`` for the rows that it marked.
+These jobs plan the intake but deliver nothing. Each ``tick_`` job adds its rows to ``tracker_ticks``, writes
+``missing_tabs``, and returns every row of the updated tracker with ``ticked`` for the rows that it marked.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.functions.name_weeks import WeekReader, basic_folder_week, basic_mail_week, folder_week
 from tallydock.operators import folder_intake, mail_intake, tracker
-from tallydock.plans.intake.checklist import Checklist
+from tallydock.plans.intake.checklist import Checklist, RowFinder
 from tallydock.plans.intake.folder_checks import new_drop_files
 from tallydock.plans.intake.mail_checks import unseen_attachment_names
 from tallydock.runtime.scratch import materialize
@@ -24,28 +25,35 @@ def tick_tracker_exact(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """For the full folder intake, tick the first row labelled exactly with each delivering provider."""
-    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
-    checklist, expected = Checklist(tables, store), _folder_deliveries(tables, folder_week, run_date)
-    return _save(store, checklist, expected, tracker.rows_with_label(checklist.rows, expected))
+    tables = Tables(spark, tables_dir)
+    return _tick(tables, output_root, _folder_deliveries(tables, folder_week, run_date), tracker.rows_with_label)
 
 
 def tick_tracker_contains(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """For the basic folder intake, tick the first row whose label contains each delivering provider."""
-    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
-    checklist, expected = Checklist(tables, store), _folder_deliveries(tables, basic_folder_week, run_date)
-    return _save(store, checklist, expected, tracker.rows_containing_label(checklist.rows, expected))
+    tables = Tables(spark, tables_dir)
+    expected = _folder_deliveries(tables, basic_folder_week, run_date)
+    return _tick(tables, output_root, expected, tracker.rows_containing_label)
 
 
 def tick_tracker_by_sender(
     spark: SparkSession, tables_dir: str, *, output_root: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """For the basic mail intake, tick every row that names a delivering sender and one of its patterns."""
-    tables, store = Tables(spark, tables_dir), Store(spark, output_root)
+    tables = Tables(spark, tables_dir)
     rules = sender_rules(tables["intake_rules"])
-    checklist, expected = Checklist(tables, store), _mail_deliveries(tables, rules, run_date)
-    return _save(store, checklist, expected, tracker.rows_naming_sender(checklist.rows, expected, rules))
+    expected = _mail_deliveries(tables, rules, run_date)
+    return _tick(tables, output_root, expected, partial(tracker.rows_naming_sender, rules=rules))
+
+
+def publish_tracker(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
+    """Write the whole tracker with all ticks so far as the table ``tracker_rows``, for readers that cannot merge."""
+    store = Store(spark, output_root)
+    with store.commit("publish_tracker") as out:
+        published = out.replace("tracker_rows", Checklist(Tables(spark, tables_dir), store).rows())
+    return published.result()
 
 
 def missing_deliveries(spark: SparkSession, tables_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -68,7 +76,10 @@ def _mail_deliveries(tables: Tables, rules: DataFrame, run_date: date) -> DataFr
     return tracker.with_mail_tab(copies, run_date)
 
 
-def _save(store: Store, checklist: Checklist, expected: DataFrame, row_ids: DataFrame) -> DataFrame:
+def _tick(tables: Tables, output_root: str | None, expected: DataFrame, find_rows: RowFinder) -> DataFrame:
+    store = Store(tables.spark, output_root)
+    checklist = Checklist(tables, store)
+    before = checklist.rows().select("row_id", "tab_name", "received", "highlighted")
     with store.commit() as out:
-        ticked = checklist.tick(out, expected, row_ids)
-    return ticked.result().select("row_id", "tab_name", "received", "highlighted", "ticked")
+        ticks = checklist.tick(out, expected, find_rows)
+    return tracker.tick(before, ticks.result().select("row_id"))

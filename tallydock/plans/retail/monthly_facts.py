@@ -6,41 +6,44 @@ from tallydock.functions.numbers import or_zero
 from tallydock.operators import retail_feed
 from tallydock.operators.batches import CheckedFeed
 from tallydock.operators.retail_feed import MONTH_SLICE, RETAIL_MEASURES
-from tallydock.operators.slices import owned_rows, slice_owners
+from tallydock.runtime.scratch import materialize
+from tallydock.sinks.shelves import ShelvedTable
 from tallydock.sinks.store import Commit, Store
 
-_CLAIMS_SCHEMA = "source_name string, month_id int, day_id bigint, file_id bigint"
-_FACTS_SCHEMA = f"""
-    {_CLAIMS_SCHEMA}, row_no int, product_code string, outlet_code string,
-    sales_volume decimal(18,4), sales_value decimal(18,4), stock_volume decimal(18,4)"""
+MONTHLY_FACTS = "monthly_facts"
+
+_FACTS_SCHEMA = """
+    source_name string, month_id int, day_id bigint, file_id bigint, row_no int, product_code string,
+    outlet_code string, sales_volume decimal(18,4), sales_value decimal(18,4), stock_volume decimal(18,4)"""
 
 
 class MonthlyFacts:
-    """The tables ``monthly_facts`` and ``month_claims`` of a store. The newest file owns a month."""
+    """The table ``monthly_facts`` of a store, which lies on shelves. The newest file owns a month."""
 
     def __init__(self, store: Store):
         self._store = store
+        self._shelves = ShelvedTable(store, MONTHLY_FACTS, _FACTS_SCHEMA, MONTH_SLICE)
 
     def load(self, out: Commit, feed: CheckedFeed) -> None:
         """Add the sound files. The readings of a file that is already outdated are not written at all."""
-        claims = retail_feed.month_claims(feed.verdicts)
-        newest = owned_rows(claims, claims.unionByName(self._claims()), MONTH_SLICE)
-        out.append("monthly_facts", retail_feed.readings(feed.lines, newest), partition_by="month_id")
-        out.append("month_claims", claims)
+        sound = feed.sound().verdicts.withColumnsRenamed({"folder": "source_name", "reading_count": "row_count"})
+        plan = materialize(self._shelves.plan(sound), "shelves")
+        newest = self._shelves.won(plan).join(sound.select("file_id", "day_id"), "file_id")
+        self._shelves.write(out, plan, retail_feed.readings(feed.lines, newest))
 
     def facts(self) -> DataFrame:
         """The current readings."""
-        return owned_rows(self._fact_log(), self._claims(), MONTH_SLICE)
+        return self._shelves.rows()
 
     def totals(self) -> DataFrame:
         """One row per source and month with its file and that file's counts and sums, 0 without readings."""
-        totals = self._fact_log().groupBy("file_id").agg(*retail_feed.reading_totals())
-        months = slice_owners(self._claims(), MONTH_SLICE).join(totals, "file_id", "left")
+        totals = self.facts().groupBy("file_id").agg(*retail_feed.reading_totals())
+        months = self._shelves.slices().join(totals, "file_id", "left")
         counts, sums = ["sales_facts", "stock_facts"], (or_zero(name).alias(name) for name in RETAIL_MEASURES)
         return months.fillna(0, counts).select(*MONTH_SLICE, "file_id", *counts, *sums)
 
-    def _fact_log(self) -> DataFrame:
-        return self._store.read("monthly_facts", _FACTS_SCHEMA)
-
-    def _claims(self) -> DataFrame:
-        return self._store.read("month_claims", _CLAIMS_SCHEMA)
+    def compact(self) -> None:
+        """Fill up the shelves that many small loads have left partly empty."""
+        with self._store.commit(f"compact_{MONTHLY_FACTS}") as out:
+            out.clear(MONTHLY_FACTS)
+            self._shelves.write(out, materialize(self._shelves.plan(self._shelves.slices(), repack=True), "shelves"))

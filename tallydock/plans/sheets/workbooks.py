@@ -15,7 +15,7 @@ from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
 from tallydock.sources.workbooks import SHEET, is_legacy, read_workbooks
 
-_TIDY_NAMES = {"workbook_id": "file_id", "sheet_name": "brand"}
+TIDY_NAMES = {"workbook_id": "file_id", "sheet_name": "brand"}
 
 
 @releasing_scratch
@@ -48,9 +48,9 @@ def tidy_workbooks(
     with Store(spark, output_root).commit() as out:
         out.replace("unreadable_files", workbooks.unreadable)
         sheets = pivot_sheets.take_apart(workbooks.cells, layout)
-        out.replace("skipped_sheets", _skipped(pivot_sheets.screen(sheets, layout)))
+        out.replace("skipped_sheets", skipped_sheets(pivot_sheets.screen(sheets, layout)))
         melted = pivot_sheets.melt_blocks(sheets, layout)
-        tidy = materialize(pivot_sheets.pivot_measures(melted, combine).withColumnsRenamed(_TIDY_NAMES), "tidy")
+        tidy = materialize(pivot_sheets.pivot_measures(melted, combine).withColumnsRenamed(TIDY_NAMES), "tidy")
         ordered = tidy.orderBy("file_id", "sheet_no", "block_no", "product_label", "sales_year")
         export = ordered.drop("sheet_no", "block_no").withColumn("net_value", fixed_point("net_value", 2))
         out.export("tidy_csv", csv_writer(export))
@@ -83,9 +83,9 @@ def tidy_workbooks_fixed(
     tabs = workbooks.cells.where(F.col("row_no") == 0).join(columns, SHEET, "left")
     with Store(spark, output_root).commit() as out:
         out.replace("unreadable_files", workbooks.unreadable)
-        out.replace("skipped_sheets", _skipped(tabs.withColumn("verdict", verdict)))
+        out.replace("skipped_sheets", skipped_sheets(tabs.withColumn("verdict", verdict)))
         stacked = fixed_sheets.stack_tables(workbooks.cells, columns, layout, header_row, years)
-        tidy = materialize(fixed_sheets.product_years(stacked, years).withColumnsRenamed(_TIDY_NAMES), "tidy")
+        tidy = materialize(fixed_sheets.product_years(stacked, years).withColumnsRenamed(TIDY_NAMES), "tidy")
         listed_order = F.array_position(F.lit(list(sheets)), F.col("brand"))
         out.export("tidy_csv", csv_writer(tidy.orderBy("file_id", "sales_year", "row_no", listed_order)))
     return tidy
@@ -124,7 +124,8 @@ def _convert(files: DataFrame, store: Store) -> DataFrame:
     return records
 
 
-def _skipped(verdicts: DataFrame) -> DataFrame:
+def skipped_sheets(verdicts: DataFrame) -> DataFrame:
+    """``(file_id, sheet_name, reason)`` for the sheets whose ``verdict`` is not ok."""
     return verdicts.where(F.col("verdict") != "ok").select(
         F.col("workbook_id").alias("file_id"), "sheet_name", F.col("verdict").alias("reason")
     )

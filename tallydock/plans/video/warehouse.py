@@ -18,9 +18,10 @@ _IDS = ["fact_id", "product_id"]
 class VideoWarehouse:
     """The input tables as the opening state, with the days that loads have rewritten on top.
 
-    A load appends a new *edition* of just the days that it touches, partitioned by day, and notes in
+    A load appends a new *edition* of just the days that it touches, partitioned by both, and notes in
     ``video_slices`` which file restated which source on them. A day's latest edition is all of that day,
-    even if it is empty. Only one number per day is held in memory, which the calendar bounds.
+    even if it is empty, and readers open no other. Only one number per day is held in memory, which the
+    calendar bounds.
     """
 
     def __init__(self, tables: Tables, store: Store):
@@ -32,15 +33,19 @@ class VideoWarehouse:
 
     def facts(self) -> DataFrame:
         """The current facts. Reading them takes no join."""
+        return self.traced_facts().drop("file_id")
+
+    def traced_facts(self) -> DataFrame:
+        """The current facts with the ``file_id`` that each came from, which is null for opening facts."""
         opening, editions, day = self.tables[_FACTS], self._editions(), F.col("day_id")
         untouched = opening.where(day.isNull() | ~day.isin(list(editions)))
-        return untouched.unionByName(self._stored(editions).drop("edition"))
+        return untouched.unionByName(self._stored(editions).drop("edition"), allowMissingColumns=True)
 
     def compact(self) -> None:
-        """Rewrite the stored facts as just each day's latest edition, so that readers no longer scan old ones."""
+        """Rewrite the stored facts as just each day's latest edition, so that readers no longer list old ones."""
         if editions := self._editions():
             with self.store.commit("compaction") as out:
-                out.replace(_FACTS, self._stored(editions), partition_by="day_id")
+                out.replace(_FACTS, self._stored(editions), "day_id", "edition")
                 out.replace(_SLICES, self.store.read(_SLICES, _SLICES_SCHEMA))
 
     def highest_ids(self) -> DataFrame:
@@ -57,15 +62,15 @@ class VideoWarehouse:
         return owners.join(latest, BOOKING, "left").where(is_newer).drop("settled_by")
 
     def facts_on_days_of(self, slices: DataFrame) -> DataFrame:
-        """The current facts of the slices' days; the scans skip all other days."""
+        """The `traced_facts` of the slices' days; the scans skip all other days."""
         days = [row.day_id for row in slices.select("day_id").distinct().collect()]
-        return self.facts().where(F.col("day_id").isin(days))
+        return self.traced_facts().where(F.col("day_id").isin(days))
 
     def rewrite_days(self, out: Commit, slices: DataFrame, facts: DataFrame, refilled: bool) -> DataFrame:
         """Make ``facts`` all the facts of the slices' days, and return them as stored."""
         edition = F.lit(max(self._editions().values(), default=0) + 1).alias("edition")
         out.append(_SLICES, slices.select(*BOOKING, "file_id", F.lit(refilled).alias("refilled"), edition))
-        return out.append(_FACTS, facts.select("*", edition), partition_by="day_id").result()
+        return out.append(_FACTS, facts.select("*", edition), "day_id", "edition").result()
 
     def add_products(self, out: Commit, products: DataFrame, in_use: DataFrame, facts: DataFrame) -> None:
         """Append products, and note the ids that the next load must stay above."""
@@ -74,7 +79,8 @@ class VideoWarehouse:
 
     def _stored(self, editions: dict[int, int]) -> DataFrame:
         wanted = [f"{day_id}/{number}" for day_id, number in editions.items()]
-        stored = self.store.read(_FACTS, f"{SCHEMAS[_FACTS]}, edition int")
+        stored = self.store.read(_FACTS, f"{SCHEMAS[_FACTS]}, file_id bigint, edition int")
+        # Both are partition columns, so this picks folders and is never applied to a row.
         return stored.where(F.concat_ws("/", "day_id", "edition").isin(wanted))
 
     def _editions(self) -> dict[int, int]:

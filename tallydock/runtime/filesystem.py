@@ -1,9 +1,10 @@
 """File access from inside Python tasks."""
 
+import io
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from functools import cached_property, partial
 from typing import BinaryIO
@@ -15,6 +16,10 @@ MAX_NAME_BYTES = 255
 _CHUNK_BYTES = 2**20
 
 
+class StorageError(Exception):
+    """A file could not be read. Decoders take an `OSError` for damage in the bytes, so this is none."""
+
+
 class SharedFolder:
     """A mounted path or an S3, GCS or HDFS URI that all executors reach. Each task connects once."""
 
@@ -31,7 +36,7 @@ class SharedFolder:
 
     def path(self, *parts: str) -> str:
         """A path below the folder, in the terms of its file system."""
-        return "/".join([self._connection[1], *parts])
+        return "/".join([self._connection[1], *(part for part in parts if part != ".")])
 
     def list_files(self, folder: str) -> Iterator[tuple[str, int, int]]:
         """The name, size and change time in nanoseconds of each file directly in a folder below this one."""
@@ -45,6 +50,10 @@ class SharedFolder:
                     if entry.is_file():
                         yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
 
+    def open(self, *parts: str) -> BinaryIO:
+        """A file below the folder, for reading any range of it. Whatever goes wrong is a `StorageError`."""
+        return io.BufferedReader(_StoredFile(_checked(self.files.open_input_file, self.path(*parts))), 2**16)
+
     @contextmanager
     def create(self, name: str) -> Iterator[NativeFile]:
         """A stream to a file below the folder, which gets its name only once the block has ended well."""
@@ -56,7 +65,7 @@ class SharedFolder:
             with stream:
                 yield stream
             self.files.move(unfinished, self.path(name))
-        except OSError:
+        except Exception:
             self.files.delete_file(unfinished)
             raise
 
@@ -67,6 +76,42 @@ class SharedFolder:
         return fs.FileSystem.from_uri(quote(self._root.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+class _StoredFile(io.RawIOBase):
+    def __init__(self, file: NativeFile):
+        self._file, self._position = file, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._file.size()}[whence]
+        if position < 0:
+            raise OSError("a position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = min(len(buffer), self._file.size() - self._position)
+        chunk = _checked(self._file.read_at, count, self._position) if count > 0 else b""
+        buffer[: len(chunk)] = chunk
+        self._position += len(chunk)
+        return len(chunk)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def _checked[Result](request: Callable[..., Result], *arguments) -> Result:
+    try:
+        return request(*arguments)
+    except OSError as error:
+        raise StorageError(str(error)) from error
+
+
 def is_plain_name(name: str) -> bool:
     """Whether a part of a path can name a file or folder, as it is, directly inside its parent."""
     return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= MAX_NAME_BYTES

@@ -20,6 +20,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_dir(spark).rstrip('/')}/tallydock/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_work_folder` that goes when the enclosing `discarding_scratch` block ends, with its file system named."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(_scratch_path(spark, purpose))
+    folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    _written.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a Parquet table in the checkpoint directory, and read them back.
 
@@ -27,7 +35,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     lets later steps read single columns and plan their joins on the true size.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, f"scratch/{spark.sparkContext.applicationId}/{purpose}")
+    path = _scratch_path(spark, purpose)
     rows.write.parquet(path)
     _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -71,6 +79,10 @@ def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def _scratch_path(spark: SparkSession, purpose: str) -> str:
+    return new_work_folder(spark, f"scratch/{spark.sparkContext.applicationId}/{purpose}")
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -14,7 +14,7 @@ _MIN_TASK_BYTES = 128 * 1024
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _stored_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
+    return stored_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     A large table already has enough input splits, and its payloads are not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = _stored_bytes(table)
+    size = stored_bytes(table)
     tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
     if tasks <= 1 or size >= cores * _sql_settings(table).filesMaxPartitionBytes():
         return table
@@ -53,7 +53,8 @@ def shuffle_width(rows: DataFrame) -> int:
     return _sql_settings(rows).numShufflePartitions()
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, or of the part of them that the selected columns take."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.runtime.filesystem import MAX_NAME_BYTES, SharedFolder, in_chunks
+from tallydock.runtime.filesystem import MAX_NAME_BYTES, SharedFolder, StorageError, in_chunks
 from tallydock.runtime.tasks import flat_map
+from tallydock.sources.payloads import open_payload
 
 # What object stores allow for a key, less some room for the root.
 _MAX_PATH_BYTES = 900
@@ -65,10 +66,8 @@ def _copy(root: SharedFolder, path: str | None, payload: bytes | None, payload_f
     return [(path and _write(root, path, _read(payload_file) if payload is None else [payload]),)]
 
 
-def _read(location: str) -> Iterator[bytes]:
-    parent, _, name = location.rpartition("/")
-    folder = SharedFolder(parent)
-    with folder.files.open_input_file(folder.path(name)) as file:
+def _read(payload_file: str) -> Iterator[bytes]:
+    with open_payload(None, payload_file) as file:
         yield from in_chunks(file)
 
 
@@ -77,6 +76,6 @@ def _write(root: SharedFolder, path: str, chunks: Iterable[bytes]) -> str | None
         with root.create(path) as file:
             for chunk in chunks:
                 file.write(chunk)
-    except OSError as error:
+    except (OSError, StorageError) as error:
         return str(error)
     return None

@@ -10,18 +10,20 @@ For readers outside the library, the file ``<root>/<export>.current`` names an e
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.runtime.scratch import new_work_folder
 
-_CONCURRENT_WRITES = 6
+# The partition column of tables that are looked up by key; see `tallydock.sinks.keyed_log`.
+BUCKET = "key_bucket"
+
+_CONCURRENT_WRITES = 8
 
 
 class Store:
@@ -36,47 +38,72 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now, oldest first; empty if it was never written."""
-        commits = set(self._list("_commits"))
-        current = []
-        for name in self._list(table):
+        versions, current = self._list(table), []
+        commits = set(self._list("_commits")) if versions else ()
+        for name in versions:
             commit_id, _, mode = name.removeprefix("version=").rpartition(".")
             if commit_id in commits:
                 current = [*(current if mode == "append" else []), f"{self.root}/{table}/{name}"]
         return current
 
+    def tables(self) -> list[str]:
+        """The names of the tables and exports that finished runs have written."""
+        return sorted({name for name in self._list("") if name.isidentifier() and self.has(name)})
+
     def has(self, table: str) -> bool:
         """Whether a finished run has written the table."""
         return bool(self.folders(table))
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """The table's current rows. With a schema, a table never written is empty."""
+        return self.read_versions(table, schema).drop("version", BUCKET)
+
+    def read_versions(
+        self, table: str, schema: str | StructType | None = None, commit_numbers: Collection[int] | None = None
+    ) -> DataFrame:
+        """`read` with all partition columns, and if ``commit_numbers`` are given, only what those commits wrote."""
         folders = self.folders(table)
+        if commit_numbers is not None:
+            folders = [folder for folder in folders if _commit_number(folder) in commit_numbers]
         if schema is None and not folders:
             raise FileNotFoundError(f"No table {table!r} has been written under {self.root}")
         if not folders:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders).drop("version")
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
+            return self.spark.range(1).selectExpr(nulls).limit(0)
+        reader = self.spark.read.option("mergeSchema", True) if schema is None else self.spark.read.schema(schema)
+        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
 
     def read_or(self, table: str, opening: DataFrame) -> DataFrame:
         """The table's current rows, or its opening state if no run has written it yet."""
         return self.read(table, opening.schema) if self.has(table) else opening
 
+    def holds(self, table: str, rows: DataFrame) -> bool:
+        """Whether the table has been written, and has just these rows."""
+        stored = self.read(table, rows.schema)
+        return self.has(table) and not rows.exceptAll(stored).union(stored.exceptAll(rows)).count()
+
+    def update(self, table: str, rows: DataFrame) -> None:
+        """Replace a table in a commit of its own, unless it `holds` these rows already."""
+        if not self.holds(table, rows):
+            with self.commit(table) as out:
+                out.replace(table, rows)
+
     def has_commit(self, label: str) -> bool:
         """Whether a run with this label has finished."""
         return any(commit_id.split("-", 2)[2] == label for commit_id in self._list("_commits"))
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator["Commit"]:
-        """Collect writes, and publish them when the block ends without an error."""
+        """Collect writes, and publish them, if there are any, when the block ends without an error."""
         earlier = self._list("_commits")
         commit_id = f"{len(earlier) + 1:08}-{uuid.uuid4().hex[:8]}-{label}"
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             commit = Commit(self, commit_id, pool)
             yield commit
             commit.wait()
+        if commit.is_empty():
+            return
         if self._list("_commits") != earlier:
             raise RuntimeError(f"Another job wrote to {self.root} meanwhile; this run is not published")
         self._files.create(self._path(f"{self.root}/_commits/{commit_id}"), False).close()
@@ -84,10 +111,10 @@ class Store:
             with closing(self._files.create(self._path(f"{self.root}/{name}.current"), True)) as pointer:
                 pointer.write(f"{folder}\n".encode())
 
-    def compact(self, table: str, partition_by: str | None = None) -> None:
+    def compact(self, table: str) -> None:
         """Rewrite a table that many runs have appended to as one version, which is quicker to open."""
         with self.commit(f"compact_{table}") as out:
-            out.replace(table, self.read(table), partition_by)
+            out.replace(table, self.read(table))
 
     def _list(self, folder: str) -> list[str]:
         path = self._path(f"{self.root}/{folder}")
@@ -111,13 +138,20 @@ class Commit:
         self._id = commit_id
         self._pool = pool
         self._writes: list[Future] = []
+        self._cleared: set[str] = set()
         self.exports: dict[str, str] = {}
+        self.number = _commit_number(commit_id)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Future[DataFrame]:
+    def append(self, table: str, rows: DataFrame, *partition_by: str) -> Future[DataFrame]:
         """Add the rows to a Parquet table."""
-        return self._write_parquet(self._folder(table, "append"), rows, partition_by)
+        mode = "replace" if table in self._cleared else "append"
+        return self._write_parquet(self._folder(table, mode), rows, partition_by)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Future[DataFrame]:
+    def clear(self, table: str) -> None:
+        """Let what this run goes on to append to the table be the whole of it."""
+        self._cleared.add(table)
+
+    def replace(self, table: str, rows: DataFrame, *partition_by: str) -> Future[DataFrame]:
         """Make the rows the whole of a Parquet table."""
         return self._write_parquet(self._folder(table, "replace"), rows, partition_by)
 
@@ -127,6 +161,10 @@ class Commit:
         writer.save(folder)
         return folder
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been written."""
+        return not self._writes and not self.exports
+
     def wait(self) -> None:
         """Block until all writes have ended, and raise the first error among them."""
         for write in self._writes:
@@ -135,17 +173,21 @@ class Commit:
     def _folder(self, table: str, mode: str) -> str:
         return f"{self._store.root}/{table}/version={self._id}.{mode}"
 
-    def _write_parquet(self, folder: str, rows: DataFrame, partition_by: str | None) -> Future[DataFrame]:
+    def _write_parquet(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> Future[DataFrame]:
         spark = self._store.spark
 
         @inheritable_thread_target(spark)
         def write() -> DataFrame:
             if partition_by:
                 # Rebalancing gives few files per partition and still splits a large one.
-                rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+                rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
             else:
                 rows.write.parquet(folder)
             return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
         self._writes.append(self._pool.submit(write))
         return self._writes[-1]
+
+
+def _commit_number(commit_id_or_folder: str) -> int:
+    return int(commit_id_or_folder.rpartition("version=")[2].partition("-")[0])

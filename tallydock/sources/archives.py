@@ -1,18 +1,19 @@
-"""Opening zip, tar.gz and gz payloads, in bounded memory however far they expand."""
+"""Opening zip, tar.gz and gz payloads, in bounded memory however large they are and however far they expand.
+
+A zip that expands to more than a range is shared among tasks, each of which reads just its members' bytes. The
+other two formats can only be read from the start, so one task streams them.
+"""
 
 import gzip
-import hashlib
-import io
 import lzma
-import stat
+import struct
 import tarfile
-import uuid
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,25 +22,42 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.file_names import archive_kind, escapes_folder, unwrapped_name
 from tallydock.functions.payloads import fingerprint
-from tallydock.runtime.filesystem import SharedFolder, in_chunks
+from tallydock.runtime.filesystem import in_chunks
 from tallydock.runtime.scratch import materialize
+from tallydock.runtime.sizing import lookup_side, share_out
 from tallydock.runtime.tasks import flat_map
+from tallydock.sources import zip_ranges
+from tallydock.sources.payloads import (
+    CONTENT,
+    NO_CONTENT,
+    Content,
+    as_file,
+    describe,
+    keep,
+    open_payload,
+    payload_columns,
+    range_bytes,
+)
 
 # This much of an archive's members travels as values, and so does every tiny member. The others are
 # streamed to files that their rows name, since Spark reads thousands of rows into memory at once.
 VALUE_BYTES = 4 * 2**20
 _TINY_BYTES = 16 * 2**10
 
+# So many members are held back until they are known to be sound. It is also the most in one part of a zip.
+_HELD_MEMBERS = 1000
+_PARTS_PER_TASK = 8
+_MEMBER = f"member_no int, path string, is_corrupt boolean, {CONTENT}"
+
 _DAMAGE = (
-    zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError,
-    OverflowError,
+    zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError,
+    ValueError, OverflowError,
 )
 
 
 def unpack(files: DataFrame, name_column: str, root: str) -> DataFrame:
     """Replace each file of a stored table by the files it holds. Only what comes out of archives is stored anew."""
-    unpacked = materialize(archive_members(files, name_column, root), "members")
-    return unpacked.unionByName(plain_members(files, name_column))
+    return archive_members(files, name_column, root).unionByName(plain_members(files, name_column))
 
 
 def plain_members(files: DataFrame, name_column: str) -> DataFrame:
@@ -47,7 +65,8 @@ def plain_members(files: DataFrame, name_column: str) -> DataFrame:
     name = F.col(name_column)
     member = {"member_no": F.lit(0), "out_name": unwrapped_name(name), "status": F.lit("ok")}
     plain = files.where(archive_kind(name).isNull())
-    return plain.withColumns({**member, "payload_file": F.lit(None).cast("string"), **fingerprint()})
+    described = {} if "payload_file" in files.columns else {"payload_file": F.lit(None).cast("string"), **fingerprint()}
+    return plain.withColumns(member | described)
 
 
 def archive_members(files: DataFrame, name_column: str, root: str) -> DataFrame:
@@ -63,15 +82,18 @@ def archive_members(files: DataFrame, name_column: str, root: str) -> DataFrame:
     - ``corrupt``: the only row of a file that cannot be read to its end, with its bytes as they came.
     """
     name = F.col(name_column)
-    carried = [column for column in files.columns if column != "payload"]
-    members = flat_map(
+    carried = [*(column for column in files.columns if column not in Content._fields), "kind"]
+    opened = flat_map(
         files.withColumn("kind", archive_kind(name)).dropna(subset="kind"),
-        partial(_members, root),
-        arguments=["kind", "payload"],
-        keep=[*carried, "kind"],
-        returns="""member_no int, path string, is_corrupt boolean, payload binary, payload_file string,
-            size_bytes bigint, sha256 string""",
+        partial(_members, root, part_bytes=range_bytes(files.sparkSession)),
+        arguments=["kind", *payload_columns(files)],
+        keep=carried,
+        returns=f"part array<{zip_ranges.ENTRY}>, {_MEMBER}",
     )
+    opened = materialize(opened, "members")
+    members, parts = opened.where(F.isnull("part")).drop("part"), opened.where(F.isnotnull("part"))
+    if parts.count():
+        members = members.unionByName(_members_of_parts(parts, carried, root))
     path, is_zip = F.col("path"), F.col("kind") == "zip"
     status = (
         F.when(F.col("is_corrupt"), "corrupt")
@@ -99,58 +121,94 @@ def is_corrupt(name_column: str) -> Column:
     return check(kind, F.when(kind.isNotNull(), F.col("payload")))
 
 
-def _members(root: str, kind: str, payload: bytes) -> Iterator[tuple]:
-    """Reads the archive twice: no member may leave before the whole is known to be sound."""
-    if not _is_whole(kind, payload):
-        yield 0, None, True, *_as_value(payload)
-        return
-    room = VALUE_BYTES
-    for number, (path, stream) in enumerate(_streams(kind, payload), start=int(kind != "gz")):
-        head = stream.read(room + 1)
-        content = _as_value(head) if len(head) <= room else _as_file(chain([head], in_chunks(stream)), root)
-        yield number, path, False, *content
-        room = max(room - len(head), _TINY_BYTES)
+def _members_of_parts(parts: DataFrame, carried: list[str], root: str) -> DataFrame:
+    """Inflate the parts of large zips wherever there is room. If one part fails, its whole zip counts as corrupt."""
+    shared_out = share_out(parts, F.lit(1 / _PARTS_PER_TASK), "payload_file", "member_no")
+    inflated = flat_map(
+        shared_out.withColumnRenamed("payload_file", "archive"),
+        partial(_part_members, root),
+        arguments=["archive", "part"],
+        keep=[*carried, "archive"],
+        returns=_MEMBER,
+    )
+    inflated = materialize(inflated, "zip-members")
+    damaged = lookup_side(materialize(inflated.where("is_corrupt").select("archive").distinct(), "damaged-zips"))
+    whole_zips = parts.where(F.col("member_no") == 1).drop("part").withColumn("archive", F.col("payload_file"))
+    as_corrupt = {"member_no": F.lit(0), "is_corrupt": F.lit(True)}
+    corrupt = whole_zips.join(damaged, "archive", "semi").withColumns(as_corrupt)
+    return inflated.join(damaged, "archive", "anti").unionByName(corrupt).drop("archive")
+
 
+def _members(
+    root: str, kind: str, payload: bytes | None, payload_file: str | None = None, part_bytes: int = VALUE_BYTES
+) -> Iterator[tuple]:
+    """An archive's members, none of which leaves before the whole is known to be sound; or a large zip's parts.
 
-def _as_value(content: bytes) -> tuple:
-    return content, None, len(content), hashlib.sha256(content).hexdigest()
+    Only a tar with too many members to hold back is inflated twice, the first time to check it.
+    """
+    with open_payload(payload, payload_file) as file:
+        try:
+            entries = zip_ranges.read_directory(file) if kind == "zip" else []
+            parts = zip_ranges.in_parts(entries, part_bytes, _HELD_MEMBERS)
+            members = _kept(_zip_streams(file, entries) if kind == "zip" else _gzip_streams(kind, file), root)
+            held = [] if len(parts) > 1 else list(islice(members, _HELD_MEMBERS + 1))
+            is_whole = len(held) <= _HELD_MEMBERS or _is_whole(kind, payload, payload_file)
+        except _DAMAGE:
+            is_whole = False
+        if not is_whole:
+            yield None, 0, None, True, *describe(payload, payload_file)
+        elif len(parts) > 1:
+            shared = describe(None, payload_file) if payload_file else as_file([payload], root)
+            yield from ((part, part[0].member_no, None, False, *shared) for part in parts)
+        else:
+            yield from ((None, *member) for member in chain(held, members))
+
+
+def _part_members(root: str, archive: str, part: list[dict]) -> list[tuple]:
+    with open_payload(None, archive) as file:
+        try:
+            return list(_kept(_zip_streams(file, [zip_ranges.Entry(**entry) for entry in part]), root))
+        except _DAMAGE:
+            return [(None, None, True, *NO_CONTENT)]
+
+
+def _kept(streams: Iterable[tuple[int, str | None, BinaryIO]], root: str) -> Iterator[tuple]:
+    room = VALUE_BYTES
+    for number, path, stream in streams:
+        content = keep(stream, room, root)
+        yield number, path, False, *content
+        room = max(room - content.size_bytes, _TINY_BYTES)
 
 
-def _as_file(chunks: Iterator[bytes], root: str) -> tuple:
-    name, digest = f"large_payloads/{uuid.uuid4().hex}", hashlib.sha256()
-    with SharedFolder(root).create(name) as file:
-        for chunk in chunks:
-            digest.update(chunk)
-            file.write(chunk)
-        return None, f"{root}/{name}", file.tell(), digest.hexdigest()
+def _is_whole(kind: str, payload: bytes | None, payload_file: str | None = None) -> bool:
+    with open_payload(payload, payload_file) as file:
+        try:
+            entries = zip_ranges.read_directory(file) if kind == "zip" else []
+            for _, _, stream in _zip_streams(file, entries) if kind == "zip" else _gzip_streams(kind, file):
+                deque(in_chunks(stream), maxlen=0)
+        except _DAMAGE:
+            return False
+    return True
 
 
-def _is_whole(kind: str, payload: bytes) -> bool:
-    try:
-        for _, stream in _streams(kind, payload):
-            deque(in_chunks(stream), maxlen=0)
-    except _DAMAGE:
-        return False
-    return bool(payload)
+def _zip_streams(file: BinaryIO, entries: list[zip_ranges.Entry]) -> Iterator[tuple[int, str, BinaryIO]]:
+    """The number, path and content of each member. A stream is only valid until the next is asked for."""
+    return ((entry.member_no, entry.path, zip_ranges.open_entry(file, entry)) for entry in entries)
 
 
-def _streams(kind: str, payload: bytes) -> Iterator[tuple[str | None, BinaryIO]]:
-    """The path and the content of each regular file. A stream is only valid until the next is asked for."""
-    if kind == "zip":
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            for entry in archive.infolist():
-                if not entry.is_dir() and not stat.S_ISLNK(entry.external_attr >> 16):
-                    with archive.open(entry) as stream:
-                        yield entry.filename, stream
-        return
-    unzipped = gzip.GzipFile(fileobj=io.BytesIO(payload))
+def _gzip_streams(kind: str, file: BinaryIO) -> Iterator[tuple[int, str | None, BinaryIO]]:
+    """The same for the regular files of a tar.gz, or the one file in a gz."""
+    if not file.read(1):
+        raise EOFError("an empty file")
+    file.seek(0)
+    unzipped = gzip.GzipFile(fileobj=file, mode="rb")
     if kind == "gz":
-        yield None, unzipped
+        yield 0, None, unzipped
         return
     with tarfile.open(fileobj=unzipped, mode="r:", encoding="utf-8", errors="replace") as archive:
-        while entry := archive.next():
-            if entry.isfile():
-                yield entry.name, archive.extractfile(entry)
+        regular = (entry for entry in iter(archive.next, None) if entry.isfile())
+        for number, entry in enumerate(regular, start=1):
+            yield number, entry.name, archive.extractfile(entry)
         # tarfile also stops, without a word, at a header that is cut off or invalid.
         unzipped.seek(archive.offset)
         if unzipped.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):

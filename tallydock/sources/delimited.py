@@ -2,57 +2,108 @@
 
 Spark's CSV source cannot do this job: providers' files have preamble lines, a different width
 each, and a meaning that depends on the order of records. Two regular expressions do it in the
-JVM instead, on the file's own row, so reading needs no shuffle.
+JVM instead. A file of up to one range is split on its own row, with no shuffle and no Python. A
+larger one is first cut into pieces of whole records, which many tasks share.
 
 A record ends at LF, CRLF or CR. A field that starts with a quote runs to its closing quote, or to
 the end of the file, and text after that quote is appended. Any other quote is plain text.
 """
 
 import re
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.text import replace_all
+from tallydock.operators.joins import skew_join
+from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import spread
+from tallydock.sources.payloads import split_off_large
+from tallydock.sources.record_ranges import INSIDE_QUOTES, cut_into_pieces, field_pattern, read_pieces
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
+@dataclass(frozen=True)
+class DelimitedFiles:
+    """Files as pieces, each with ``first_row_no`` and its ``records``, an ``array<struct<row_no, fields>>``.
 
-def is_utf8(payload: Column) -> Column:
-    """Whether the bytes are valid UTF-8."""
-    return F.is_valid_utf8(payload.cast("string"))
+    Records are numbered from 1, and an empty line is a record without fields. A file that is not UTF-8 is one
+    piece whose records are null. What is found in some records, such as a header, is given to all pieces of the file.
+    """
 
+    separator: str
+    # The files that are a single piece, with their records.
+    small: DataFrame
+    # Where the pieces of the other files lie, if there are any.
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, files: DataFrame, separator: str) -> Self:
+        """The files of a table with ``file_id``, ``payload`` and perhaps ``payload_file``."""
+        small, large = split_off_large(files)
+        small = _with_records(spread(small, "file_id").withColumn("first_row_no", F.lit(1)), separator)
+        return cls(separator, small, None if large is None else cut_into_pieces(large, separator))
+
+    def pieces(self) -> DataFrame:
+        """One row per piece."""
+        return self.small if self.large is None else self.small.unionByName(self._read(self.large))
+
+    def with_earliest(self, name: str, found: Column) -> Self:
+        """Add what is ``found`` in the first piece where it is not null. The rest is only read if the top fails."""
+        large, is_top = self.large, F.col("first_row_no") == 1
+        if large is not None:
+            finding = ["file_id", "first_row_no", found.alias(name)]
+            top = materialize(self._read(large.where(is_top)).select(finding), "file-tops")
+            rest = skew_join(large.where(~is_top), top.where(F.isnull(name)).select("file_id"), "file_id")
+            findings = top.union(self._read(rest).select(finding)).dropna()
+            large = self._joined(findings.groupBy("file_id").agg(F.min_by(name, "first_row_no").alias(name)))
+        return replace(self, small=self.small.withColumn(name, found), large=large)
+
+    def with_map(self, name: str, found: Column, through_row: str, *, last_wins: bool) -> Self:
+        """Add the union of the maps ``found`` in the pieces up to a record; the first or the last of a key wins."""
+        large, pick = self.large, F.max_by if last_wins else F.min_by
+        if large is not None:
+            searched = self._read(large.where(F.col("first_row_no") <= F.col(through_row)))
+            entries = searched.select("file_id", "first_row_no", F.explode_outer(found)).dropna(subset="key")
+            winners = entries.groupBy("file_id", "key").agg(pick("value", "first_row_no").alias("value"))
+            merged = F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias(name)
+            large = self._joined(winners.groupBy("file_id").agg(merged))
+        return replace(self, small=self.small.withColumn(name, found), large=large)
+
+    def _read(self, places: DataFrame) -> DataFrame:
+        return _with_records(read_pieces(places), self.separator)
+
+    def _joined(self, per_file: DataFrame) -> DataFrame:
+        return materialize(skew_join(self.large, per_file, "file_id", "left"), "pieces")
 
-def with_records(files: DataFrame, separator: str) -> DataFrame:
-    """Replace ``payload`` by ``records``, an ``array<struct<row_no, fields>>``; null if not UTF-8.
 
-    Records are numbered from 1. An empty line is a record without fields.
-    """
-    payload = F.col("payload")
-    text = F.regexp_replace(payload.cast("string"), r"^\x{FEFF}", "")
-    field, between = _field_pattern(separator), re.escape(separator)
-    lines = F.regexp_extract_all(text, F.lit(rf"(?!\z)({field}(?:{between}{field})*+)(?:\r\n|\r|\n|\z)"), 1)
-    records = F.transform(
-        lines, lambda line, index: F.struct((index + 1).alias("row_no"), _fields(line, separator).alias("fields"))
-    )
-    return spread(files, "file_id").withColumn("records", F.when(is_utf8(payload), records)).drop("payload")
+def is_utf8(payload: Column) -> Column:
+    """Whether the bytes are valid UTF-8."""
+    return F.is_valid_utf8(payload.cast("string"))
 
 
 def read_records(files: DataFrame, separator: str) -> DataFrame:
     """``(file_id, row_no, field_values)`` for every record but the empty lines."""
-    records = with_records(files, separator).select("file_id", F.inline_outer("records"))
+    records = DelimitedFiles.of(files, separator).pieces().select("file_id", F.inline_outer("records"))
     return records.where(F.array_size("fields") > 0).withColumnRenamed("fields", "field_values")
 
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_INSIDE_QUOTES}"?+)?+[^{re.escape(separator)}\r\n]*+'
+def _with_records(pieces: DataFrame, separator: str) -> DataFrame:
+    payload, first = F.col("payload"), F.col("first_row_no")
+    text = payload.cast("string")
+    text = F.when(first == 1, F.regexp_replace(text, r"^\x{FEFF}", "")).otherwise(text)
+    field, between = field_pattern(separator), re.escape(separator)
+    lines = F.regexp_extract_all(text, F.lit(rf"(?!\z)({field}(?:{between}{field})*+)(?:\r\n|\r|\n|\z)"), 1)
+    records = F.transform(
+        lines, lambda line, index: F.struct((index + first).alias("row_no"), _fields(line, separator).alias("fields"))
+    )
+    return pieces.withColumn("records", F.when(is_utf8(payload), records)).drop("payload")
 
 
 def _fields(line: Column, separator: str) -> Column:
     between = re.escape(separator)
-    written = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{between}({_field_pattern(separator)})"))
+    written = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{between}({field_pattern(separator)})"))
     return (
         F.when(line == "", F.array().cast("array<string>"))
         .when(line.contains('"'), F.transform(written, _unquoted))
@@ -61,6 +112,6 @@ def _fields(line: Column, separator: str) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    quoted_part = f'^"({_INSIDE_QUOTES})"?'
+    quoted_part = f'^"({INSIDE_QUOTES})"?'
     inside = replace_all(F.regexp_extract(field, quoted_part, 1), {'""': '"'})
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted_part, ""))).otherwise(field)

@@ -6,16 +6,24 @@ Live folders change meanwhile, so whatever cannot be listed or read is a row wit
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.runtime.filesystem import SharedFolder, is_plain_name
+from tallydock.runtime.filesystem import SharedFolder, StorageError, is_plain_name
 from tallydock.runtime.sizing import share_out
 from tallydock.runtime.tasks import flat_map
+from tallydock.sources.payloads import CONTENT, NO_CONTENT, keep, range_bytes
 
 MISSING_FOLDER = "missing_folder"
+# The table in which jobs report the `problems_in` their latest scan.
+SCAN_PROBLEMS = "scan_problems"
+
+LISTED = "file_name string, size_bytes bigint, modified_at bigint, problem string"
+PATH = ["folder", "file_name"]
+# A file that differs in none of these is taken to have the same bytes.
+VERSION = [*PATH, "size_bytes", "modified_at"]
 
 _FOLDERS_PER_TASK = 64
 _BYTES_PER_TASK = 64 * 2**20
@@ -23,25 +31,61 @@ _BYTES_PER_TASK = 64 * 2**20
 _OPENING_BYTES = 2**16
 
 
+def folder_list(spark: SparkSession, folders: DataFrame | str, *settings: str) -> DataFrame:
+    """One row per ``folder`` with these settings, from a table or from a CSV file with a header.
+
+    A setting without a column is null, but a file's ``position`` is by default its line. Of a folder that is listed
+    twice, the row with the lowest settings counts.
+    """
+    if isinstance(folders, str):
+        folders = spark.read.csv(folders, header=True, escape='"', multiLine=True)
+        stated = "position" in folders.columns
+        position = F.col("position").cast("bigint") if stated else F.monotonically_increasing_id()
+        folders = folders.withColumn("position", position)
+    absent = {name: F.lit(None).cast("string") for name in settings if name not in folders.columns}
+    named = folders.withColumns(absent).dropna(subset="folder").groupBy("folder")
+    return named.agg(F.min(F.struct("folder", *settings)).alias("first")).select("first.*")
+
+
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
     """``(folder, file_name, size_bytes, modified_at, problem)`` for the files directly in each ``folder``.
 
     A folder that is missing below the root, or cannot be listed, gives a row with a null name.
     """
-    shared_out = share_out(folders.select("folder").distinct(), F.lit(1 / _FOLDERS_PER_TASK), "folder")
-    returns = "file_name string, size_bytes bigint, modified_at bigint, problem string"
-    listing = _for_each(shared_out, ["folder"], _entries, root, returns)
+    listing = _for_each(folders_by_task(folders), ["folder"], folder_entries, root, LISTED)
     return listing.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
-def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """The files of a stored listing with their ``payload``, or else their ``problem``.
+def folders_by_task(folders: DataFrame) -> DataFrame:
+    """Each distinct ``folder``, in partitions of as many as one task should list."""
+    return share_out(folders.select("folder").dropna().distinct(), F.lit(1 / _FOLDERS_PER_TASK), "folder")
+
+
+def changed_since(listing: DataFrame, taken: DataFrame) -> DataFrame:
+    """The listed files that are new, or that differ from the `VERSION` with the highest ``file_id`` in ``taken``."""
+    latest = F.max_by(F.struct("size_bytes", "modified_at"), "file_id").alias("latest")
+    return listing.where(is_sound()).join(taken.groupBy(PATH).agg(latest).select(*PATH, "latest.*"), VERSION, "anti")
+
 
-    Files are shared out one by one, however full a folder is.
+def read_listed(listing: DataFrame, root: str, keep_in: str) -> DataFrame:
+    """The files of a stored listing with the `CONTENT` that was read, or else their ``problem``.
+
+    Files are shared out one by one, however full a folder is. One of more than a range is streamed to a copy below
+    ``keep_in`` and hashed on the way, so it may have any size, and later steps see the bytes that were hashed.
     """
-    files, path = listing.where(is_sound()).drop("problem"), ["folder", "file_name"]
-    shared_out = share_out(files, (F.col("size_bytes") + _OPENING_BYTES) / _BYTES_PER_TASK, *path)
-    return _for_each(shared_out, path, _content, root, "payload binary, problem string")
+    files = share_out(listing.where(is_sound()).drop("problem"), reading_work(F.col("size_bytes")), *PATH)
+    read = partial(_content, keep_in, range_bytes(listing.sparkSession))
+    return _for_each(files.drop("size_bytes"), PATH, read, root, f"{CONTENT}, problem string")
+
+
+def reading_work(size_bytes: Column) -> Column:
+    """The part of a task that it takes to read so much of one file."""
+    return (size_bytes + _OPENING_BYTES) / _BYTES_PER_TASK
+
+
+def reading_problem(error: StorageError) -> str:
+    """What to report for a listed file that could not be read."""
+    return "vanished_file" if isinstance(error.__cause__, FileNotFoundError) else "unreadable_file"
 
 
 def is_sound() -> Column:
@@ -49,6 +93,12 @@ def is_sound() -> Column:
     return F.col("problem").isNull()
 
 
+def problems_in(*steps: DataFrame) -> DataFrame:
+    """``(folder, file_name, problem)`` for what could not be listed or read."""
+    reports = (rows.where(~is_sound()).select(*PATH, "problem") for rows in steps)
+    return reduce(lambda upper, lower: upper.union(lower), reports)
+
+
 def _for_each(
     rows: DataFrame, path: list[str], visit: Callable[..., Iterable[tuple]], root: str, returns: str
 ) -> DataFrame:
@@ -58,9 +108,10 @@ def _for_each(
     )
 
 
-def _entries(drive: SharedFolder, folder: str) -> Iterator[tuple]:
+def folder_entries(drive: SharedFolder, folder: str) -> Iterator[tuple]:
+    """Inside a task: the rows of `list_folders` for one folder, with times in microseconds. ``.`` is the root."""
     try:
-        if not all(map(is_plain_name, folder.split("/"))):
+        if folder != "." and not all(map(is_plain_name, folder.split("/"))):
             raise FileNotFoundError(folder)
         for name, size, modified_ns in drive.list_files(folder):
             readable = name.encode(errors="replace").decode()
@@ -71,9 +122,9 @@ def _entries(drive: SharedFolder, folder: str) -> Iterator[tuple]:
         yield None, None, None, "unreadable_folder"
 
 
-def _content(drive: SharedFolder, folder: str, file_name: str) -> list[tuple]:
+def _content(keep_in: str, room: int, drive: SharedFolder, folder: str, file_name: str) -> list[tuple]:
     try:
-        with drive.files.open_input_file(drive.path(folder, file_name)) as stream:
-            return [(stream.read(), None)]
-    except OSError as error:
-        return [(None, "vanished_file" if isinstance(error, FileNotFoundError) else "unreadable_file")]
+        with drive.open(folder, file_name) as file:
+            return [(*keep(file, room, keep_in), None)]
+    except StorageError as error:
+        return [(*NO_CONTENT, reading_problem(error))]

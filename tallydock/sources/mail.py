@@ -3,7 +3,12 @@
 import re
 from collections.abc import Iterator
 from email import message_from_bytes
-from email.errors import HeaderParseError
+from email.errors import (
+    CloseBoundaryNotFoundDefect,
+    HeaderParseError,
+    NoBoundaryInMultipartDefect,
+    StartBoundaryNotFoundDefect,
+)
 from email.header import decode_header
 from email.headerregistry import HeaderRegistry
 from email.message import Message
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.file_names import safe_name
 from tallydock.runtime.sizing import spread
 from tallydock.runtime.tasks import flat_map
+from tallydock.sources.payloads import open_payload
 
 ATTACHMENT = ["message_id", "attachment_no"]
 
@@ -30,6 +36,9 @@ _BRACKETED = re.compile(r"<\s*([^<>\s@]+@[^<>\s]+)\s*>")
 
 # What the parser raises on contradictory parameters, nonsense character sets and endless nesting.
 _GARBLED = (TypeError, ValueError, RecursionError)
+# What it notes where it cannot tell the parts apart, or the message is cut off.
+_BROKEN = (NoBoundaryInMultipartDefect, StartBoundaryNotFoundDefect, CloseBoundaryNotFoundDefect)
+_BYTES = ("raw_message", "payload_file")
 
 
 def read_attachments(messages: DataFrame, *, with_payload: bool = True) -> DataFrame:
@@ -38,21 +47,46 @@ def read_attachments(messages: DataFrame, *, with_payload: bool = True) -> DataF
     An attachment is a leaf MIME part, in forwarded messages too, that has a disposition and a name.
     Without ``with_payload`` the bodies are not decoded and ``payload`` is null.
     """
-    parts = read_message_parts(messages.select("message_id", "raw_message"), with_payload=with_payload)
-    return parts.where(F.col("attachment_no").isNotNull()).withColumn("safe_name", safe_name("attachment_name"))
+    parts = read_attachments_and_defects(messages, with_payload=with_payload)
+    return parts.where(F.col("attachment_no").isNotNull()).drop("defect")
+
+
+def read_attachments_and_defects(messages: DataFrame, *, with_payload: bool = True) -> DataFrame:
+    """`read_attachments` with ``defect``, and a row for each message that has a defect and no attachment."""
+    parts = read_message_parts(message_bytes(messages), with_payload=with_payload)
+    return parts.dropna("all", subset=["attachment_no", "defect"]).withColumn("safe_name", safe_name("attachment_name"))
+
+
+def message_bytes(messages: DataFrame) -> DataFrame:
+    """Each ``message_id`` with its ``raw_message`` and, if the table has large messages, its ``payload_file``."""
+    return messages.select("message_id", *(column for column in _BYTES if column in messages.columns))
 
 
 def read_message_parts(messages: DataFrame, *, with_payload: bool = True) -> DataFrame:
-    """Replace ``raw_message`` by its sender and attachments. A message without any keeps one row."""
+    """Replace the bytes of each message by its sender and attachments. A message without any keeps one row.
+
+    If attachments may have been lost, the message's first row has a ``defect``: unparsable, no_headers,
+    broken_structure or garbled_name.
+    """
     return flat_map(
         spread(messages, "message_id"),
         partial(_parts, with_payload),
-        arguments=["raw_message"],
-        keep=[column for column in messages.columns if column != "raw_message"],
-        returns="sender string, attachment_no int, attachment_name string, payload binary",
+        arguments=[column for column in _BYTES if column in messages.columns],
+        keep=[column for column in messages.columns if column not in _BYTES],
+        returns="sender string, attachment_no int, attachment_name string, payload binary, defect string",
     )
 
 
+class _Part(Message):
+    """A part whose parameters contradict each other has no boundary, so that the parser goes on to its siblings."""
+
+    def get_boundary(self, failobj=None):
+        try:
+            return super().get_boundary(failobj)
+        except _GARBLED:
+            return failobj
+
+
 class _PlainHeaders(Compat32):
     """Gives headers as unfolded text, reading raw bytes as UTF-8. Several times faster than the default."""
 
@@ -61,18 +95,29 @@ class _PlainHeaders(Compat32):
         return unfolded if unfolded.isascii() else unfolded.encode(errors="surrogateescape").decode(errors="replace")
 
 
-def _parts(with_payload: bool, raw_message: bytes) -> Iterator[tuple]:
+def _parts(with_payload: bool, raw_message: bytes | None, payload_file: str | None = None) -> Iterator[tuple]:
     try:
-        message = message_from_bytes(raw_message, policy=_PlainHeaders())
+        with open_payload(raw_message, payload_file) as file:
+            message = message_from_bytes(file.read(), _Part, policy=_PlainHeaders())
         leaves = [part for part in message.walk() if not part.is_multipart() and "content-disposition" in part]
-        sender = _sender(message)
+        named = [(_name(part), part) for part in leaves]
+        sender, defect = _sender(message), _defect(message, [name for name, _ in named])
     except _GARBLED:
-        sender, leaves = None, []
-    attachments = [(name, part) for part in leaves if (name := _name(part))]
+        sender, defect, named = None, "unparsable", []
+    attachments = [(name, part) for name, part in named if name]
     for number, (name, part) in enumerate(attachments, start=1):
-        yield sender, number, name, (part.get_payload(decode=True) or b"") if with_payload else None
+        payload = (part.get_payload(decode=True) or b"") if with_payload else None
+        yield sender, number, name, payload, defect if number == 1 else None
     if not attachments:
-        yield sender, None, None, None
+        yield sender, None, None, None, defect
+
+
+def _defect(message: Message, names: list[str | None]) -> str | None:
+    if not message.keys():
+        return "no_headers"
+    if any(isinstance(defect, _BROKEN) for part in message.walk() for defect in part.defects):
+        return "broken_structure"
+    return "garbled_name" if None in names else None
 
 
 def _sender(message: Message) -> str | None:
@@ -92,12 +137,13 @@ def _sender(message: Message) -> str | None:
     return max(found, key=lambda address: "@" in address, default=None)
 
 
-def _name(part: Message) -> str:
+def _name(part: Message) -> str | None:
+    """The decoded name; empty if the part has none, and None if it cannot be made out."""
     try:
         written = part.get_param("filename", header="content-disposition") or part.get_param("name") or ""
         name = collapse_rfc2231_value(written) if isinstance(written, tuple) else written
     except _GARBLED:
-        return ""
+        return None
     return _ENCODED_WORDS.sub(_decoded_words, name).encode(errors="replace").decode()
 
 

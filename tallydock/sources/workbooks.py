@@ -18,6 +18,7 @@ from tallydock.runtime.scratch import materialize
 from tallydock.runtime.sizing import spread
 from tallydock.runtime.tasks import flat_map
 from tallydock.sources import compound_file, xls, xlsx
+from tallydock.sources.payloads import open_payload, payload_columns
 
 SHEET = ["workbook_id", "sheet_name"]
 
@@ -44,9 +45,9 @@ class Workbooks(NamedTuple):
 def read_workbooks(files: DataFrame, wanted: SheetFilter = lambda sheet_no, name: True) -> Workbooks:
     """Decode each file's payload once, on the executors. Unwanted sheets are not even unzipped."""
     decoded = flat_map(
-        spread(files.select(F.col("file_id").alias("workbook_id"), "payload"), "workbook_id"),
+        spread(files.select(F.col("file_id").alias("workbook_id"), *payload_columns(files)), "workbook_id"),
         partial(decode_cells, wanted),
-        arguments=["payload"],
+        arguments=payload_columns(files),
         keep=["workbook_id"],
         returns=f"{_DECODED}, error string",
     )
@@ -60,27 +61,29 @@ def is_legacy() -> Column:
     return F.col("payload").substr(1, len(compound_file.SIGNATURE)) == F.lit(compound_file.SIGNATURE)
 
 
-def decode_cells(wanted: SheetFilter, payload: bytes) -> Iterable[tuple]:
+def decode_cells(wanted: SheetFilter, payload: bytes | None, payload_file: str | None = None) -> Iterable[tuple]:
     """All cells of a workbook in order, or only its error: half a workbook must not pass for a whole one.
 
     A large workbook is therefore read to its end once, and then streamed. Only one whose addresses
     repeat or run backwards, which Excel never writes, has to be sorted in memory; the last value counts.
     """
     try:
-        cells = _cells(wanted, payload)
+        cells = _cells(wanted, payload, payload_file)
         held = list(islice(cells, _CELLS_AT_ONCE))
         if len(held) == _CELLS_AT_ONCE:
             if all(cell[:4] < following[:4] for cell, following in pairwise(chain(held, cells))):
-                return _cells(wanted, payload)
-            held = _cells(wanted, payload)
+                return _cells(wanted, payload, payload_file)
+            held = _cells(wanted, payload, payload_file)
         return sorted({cell[:4]: cell for cell in held}.values())
     except _DAMAGE as error:
         return [(None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
 
 
-def _cells(wanted: SheetFilter, payload: bytes) -> Iterator[tuple]:
-    read_tabs = xls.read_tabs if payload.startswith(compound_file.SIGNATURE) else xlsx.read_tabs
-    for sheet_no, (name, cells) in enumerate(read_tabs(payload)):
-        yield sheet_no, name, 0, 0, None, None, None
-        if wanted(sheet_no, name):
-            yield from ((sheet_no, name, *cell, None) for cell in cells if cell[2])
+def _cells(wanted: SheetFilter, payload: bytes | None, payload_file: str | None) -> Iterator[tuple]:
+    with open_payload(payload, payload_file) as file:
+        start = file.read(len(compound_file.SIGNATURE))
+        tabs = xls.read_tabs(start + file.read()) if start == compound_file.SIGNATURE else xlsx.read_tabs(file)
+        for sheet_no, (name, cells) in enumerate(tabs):
+            yield sheet_no, name, 0, 0, None, None, None
+            if wanted(sheet_no, name):
+                yield from ((sheet_no, name, *cell, None) for cell in cells if cell[2])

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from tallydock.functions.name_weeks import mail_week
 from tallydock.operators import folder_intake, mail_intake
 from tallydock.operators.delivery import TARGET
+from tallydock.operators.keys import with_new_ids
 from tallydock.plans.intake.folders import providers_in_force
+from tallydock.plans.intake.mail import HANDLED, handled_messages
 from tallydock.runtime.scratch import materialize, materialize_all, releasing_scratch
 from tallydock.runtime.sizing import lookup_side
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.store import Commit, Store
+from tallydock.sources.folders import PATH, SCAN_PROBLEMS, is_sound, problems_in, read_listed
 from tallydock.sources.ledger import read_ledger_files
 from tallydock.sources.mail import ATTACHMENT, read_attachments
+from tallydock.sources.mail_folder import read_new_messages
 from tallydock.sources.rules import sender_rules
 from tallydock.sources.tables import Tables, in_area
-from tallydock.streaming.runner import CATCH_UP, Pace, run_stream
+from tallydock.streaming.listings import listing_stream
+from tallydock.streaming.runner import CATCH_UP, Pace, follow, run_stream
 
 _TAKEN_SCHEMA = "provider string, clean_name string, file_id bigint"
 _COPY_SCHEMA = (
@@ -30,26 +35,51 @@ _DELIVERIES_SCHEMA = f"{_COPY_SCHEMA}, delivered_on date"
 
 @releasing_scratch
 def stream_new_files(
-    spark: SparkSession, tables_dir: str, *, output_root: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    drive_root: str | None = None,
+    output_root: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Take each provider's file name exactly once, appending the file to ``taken_files``.
 
     That table is also the stream's memory. Names are settled first, so payloads are not shuffled
     to find duplicates, however often one name is sent. Rules and ledger files are read once, when
     the stream starts. Returns all files taken so far.
+
+    With a ``drive_root``, it follows the providers' real folders below that, and not the file table. Hidden and
+    empty files count, and what cannot be listed or read is in ``scan_problems``. A file is taken as it is when it
+    is first seen, so senders should write it elsewhere and then move it in.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     name = ["provider", "clean_name"]
     ledger_entries = read_ledger_files(tables.files("ledger"))
     providers, ledger = materialize_all(providers=providers_in_force(tables), ledger=ledger_entries)
 
-    def take(files: DataFrame, out: Commit) -> None:
+    def untaken(files: DataFrame) -> DataFrame:
         new = folder_intake.classify(files.drop("payload"), providers, ledger).where(F.col("verdict") == "new")
         firsts = new.groupBy(name).agg(F.min("file_id").alias("file_id"))
-        untaken = materialize(firsts.join(store.read("taken_files", _TAKEN_SCHEMA), name, "anti"), "untaken")
-        out.append("taken_files", files.join(lookup_side(untaken), "file_id"))
+        wanted = materialize(firsts.join(store.read("taken_files", _TAKEN_SCHEMA), name, "anti"), "untaken")
+        return files.join(lookup_side(wanted), "file_id")
 
-    run_stream(in_area(tables.stream("share_files", pace.max_batch_bytes), "drop"), store, "drop_files", take, pace)
+    def take(files: DataFrame, out: Commit) -> None:
+        out.append("taken_files", untaken(files))
+
+    def take_listed(listing: DataFrame) -> None:
+        earlier = store.read("taken_files", _TAKEN_SCHEMA)
+        numbered = materialize(with_new_ids(listing.where(is_sound()), "file_id", PATH, above=[earlier]), "numbered")
+        read = materialize(read_listed(untaken(numbered), drive_root, store.root), "new-files")
+        if not read.where(is_sound()).isEmpty():
+            with store.commit() as out:
+                out.append("taken_files", read.where(is_sound()).drop("problem"))
+        store.update(SCAN_PROBLEMS, problems_in(listing, read))
+
+    if drive_root:
+        listings = listing_stream(spark, drive_root, folder_intake.watched_folders(providers))
+        follow(listings, store, "drop_folders", take_listed, pace)
+    else:
+        run_stream(in_area(tables.stream("share_files", pace.max_batch_bytes), "drop"), store, "drop_files", take, pace)
     return store.read("taken_files", _TAKEN_SCHEMA)
 
 
@@ -58,6 +88,7 @@ def stream_new_messages(
     spark: SparkSession,
     tables_dir: str,
     *,
+    mail_folder: str | None = None,
     output_root: str | None = None,
     run_dates: Sequence[date] = (RUN_DATE, RUN_DATE + timedelta(weeks=1)),
     pace: Pace = CATCH_UP,
@@ -65,17 +96,20 @@ def stream_new_messages(
     """Take unseen mail, keeping attachments for future weeks pending until a later run may deliver them.
 
     Makes one `run_mail_stream` per date: by default this week's run and the next. Returns every
-    routed attachment so far, with the day of its delivery or null while it waits.
+    routed attachment so far, with the day of its delivery or null while it waits. With a ``mail_folder``,
+    it follows the ``.eml`` files there, and not the message table.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     for run_date in run_dates:
-        run_mail_stream(tables, store, run_date, pace)
+        run_mail_stream(tables, store, run_date, pace, mail_folder)
     waiting = store.read("pending", _PENDING_SCHEMA)
     routed = store.read("deliveries", _DELIVERIES_SCHEMA).unionByName(waiting, allowMissingColumns=True)
     return routed.select(*ATTACHMENT, *TARGET, "delivered_on")
 
 
-def run_mail_stream(tables: Tables, store: Store, run_date: date, pace: Pace = CATCH_UP) -> None:
+def run_mail_stream(
+    tables: Tables, store: Store, run_date: date, pace: Pace = CATCH_UP, mail_folder: str | None = None
+) -> None:
     """Append unseen mail's attachments to ``deliveries``, or to ``pending`` if their week is still to come.
 
     A stream cannot read a message twice, so each run first releases what has become due in
@@ -94,9 +128,20 @@ def run_mail_stream(tables: Tables, store: Store, run_date: date, pace: Pace = C
         out.append("deliveries", delivered(copies.where(~F.col("deferred"))))
         out.append("pending", copies.where("deferred").drop("deferred"))
 
+    def route_listed(listing: DataFrame) -> None:
+        messages, problems = read_new_messages(listing, handled_messages(store), mail_folder, store.root)
+        if not messages.isEmpty():
+            with store.commit() as out:
+                out.append(HANDLED, messages.select("message_id"))
+                route(messages, out)
+        store.update(SCAN_PROBLEMS, problems)
+
     if store.has("pending"):
         pending = store.read("pending", _PENDING_SCHEMA)
         with store.commit("release") as out:
             out.append("deliveries", delivered(pending.where(is_due)))
             out.replace("pending", pending.where(~is_due))
-    run_stream(mail_intake.unseen(tables.stream("mail_messages", pace.max_batch_bytes)), store, "mail", route, pace)
+    if mail_folder:
+        follow(listing_stream(store.spark, mail_folder), store, "stored_mail", route_listed, pace)
+    else:
+        run_stream(mail_intake.unseen(tables.stream("mail_messages", pace.max_batch_bytes)), store, "mail", route, pace)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallydock.runtime.scratch import discarding_scratch
+from tallydock.runtime.scratch import discarding_scratch, materialize
 from tallydock.sinks.store import Commit, Store
 
 
@@ -15,7 +15,7 @@ class Pace:
 
     # Keep running and look for new input at this interval, such as "5 minutes".
     every: str | None = None
-    # A backlog is worked off in micro-batches of about this much input.
+    # A backlog in a table is worked off in micro-batches of about this much input.
     max_batch_bytes: int = 2**38
 
 
@@ -37,9 +37,23 @@ def run_stream(
             with discarding_scratch(store.spark), store.commit(label) as out:
                 handle(batch, out)
 
+    _run(stream, store, name, handle_once, pace)
+
+
+def follow(listings: DataFrame, store: Store, name: str, take: Callable[[DataFrame], None], pace: Pace) -> None:
+    """Call ``take`` with each listing of a `listing_stream` as a stored table. It commits whatever it finds new."""
+
+    def take_stored(listing: DataFrame, batch_id: int) -> None:
+        with discarding_scratch(store.spark):
+            take(materialize(listing, "listing"))
+
+    _run(listings, store, name, take_stored, pace)
+
+
+def _run(stream: DataFrame, store: Store, name: str, each_batch: Callable[[DataFrame, int], None], pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
-    query = writer.foreachBatch(handle_once).trigger(**trigger).start()
+    query = writer.foreachBatch(each_batch).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
