@@ -31,7 +31,7 @@ class Checklist:
 
         Only the deliveries' tabs are searched. They are at most a hundred, since a name ends in a week number.
         """
-        out.replace("missing_tabs", tracker.without_tab(deliveries, self._tracker))
+        out.meanwhile(lambda: out.replace("missing_tabs", tracker.without_tab(deliveries, self._tracker)))
         in_tabs = self._tracker.join(F.broadcast(deliveries.select("tab_name").distinct()), "tab_name", "semi")
         ticks = find_rows(in_tabs, deliveries).distinct().withColumn("ticked_at", F.current_timestamp())
         return out.append(TICKS, ticks)

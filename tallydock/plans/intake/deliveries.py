@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,13 @@ from tallydock.sinks.keyed_log import KeyedLog
 from tallydock.sinks.store import Commit, Store
 
 
+class Manifest(NamedTuple):
+    """The copies of one run: as a scratch table that is there at once, and as they are being stored for good."""
+
+    rows: DataFrame
+    stored: Future[DataFrame]
+
+
 class Deliveries:
     """One run's view of a manifest table and of the ``winners``, which hold one manifest row per target.
 
@@ -26,16 +34,14 @@ class Deliveries:
             self.settled = materialize(recent_rows(self.settled, files, file_key[0]), "settled-copies")
 
     def deliver(
-        self, copies: DataFrame, payloads: DataFrame, copy_key: Sequence[str], precedence: Sequence[str] = ()
-    ) -> delivery.Delivery:
-        """Make the copies that no earlier run has settled. At a target, ``precedence`` counts before the file key."""
-        due = copies.join(self.settled, list(copy_key), "anti")
-        holders = self._winners.lookup(self._store, due)
-        return delivery.deliver(due, payloads, self._file_key, f"{self._store.root}/files", holders, precedence)
-
-    def record(self, out: Commit, done: delivery.Delivery) -> Future[DataFrame]:
-        """Append what a run has done to the tables, and return its manifest as stored."""
-        stored = out.append(self._manifest, done.manifest)
-        self._winners.add(out, done.winners)
+        self, out: Commit, copies: DataFrame, payloads: DataFrame, copy_key: list[str], precedence: Sequence[str] = ()
+    ) -> Manifest:
+        """Make and record the copies that no earlier run has settled; see `delivery.deliver`."""
+        due, holders = copies, None
+        if self._store.has(self._manifest):
+            due = copies.join(self.settled, copy_key, "anti").select(copies.columns)
+            holders = self._winners.lookup(self._store, due)
+        done = delivery.deliver(due, payloads, self._file_key, f"{self._store.root}/files", holders, precedence)
+        out.meanwhile(lambda: self._winners.add(out, done.winners))
         out.append(delivery.UNFILED, done.unfiled)
-        return stored
+        return Manifest(done.manifest, out.append(self._manifest, done.manifest))

@@ -8,6 +8,7 @@ A run judges only files that earlier runs have not settled, and looks up only th
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tallydock.operators import delivery, folder_intake, tracker
 from tallydock.operators.joins import recent_rows
 from tallydock.plans.intake import ledgers
 from tallydock.plans.intake.checklist import Checklist, RowFinder
-from tallydock.plans.intake.deliveries import Deliveries
+from tallydock.plans.intake.deliveries import Deliveries, Manifest
 from tallydock.plans.intake.drive import ScannedDrive
 from tallydock.plans.intake.progress import Checksums, IntakeProgress
 from tallydock.runtime.scratch import materialize, materialize_all, releasing_scratch
@@ -153,7 +154,7 @@ class FolderRun:
         self.providers, self._new_entries = materialize_all(
             providers=folder_intake.with_ledger_flag(rules, self._news.files), ledger=self._news.entries
         )
-        self.scan_problems = drive.problems() if drive else folder_intake.empty_folders(self.providers, self.files)
+        self._drive = drive
 
         self._progress = IntakeProgress(store, self.files.select("file_id", "folder", "file_name"), self._watchers())
         sighted = folder_intake.with_watchers(self._progress.due, self.providers)
@@ -164,23 +165,33 @@ class FolderRun:
         self.taken = materialize(folder_intake.with_target_name(self._due(), read_week, run_date), "new-files")
         self.ledger_additions = self._new_entries.limit(0)
 
-    def deliver(self, out: Commit) -> DataFrame:
+    def problems(self) -> DataFrame:
+        """What someone should look into; see `folder_intake.problems`."""
+        unscanned = self._drive.problems() if self._drive else folder_intake.empty_folders(self.providers, self.files)
+        return folder_intake.problems(self.providers, unscanned, self.taken)
+
+    def deliver(self, out: Commit) -> Manifest:
         """Write the missing copies, then add them to ``manifest`` and their names to ``ledger``; returns them."""
+        out.meanwhile(partial(self._record_reading, out))
+        deliveries = Deliveries(self.store, "manifest", WINNERS, self.taken, ["file_id"])
+        carried = ("folder", "file_name", "reason", "checksum_activated", "ledger_checksum")
+        manifest = deliveries.deliver(out, folder_intake.planned_copies(self.taken, *carried), self.files, _COPY)
+        out.meanwhile(partial(self._record_names, out, deliveries.settled, manifest.rows))
+        return manifest
+
+    def _record_reading(self, out: Commit) -> None:
         self._news.progress_log.add(out, self._news.progress, self._new_entries)
         if self._checksums:
             self._checksums.record(out)
-        deliveries = Deliveries(self.store, "manifest", WINNERS, self.taken, ["file_id"])
-        carried = ("folder", "file_name", "reason", "checksum_activated", "ledger_checksum")
-        done = deliveries.deliver(folder_intake.planned_copies(self.taken, *carried), self.files, _COPY)
-        manifest = deliveries.record(out, done)
 
-        settled = deliveries.settled.join(self.taken, ["provider", "file_id"], "semi")
-        all_copies = settled.unionByName(done.manifest.select(settled.columns))
+    def _record_names(self, out: Commit, settled: DataFrame, copies: DataFrame) -> None:
+        """Enter the names whose copies are all made, by this run or by earlier ones, and leave the others open."""
+        settled = settled.join(self.taken, ["provider", "file_id"], "semi")
+        all_copies = settled.unionByName(copies.select(settled.columns))
         self.ledger_additions = self._judged_up_to(folder_intake.ledger_additions(all_copies))
         ledgers.LEDGER.add(out, self.ledger_additions.unionByName(self._new_entries), self.taken, self._new_entries)
         names = self.taken.withColumnRenamed("clean_name", "entry_name")
         self._progress.record(out, names.join(self.ledger_additions, ENTRY, "anti"))
-        return manifest.result()
 
     def _watchers(self) -> DataFrame:
         """All that decides the fate of a folder's files, beside the names that the ledger has gained."""
@@ -213,10 +224,10 @@ class FolderRun:
 
 def _ingest(run: FolderRun, find_rows: RowFinder) -> DataFrame:
     with run.store.commit() as out:
-        out.replace("problems", folder_intake.problems(run.providers, run.scan_problems, run.taken))
+        out.meanwhile(lambda: out.replace("problems", run.problems()))
         manifest = run.deliver(out)
-        delivered = delivery.succeeded(manifest)
-        out.replace("run_summary", folder_intake.summarize(run.providers, run.taken, delivered))
+        delivered = delivery.succeeded(manifest.rows)
+        out.meanwhile(lambda: out.replace("run_summary", folder_intake.summarize(run.providers, run.taken, delivered)))
         expected = tracker.with_provider_cell(delivered.select("provider", "file_id", *delivery.TARGET), run.run_date)
         Checklist(run.tables, run.store).tick(out, expected, find_rows)
-    return manifest
+    return manifest.stored.result()

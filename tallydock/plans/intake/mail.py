@@ -17,7 +17,7 @@ from tallydock.functions.name_weeks import WeekReader, basic_mail_week, mail_wee
 from tallydock.operators import delivery, mail_intake, tracker
 from tallydock.operators.joins import except_handled, fetch
 from tallydock.plans.intake.checklist import Checklist
-from tallydock.plans.intake.deliveries import Deliveries
+from tallydock.plans.intake.deliveries import Deliveries, Manifest
 from tallydock.runtime.scratch import materialize, releasing_scratch
 from tallydock.settings import RUN_DATE
 from tallydock.sinks.keyed_log import KeyedLog
@@ -70,11 +70,11 @@ def ingest_mail_basic(
     run = MailRun(store, _unhandled(tables, store), rules, run_date, basic_mail_week, defer=False)
     with store.commit() as out:
         manifest = run.deliver(out, mail_intake.attachment_copies(run.accepted), run.accepted, ATTACHMENT)
-        delivered = delivery.succeeded(manifest).select(*ATTACHMENT, "sender", *delivery.TARGET)
-        run.summarize(out, manifest)
+        out.meanwhile(partial(run.summarize, out, manifest.rows))
+        delivered = delivery.succeeded(manifest.rows).select(*ATTACHMENT, "sender", *delivery.TARGET)
         expected = tracker.with_mail_tab(delivered, run_date)
         Checklist(tables, store).tick(out, expected, partial(tracker.rows_naming_sender, rules=rules))
-    return manifest.select(*ATTACHMENT, "destination", "sender", "target_name", "sha256", "kept")
+    return manifest.stored.result().select(*ATTACHMENT, "destination", "sender", "target_name", "sha256", "kept")
 
 
 def handled_messages(store: Store) -> DataFrame:
@@ -121,26 +121,19 @@ class MailRun:
             out.append("mail_quarantine", mail_intake.quarantined(members))
             copies = mail_intake.member_copies(members, "accepted_on")
             manifest = self.deliver(out, copies, members, mail_intake.MEMBER, precedence)
-            self.summarize(out, manifest, members.where(F.col("status") == "corrupt"))
-        return manifest
+            self.summarize(out, manifest.rows, members.where(F.col("status") == "corrupt"))
+        return manifest.stored.result()
 
     def deliver(
         self, out: Commit, copies: DataFrame, payloads: DataFrame, file_key: list[str], precedence: Sequence[str] = ()
-    ) -> DataFrame:
+    ) -> Manifest:
         """Write the copies that are still missing, and note what is handled and what waits; returns their manifest."""
-        out.append(HANDLED, self._messages.select("message_id"))
-        out.append("unrouted_attachments", mail_intake.unrouted(self.accepted))
-        defects = self._parts.dropna(subset="defect").select("message_id", "sender", "defect")
-        out.append("garbled_messages", fetch(message_bytes(self._messages), defects, ["message_id"]))
-
+        out.meanwhile(partial(self._record_messages, out))
         deliveries = Deliveries(self._store, "mail_manifest", WINNERS, self.accepted, file_key)
         dated = copies.withColumn("delivered_on", F.lit(self._run_date))
-        done = deliveries.deliver(dated, payloads, [*file_key, "destination"], precedence)
-        manifest = deliveries.record(out, done)
-        retried = self.accepted.join(delivery.failed(done.manifest), ATTACHMENT, "semi")
-        waiting = self._attachments.where("deferred").unionByName(retried)
-        out.replace("pending_attachments", waiting.select(self._pending.columns))
-        return manifest.result()
+        manifest = deliveries.deliver(out, dated, payloads, [*file_key, "destination"], precedence)
+        out.meanwhile(partial(self._record_pending, out, manifest.rows))
+        return manifest
 
     def summarize(self, out: Commit, manifest: DataFrame, corrupt: DataFrame | None = None) -> None:
         """Write this run's counts as ``mail_summary``, and add them to ``mail_runs`` with its date."""
@@ -150,6 +143,17 @@ class MailRun:
         out.replace("mail_summary", summary)
         out.append("mail_runs", summary.select(F.lit(self._run_date).alias("run_date"), "*"))
 
+    def _record_messages(self, out: Commit) -> None:
+        out.append(HANDLED, self._messages.select("message_id"))
+        out.append("unrouted_attachments", mail_intake.unrouted(self.accepted))
+        defects = self._parts.dropna(subset="defect").select("message_id", "sender", "defect")
+        out.append("garbled_messages", fetch(message_bytes(self._messages), defects, ["message_id"]))
+
+    def _record_pending(self, out: Commit, manifest: DataFrame) -> None:
+        retried = self.accepted.join(delivery.failed(manifest), ATTACHMENT, "semi")
+        waiting = self._attachments.where("deferred").unionByName(retried)
+        out.replace("pending_attachments", waiting.select(self._pending.columns))
+
 
 def _unhandled(tables: Tables, store: Store) -> DataFrame:
     return except_handled(mail_intake.unseen(tables["mail_messages"]), handled_messages(store), "message_id")

@@ -39,7 +39,7 @@ def intake_to_vod_staging(
     run = FolderRun(tables, Store(spark, output_root), run_date)
     payloads = run.files.select("file_id", "payload")
     with run.store.commit() as out:
-        deliveries = _video_deliveries(run.deliver(out))
+        deliveries = _video_deliveries(run.deliver(out).rows)
         as_files = fetch(spread(payloads, "file_id"), deliveries, ["file_id"]).select(
             F.col("delivery_id").alias("file_id"),
             F.col("delivery_id").alias("batch_id"),

@@ -3,10 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +44,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_all(**by_purpose: DataFrame) -> list[DataFrame]:
     """`materialize` independent results side by side, and return them in the order given."""
     spark = next(iter(by_purpose.values())).sparkSession
-    with ThreadPoolExecutor(len(by_purpose)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(materialize), rows, purpose)
-            for purpose, rows in by_purpose.items()
-        ]
+    return side_by_side(spark, *(partial(materialize, rows, purpose) for purpose, rows in by_purpose.items()))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps of a job at once, and return their results in the order given."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [start_step(pool, spark, step) for step in steps]
     return [result.result() for result in running]
 
 
+def start_step[Result](pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], Result]) -> Future[Result]:
+    """Run a step on another thread as part of this job: in its job group, and with its scratch tables."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 @contextmanager
 def discarding_scratch(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the scratch tables that `materialize` created inside it, and nothing else.

@@ -10,20 +10,19 @@ For readers outside the library, the file ``<root>/<export>.current`` names an e
 
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallydock.runtime.scratch import new_work_folder
+from tallydock.runtime.scratch import new_work_folder, start_step
 
 # The partition column of tables that are looked up by key; see `tallydock.sinks.keyed_log`.
 BUCKET = "key_bucket"
 
-_CONCURRENT_WRITES = 8
+_CONCURRENT_WRITES = 12
 
 
 class Store:
@@ -161,6 +160,12 @@ class Commit:
         writer.save(folder)
         return folder
 
+    def meanwhile[Result](self, step: Callable[[], Result]) -> Future[Result]:
+        """Run a step that leads to further writes beside the caller. The commit waits for it, and fails with it."""
+        running = start_step(self._pool, self._store.spark, step)
+        self._writes.append(running)
+        return running
+
     def is_empty(self) -> bool:
         """Whether nothing has been written."""
         return not self._writes and not self.exports
@@ -176,7 +181,6 @@ class Commit:
     def _write_parquet(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> Future[DataFrame]:
         spark = self._store.spark
 
-        @inheritable_thread_target(spark)
         def write() -> DataFrame:
             if partition_by:
                 # Rebalancing gives few files per partition and still splits a large one.
@@ -185,8 +189,7 @@ class Commit:
                 rows.write.parquet(folder)
             return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
-        self._writes.append(self._pool.submit(write))
-        return self._writes[-1]
+        return self.meanwhile(write)
 
 
 def _commit_number(commit_id_or_folder: str) -> int:

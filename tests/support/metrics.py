@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -12,10 +13,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The metrics of each task, and the plan of each query."""
+    """The metrics of each task, the plan of each query, and the rows that each step of a plan gave."""
 
     tasks: list[dict] = field(default_factory=list)
     plans: list[str] = field(default_factory=list)
+    rows_by_step: Counter = field(default_factory=Counter)
+    step_names: dict[int, str] = field(default_factory=dict)
+
+    def rows_of(self, kind: str) -> int:
+        return sum(rows for step, rows in self.rows_by_step.items() if kind in self.step_names.get(step, ""))
 
     def total(self, group: str, name: str) -> int:
         return sum(task[group][name] for task in self.tasks)
@@ -53,5 +59,11 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             work.tasks.append(event["Task Metrics"])
+            counters = (part for part in event["Task Info"]["Accumulables"] if part["Name"] == "number of output rows")
+            work.rows_by_step.update({counter["ID"]: int(counter["Update"]) for counter in counters})
         elif event["Event"].endswith("SQLExecutionStart"):
             work.plans.append(event["physicalPlanDescription"])
+        steps = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
+        for step in steps:
+            work.step_names |= {metric["accumulatorId"]: step["nodeName"] for metric in step["metrics"]}
+            steps += step["children"]
