@@ -4,10 +4,10 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 _SEQUENCE = 0x30
 _CONSTRUCTED = 0x20
-_MAX_NESTING = 32
 # One letter per ASN.1 tag: integer, bit string, octet string, null, object identifier.
 _TAG_LETTERS = {0x02: "i", 0x03: "b", 0x04: "s", 0x05: "n", 0x06: "o"}
 # The outlines of private keys in RFC 8017, RFC 5915, RFC 5958 and RFC 7292, and OpenSSL's for DSA.
@@ -20,6 +20,9 @@ _DER_KINDS = {
     "pkcs12_store": re.compile(r"\(v\(o\[s\]\)(\(.*\))?\)"),
 }
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# How those keys start: a sequence with a version number, or with a sequence that names an algorithm.
+_DER_LENGTH = rb"(?:[\x00-\x7F]|\x81.|\x82..|\x83...)"
+_KEY_START = re.compile(rb"(?s)(?=\x30%b(?:\x02\x01|\x30%b\x06)|%b)" % (_DER_LENGTH, _DER_LENGTH, _OPENSSH_MAGIC))
 # Signature lengths in bytes by algorithm (RFC 7518, RFC 8037). Those of RSA follow the size of the key.
 _SIGNATURE_BYTES = {
     "HS256": [32], "HS384": [48], "HS512": [64],
@@ -37,22 +40,31 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
-def key_at_start(data: bytes) -> tuple[str, int] | None:
-    """The kind and the length of the private key that the bytes start with."""
+def key_at(data: bytes, start: int = 0) -> tuple[str, int] | None:
+    """The kind and the end of the private key that starts at this place."""
     try:
-        if data.startswith(_OPENSSH_MAGIC):
-            return "openssh_private_key", _openssh_end(data)
-        if data.startswith(b"{"):
-            fields, end = _json_object(data)
-            return ("json_web_key", end) if "kty" in fields and fields.keys() & {"d", "k"} else None
-        if data[:1] == bytes([_SEQUENCE]):
-            outline, end = _der_outline(data, 0, len(data), 0)
+        if data.startswith(_OPENSSH_MAGIC, start):
+            return "openssh_private_key", _openssh_end(data, start)
+        if data.startswith(b"{", start):
+            fields, length = _json_object(data[start:])
+            return ("json_web_key", start + length) if "kty" in fields and fields.keys() & {"d", "k"} else None
+        if data.startswith(bytes([_SEQUENCE]), start):
+            outline, end = _der_outline(data, start)
             return next(((kind, end) for kind, shape in _DER_KINDS.items() if shape.fullmatch(outline)), None)
     except ValueError:
         pass
     return None
 
 
+def keys_within(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of each binary private key anywhere in the bytes, but for those inside another."""
+    end = 0
+    for found in _KEY_START.finditer(data):
+        if found.start() >= end and (key := key_at(data, found.start())):
+            kind, end = key
+            yield kind, found.start(), end
+
+
 def signature_lengths(header: bytes) -> list[int] | range:
     """How long the signature of a token with this header can be; no length if it is no such header."""
     algorithm = _json_object(header)[0].get("alg")
@@ -68,30 +80,38 @@ def _json_object(data: bytes) -> tuple[dict, int]:
     return parsed if isinstance(parsed, dict) else {}, end
 
 
-def _der_outline(data: bytes, start: int, limit: int, depth: int) -> tuple[str, int]:
-    """The shape of the DER value at ``start``, and its end. Its parts must fill each value exactly.
+def _der_outline(data: bytes, place: int) -> tuple[str, int]:
+    """The shape of the DER value at a place, however deeply nested, and its end. Parts must fill each value exactly.
 
     A sequence is ``(...)`` and any other constructed value ``[...]``. A first part that is a one-byte
     integer, as a version number is, is written ``v``.
     """
-    if start + 2 > limit or depth > _MAX_NESTING:
-        raise ValueError("no room for a value")
-    tag, length, body = data[start], data[start + 1], start + 2
-    if length & 0x80:
-        body += length & 0x7F
-        length = int.from_bytes(data[start + 2 : body])
-    if (end := body + length) > limit:
-        raise ValueError("a value is longer than what holds it")
-    if not tag & _CONSTRUCTED:
-        return _TAG_LETTERS.get(tag, "?"), end
-    has_version, parts = data[body : body + 2] == b"\x02\x01", []
-    while body < end:
-        part, body = _der_outline(data, body, end, depth + 1)
-        parts.append("v" if has_version and not parts else part)
-    return ("({})" if tag == _SEQUENCE else "[{}]").format("".join(parts)), end
-
-
-def _openssh_end(data: bytes) -> int:
+    outline, unfinished = [], []
+    while unfinished or not outline:
+        limit = unfinished[-1][0] if unfinished else len(data)
+        if place + 2 > limit:
+            raise ValueError("no room for a value")
+        tag, length, body = data[place], data[place + 1], place + 2
+        if length & 0x80:
+            body += length & 0x7F
+            length = int.from_bytes(data[place + 2 : body])
+        if body + length > limit:
+            raise ValueError("a value is longer than what holds it")
+        if tag & _CONSTRUCTED:
+            opening, closing = "()" if tag == _SEQUENCE else "[]"
+            outline.append(opening)
+            unfinished.append((body + length, closing))
+            place = body
+        else:
+            is_version = data.startswith(b"\x02\x01", place) and outline[-1] in "(["
+            outline.append("v" if is_version else _TAG_LETTERS.get(tag, "?"))
+            place = body + length
+        while unfinished and unfinished[-1][0] == place:
+            outline.append(unfinished.pop()[1])
+    return "".join(outline), place
+
+
+def _openssh_end(data: bytes, start: int) -> int:
     """Follow the lengths of cipher, key derivation, its options, the public keys and the private section."""
 
     def number(place: int) -> int:
@@ -99,7 +119,7 @@ def _openssh_end(data: bytes) -> int:
             raise ValueError("cut off")
         return int.from_bytes(data[place : place + 4])
 
-    place = len(_OPENSSH_MAGIC)
+    place = start + len(_OPENSSH_MAGIC)
     for _ in range(3):
         place += 4 + number(place)
     keys, place = number(place), place + 4

@@ -2,13 +2,13 @@
 
 Base64 and hex are everywhere in a corpus, and nearly all of it is harmless. A candidate is therefore decoded,
 and reported only if it parses as a private key, if it is a token whose header fits its signature, or if it
-is text that holds a credential in turn.
+is text that holds a credential in turn. Each layer of encoding is shorter than the last, so all are followed.
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.key_formats import from_base64, key_at_start, signature_lengths
+from tallydock.llm.key_formats import from_base64, key_at, keys_within, signature_lengths
 
 # The kinds that a pattern alone decides, in the order in which spans that start together are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -27,7 +27,8 @@ _MIN_VALUE = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _LOWER_HEX = re.compile(r"[0-9a-f]{24,}")
 
-_ANY_HEX = re.compile(r"[0-9a-fA-F]{32,}")
+_ANY_HEX = re.compile(r"[0-9a-fA-F]{2}(?:[0-9a-fA-F]{30,}+|(?::\s*+[0-9a-fA-F]{2}){15,}+)", re.ASCII)
+_HEX_DIGITS = re.compile(r"[0-9a-fA-F]+")
 # Base64 may go on over lines, also inside a string literal where the line breaks are escaped.
 _LINE_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 # After a line as wide as those of PEM, OpenSSH or MIME, the break may have become a space, as in extracted
@@ -37,10 +38,10 @@ _LOOSE_BREAK = rf"""(?:{_AFTER_FULL_LINE})(?:\\[rn]|\s(?:\+|//)(?=\s)|[\s"'>#*,]
 _BASE64 = re.compile(rf"[\w+/-]{{24,}}+(?:(?:{_LOOSE_BREAK}|{_LINE_BREAK})[\w+/-]++)*+={{0,2}}", re.ASCII)
 _BASE64_LINE = re.compile(r"(?!(?<=\\)[nr]|(?<=\s)(?:\+|//)\s|(?<=\s/)/\s)[\w+/-]+={0,2}", re.ASCII)
 _TOKEN = re.compile(r"(?<![\w-])(?=(([\w-]{16,}+)\.[\w-]*+\.([\w-]{24,}+)))", re.ASCII)
-_READABLE = re.compile(rb"[\t\n\r -~]{12,}")
-_MAX_WRAPPINGS = 3
+_FLAT_OBJECT = re.compile(r"\{[^{}]*+\}")
+_READABLE = re.compile(rb"(?:[\t\n\r -~]++|[\xC2-\xF4][\x80-\xBF]{1,3})*+")
 # Every finding contains a match of this, which Arrow looks for in linear time without leaving C++.
-_SUSPECT = rf"{_KEYWORD}|{_ACCESS_KEY.pattern}|[\w+/-]{{24}}"
+_SUSPECT = rf"{_KEYWORD}|{_ACCESS_KEY.pattern}|[\w+/-]{{24}}|\"kty\"|(?::[0-9a-fA-F]{{2}}){{7}}|\\/"
 
 
 class Span(NamedTuple):
@@ -88,17 +89,18 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     return docs.withColumn("text", redacted("text"))
 
 
-def scan(text: str, wrappings: int = _MAX_WRAPPINGS) -> list[Span]:
-    """The secrets in one text, looking through that many layers of encoding."""
+def scan(text: str) -> list[Span]:
+    """The secrets in one text, under any number of layers of encoding."""
     spans = [Span("assign", *found.span(1)) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
     spans += [Span("access", *found.span()) for found in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *found.span()) for found in _LOWER_HEX.finditer(text)]
     for found in _TOKEN.finditer(text):
         if len(from_base64(found[3])) in signature_lengths(from_base64(found[2])):
             spans.append(Span("signed_token", *found.span(1)))
-    if wrappings:
-        spans += [*_in_hex(text, wrappings), *_in_base64(text, wrappings)]
-    return sorted(spans, key=lambda span: span.start)
+    for found in _FLAT_OBJECT.finditer(text):
+        if '"kty"' in found[0] and (key := key_at(found[0].encode(errors="replace"))):
+            spans.append(Span(key[0], *found.span()))
+    return sorted([*spans, *_in_hex(text), *_in_escaped_base64(text)], key=lambda span: span.start)
 
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -106,36 +108,80 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return ((row, texts[row].as_buffer().to_pybytes().decode(errors="replace")) for row in rows)
 
 
-def _confirm(data: bytes, wrappings: int) -> tuple[str, int] | None:
-    """The kind and the length of the secret that decoded bytes start with."""
-    if key := key_at_start(data):
+def _confirm(data: bytes) -> tuple[str, int] | None:
+    """The kind and the end of the key that decoded bytes start with, or of the text in them that holds secrets."""
+    if key := key_at(data):
         return key
-    if readable := _READABLE.match(data):
-        # A long hex number inside encoded text is usually a checksum, so it confirms nothing.
-        inner = [span.kind for span in scan(readable[0].decode(), wrappings - 1) if span.kind != "hex"]
-        if inner:
-            return "encoded_" + inner[0].removeprefix("encoded_"), readable.end()
+    # All patterns are ASCII, so this reads UTF-8 as well, and places stay those of the bytes.
+    # A long hex number inside encoded text is usually a checksum, so it confirms nothing.
+    if inner := [span for span in scan(data.decode("latin-1")) if span.kind != "hex"]:
+        end = _READABLE.match(data, max(span.end for span in inner)).end()
+        return "encoded_" + inner[0].kind.removeprefix("encoded_"), end
     return None
 
 
-def _in_hex(text: str, wrappings: int) -> Iterator[Span]:
+def _in_hex(text: str) -> Iterator[Span]:
     for found in _ANY_HEX.finditer(text):
-        if secret := _confirm(bytes.fromhex(found[0][: len(found[0]) // 2 * 2]), wrappings):
-            yield Span(secret[0], found.start(), found.start() + 2 * secret[1])
+        parts = list(_HEX_DIGITS.finditer(text, *found.span()))
+        digits = "".join(part[0] for part in parts)
+        decodings = [bytes.fromhex(digits[skipped : len(digits) - (len(digits) - skipped) % 2]) for skipped in (0, 1)]
+        if keys := list(_keys_among(parts, decodings, 2, 1)):
+            yield from keys
+        elif secret := _confirm(decodings[0]):
+            yield from _placed(parts, [Span(secret[0], 0, 2 * secret[1])])
 
 
-def _in_base64(text: str, wrappings: int) -> Iterator[Span]:
+def _in_escaped_base64(text: str) -> Iterator[Span]:
+    """JSON may write a slash with a backslash before it. Those are taken out, and the places moved back after."""
+    slashes = [found.start() - earlier for earlier, found in enumerate(re.finditer(r"\\/", text))]
+    for kind, start, end in _in_base64(text.replace("\\/", "/")):
+        yield Span(kind, start + bisect_left(slashes, start), end + bisect_left(slashes, end))
+
+
+def _in_base64(text: str) -> Iterator[Span]:
     for found in _BASE64.finditer(text):
-        for lines in _wrapped_values(list(_BASE64_LINE.finditer(text, *found.span()))):
-            if secret := _confirm(from_base64("".join(line[0] for line in lines)), wrappings):
-                # The structure knows its own length, which keeps a word on the next line out of the span.
-                last = bisect_left(list(accumulate(len(line[0]) for line in lines)), secret[1] * 4 / 3)
-                yield Span(secret[0], lines[0].start(), lines[last].end())
-                lines = lines[last:]
-            # Lines of one length may also be a list of separate values.
-            for line in lines[1:]:
-                if secret := _confirm(from_base64(line[0]), wrappings):
-                    yield Span(secret[0], *line.span())
+        parts = list(_BASE64_LINE.finditer(text, *found.span()))
+        values = {span.start: span for lines in _wrapped_values(parts) for span in _in_value(lines)}
+        yield from ({span.start: span for span in _inner_keys(parts)} | values).values()
+
+
+def _inner_keys(lines: list[re.Match]) -> Iterator[Span]:
+    """Armour or a path may run into a key, since dashes and slashes are digits too. Its lines never get longer."""
+    longer = (at for at in range(1, len(lines)) if len(lines[at][0].partition("-----")[0]) > len(lines[at - 1][0]))
+    for start, stop in pairwise([0, *longer, len(lines)]):
+        digits = "".join(line[0] for line in lines[start:stop])
+        yield from _keys_among(lines[start:stop], [from_base64(digits[skipped:]) for skipped in range(4)], 4, 3)
+
+
+def _in_value(lines: list[re.Match]) -> Iterator[Span]:
+    if secret := _confirm(from_base64("".join(line[0] for line in lines))):
+        # The structure knows its own length, which keeps a word on the next line out of the span.
+        last = bisect_left(list(accumulate(len(line[0]) for line in lines)), secret[1] * 4 / 3)
+        yield Span(secret[0], lines[0].start(), lines[last].end())
+        lines = lines[last:]
+    # Lines of one length may also be a list of separate values.
+    for line in lines[1:]:
+        if secret := _confirm(from_base64(line[0])):
+            yield Span(secret[0], *line.span())
+
+
+def _keys_among(parts: list[re.Match], decodings: list[bytes], digits: int, per_bytes: int) -> Iterator[Span]:
+    """The keys anywhere in a candidate, given its bytes when decoded from its first, second, ... digit on."""
+    in_digits = [
+        Span(kind, skipped + start // per_bytes * digits, skipped - (-end // per_bytes) * digits)
+        for skipped, data in enumerate(decodings)
+        for kind, start, end in keys_within(data)
+    ]
+    return _placed(parts, in_digits)
+
+
+def _placed(parts: list[re.Match], in_digits: list[Span]) -> Iterator[Span]:
+    """Turn places among the digits of all parts into places in their text."""
+    ends = list(accumulate(len(part[0]) for part in parts))
+    for kind, start, end in in_digits:
+        end = min(end, ends[-1])
+        first, last = bisect_right(ends, start), bisect_left(ends, end)
+        yield Span(kind, parts[first].end() - ends[first] + start, parts[last].end() - ends[last] + end)
 
 
 def _wrapped_values(lines: list[re.Match]) -> Iterator[list[re.Match]]:
