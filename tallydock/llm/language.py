@@ -8,6 +8,7 @@ document's probability is the mean over its windows: about the share of its text
 import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.batches import pieces, runs
 from tallydock.llm.byte_gru import PAD, Adam, Network
-from tallydock.llm.sampling import bounded_sample, uniform
+from tallydock.llm.sampling import drawn_rows, uniform
+from tallydock.runtime.scratch import materialize
+from tallydock.runtime.tasks import flat_map
 
 UNDETERMINED = "und"
 
@@ -26,8 +29,8 @@ _OPINION_BYTES = 16
 # Windows read at once: enough to keep numpy busy, few enough for one step's arrays to stay in the cache.
 _LANES = 768
 _PIECE_BYTES = 2**20
-_EXCERPT_CHARS = 512
 _TRAINING_LANES = 96
+_STEPS_PER_PARTITION = 2000
 _LEARNING_RATE = 0.03
 
 
@@ -40,13 +43,16 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, *, max_documents: int = 8_000, units: int | None = None, steps: int = 300
+    docs: DataFrame, *, max_documents: int = 1_000, units: int | None = None, steps: int = 300
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows with a null language or without a letter teach nothing.
 
     The network is fitted on ``max_documents`` at most, an equal number per language where there are
-    enough, each represented by 512 characters from a random place. The same rows give the same model.
+    enough. It learns from every window of each of them, however long. Windows are repeated until all
+    languages have equally many and there are at least ``steps`` batches; they are streamed, so memory is bounded.
     ``units`` is the size of each direction's state: by default 8, and more for over four languages.
+
+    The same rows give the same model. A repeated row counts again, and other columns are ignored.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     counts = dict(labelled.groupBy("lang").count().take(max_documents + 1))
@@ -54,15 +60,21 @@ def fit_languages(
         raise ValueError(f"There are more languages than max_documents={max_documents} can hold")
     if not counts:
         return LanguageModel((), None)
-    count = F.create_map(*(F.lit(part) for pair in counts.items() for part in pair))[F.col("lang")]
-    start = F.floor(uniform("doc_id", "excerpt") * F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))) + 1
-    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARS).cast("binary").alias("excerpt")
-    sample = bounded_sample(labelled, "doc_id", max_documents / len(counts) / count, max_documents, "lang", excerpt)
+    share = _by_language({lang: max_documents / len(counts) / count for lang, count in counts.items()})
+    sample = drawn_rows(labelled.select("doc_id", "lang", F.col("text").cast("binary")), "doc_id", share, max_documents)
+    cut = flat_map(sample, _windows, arguments=["text"], keep=["doc_id", "lang"], returns="start bigint, bytes binary")
+    windows = materialize(cut, "training-windows")
+    sizes = dict(windows.groupBy("lang").count().collect())
+    if not sizes:
+        return LanguageModel((), None)
 
-    languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    windows, owners = _cut(sample["excerpt"].to_pylist())
+    languages, each = tuple(sorted(sizes)), max(*sizes.values(), steps * _TRAINING_LANES / len(sizes))
+    repeats = F.floor(each / _by_language(sizes) + uniform(F.struct("doc_id", "start"), "repeat"))
+    label = _by_language({lang: number for number, lang in enumerate(languages)}).alias("label")
+    lessons = windows.withColumn("turn", F.explode(F.sequence(F.lit(1), repeats)))
+    lessons = lessons.select(F.xxhash64("doc_id", "start", "turn").alias("place"), label, "bytes")
     units = units or 4 * max(2, math.ceil(math.sqrt(len(languages))))
-    return LanguageModel(tuple(languages), _train(windows, labels[owners], units, steps))
+    return LanguageModel(languages, _train(lessons, len(languages), units))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,14 +177,27 @@ def _spans(model: LanguageModel, texts: Sequence[bytes]) -> Iterator[list[tuple]
         yield [(run.start, run.stop, model.languages[by_character[run.start]]) for run in runs(by_character)]
 
 
-def _train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int) -> Network:
-    random = np.random.default_rng(0)
-    network = Network.untrained(labels.max() + 1, units, random)
+def _by_language(values: dict[str, float]) -> Column:
+    return F.create_map(*(F.lit(part) for pair in values.items() for part in pair))[F.col("lang")]
+
+
+def _windows(text: bytes) -> Iterator[tuple[int, bytes]]:
+    return ((start, text[start : start + _WINDOW_BYTES]) for start in range(0, len(text), _WINDOW_BYTES))
+
+
+def _train(lessons: DataFrame, classes: int, units: int) -> Network:
+    """One pass over windows with a ``label``, by their random ``place``. A partition at a time reaches the driver."""
+    random, steps = np.random.default_rng(0), math.ceil(lessons.count() / _TRAINING_LANES)
+    network = Network.untrained(classes, units, random)
     optimiser = Adam(network.parameters)
-    places = np.arange(_WINDOW_BYTES)[:, None]
-    for step in range(steps):
-        # About a third of the examples change to another text on the way, which teaches where a language ends.
-        first, second = random.integers(len(labels), size=(2, _TRAINING_LANES))
-        drawn = np.where(places < random.integers(1, 3 * _WINDOW_BYTES, _TRAINING_LANES), first, second)
-        optimiser.step(network.gradients(windows[places, drawn], labels[drawn]), _LEARNING_RATE * (1 - step / steps))
+    places, order = np.arange(_WINDOW_BYTES)[:, None], lessons.columns
+    in_order = lessons.repartitionByRange(math.ceil(steps / _STEPS_PER_PARTITION), *order).sortWithinPartitions(*order)
+    for step, batch in enumerate(batched(in_order.toLocalIterator(), _TRAINING_LANES)):
+        _, labels, texts = zip(*batch)
+        windows, lanes = _cut(texts)[0], np.arange(len(batch))
+        # About a third of the windows swap their ends with another one, which teaches where a language ends.
+        cuts = random.integers(1, 3 * _WINDOW_BYTES, len(batch))[np.minimum(lanes, lanes[::-1])]
+        drawn = np.where(places < cuts, lanes, lanes[::-1])
+        gradients = network.gradients(windows[places, drawn], np.array(labels)[drawn])
+        optimiser.step(gradients, _LEARNING_RATE * (1 - step / steps))
     return network

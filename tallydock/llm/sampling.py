@@ -20,3 +20,10 @@ def bounded_sample(rows: DataFrame, key: str, share: Column | float, limit: int,
     draw = uniform(key, "sample") / share
     drawn = rows.where(draw < 1).select(draw.alias("_draw"), F.struct(*columns).alias("_row"))
     return drawn.orderBy("_draw", "_row").limit(limit).select("_row.*").toArrow()
+
+
+def drawn_rows(rows: DataFrame, key: str, share: Column | float, limit: int) -> DataFrame:
+    """The rows of `bounded_sample` where they lie, for rows too large to gather. Rows of one key go together."""
+    draw = uniform(key, "sample") / share
+    lowest = rows.where(draw < 1).select(draw.alias("draw")).orderBy("draw").limit(limit)
+    return rows.where(draw <= lowest.agg(F.max("draw")).scalar())

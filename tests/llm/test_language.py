@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -100,3 +101,42 @@ def test_nothing_to_learn_from(spark, model):
     assert_rows(identify_languages(docs, ignorant), [(0, "und", 0.0), (1, "und", 0.0)])
     assert keep_identified(docs, ignorant).count() == 1
     assert identify_languages(docs.limit(0), model).collect() == []
+
+
+def test_training_sees_every_window_of_a_long_text(spark, monkeypatch):
+    texts = {"aa": prose(3000, 1, LETTERS["aa"]) + " Ω", "kk": "ß " + prose(40, 2, LETTERS["kk"])}
+    seen, gradients = {0: Counter(), 1: Counter()}, Network.gradients
+
+    def watched(network, windows, labels):
+        for label, counts in seen.items():
+            counts.update(windows[(labels == label) & (windows != PAD)].tolist())
+        return gradients(network, windows, labels)
+
+    monkeypatch.setattr(Network, "gradients", watched)
+    fit_languages(table(spark, [(len(text), text, lang) for lang, text in texts.items()], DOCUMENTS), steps=1)
+    assert seen[0] == Counter(texts["aa"].encode()) and seen[1] >= Counter(texts["kk"].encode())
+    assert seen[1].total() == pytest.approx(seen[0].total(), rel=0.25)
+
+
+def test_scores_are_those_of_a_plain_forward_pass_and_pooling(spark, model):
+    def states(direction, window):
+        state, found = np.zeros(direction.by_state.shape[1]), []
+        for byte in window:
+            given, recalled = direction.by_byte[:, byte], state @ direction.by_state
+            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            found.append(state := state + update * (np.tanh(given[2] + reset * recalled[2]) - state))
+        return np.array(found)
+
+    def probabilities(text):
+        network, data, total = model.network, text.encode().lower(), 0
+        for window in (data[start : start + 64] for start in range(0, len(data), 64)):
+            both = states(network.forward, window), states(network.backward, window[::-1])[::-1]
+            odds = np.exp(sum(side @ weights.T for side, weights in zip(both, network.output)) + network.bias.T)
+            opinion = (odds / odds.sum(1, keepdims=True)).mean(0) ** max(len(window) / 16, 1)
+            total += opinion / opinion.sum() * len(window)
+        return total / len(data)
+
+    texts = [prose(words, words, "abcKLMгде") for words in (1, 5, 40)]
+    for row, text in zip(sorted(identify_languages(documents(spark, texts), model).collect()), texts):
+        expected = probabilities(text)
+        assert (row.lang_pred, row.score) == (model.languages[expected.argmax()], pytest.approx(expected.max(), 1e-4))
