@@ -36,6 +36,11 @@ class CentroidGraph:
     centroids: np.ndarray
     links: np.ndarray
 
+    @property
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """What to broadcast. A broadcast names classes where a task carries them, and executors may lack this one."""
+        return self.centroids, self.links
+
     @classmethod
     def fit(cls, points: np.ndarray, clusters: int) -> "CentroidGraph":
         """Split the points into clusters of equal size, and link their centroids.

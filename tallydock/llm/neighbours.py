@@ -49,7 +49,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table of postings with the broadcast graph over their lists. ``graph`` is None if it is empty.
+    """A stored table of postings with the broadcast arrays of the graph over their lists, or None if it is empty.
 
     The lists lie end to end, list ``i`` from ``offsets[i]`` on, and every ``shard_size`` postings make a shard.
     So a list that copies of one vector have swollen spans several shards, and no task holds more than one.
@@ -103,10 +103,11 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     sample = bounded_sample(vectors, "vec_id", settings.sample_size / count, settings.sample_size, "vec_id", "vector")
     points = np.unique(_as_indexed(to_matrix(sample["vector"]), longest), axis=0)
     lists = max(1, min(count // settings.list_size, len(points) // 8))
-    graph = embeddings.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, lists))
+    graph = embeddings.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, lists).arrays)
 
     def lists_of(some: np.ndarray) -> Nearby:
-        return graph.value.closure(_as_indexed(some, longest), settings.replicas, settings.boundary_ratio)
+        points = _as_indexed(some, longest)
+        return CentroidGraph(*graph.value).closure(points, settings.replicas, settings.boundary_ratio)
 
     postings = vectors.mapInArrow(partial(_post, lists_of), "vec_id bigint, vector array<double>, list int")
     postings = materialize(postings, "postings")
@@ -133,7 +134,7 @@ def _calibrate(index: VectorIndex, vectors: DataFrame, trials: pa.Table, setting
     truth = exact_neighbours(vectors, trials, settings.trial_neighbours).select("query_id", "vec_id")
     homes = index.postings.select("vec_id", "list").join(F.broadcast(truth), "vec_id")
     homes = homes.groupBy("query_id", "vec_id").agg(F.collect_set("list")).collect()
-    graph = index.graph.value
+    graph = CentroidGraph(*index.graph.value)
     nearby = graph.search(_as_query(to_matrix(trials["vector"])), _MIN_LISTS, math.inf)
     needed = np.ones((len(trials), len(graph.centroids)))
     needed[nearby.point, nearby.centroid] = np.where(ranks_in_runs(nearby.point) < _MIN_LISTS, 1, nearby.ratio)
@@ -174,7 +175,7 @@ def _visits(
     """Each query once for every shard that holds some of its lists."""
     first_shard, last_shard = offsets[:-1] // shard_size, (offsets[1:] - 1) // shard_size
     for batch in _in_steps(batches):
-        chosen = graph.value.search(_as_query(to_matrix(batch["vector"])), _MIN_LISTS, ratio)
+        chosen = CentroidGraph(*graph.value).search(_as_query(to_matrix(batch["vector"])), _MIN_LISTS, ratio)
         entry = np.repeat(np.arange(len(chosen.point)), (last_shard - first_shard + 1)[chosen.centroid])
         query, lists = chosen.point[entry], chosen.centroid[entry]
         visit = (first_shard[lists] + ranks_in_runs(entry)) * len(batch) + query

@@ -34,7 +34,7 @@ def save_index(spark: SparkSession, index: VectorIndex, root: str) -> None:
         out.replace("vector_index", _one_row(spark, settings, _INDEX))
         out.replace("postings", index.postings)
         if index.graph is not None:
-            graph, sizes = index.graph.value, np.diff(index.offsets)
+            graph, sizes = CentroidGraph(*index.graph.value), np.diff(index.offsets)
             lists = {"list": range(len(sizes)), "centroid": list(graph.centroids), "links": list(graph.links)}
             out.replace("posting_lists", spark.createDataFrame(pa.table({**lists, "size": sizes})))
 
@@ -48,7 +48,7 @@ def load_index(spark: SparkSession, root: str) -> VectorIndex:
     lists = store.read("posting_lists").toArrow().sort_by("list")
     graph = CentroidGraph(to_matrix(lists["centroid"]), to_matrix(lists["links"]))
     offsets = np.cumsum([0, *lists["size"].to_pylist()])
-    return VectorIndex(postings, spark.sparkContext.broadcast(graph), offsets=offsets, **settings.asDict())
+    return VectorIndex(postings, spark.sparkContext.broadcast(graph.arrays), offsets=offsets, **settings.asDict())
 
 
 def save_ngram_model(spark: SparkSession, model: NgramModel, root: str) -> None:
