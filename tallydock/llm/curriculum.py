@@ -5,9 +5,10 @@ far. A source hands out its documents in a shuffled order, over and over if need
 time at which the demand reaches it. Sorting by that time interleaves the sources as the weights ask.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.exclusion import once_each
@@ -15,13 +16,17 @@ from tallydock.llm.ordering import with_offset
 from tallydock.llm.words import text_or_empty, word_count
 from tallydock.operators.joins import skew_join
 from tallydock.runtime.scratch import materialize
+from tallydock.runtime.sizing import lookup_side
+
+# The mix is cut into tasks of at most this many words, which is about 128 MB of text.
+_WORDS_PER_TASK = 20_000_000
 
 
 def rotating_schedule(docs: DataFrame, shapes: Sequence[Sequence[float]]) -> DataFrame:
     """A schedule that gives the sources, by code point with null last, the ``shapes`` in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(shapes)
-    weights = F.array(*(F.lit([float(weight) for weight in shape]) for shape in shapes))[turn]
-    return docs.select("source").distinct().withColumn("weights", weights)
+    sources = materialize(docs.select(F.isnull("source").alias("is_null"), "source").distinct(), "sources")
+    weights = F.array(*(F.lit([float(weight) for weight in shape]) for shape in shapes))[F.col("turn") % len(shapes)]
+    return with_offset(sources, "turn", sources.columns).select("source", weights.alias("weights"))
 
 
 def plan_mix(
@@ -36,17 +41,18 @@ def plan_mix(
 
     Documents are taken whole, so a source misses its target by half a document at most. Sizes are in
     words; a null or empty text has none and is not taken. Repeated rows count as documents of their own,
-    other columns are ignored, and the plan does not depend on how the rows are partitioned.
+    other columns are ignored, and the plan does not depend on how the rows are partitioned. An empty table
+    gives an empty plan.
     """
     # Inside a struct, the null source joins like any other.
     key = F.struct("source").alias("key")
     sizes = materialize(docs.select("doc_id", key, word_count(text_or_empty()).alias("size")), "sizes")
-    sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
-    sources = sources.join(schedule.groupBy(key).agg(F.max("weights").alias("weights")), "key", "left")
-    sources = materialize(_with_targets(_with_demand(sources), budget_share, max_epochs), "targets")
-
     shuffled = sizes.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id"))
     queued = with_offset(shuffled, "offset", ["key", "turn", "doc_id", "size"], "size")
+    sources = queued.groupBy("key").agg(F.sum("size").alias("source_size"), F.min("offset").alias("source_offset"))
+    sources = sources.join(schedule.groupBy(key).agg(F.max("weights").alias("weights")), "key", "left")
+    sources = _with_targets(materialize(_with_demand(sources), "demands"), budget_share, max_epochs)
+
     middle = F.col("offset") - F.col("source_offset") + F.col("size") / 2
     supplied = F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs)))
     wanted = F.filter(supplied, lambda words: (F.col("size") > 0) & (words <= F.col("target")))
@@ -67,10 +73,21 @@ def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each planned use of a document with all its columns, range-sorted by ``position``.
 
     ``epoch`` and ``position`` replace columns of those names. Rows are matched by ``doc_id``: repeated rows
-    give one row per planned use, and rows without an id give none.
+    give one row per planned use, that of `once_each`, and rows without an id give none.
+
+    The ranges are cut from the known word offsets, so they are even and the texts need not be sampled. If the uses
+    can be broadcast, each text moves just once, straight to its range.
     """
-    uses = plan.select("doc_id", F.posexplode("positions").alias("epoch", "position"))
-    return once_each(docs.drop("epoch", "position")).join(uses.hint("merge"), "doc_id").orderBy("position", "doc_id")
+    order = training_order(plan)
+    words = order.agg(F.sum("size")).first()[0] or 1
+    ranges = max(math.ceil(words / _WORDS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    use = F.struct("epoch", "position", F.floor(F.col("word_offset") / words * ranges).cast("int").alias("range"))
+    # Until the texts are in place, the column that is replaced anyway carries all that is known about a use.
+    uses = materialize(order.select("doc_id", use.alias("epoch")), "uses")
+    rows = once_each(docs.drop("epoch", "position")).join(lookup_side(uses), "doc_id")
+    ranged = rows.repartitionById(ranges, F.col("epoch.range"))
+    unpacked = ranged.withColumns({"epoch": F.col("epoch.epoch"), "position": F.col("epoch.position")})
+    return unpacked.sortWithinPartitions("position", "doc_id")
 
 
 def _with_demand(sources: DataFrame) -> DataFrame:
@@ -90,23 +107,18 @@ def _with_demand(sources: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """Add ``target`` and ``source_offset``. These windows are over one row per source.
+    """Add ``target`` to a stored table of sources.
 
-    Resharing the excess until no source is over its cap ends at one level of words per unit of weight.
-    With the sources in the order in which they reach their caps, it is the highest of the levels that
-    result from capping all sources before one and sharing out the rest.
+    All sources below their cap get one level of words per unit of weight. Each pass caps those that are full at
+    the level so far and shares out the rest, until it rises no more. That is Newton's method, so passes are few.
     """
     weight, cap = F.element_at("demand", -1), F.col("source_size") * max_epochs
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full_at = F.try_divide(cap, weight)
-    capped_first = Window.orderBy(full_at, "key").rowsBetween(Window.unboundedPreceding, -1)
-    capped_last = Window.orderBy(full_at.desc(), F.desc("key")).rowsBetween(Window.unboundedPreceding, 0)
-    by_key = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    spent = F.coalesce(F.sum(F.when(weight > 0, cap)).over(capped_first), F.lit(0))
-    level = F.try_divide(F.sum("source_size").over(everything) * budget_share - spent, F.sum(weight).over(capped_last))
-    target = F.when(weight > 0, F.least(cap, weight * F.max("level").over(everything))).otherwise(0.0)
-    source_offset = F.coalesce(F.sum("source_size").over(by_key), F.lit(0))
-    return sources.withColumn("level", level).withColumns({"target": target, "source_offset": source_offset})
+    level, raised = -1.0, 0.0
+    while raised is not None and raised > level:
+        level, is_full = raised, weight * raised > cap
+        left = F.sum(F.col("source_size") * budget_share - F.when(is_full, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
+    return sources.withColumn("target", F.least(cap, weight * level))
 
 
 def _time_of(share: Column) -> Column:

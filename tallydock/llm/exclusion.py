@@ -14,6 +14,12 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def once_each(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``. The ids are compared first; if none repeats, no text moves."""
-    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
-    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id"])
+    """One row per ``doc_id``: that whose ``text`` sorts first, null last, and then that whose JSON form does.
+
+    The ids are compared first; if none repeats, no text moves.
+    """
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return docs
+    rows = docs.select(F.struct("*").alias("row"))
+    first = F.min_by("row", F.struct(F.isnull("row.text"), "row.text", F.to_json("row"))).alias("first")
+    return rows.groupBy("row.doc_id").agg(first).select("first.*")

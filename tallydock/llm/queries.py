@@ -77,9 +77,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and after how many words it first comes up."""
     docs = read_table(spark, tables_dir, "documents")
     plan = plan_mix(docs, rotating_schedule(docs, SOURCE_WEIGHTS))
-    used = training_order(plan).groupBy("doc_id")
-    used = used.agg(F.sum("size").alias("taken"), F.min("word_offset").alias("first_word_offset"))
-    mix = plan.join(used, "doc_id", "left").fillna(0, "taken")
+    firsts = training_order(plan).groupBy("doc_id").agg(F.min("word_offset").alias("first_word_offset"))
+    mix = plan.join(firsts, "doc_id", "left").withColumn("taken", F.col("size") * F.size("positions"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "first_word_offset")
 
 
