@@ -4,8 +4,13 @@ A *window* is a stretch of tokens of a benchmark item. A document overlaps it if
 a row but for a few substitutions. A *seed* hashes the tokens under the 1s of a mask and ignores those
 under its 0s. The masks are such that wherever the substitutions fall, some seed in the window misses them
 all; so joining on seeds loses no overlap, and comparing the tokens around each hit admits no false one.
+
+Items made from one template share seeds, and comparing each hit with all of them would be quadratic. Such a
+*crowded* seed is extended instead: by every choice of tokens that may agree in a window around it. An extended
+seed that hits is an overlap, so all items that have it are one row.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -23,6 +28,11 @@ _UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
 _TOKEN = rf"[a-z0-9[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
 # The sieve has at most this many rows of 16 bytes, however large the benchmark is.
 _SIEVE_SLOTS = 2**20
+# A seed that has more contexts than this in the benchmark is crowded.
+_CROWD = 32
+# What is known about the items behind a window: each is the least over them. The last two are a hash of the
+# item's tokens and its complement, which show whether the items differ.
+_ITEM_FACTS = ("item_id", "item_tokens", "text_hash", "text_complement")
 
 
 def _cared_for(mask: str) -> list[int]:
@@ -31,21 +41,24 @@ def _cared_for(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """What counts as an overlap. An item shorter than ``window`` is one window, from ``min_tokens`` up.
+    """What counts as an overlap. An item shorter than ``window`` is one window; if no mask fits, it matches exactly.
 
-    Shorter items than that cannot be told from ordinary phrases, and never match.
+    All overlaps are reported. A document is *contaminated* by one of ``min_tokens`` or more, unless that is a stock
+    phrase, which fits different items equally well. Stock phrases count if the document has a whole item's worth of
+    them word for word, or ``stock_windows`` different ones, as when it quotes a passage that many items ask about.
     """
 
     window: int = 13
     max_substitutions: int = 3
-    min_tokens: int = 7
+    min_tokens: int = 5
+    stock_windows: int = 20
     # Five masks of six tokens each that together miss any three substitutions in 13 tokens.
     masks: tuple[str, ...] = ("1110111", "11011101", "1101000111", "1110001011", "11001001011")
 
     def __post_init__(self):
         if not 0 < self.min_tokens <= self.window <= 31 or not all(mask[0] == mask[-1] == "1" for mask in self.masks):
             raise ValueError("A window has from min_tokens to 31 tokens, and a mask starts and ends with 1")
-        if self.tolerance(self.window) < self.max_substitutions or self.tolerance(self.min_tokens) < 0:
+        if self.tolerance(self.window) < self.max_substitutions:
             raise ValueError("These masks would miss some overlaps")
 
     def tolerance(self, length: int) -> int:
@@ -57,9 +70,14 @@ class OverlapRule:
         ]
         for count in range(self.max_substitutions + 1):
             if not all(any(seed.isdisjoint(hit) for seed in placed) for hit in combinations(range(length), count)):
-                return count - 1
+                return max(count - 1, 0)
         return self.max_substitutions
 
+    def agreements(self, length: int) -> list[int]:
+        """Each set of places, as bits, at which two overlapping windows of this length can have equal tokens."""
+        missed = (hit for count in range(self.tolerance(length) + 1) for hit in combinations(range(length), count))
+        return [2**length - 1 - sum(2**place for place in hit) for hit in missed]
+
     @property
     def lead(self) -> int:
         """How far before a seed a window that holds it can start."""
@@ -73,62 +91,97 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     several items fit, the one with the fewest substitutions and then the lowest id is named. Tokens are
     runs of letters and digits, so case, spacing and punctuation do not matter. Null texts have no tokens.
     """
-    items = _in_context(_seeds(benchmark, "item_id", rule), rule).withColumn("length", _window_length(rule))
-    # Items made from one template share most of their seeds, which are kept once.
-    items = items.where(F.col("length") >= rule.min_tokens).groupBy("seed", "context", "length")
-    items = materialize(items.agg(F.min("item_id").alias("item_id")), "benchmark-seeds")
-
-    suspects = _in_context(_sifted(_seeds(docs, "doc_id", rule), items), rule)
-    suspects = suspects.select("doc_id", "place", "seed", F.col("context").alias("seen"))
-    windows = _verified(skew_join(suspects, items.hint("merge"), "seed"), rule)
-    best = F.min(F.struct("substitutions", "item_id")).alias("best")
-    return windows.groupBy("doc_id", "start", "length").agg(best).select("doc_id", "start", "length", "best.*")
+    return _overlaps(docs, benchmark, rule).select("doc_id", "start", "length", "substitutions", "item_id")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, ``n_overlaps``, and the ``item_id`` that it matches best.
+    """For each row: ``doc_id``, ``contaminated``, ``n_overlaps``, and about its best overlap, the longest and closest:
+    ``item_id``, its ``length``, and whether it ``is_stock``.
 
     Rows are told apart by ``doc_id``: repeated rows get the same answer, and a row without an id is never
     flagged. Other columns are ignored. An empty benchmark flags nothing.
     """
-    found = find_overlaps(docs, benchmark, rule).groupBy("doc_id")
-    found = found.agg(F.count("*").alias("count"), F.min(F.struct("substitutions", "item_id")).alias("best"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id",
-        F.col("count").isNotNull().alias("contaminated"),
-        F.coalesce("count", F.lit(0)).alias("n_overlaps"),
-        "best.item_id",
-    )
+    verdicts = _verdicts(_overlaps(docs, benchmark, rule), rule)
+    return docs.select("doc_id").join(verdicts, "doc_id", "left").fillna({"contaminated": False, "n_overlaps": 0})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, with all their columns, that `flag_contaminated` does not flag."""
-    return without(docs, find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    return without(docs, _verdicts(_overlaps(docs, benchmark, rule), rule).where("contaminated"))
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """`find_overlaps` with ``item_tokens``, ``is_stock``, and for a word-for-word overlap its hash, ``phrase``."""
+    texts = materialize(_distinct_items(benchmark, rule), "items")
+    lengths = sorted(row.length for row in texts.select("length").distinct().collect() if row.length)
+    masks = [*rule.masks, *("1" * length for length in lengths if length < min(map(len, rule.masks)))]
+    items = _in_context(_seeds(texts, masks), rule)
+    is_needed = (F.col("mask") < len(rule.masks)) | (F.lit(list(map(len, masks)))[F.col("mask")] == F.col("length"))
+    items = materialize(_merged(items.where(is_needed), "seed", "context", "length"), "benchmark-seeds")
+    crowded = materialize(items.groupBy("seed").count().where(F.col("count") > _CROWD).drop("count"), "crowded-seeds")
+
+    suspects = _in_context(_sifted(_seeds(_tokenised(docs, "doc_id"), masks), items), rule)
+    suspects = suspects.select("doc_id", "place", "seed", "context")
+    if crowded.isEmpty():
+        hits = _compared(suspects, items, rule)
+    else:
+        suspects = materialize(suspects, "suspects")
+        direct = _compared(suspects, items.join(crowded, "seed", "anti"), rule)
+        in_crowds = (skew_join(side, crowded, "seed") for side in (suspects, items))
+        hits = direct.unionByName(_extended(*in_crowds, lengths, rule))
+    of_closest = (F.min(F.struct("substitutions", fact))[fact].alias(fact) for fact in _ITEM_FACTS)
+    least = (F.min(name).alias(name) for name in ("substitutions", "phrase"))
+    overlaps = hits.groupBy("doc_id", "start", "length").agg(*least, *of_closest)
+    return overlaps.withColumn("is_stock", F.col("text_hash") != F.bitwise_not("text_complement"))
+
+
+def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    items, text_hash = _tokenised(benchmark, "item_id").groupBy("tokens"), F.xxhash64("tokens")
+    return items.agg(
+        F.least(F.size("tokens"), F.lit(rule.window)).alias("length"),
+        F.min("item_id").alias("item_id"),
+        F.size("tokens").alias("item_tokens"),
+        text_hash.alias("text_hash"),
+        F.bitwise_not(text_hash).alias("text_complement"),
+    )
+
+
+def _verdicts(overlaps: DataFrame, rule: OverlapRule) -> DataFrame:
+    counts = F.col("length") >= rule.min_tokens
+    is_telling, phrase = F.bool_or(counts & ~F.col("is_stock")), F.when(counts, F.col("phrase"))
+    whole_item = F.min(F.when(phrase.isNotNull(), F.col("item_tokens") - F.col("length") + 1))
+    is_quoted = F.count_distinct(phrase) >= F.least(whole_item, F.lit(rule.stock_windows))
+    rank = F.struct(-F.col("length"), "substitutions", "is_stock", "item_id")
+    verdicts = overlaps.groupBy("doc_id").agg(
+        (is_telling | is_quoted).alias("contaminated"),
+        F.count("*").alias("n_overlaps"),
+        F.min_by(F.struct("item_id", "length", "is_stock"), rank).alias("best"),
+    )
+    return verdicts.select("doc_id", "contaminated", "n_overlaps", "best.*")
+
+
+def _merged(items: DataFrame, *key: str) -> DataFrame:
+    return items.groupBy(*key).agg(*(F.min(fact).alias(fact) for fact in _ITEM_FACTS))
 
 
 def _token_at(offset: int) -> Column:
     return F.get("tokens", F.col("place") + offset)
 
 
-def _window_length(rule: OverlapRule) -> Column:
-    return F.least(F.size("tokens"), F.lit(rule.window))
+def _tokenised(texts: DataFrame, key: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)
+    return texts.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("tokens"))
 
 
-def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """One row per token and mask that fits there. Generated code refers to ``tokens`` without copying it."""
-    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)
-    tokens = F.transform(words, lambda word: F.xxhash64(word))
     seeds = [
         F.when(_token_at(len(mask) - 1).isNotNull(), F.xxhash64(F.lit(index), *map(_token_at, _cared_for(mask))))
-        for index, mask in enumerate(rule.masks)
+        for index, mask in enumerate(masks)
     ]
-    return (
-        texts.select(key, tokens.alias("tokens"))
-        # A plain posexplode would make Spark tokenise each text again, to filter out the empty ones first.
-        .select(key, "tokens", F.posexplode_outer("tokens").alias("place", "token"))
-        .select(key, "tokens", "place", F.explode(F.array(seeds)).alias("seed"))
-        .where(F.col("seed").isNotNull())
-    )
+    # A plain posexplode would make Spark tokenise each text again, to filter out the empty ones first.
+    places = texts.select("*", F.posexplode_outer("tokens").alias("place", "token")).drop("token")
+    return places.select("*", F.posexplode(F.array(seeds)).alias("mask", "seed")).where(F.col("seed").isNotNull())
 
 
 def _in_context(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -146,20 +199,64 @@ def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
     return seeds.withColumn("slot", slot).join(F.broadcast(sieve), "slot").where(bits.bitwiseAND(F.col("bits")) == bits)
 
 
-def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+def _compared(suspects: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The windows around each hit that lie inside both texts and differ in few enough tokens."""
-    same = [F.col("seen")[place] == F.col("context")[place] for place in range(rule.lead + rule.window)]
-    differing = sum(F.when(equal, 0).otherwise(_bit(F.lit(place))) for place, equal in enumerate(same))
+    hits = skew_join(suspects, items.withColumnRenamed("context", "wanted").hint("merge"), "seed")
+    same = [F.col("wanted")[place] == F.col("context")[place] for place in range(rule.lead + rule.window)]
+    agreeing = sum(F.when(equal, _bit(F.lit(place))).otherwise(0) for place, equal in enumerate(same))
     outside = sum(F.when(equal.isNull(), _bit(F.lit(place))).otherwise(0) for place, equal in enumerate(same))
-    window = _bit(F.col("shift") + F.col("length")) - _bit(F.col("shift"))
+
+    def in_window(bits: str) -> Column:
+        return F.call_function("shiftright", F.col(bits), F.col("shift")).bitwiseAND(_bit(F.col("length")) - 1)
+
     tolerance = F.lit([rule.tolerance(length) for length in range(rule.window + 1)])[F.col("length")]
     return (
-        hits.select("doc_id", "place", "length", "item_id", differing.alias("differing"), outside.alias("outside"))
-        .withColumn("shift", F.explode(F.lit(list(range(rule.lead + 1)))))
-        .withColumn("substitutions", F.bit_count(window.bitwiseAND(F.col("differing"))))
-        .where((window.bitwiseAND(F.col("outside")) == 0) & (F.col("substitutions") <= tolerance))
-        .withColumn("start", F.col("place") - rule.lead + F.col("shift"))
+        _around(hits.withColumns({"agreeing": agreeing, "outside": outside}), rule)
+        .withColumn("agreement", in_window("agreeing"))
+        .where((in_window("outside") == 0) & (_substitutions() <= tolerance))
+        .transform(_as_hits, _agreeing_tokens(rule))
+    )
+
+
+def _extended(suspects: DataFrame, items: DataFrame, lengths: Sequence[int], rule: OverlapRule) -> DataFrame:
+    """The same for crowded seeds. Each extended seed of a document's window meets one row of items at most."""
+
+    def extended_seeds(seeds: DataFrame, *kept: str) -> DataFrame:
+        windows = _around(seeds, rule).withColumn("context", F.slice("context", F.col("shift") + 1, F.col("length")))
+        windows = windows.where(~F.exists("context", F.isnull)).select(*kept, "length", "context").distinct()
+        ways = windows.select("*", F.lit(0).alias("shift"), F.explode(agreements).alias("agreement"))
+        return ways.select(*kept, "length", "agreement", _agreeing_tokens(rule).alias("seed"))
+
+    by_length = (f"WHEN {length} THEN array({str(rule.agreements(length))[1:-1]})" for length in lengths)
+    agreements = F.expr(f"CASE length {' '.join(by_length)} END")
+    wanted = _merged(extended_seeds(items.withColumn("place", F.lit(0)), *_ITEM_FACTS), "seed")
+    wanted = materialize(wanted, "extended-seeds")
+    found = extended_seeds(suspects.withColumn("length", F.explode(F.lit(list(lengths)))), "doc_id", "start")
+    return _as_hits(skew_join(_sifted(found, wanted), wanted.hint("merge"), "seed"), F.col("seed"))
+
+
+def _around(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """One row per window that could hold the seed: its ``shift`` in the context, and its ``start`` in the text."""
+    shifted = seeds.withColumn("shift", F.explode(F.lit(list(range(rule.lead + 1)))))
+    return shifted.withColumn("start", F.col("place") - rule.lead + F.col("shift"))
+
+
+def _agreeing_tokens(rule: OverlapRule) -> Column:
+    """A hash of a window's length, of the places of its ``agreement``, and of the tokens there."""
+    tokens = (
+        F.when(F.getbit("agreement", F.lit(place)) == 1, F.get("context", F.col("shift") + place))
+        for place in range(rule.window)
     )
+    return F.xxhash64("length", F.col("agreement").cast("bigint"), *tokens)
+
+
+def _substitutions() -> Column:
+    return F.col("length") - F.bit_count("agreement")
+
+
+def _as_hits(windows: DataFrame, tokens_hash: Column) -> DataFrame:
+    phrase = F.when(_substitutions() == 0, tokens_hash).alias("phrase")
+    return windows.select("doc_id", "start", "length", _substitutions().alias("substitutions"), phrase, *_ITEM_FACTS)
 
 
 def _bit(place: Column) -> Column:
