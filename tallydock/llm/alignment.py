@@ -1,6 +1,7 @@
 """Longest common subsequences in linear space (Hirschberg, 1975)."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -32,8 +33,18 @@ def _equal_start(own: np.ndarray, other: np.ndarray) -> int:
 
 
 def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``own`` and each beginning of ``other``."""
-    row = np.zeros(len(other) + 1, np.int32)
-    for item in own:
-        np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (other == item)), out=row[1:])
-    return row
+    """The length of the longest common subsequence of ``own`` and each beginning of ``other``.
+
+    A row of the table is one long number with a 0 wherever the length rises (Crochemore et al., 2001).
+    """
+
+    @lru_cache(1024)
+    def places_of(item: int) -> int:
+        return int.from_bytes(np.packbits(other == item, bitorder="little"), "little")
+
+    row = ones = (1 << len(other)) - 1
+    for item in own.tolist():
+        matched = row & places_of(item)
+        row = (row + matched | row ^ matched) & ones
+    rises = np.frombuffer((row ^ ones).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.unpackbits(rises, count=len(other), bitorder="little").cumsum(dtype=np.int64))

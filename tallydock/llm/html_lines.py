@@ -1,4 +1,4 @@
-"""A page as its visible lines of text, each with what the markup around it declares it to be."""
+"""A page as its visible lines of text, and the elements around them with what their markup declares."""
 
 import html
 import re
@@ -6,7 +6,9 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-UNDECLARED, MAIN, ARTICLE, FURNITURE = range(4)
+# What an element declares. The last four say ever more firmly that it is no part of an article: a name with a word
+# like "sidebar" among others, being a form, a name of only such words, and a tag like "nav" or being hidden.
+UNDECLARED, MAIN, ARTICLE, HINTED, FORM, NAMED, FURNITURE = range(7)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -25,7 +27,8 @@ _BLOCKS = frozenset(
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+_HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 # A start tag ends the open element of one of these names, if only inline elements lie in between.
 _ENDED_BY = {
     **dict.fromkeys(_BLOCKS - {"br"}, ("p",)),
@@ -39,6 +42,13 @@ _FURNITURE_WORDS = frozenset(
     consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
+# Those of them that hardly occur in the name of a section, whatever they are combined with.
+_FIRM_WORDS = frozenset("ad ads advert adverts advertisement comment comments replies sponsored".split())
+# Words that only say where or what kind of box something is, and so leave such a name its meaning.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container form icons inline item left links list main page
+    panel post posts right section signup site slot stories thread top unit widget wrap wrapper""".split()
+)
 _HEADER_NAMES = ("header", "site-header", "topbar")
 # A name that starts like "has-sidebar" or "tag-social" describes the element's surroundings or its subject.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
@@ -46,16 +56,37 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 
+class Element(NamedTuple):
+    """An element that is open around some text. Elements are told apart by identity.
+
+    ``marks`` leads to the nearest one further out that declares anything, and on from there. ``doubt`` is the
+    firmest kind of all from here outwards, and ``is_content`` says whether one of them is an article or the main part.
+    """
+
+    name: str
+    kind: int = UNDECLARED
+    marks: "Element | None" = None
+    doubt: int = UNDECLARED
+    is_content: bool = False
+
+    def declaring(self) -> Iterator["Element"]:
+        """This element and those around it, from the inside out, as far as they declare anything."""
+        element = self if self.kind else self.marks
+        while element:
+            yield element
+            element = element.marks
+
+
 class Line(NamedTuple):
-    """A block's text, what it is declared to be, and whether all of it is links or it is a top heading.
+    """A block's text, its innermost element, whether all of it is links, and its rank if it is a heading, else 0.
 
     ``joint`` is the number of elements that hold both this line and the one before it.
     """
 
     text: str
-    zone: int
+    element: Element
     is_link: bool
-    is_title: bool
+    heading: int
     joint: int
 
 
@@ -76,43 +107,47 @@ def read_lines(page: str) -> list[Line]:
 
 
 class _Reader:
-    """The lines so far, the parts of the current one, and the open elements with their zones."""
+    """The lines so far, the parts of the current one, and the open elements."""
 
     def __init__(self):
         self.lines, self._parts = [], []
-        self._stack, self._open_names, self._joint = [("", UNDECLARED)], Counter(), 0
+        self._stack, self._open_names, self._joint = [Element("")], Counter(), 0
 
     def add_text(self, text: str) -> None:
-        inside = (self._open_names[name] > 0 for name in ("a", "h1"))
-        self._parts.append(Line(_unescape(text), self._stack[-1][1], *inside, self._joint))
+        self._parts.append(Line(_unescape(text), self._stack[-1], self._open_names["a"] > 0, 0, self._joint))
 
     def end_line(self) -> None:
         parts, self._parts = self._parts, []
+        if not (worded := [part for part in parts if part.text.strip()]):
+            return
         # A share button or an advert inside a paragraph is cut out of it.
-        if any(part.zone != FURNITURE and part.text.strip() for part in parts):
-            parts = [part for part in parts if part.zone != FURNITURE]
-        if worded := [part for part in parts if part.text.strip()]:
-            is_link = any(part.is_link for part in worded) and all(part.is_link or _is_filler(part) for part in worded)
-            text = " ".join("".join(part.text for part in parts).split())
-            self.lines.append(worded[0]._replace(text=text, is_link=is_link))
-            self._joint = len(self._stack)
+        tolerated = max(min(part.element.doubt for part in worded), HINTED)
+        parts, worded = ([part for part in some if part.element.doubt <= tolerated] for some in (parts, worded))
+        is_link = any(part.is_link for part in worded) and all(part.is_link or _is_filler(part) for part in worded)
+        text = " ".join("".join(part.text for part in parts).split())
+        heading = _HEADINGS.get(self._innermost_block(), 0)
+        self.lines.append(Line(text, worded[0].element, is_link, heading, worded[0].joint))
+        self._joint = len(self._stack)
 
     def open(self, name: str, attributes: str) -> None:
         while name in _ENDED_BY and (inner := self._innermost_block()) in _ENDED_BY[name]:
             self.close(inner)
         if name not in _VOID and (name in _BLOCKS or not _SELF_CLOSING.search(attributes[-2:])):
-            self._stack.append((name, _zone(name, attributes, self._stack[-1][1])))
+            outer = self._stack[-1]
+            kind = _kind(name, attributes, outer.is_content)
+            marks, is_content = outer if outer.kind else outer.marks, outer.is_content or kind in (MAIN, ARTICLE)
+            self._stack.append(Element(name, kind, marks, max(kind, outer.doubt), is_content))
             self._open_names[name] += 1
 
     def close(self, name: str) -> None:
         """Close the innermost element of the name, if one is open, and all that are open inside it."""
         remaining = self._open_names[name] - 1
         while self._open_names[name] > remaining >= 0:
-            self._open_names[self._stack.pop()[0]] -= 1
+            self._open_names[self._stack.pop().name] -= 1
         self._joint = min(self._joint, len(self._stack))
 
     def _innermost_block(self) -> str:
-        return next((name for name, _ in reversed(self._stack[-16:]) if name in _BLOCKS), "")
+        return next((element.name for element in reversed(self._stack[-16:]) if element.name in _BLOCKS), "")
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -137,21 +172,22 @@ def _is_filler(part: Line) -> bool:
     return not any(character.isalnum() for character in part.text)
 
 
-def _zone(name: str, attributes: str, outer: int) -> int:
-    if outer == FURNITURE or name in _FURNITURE_TAGS:
+def _kind(name: str, attributes: str, in_content: bool) -> int:
+    if name in _FURNITURE_TAGS:
         return FURNITURE
-    if name in ("html", "body"):
-        return outer
+    if name in ("html", "body") or not attributes and name not in ("article", "form", "header", "main"):
+        return UNDECLARED
     values = {found[0]: "".join(found[1:]) for found in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return FURNITURE
+    kind = FORM if name == "form" else UNDECLARED
     for label in " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))]).split():
-        words = re.findall("[a-z0-9]+", label)
-        if _DESCRIPTIVE_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
-            return FURNITURE
+        words = {word for word in re.findall("[a-z0-9]+", label) if not word.isdigit()} - _LAYOUT_WORDS
         # Inside an article, a header holds the title.
-        if label in _HEADER_NAMES and outer == UNDECLARED:
-            return FURNITURE
+        if words and words <= _FURNITURE_WORDS or label in _HEADER_NAMES and not in_content:
+            return NAMED
+        if _DESCRIPTIVE_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
+            kind = max(kind, HINTED if _FIRM_WORDS.isdisjoint(words) else NAMED)
     if name == "article" or values.get("itemprop") == "articlebody":
         return ARTICLE
-    return max(outer, MAIN) if "main" in (name, values.get("role")) else outer
+    return MAIN if "main" in (name, values.get("role")) else kind

@@ -5,13 +5,12 @@ a page's lines are aligned with those of the pages nearest to it, and the lines
 Where a host mixes templates under one path, their closing lines tell them apart, and each is sorted on its own.
 
 A comparison cannot see everything: comments and adverts differ from page to page, two articles may quote one
-paragraph, and a page may be alone on its host. Where the markup declares such things, it corrects the result.
+paragraph, and a page may be alone on its host. `article_lines` settles those from the structure around the slots.
 """
 
 import zlib
 from collections import Counter
-from collections.abc import Collection, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
 import pyarrow as pa
 import zstandard
@@ -19,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.llm.alignment import common_places
-from tallydock.llm.html_lines import ARTICLE, FURNITURE, MAIN, Line, read_lines
+from tallydock.llm.article_lines import main_lines
+from tallydock.llm.html_lines import read_lines
 from tallydock.llm.ordering import with_offset
 from tallydock.llm.urls import host_of, path_of
 from tallydock.llm.words import text_or_empty
@@ -30,10 +30,6 @@ from tallydock.runtime.scratch import materialize
 _REACH = 2
 # Neighbours are found in stretches of this many pages, so a large host is shared out like many small ones.
 _STRETCH = 64
-# A neighbour that has this share of a page's characters is taken for another version of the same page.
-_SAME_PAGE = 0.9
-# An element with less than this share of what remains of a page is a teaser or a heading, not its article.
-_LEAST_ARTICLE = 0.3
 
 
 def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame:
@@ -42,7 +38,7 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
     ``text`` has one line per block of the article. It is empty if nothing is left or ``html`` is null.
     Copies of a page on one host count as one page and get the same text. A page without a host in its
     ``url`` has no neighbours. Repeated rows stay, and other columns are ignored. Without ``use_markup``,
-    the result is that of differencing alone.
+    the result is that of differencing alone. Pages of any length are read whole; an empty table gives no rows.
     """
     page, host, path = F.make_valid_utf8(text_or_empty("html")), host_of(F.col("url")), path_of(F.col("url"))
     identity = F.unhex(F.md5(F.concat_ws("/", host, page))).alias("identity")
@@ -62,63 +58,19 @@ def extract_main_text(pages: DataFrame, *, use_markup: bool = True) -> DataFrame
     return joined.select("page_id", "url", article).select("page_id", "url", "article.*")
 
 
-def template_lines(hashes: Sequence[int], sizes: Sequence[int], neighbours: Sequence[Sequence[int]]) -> list[int]:
-    """The places of the lines that a page shares with two of its neighbours, or with its only one."""
-    alignments = [common_places(hashes, neighbour) for neighbour in neighbours]
-    partial = [places for places in alignments if len(places) < len(hashes)]
-    unlike = [places for places in partial if sum(sizes[place] for place in places) < _SAME_PAGE * sum(sizes)]
-    # If all neighbours share nearly everything, this is a short article in a large template.
-    partners = unlike or partial
-    votes = Counter(place for places in partners for place in places)
-    return sorted(place for place, count in votes.items() if count >= min(2, len(partners)))
-
-
-def main_lines(lines: Sequence[Line], shared: Collection[int], use_markup: bool) -> tuple[list[Line], int]:
-    """The lines that remain of a page, and how many went because they are shared."""
-    if use_markup:
-        shared = {place for place in shared if lines[place].zone != ARTICLE or lines[place].is_link}
-    own = {place: line for place, line in enumerate(lines) if place not in shared}
-    if use_markup:
-        plain = {place: line for place, line in own.items() if line.zone == ARTICLE or not _is_furniture(line)}
-        # Some sites wrap everything in a form, say. A title that the neighbours lack shows that there is an article.
-        is_wrapped = shared and not plain and any(line.is_title for line in own.values())
-        own = own if is_wrapped else plain
-        for zone in (MAIN, ARTICLE):
-            declared = {place: line for place, line in own.items() if line.zone >= zone}
-            own = declared if _size(declared) >= _LEAST_ARTICLE * _size(own) else own
-        if not any(line.zone == ARTICLE for line in own.values()):
-            own = _around_title(lines, own, shared)
-    return list(own.values()), len(shared)
-
-
-def _is_furniture(line: Line) -> bool:
-    return line.zone == FURNITURE or line.is_link and not line.is_title
+def template_lines(
+    hashes: Sequence[int], sizes: Sequence[int], neighbours: Sequence[Sequence[int]]
+) -> tuple[list[int], list[int]]:
+    """The places of the lines that a page shares with two neighbours or its only one, and with all of two or more.
 
-
-def _size(lines: dict[int, Line]) -> int:
-    return sum(len(line.text) for line in lines.values())
-
-
-def _around_title(lines: Sequence[Line], own: dict[int, Line], shared: Collection[int]) -> dict[int, Line]:
-    """Keep the smallest element with the title and a good part of the text, and on to the template's next lines.
-
-    What lies beyond those fills other slots of the template, such as that for comments.
+    A neighbour that has the page's longest line too is taken for another version of it, unless all have that line.
     """
-    title = next((place for place, line in own.items() if line.is_title), None)
-    if title is None:
-        return own
-    before = [0, *accumulate(len(line.text) * (place in own and place != title) for place, line in enumerate(lines))]
-    start, stop = title, title + 1
-    for depth in sorted({line.joint for line in lines}, reverse=True):
-        while start > 0 and lines[start].joint >= depth:
-            start -= 1
-        while stop < len(lines) and lines[stop].joint >= depth:
-            stop += 1
-        if before[stop] - before[start] >= _LEAST_ARTICLE * before[-1]:
-            break
-    start = max((place for place in shared if place < start), default=0)
-    stop = min((place for place in shared if place >= stop), default=len(lines))
-    return {place: line for place, line in own.items() if start <= place < stop}
+    alignments = [common_places(hashes, neighbour) for neighbour in neighbours]
+    partial = [places for places in alignments if len(places) < len(hashes)]
+    partners = [places for places in partial if sizes.index(max(sizes)) not in places] or partial
+    votes = sorted(Counter(place for places in partners for place in places).items())
+    shared = [place for place, count in votes if count >= min(2, len(partners))]
+    return shared, [place for place, count in votes if count >= max(2, len(partners))]
 
 
 def _with_family(outlines: DataFrame) -> DataFrame:
@@ -162,10 +114,11 @@ def _outline(page: Column) -> Column:
 
 
 def _template(outline: str, neighbours: str) -> Column:
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<shared: array<int>, constant: array<int>>")
     def template(outlines: pa.Array, others: pa.Array) -> pa.Array:
         pages = zip(outlines.to_pylist(), others.to_pylist())
-        return pa.array([template_lines(**own, neighbours=near) for own, near in pages], pa.list_(pa.int32()))
+        fields = dict.fromkeys(["shared", "constant"], pa.list_(pa.int32()))
+        return pa.array([template_lines(**own, neighbours=near) for own, near in pages], pa.struct(fields))
 
     return template(outline, neighbours)
 
@@ -180,8 +133,9 @@ def _pack(page: Column) -> Column:
 
 
 def _article(packed: str, shared: str, use_markup: bool) -> Column:
-    def of_page(page: bytes, places: list[int] | None) -> tuple[str, int]:
-        lines, deleted = main_lines(read_lines(zstandard.decompress(page).decode()), set(places or ()), use_markup)
+    def of_page(page: bytes, places: dict[str, list[int]] | None) -> tuple[str, int]:
+        shared, constant = map(set, places.values()) if places else ((), ())
+        lines, deleted = main_lines(read_lines(zstandard.decompress(page).decode()), shared, use_markup, constant)
         return "\n".join(line.text for line in lines), deleted
 
     @F.arrow_udf("struct<text: string, shared_lines: int>")

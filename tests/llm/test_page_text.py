@@ -1,5 +1,7 @@
 import html
+import random
 import re
+import time
 from functools import cache
 
 import pytest
@@ -7,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallydock.llm.alignment import common_places
+from tallydock.llm.article_lines import main_lines
 from tallydock.llm.html_lines import read_lines
-from tallydock.llm.page_text import extract_main_text, main_lines
+from tallydock.llm.page_text import extract_main_text
 from tallydock.llm.queries import page_texts
 from tests.llm.support import prose, sample_rows, table, with_clashes
 from tests.support.compare import assert_rows
@@ -123,3 +126,35 @@ def test_copies_versions_and_odd_rows(spark):
         [*expected, (20, "No host"), (21, ""), (22, "Alone"), expected[0]],
     )
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+# Each has its title at {0}, its paragraphs at {1} and {2}, and other text that varies at {3}.
+TEMPLATES = {
+    "advert in the middle": "<div><h1>{0}</h1><p>{1}</div><div>Advertisement</div><div><p>{2}</div>",
+    "long comments": "<article><h1>{0}</h1><p>{1}<p>{2}</article><div>" + 20 * "<p>{3} {3} {3} {3}" + "</div>",
+    "named sections": '<article><h1>{0}</h1><section id="related-work"><p>{1}</section>'
+    '<section id="social-impact"><p>{2}</section><div class="user-comments"><p>{3}</div></article>',
+    "named wrapper": '<div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}</article><p>{3}</div>',
+    "form": "<form><div><h1>{0}</h1><p>{1}<p>{2}</div></form><div>Rendered in {3} ms</div>",
+    "notice in the article": "<article><h1>{0}</h1><p>{1}<p>Sign up for our daily letter<p>{2}</article>",
+    "unmarked comments": "<h1>{0}</h1><p>{1}<p>{2}<h3>Reader comments</h3><p>{3} {3} {3} {3}",
+}
+
+
+def test_templates_whose_markup_misleads_or_says_nothing(spark):
+    rows, expected = [], []
+    for host, template in enumerate(TEMPLATES.values()):
+        for page_id in range(4 * host, 4 * host + 4):
+            parts = [prose(words, 10 * page_id + place) for place, words in enumerate((3, 40, 12, 2))]
+            markup = f"<div>Front page</div>{template.format(*parts)}<div>All rights reserved</div>"
+            rows.append((page_id, f"http://h{host}.example/{page_id}", markup))
+            expected.append((page_id, "\n".join(parts[:3])))
+    assert_rows(extract_main_text(table(spark, rows, PAGES)).select("page_id", "text"), expected)
+    unaided = ["\n".join(alone(markup)) for _, _, markup in rows]
+    assert sum(text != wanted for text, (_, wanted) in zip(unaided, expected)) >= 12
+
+
+def test_long_tables_of_few_different_lines_are_aligned_in_seconds():
+    own, other = (random.Random(seed).choices(range(10), k=40_000) for seed in (1, 2))
+    started = time.process_time()
+    assert len(common_places(own, other)) > 18_000 and time.process_time() - started < 8
