@@ -1,7 +1,8 @@
 """From raw documents to a training mix: identify languages, deduplicate, decontaminate, redact, and mix.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
-All but the last return the columns that they were given. To run them all:
+All but the last return the columns that they were given. Each reads texts of any length whole, carries further
+columns along, and gives no rows for an empty table. To run them all:
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output> [--work <folder>]
 """
@@ -26,28 +27,44 @@ from tallydock.sinks.store import Store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts without a letter or a language of probability 0.5."""
+    """Learn the languages from ``lang``, and drop texts without a letter or a language of probability 0.5.
+
+    So null and empty texts go, while a null ``lang`` only teaches nothing. Repeated rows share their verdict.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose SimHash fingerprints of 4-word shingles are linked within 4 bits."""
+    """Keep the lowest id of each group whose SimHash fingerprints of 4-word shingles are linked within 4 bits.
+
+    Null and empty texts are one group. Of the rows of one id, that whose text sorts first stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay, and so do rows without an id. The rows of one id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a marker and ``n_chars``, if it has one, counted anew."""
+    """Keep every document, with its secrets replaced by a marker and ``n_chars``, if it has one, counted anew.
+
+    A null text stays null, and repeated rows stay.
+    """
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it, with ``epoch`` and ``position``."""
+    """The documents in training order, each as often as the mix takes it, with ``epoch`` and ``position``.
+
+    Those two replace columns of their names. Null is a source like others. Texts without a word and rows without
+    an id are not taken, and the rows of one id all give their uses to that whose text sorts first.
+    """
     return arrange(docs, plan_mix(docs, rotating_schedule(docs, SOURCE_WEIGHTS)))
 
 
@@ -66,8 +83,12 @@ def run(spark: SparkSession, sf_dir: str, *, work_root: str | None = None) -> Da
     With a ``work_root``, the results are kept there instead, and a run that stopped goes on from its first
     unfinished stage. Finished stages do not notice a change of the tables, so give new input a new root.
     """
+    return _applied(STAGES, spark, sf_dir, work_root)
+
+
+def _applied(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str, work_root: str | None) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         compute = partial(stage, spark, docs, sf_dir)
         docs = _kept(Store(spark, work_root), name, compute) if work_root else materialize(compute(), name)
     return docs
@@ -91,8 +112,8 @@ def main() -> None:
     options = parser.parse_args()
     spark = build_session()
     with discarding_scratch(spark):
-        mix = run(spark, options.tables, work_root=options.work)
-        mix.orderBy("position", "doc_id").write.parquet(options.output)
+        cleaned = _applied(STAGES[:-1], spark, options.tables, options.work)
+        mix_sources(spark, cleaned, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":
