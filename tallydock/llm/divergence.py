@@ -27,9 +27,9 @@ from tallydock.operators.joins import skew_join
 from tallydock.runtime.scratch import materialize
 
 _GROUP = ["lang", "source"]
-_TALLIES = "lang string, term string, documents bigint, lang_count bigint, sources array<string>, counts array<bigint>"
+_TALLIES = "lang string, term string, sources array<string>, documents array<int>, counts array<int>"
 _WHOLE = 10**9
-_PIECE_BYTES = 12 * 2**20
+_PIECE_BYTES = 8 * 2**20
 # What each byte becomes before a text is split at spaces.
 _TERM_BYTES = np.array(
     [ord(chr(byte).lower() if chr(byte) in string.ascii_letters else " ") for byte in range(128)] + [*range(128, 256)],
@@ -102,24 +102,23 @@ def profile_sources(docs: DataFrame, *, min_documents: int = 30, smoothing: int
     if smoothing < 1:
         raise ValueError("Without smoothing, a group that has no terms has no shares")
     given = docs.select(*(text_or_empty(name).alias(name) for name in (*_GROUP, "text")))
-    tallies = materialize(given.mapInArrow(_tally, _TALLIES), "term-tallies")
-    terms = tallies.groupBy("lang", "term").agg(*(F.sum(name).alias(name) for name in ("documents", "lang_count")))
-    kept = materialize(terms.where(F.col("documents") >= min_documents).drop("documents"), "kept-terms")
-
-    placed = with_offset(kept.withColumn("rarity", -F.col("lang_count")), "place", ["lang", "rarity", "term"])
+    # This one shuffle brings together all that is known of a term: a short row from each piece that has it.
+    tallies = given.mapInArrow(_tally, _TALLIES).repartition("lang", "term")
+    uses = F.inline(F.arrays_zip("sources", "documents", "counts")).alias("source", "documents", "count")
+    by_source = tallies.select("lang", "term", uses).groupBy("lang", "term", "source")
+    by_source = by_source.agg(*(F.sum(name).alias(name) for name in ("documents", "count")))
+    of_term = Window.partitionBy("lang", "term")
+    in_lang = {"documents": F.sum("documents").over(of_term), "lang_count": F.sum("count").over(of_term)}
+    kept = materialize(by_source.withColumns(in_lang).where(F.col("documents") >= min_documents), "kept-terms")
+
+    vocabulary = materialize(kept.select("lang", (-F.col("lang_count")).alias("rarity"), "term").distinct(), "terms")
+    placed = with_offset(vocabulary, "place", vocabulary.columns)
     langs = placed.groupBy("lang").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total")
+        F.min("place").alias("first_place"), F.count("*").alias("terms"), (-F.sum("rarity")).alias("lang_total")
     )
     term_id = (F.col("place") - F.col("first_place")).alias("term_id")
-    vocabulary = skew_join(placed, langs, "lang").select("lang", "term", term_id, "lang_count")
-    counts = (
-        tallies.drop("documents", "lang_count")
-        .join(vocabulary, ["lang", "term"])
-        .select(*vocabulary.columns, F.inline(F.arrays_zip("sources", "counts")).alias("source", "count"))
-        .groupBy(*_GROUP, "term", "term_id", "lang_count")
-        .agg(F.sum("count").alias("count"))
-    )
-    counts = materialize(counts, "term-counts")
+    ids = skew_join(placed, langs, "lang").select("lang", "term", term_id)
+    counts = materialize(kept.drop("documents").join(ids, ["lang", "term"]), "term-counts")
     return SourceProfiles(counts, materialize(_groups(given, counts, langs), "source-groups"), smoothing)
 
 
@@ -137,7 +136,7 @@ def _ranked(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For bounded pieces of each language's texts: one row per term, with its count in each source."""
+    """For bounded pieces of each language's texts: one row per term, with its documents and count in each source."""
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             own = batch.filter(pc.equal(batch["lang"], lang))
@@ -153,16 +152,15 @@ def _tally_texts(lang: pa.Scalar, sources: pa.Array, texts: pa.Array) -> pa.Reco
     uses, counts = np.unique(term_nos << 32 | np.repeat(np.argsort(by_source), lengths), return_counts=True)
     used_terms, users = uses >> 32, sources.indices.to_numpy()[by_source][uses & (2**32 - 1)]
     new_term = np.diff(used_terms, prepend=-1) != 0
-    term_starts, source_starts = np.flatnonzero(new_term), np.flatnonzero(new_term | (np.diff(users, prepend=-1) != 0))
+    source_starts = np.flatnonzero(new_term | (np.diff(users, prepend=-1) != 0))
     offsets = np.append(np.flatnonzero(new_term[source_starts]), len(source_starts)).astype(np.int32)
     return pa.record_batch(
         {
             "lang": pa.repeat(lang, len(terms)),
             "term": terms,
-            "documents": np.diff(term_starts, append=len(uses)),
-            "lang_count": np.add.reduceat(counts, term_starts),
             "sources": pa.ListArray.from_arrays(offsets, sources.dictionary.take(users[source_starts])),
-            "counts": pa.ListArray.from_arrays(offsets, np.add.reduceat(counts, source_starts)),
+            "documents": pa.ListArray.from_arrays(offsets, np.diff(source_starts, append=len(uses)).astype(np.int32)),
+            "counts": pa.ListArray.from_arrays(offsets, np.add.reduceat(counts, source_starts).astype(np.int32)),
         }
     )
 
