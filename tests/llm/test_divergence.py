@@ -8,7 +8,7 @@ import pytest
 from tallydock.llm.count_trees import CountForest
 from tallydock.llm.divergence import SourceProfiles, profile_sources
 from tallydock.llm.queries import source_divergence
-from tests.llm.support import DOCUMENTS, prose, sample_rows, table, with_clashes
+from tests.llm.support import DOCUMENTS, prose, sample_rows, sql_rows, table, with_clashes
 
 
 def plain_audit(docs: list[tuple], min_documents: int, top: int = 50) -> tuple[list[tuple], list[tuple]]:
@@ -73,7 +73,7 @@ def test_the_sample_corpus(spark, sample_dir):
     result = source_divergence(spark, sample_dir)
     assert [kind for _, kind in result.dtypes] == ["string"] * 4 + ["bigint", "int"]
     parts = [(*row[:2], part, *row[2:]) for part, rows in (("pair", pairs), ("term", typical)) for row in rows]
-    assert pairs and typical and rows_of(result) == sorted(parts)
+    assert pairs and typical and rows_of(result) == sorted(parts) == sorted(sql_rows(sample_dir, "source_divergence"))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
