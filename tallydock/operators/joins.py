@@ -1,6 +1,7 @@
 """Joins for hot keys, and for tables of payloads that should not be moved."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallydock.runtime.sizing import fits_broadcast, lookup_side
 
 # 16 MiB, which every task of the scan receives.
 _MAX_BITMAP_WORDS = 2**21
+_BLOCK_BITS = 16
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,9 +40,9 @@ def fetch(payloads: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def only_wanted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is in a stored list. The others are dropped in the scan, by a broadcast or a bitmap."""
+    """The rows whose key is in a stored list. The others are dropped in the scan, by a broadcast or Bloom filter."""
     keys = wanted.select(*key)
-    candidates = rows if fits_broadcast(keys) else rows.where(_in_bitmap(F.xxhash64(*key), keys))
+    candidates = rows if fits_broadcast(keys) else rows.where(_in_bloom_filter(F.xxhash64(*key), keys))
     return candidates.join(lookup_side(keys), list(key), "semi").select(rows.columns)
 
 
@@ -50,10 +52,23 @@ def recent_rows(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame
 
 
 def except_handled(payloads: DataFrame, handled: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id is not in ``handled``. The ids are compared first, without the payloads."""
+    """The rows whose id is not in ``handled``. The ids are compared first, without the payloads.
+
+    All above the highest handled id are new. Below it, both sides are summed up in blocks of consecutive ids, and
+    only the ids of blocks that differ are shuffled.
+    """
     if handled.isEmpty():
         return payloads
-    pending = materialize(payloads.select(id_column).join(handled, id_column, "anti"), "pending")
+    highest = handled.agg(F.max(id_column)).first()[0]
+    block = F.shiftright(id_column, _BLOCK_BITS).alias("block")
+    is_new = F.col(id_column) > highest
+    present = payloads.where(~is_new).select(id_column, block, F.lit(1).alias("sign"))
+    done = handled.select(id_column, block, F.lit(-1).alias("sign"))
+    differs = (F.sum("sign") != 0) | (F.bit_xor(F.xxhash64(id_column)) != 0)
+    blocks = materialize(present.union(done).groupBy("block").agg(differs.alias("differs")).where("differs"), "blocks")
+    present, done = (only_wanted(side, blocks, ["block"]).select(id_column) for side in (present, done))
+    pending = payloads.where(is_new).select(id_column).union(present.join(done, id_column, "anti"))
+    pending = materialize(pending, "pending")
     return payloads.limit(0) if pending.isEmpty() else fetch(payloads, pending, [id_column])
 
 
@@ -65,8 +80,23 @@ def _in_bitmap(id_column: Column, wanted: DataFrame) -> Column:
     """True for all wanted ids, and for few others: those that are a whole length of the bitmap away from one."""
     words = min(wanted.count() + 1, _MAX_BITMAP_WORDS)
     word, bit = F.pmod(F.shiftright(id_column, 6), F.lit(words)), F.pmod(id_column, F.lit(64)).cast("int")
-    ones = wanted.select(word.alias("id"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
+    return F.getbit(_word_of_all(wanted, words, word, _one_at(bit)), bit) == 1
+
+
+def _in_bloom_filter(key_hash: Column, wanted: DataFrame) -> Column:
+    """True for all wanted keys and, until the filter has its greatest size, for a few in a million others."""
+    words = min(4 * wanted.count() + 1, _MAX_BITMAP_WORDS)
+    places = (F.shiftrightunsigned(key_hash, shift).bitwiseAND(63) for shift in range(28, 64, 6))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), map(_one_at, places))
+    return _word_of_all(wanted, words, F.pmod(key_hash, F.lit(words)), bits).bitwiseAND(bits) == bits
+
+
+def _word_of_all(wanted: DataFrame, words: int, word: Column, bits: Column) -> Column:
+    """A row's ``word`` in an array of so many, in which each wanted row has set its ``bits``."""
     zeros = wanted.sparkSession.range(words).withColumn("bits", F.lit(0))
-    filled = ones.union(zeros).groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    bitmap = filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
-    return F.getbit(F.get(bitmap, word.cast("int")), bit) == 1
+    filled = zeros.union(wanted.select(word, bits)).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    return F.get(filled.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar(), word.cast("int"))
+
+
+def _one_at(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

@@ -1,5 +1,7 @@
 """Keeping an output root quick to read after many runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.plans.intake import folders, ledgers, mail, progress
@@ -7,10 +9,13 @@ from tallydock.plans.retail.monthly_facts import MONTHLY_FACTS, MonthlyFacts
 from tallydock.plans.retail.warehouse import RetailWarehouse
 from tallydock.plans.video.warehouse import VideoWarehouse
 from tallydock.runtime.scratch import releasing_scratch
+from tallydock.runtime.sizing import stored_bytes
 from tallydock.sinks.store import Store
 from tallydock.sources.tables import Tables
 
 _KEYED_LOGS = folders.WINNERS, mail.WINNERS, ledgers.LEDGER, ledgers.BOOKMARKS, ledgers.FILES_READ, progress.CHECKSUMS
+# A table that only grows, and by this much a run, gains nothing from being rewritten.
+_LARGE_VERSION_BYTES = 128 * 2**20
 
 
 @releasing_scratch
@@ -21,18 +26,16 @@ def compact_output(spark: SparkSession, tables_dir: str, *, output_root: str | N
     Returns each table that was rewritten, with the number of versions that it had.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
-    warehouses = {
-        "retail_facts": RetailWarehouse(tables, store),
-        "video_facts": VideoWarehouse(tables, store),
-        MONTHLY_FACTS: MonthlyFacts(store),
+    own_ways = {
+        "retail_facts": RetailWarehouse(tables, store).compact,
+        "video_facts": VideoWarehouse(tables, store).compact,
+        MONTHLY_FACTS: MonthlyFacts(store).compact,
+        **{log.name: partial(log.compact, store) for log in _KEYED_LOGS},
     }
-    logs = {log.name: log for log in _KEYED_LOGS}
-    due = [(name, versions) for name in store.tables() if (versions := len(store.folders(name))) > 1]
-    for name, _ in due:
-        if name in warehouses:
-            warehouses[name].compact()
-        elif name in logs:
-            logs[name].compact(store)
-        else:
-            store.compact(name)
-    return spark.createDataFrame(due, "table string, versions int")
+    rewritten = []
+    for name in store.tables():
+        versions = len(store.folders(name))
+        if versions > 1 and (name in own_ways or stored_bytes(store.read(name)) < versions * _LARGE_VERSION_BYTES):
+            own_ways.get(name, partial(store.compact, name))()
+            rewritten.append((name, versions))
+    return spark.createDataFrame(rewritten, "table string, versions int")

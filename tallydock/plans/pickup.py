@@ -1,6 +1,6 @@
 """Picking up a loader's files from real folders, and archiving them so that none is taken twice.
 
-The folders are only read. What has been taken is known from the table ``taken_files``, which is published
+The folders are only read. What has been taken is known from the table ``archived_files``, which is published
 together with the load. So after a stop, all files of the run are simply taken again.
 """
 
@@ -19,16 +19,16 @@ from tallydock.sinks.files import file_path, write_files
 from tallydock.sinks.store import Commit, Store
 from tallydock.sources.folders import changed_since, is_sound, list_folders, problems_in, read_listed
 
-_TAKEN = "taken_files"
-_TAKEN_SCHEMA = """
+_ARCHIVED = "archived_files"
+_ARCHIVED_SCHEMA = """
     file_id bigint, batch_id bigint, folder string, owner string, file_name string, size_bytes bigint,
     modified_at timestamp, sha256 string, fault string, status string, archive_folder string, archive_name string,
     stored_path string"""
 
 
-def taken_files(store: Store) -> DataFrame:
+def archived_files(store: Store) -> DataFrame:
     """Each version of a file that a run has taken, with its verdict and its ``stored_path`` below ``archive/``."""
-    return store.read(_TAKEN, _TAKEN_SCHEMA)
+    return store.read(_ARCHIVED, _ARCHIVED_SCHEMA)
 
 
 class Pickup:
@@ -41,9 +41,9 @@ class Pickup:
     def __init__(self, store: Store, drive_root: str, folders: DataFrame, name_pattern: str, order: Sequence[str]):
         self._store = store
         listing = materialize(list_folders(folders, drive_root), "listing")
-        arrived = changed_since(listing.where(F.col("file_name").rlike(name_pattern)), taken_files(store))
+        arrived = changed_since(listing.where(F.col("file_name").rlike(name_pattern)), archived_files(store))
         arrived = materialize(skew_join(arrived, folders, "folder"), "arrivals")
-        numbered = with_ordered_ids(arrived, "file_id", [*order, "file_name"], above=[taken_files(store)])
+        numbered = with_ordered_ids(arrived, "file_id", [*order, "file_name"], above=[archived_files(store)])
         batches = numbered.groupBy("folder").agg(F.min("file_id").alias("batch_id"))
         due = materialize(skew_join(numbered, batches, "folder"), "due-files")
         read = materialize(read_listed(due, drive_root, new_scratch_folder(store.spark, "large-files")), "picked-up")
@@ -63,12 +63,12 @@ class Pickup:
     def archive(
         self, out: Commit, verdicts: DataFrame, loaded_folder: str, loaded_name: Column, run_time: datetime
     ) -> DataFrame:
-        """Copy every file unchanged to ``archive/``, record it in ``taken_files``, and quarantine the faulty ones.
+        """Copy every file unchanged to ``archive/``, record it in ``archived_files``, and quarantine faulty ones.
 
         A batch without a fault goes to ``<folder>/<loaded_folder>``, and any other to ``<folder>/error`` with each
-        file's status before its name. Returns the new rows of ``taken_files``.
+        file's status before its name. Returns the new rows of ``archived_files``.
         """
-        root, columns = f"{self._store.root}/archive", taken_files(self._store).columns
+        root, columns = f"{self._store.root}/archive", archived_files(self._store).columns
         judged = self.described().join(verdicts.select("file_id", "fault", "status", "stop_file_id"), "file_id")
         places = archive_places(judged, loaded_folder, loaded_name, stamped_original(F.col("file_name"), run_time))
         places = materialize(self._with_free_paths(places), "places")
@@ -78,13 +78,13 @@ class Pickup:
             raise OSError(f"{failure.folder}/{failure.file_name} could not be archived: {failure.error}")
         lasting_copy = F.when(F.isnotnull("payload_file"), F.concat(F.lit(f"{root}/"), "stored_path"))
         out.append("quarantine", quarantined(verdicts, _for_loader(contents.withColumn("payload_file", lasting_copy))))
-        return out.append(_TAKEN, written.select(columns)).result()
+        return out.append(_ARCHIVED, written.select(columns)).result()
 
     def _with_free_paths(self, places: DataFrame) -> DataFrame:
         """Where an archive name is in use, the file's id becomes a folder; where no file can have it, the name."""
         file_id, folder, name = F.col("file_id"), F.col("archive_folder"), F.col("archive_name")
         wished = materialize(places.withColumn("stored_path", file_path(folder, name)), "archive-names")
-        earlier = only_wanted(taken_files(self._store).select("stored_path", "file_id"), wished, ["stored_path"])
+        earlier = only_wanted(archived_files(self._store).select("stored_path", "file_id"), wished, ["stored_path"])
         firsts = earlier.union(wished.select(earlier.columns)).groupBy("stored_path").agg(F.min(file_id).alias("first"))
         path = F.coalesce(
             F.when(file_id == F.col("first"), F.col("stored_path")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.file_names import stamped_original
 from tallydock.operators import retail_feed, retail_star
 from tallydock.operators.sheet_csv import WORKBOOK_ENDING, as_csv_files
-from tallydock.plans.pickup import Pickup, taken_files
+from tallydock.plans.pickup import Pickup, archived_files
 from tallydock.plans.retail.load import coded_facts, loading
 from tallydock.plans.retail.warehouse import RetailWarehouse
 from tallydock.runtime.scratch import materialize, releasing_scratch
@@ -38,8 +38,8 @@ def load_retailer_folders(
     folder is one batch and stops at its first faulty file; of the loaded files, the last of a source and month wins.
 
     Every file is taken once, even if it is not loaded. To have it taken again, rewrite it. Beside the tables of
-    `load_retail_month`, this writes ``archive/``, ``taken_files`` and ``scan_problems``, which lists missing folders.
-    Returns the warehouse's facts afterwards, with the name of the file that each came from.
+    `load_retail_month`, this writes ``archive/``, ``archived_files`` and ``scan_problems``, which lists missing
+    folders. Returns the warehouse's facts afterwards, with the name of the file that each came from.
     """
     store = Store(spark, output_root)
     warehouse = RetailWarehouse(Tables(spark, tables_dir), store)
@@ -49,7 +49,7 @@ def load_retailer_folders(
     if not pickup.is_idle():
         _load(warehouse, pickup, layout, run_time)
     store.update(SCAN_PROBLEMS, pickup.problems)
-    names = taken_files(store).select("file_id", "file_name")
+    names = archived_files(store).select("file_id", "file_name")
     return coded_facts(warehouse).join(names, "file_id", "left").drop("file_id")
 
 

@@ -9,7 +9,7 @@ from tallydock.functions.file_names import run_stamp
 from tallydock.functions.numbers import or_zero
 from tallydock.operators import video_feed
 from tallydock.operators.video_star import MEASURES
-from tallydock.plans.pickup import Pickup, taken_files
+from tallydock.plans.pickup import Pickup, archived_files
 from tallydock.plans.video.load import restate, stage
 from tallydock.plans.video.warehouse import VideoWarehouse
 from tallydock.runtime.scratch import releasing_scratch
@@ -39,13 +39,13 @@ def load_operator_folders(
     A folder is one batch and stops at its first faulty file; of the loaded files, the last to name a week wins.
 
     Every file is taken once, even if it is not loaded. To have it taken again, rewrite it. One commit publishes the
-    tables of `load_vod_week` and `merge_vod_staging`, and ``taken_files``, which says where in ``archive/`` each
+    tables of `load_vod_week` and `merge_vod_staging`, and ``archived_files``, which says where in ``archive/`` each
     file lies. ``scan_problems`` lists missing folders.
 
     Returns the files that this run has taken, with the number and the sums of their facts in the warehouse.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
-    warehouse, taken = VideoWarehouse(tables, store), taken_files(store).limit(0)
+    warehouse, taken = VideoWarehouse(tables, store), archived_files(store).limit(0)
     operators = folder_list(spark, folders, "position", "operator")
     operators = operators.select("folder", F.coalesce("operator", "folder").alias("owner"), "position")
     pickup = Pickup(store, drive_root, operators, _TAKEN_NAMES, order=["position", "owner", "folder"])

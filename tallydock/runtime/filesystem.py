@@ -50,9 +50,9 @@ class SharedFolder:
                     if entry.is_file():
                         yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
 
-    def open(self, *parts: str) -> BinaryIO:
+    def open(self, *parts: str, buffer_bytes: int = 2**16) -> BinaryIO:
         """A file below the folder, for reading any range of it. Whatever goes wrong is a `StorageError`."""
-        return io.BufferedReader(_StoredFile(_checked(self.files.open_input_file, self.path(*parts))), 2**16)
+        return io.BufferedReader(_StoredFile(_checked(self.files.open_input_file, self.path(*parts))), buffer_bytes)
 
     @contextmanager
     def create(self, name: str) -> Iterator[NativeFile]:

@@ -23,7 +23,7 @@ from tallydock.runtime.sizing import lookup_side
 from tallydock.sinks.store import Commit, Store
 
 SHELF_SETTING = "spark.tallydock.shelfRows"
-_SHELF_ROWS = 1_000_000
+_SHELF_ROWS = 250_000
 # A shelf's id is the number of the commit that wrote it, followed by this many bits.
 _PLACE_BITS = 32
 

@@ -20,11 +20,15 @@ MISSING_FOLDER = "missing_folder"
 # The table in which jobs report the `problems_in` their latest scan.
 SCAN_PROBLEMS = "scan_problems"
 
+# For this many seconds after its last change, a file counts as still being written. The default is 0.
+SETTLE_SETTING = "spark.tallydock.settleSeconds"
+
 LISTED = "file_name string, size_bytes bigint, modified_at bigint, problem string"
 PATH = ["folder", "file_name"]
 # A file that differs in none of these is taken to have the same bytes.
 VERSION = [*PATH, "size_bytes", "modified_at"]
 
+_CHANGING = "changing_file"
 _FOLDERS_PER_TASK = 64
 _BYTES_PER_TASK = 64 * 2**20
 # Opening a file takes about as long as reading this much.
@@ -53,7 +57,16 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
     A folder that is missing below the root, or cannot be listed, gives a row with a null name.
     """
     listing = _for_each(folders_by_task(folders), ["folder"], folder_entries, root, LISTED)
-    return listing.withColumn("modified_at", F.timestamp_micros("modified_at"))
+    return with_change_times(listing)
+
+
+def with_change_times(entries: DataFrame) -> DataFrame:
+    """Make timestamps of the times of `folder_entries`, and hold back the files that have not yet settled."""
+    listing = entries.withColumn("modified_at", F.timestamp_micros("modified_at"))
+    if not (seconds := int(entries.sparkSession.conf.get(SETTLE_SETTING, "0"))):
+        return listing
+    is_recent = F.timestamp_diff("SECOND", "modified_at", F.current_timestamp()).between(-seconds, seconds)
+    return listing.withColumn("problem", F.coalesce("problem", F.when(is_recent, _CHANGING)))
 
 
 def folders_by_task(folders: DataFrame) -> DataFrame:
@@ -72,10 +85,14 @@ def read_listed(listing: DataFrame, root: str, keep_in: str) -> DataFrame:
 
     Files are shared out one by one, however full a folder is. One of more than a range is streamed to a copy below
     ``keep_in`` and hashed on the way, so it may have any size, and later steps see the bytes that were hashed.
+    A file whose size is no longer that of the listing is still being written, and is left for the next run.
     """
     files = share_out(listing.where(is_sound()).drop("problem"), reading_work(F.col("size_bytes")), *PATH)
     read = partial(_content, keep_in, range_bytes(listing.sparkSession))
-    return _for_each(files.drop("size_bytes"), PATH, read, root, f"{CONTENT}, problem string")
+    files = files.withColumnRenamed("size_bytes", "listed_bytes")
+    problem = F.coalesce("problem", F.when(F.col("size_bytes") != F.col("listed_bytes"), _CHANGING))
+    contents = _for_each(files, PATH, read, root, f"{CONTENT}, problem string")
+    return contents.withColumn("problem", problem).drop("listed_bytes")
 
 
 def reading_work(size_bytes: Column) -> Column:

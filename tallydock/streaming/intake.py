@@ -50,7 +50,7 @@ def stream_new_files(
 
     With a ``drive_root``, it follows the providers' real folders below that, and not the file table. Hidden and
     empty files count, and what cannot be listed or read is in ``scan_problems``. A file is taken as it is when it
-    is first seen, so senders should write it elsewhere and then move it in.
+    is first seen, so unless senders move finished files in, set ``spark.tallydock.settleSeconds``.
     """
     tables, store = Tables(spark, tables_dir), Store(spark, output_root)
     name = ["provider", "clean_name"]
