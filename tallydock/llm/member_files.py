@@ -11,6 +11,8 @@ import pyarrow as pa
 from tallydock.runtime.filesystem import SharedFolder
 
 _STEP_BYTES = 2**16
+_BUFFER_BYTES = 2**22
+_GZIP_START = b"\x1f\x8b\x08"
 
 
 class Member(NamedTuple):
@@ -38,9 +40,10 @@ def read_range(folder: SharedFolder, name: str, offset: int, length: int) -> byt
         return file.read_at(length, offset)
 
 
-def gzip_members(folder: SharedFolder, name: str) -> Iterator[Member]:
-    """The members of a file in order, in bounded memory. Damage raises ``zlib.error`` or ``EOFError``."""
-    with folder.files.open_input_stream(folder.path(name), compression=None, buffer_size=2**22) as stream:
+def gzip_members(folder: SharedFolder, name: str, offset: int = 0) -> Iterator[Member]:
+    """A file's members from an offset on, in bounded memory. Damage raises ``zlib.error`` or ``EOFError``."""
+    with folder.open(name, buffer_bytes=_BUFFER_BYTES) as stream:
+        stream.seek(offset)
         unread = b""
         while unread := unread or stream.read(_STEP_BYTES):
             inflater, length, size, beginning = zlib.decompressobj(zlib.MAX_WBITS | 16), 0, 0, b""
@@ -52,3 +55,14 @@ def gzip_members(folder: SharedFolder, name: str) -> Iterator[Member]:
                 beginning += content if size < _STEP_BYTES else b""
                 length, size = length + len(given) - len(unread), size + len(content)
             yield Member(length, size, beginning)
+
+
+def next_member_start(folder: SharedFolder, name: str, offset: int) -> int | None:
+    """The first place after an offset whose bytes look like the start of a gzip member."""
+    with folder.open(name, buffer_bytes=_BUFFER_BYTES) as stream:
+        start = stream.seek(offset + 1)
+        while chunk := stream.read(_STEP_BYTES + len(_GZIP_START)):
+            if (found := chunk.find(_GZIP_START)) >= 0:
+                return start + found
+            start = stream.seek(start + _STEP_BYTES)
+    return None

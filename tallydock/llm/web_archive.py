@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.capture_index import CAPTURES, DIRECTORY, find_captures, write_blocks
 from tallydock.llm.http_messages import page_markup
-from tallydock.llm.member_files import gzip_members, new_file, read_range
+from tallydock.llm.member_files import gzip_members, new_file, next_member_start, read_range
 from tallydock.llm.urls import url_key
 from tallydock.llm.warc_records import captured_page, decode_page, encode_page
 from tallydock.llm.words import text_or_empty
@@ -74,8 +74,8 @@ class WebArchive:
         """Make the archive hold the captures of a crawler's ``.warc.gz`` files in a folder below the root.
 
         The files are read once and stay as they are. Responses and revisits are indexed, with a hash of the
-        record id as ``page_id``. A file counts up to its first damaged record, or its first gzip member that
-        is not one record. The result lists such places as ``file``, ``offset`` and ``fault``.
+        record id as ``page_id``. After a damaged record, or a gzip member that is not one record, indexing goes on
+        at the next sound one. The result lists the start of each such gap as ``file``, ``offset`` and ``fault``.
         """
         root = self._store.root
         reader = self._store.spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
@@ -133,14 +133,18 @@ class WebArchive:
 
 
 def _sight(folder: SharedFolder, name: str) -> Iterator[tuple]:
-    offset = 0
-    try:
-        for member in gzip_members(folder, name):
-            if page := captured_page(member.beginning, member.size):
-                yield *page, offset, member.length, None
-            offset += member.length
-    except (EOFError, ValueError, zlib.error) as fault:
-        yield None, None, offset, None, str(fault)
+    offset, is_reported = 0, False
+    while offset is not None:
+        try:
+            for member in gzip_members(folder, name, offset):
+                if page := captured_page(member.beginning, member.size):
+                    yield *page, offset, member.length, None
+                offset, is_reported = offset + member.length, False
+            return
+        except (EOFError, ValueError, zlib.error) as fault:
+            if not is_reported:
+                yield None, None, offset, None, str(fault)
+            offset, is_reported = next_member_start(folder, name, offset), True
 
 
 def _write_records(folder: SharedFolder, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,3 +77,14 @@ def test_a_body_that_the_crawler_has_already_decoded_stays(field):
 )
 def test_character_sets(payload, charset, text):
     assert page_markup(payload, charset) == text
+
+
+def test_indexing_goes_on_after_damage(spark, tmp_path):
+    bodies = [random.Random(number).randbytes(100_000).hex().encode() for number in range(5)]
+    members = [gzip.compress(record("response", n, f"//a.example/{n}", OK + b"\r\n" + bodies[n])) for n in range(5)]
+    members[1], members[3] = members[1][:-20_000] + b"\x1f\x8b\x08 no member", b"junk" + members[3]
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl/a.warc.gz").write_bytes(b"".join(members))
+    archive = WebArchive(spark, str(tmp_path))
+    assert_rows(archive.index_files("crawl").select("offset"), [(len(b"".join(members[:n])),) for n in (1, 3)])
+    assert_rows(archive.pages().select("html"), [(bodies[number].decode(),) for number in (0, 2, 3, 4)])

@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 from datetime import UTC, datetime
 
 import pytest
@@ -6,7 +8,7 @@ import pytest
 from tallydock.llm.queries import archived_pages
 from tallydock.llm.warc_records import decode_page, encode_page
 from tallydock.llm.web_archive import WebArchive
-from tests.llm.support import prose, sql_rows, table, with_clashes
+from tests.llm.support import prose, sample_rows, sql_rows, table, with_clashes
 from tests.support.compare import assert_rows
 from tests.support.faults import stopped_before_publishing
 
@@ -14,7 +16,13 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def test_the_samples(spark, sample_dir):
-    assert_rows(archived_pages(spark, sample_dir), sql_rows(sample_dir, "archived_pages"))
+    firsts, expected = {}, []
+    for page in sorted(sample_rows(sample_dir, "pages"), key=lambda page: page["page_id"]):
+        payload, page_id = (page["html"] or "").encode(), page["page_id"]
+        kind = ("response", None) if firsts.setdefault(payload, page_id) == page_id else ("revisit", firsts[payload])
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert_rows(archived_pages(spark, sample_dir), expected)
+    assert_rows(sql_rows(sample_dir, "archived_pages"), expected)
 
 
 def test_the_files_are_plain_warc(spark, tmp_path):
