@@ -11,12 +11,11 @@ from collections.abc import Iterator
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from tallydock.runtime.filesystem import SharedFolder
 from tallydock.runtime.scratch import new_scratch_folder
-from tallydock.sources.folders import LISTED, folder_entries, folders_by_task
+from tallydock.sources.folders import LISTED, folder_entries, folders_by_task, with_change_times
 
 
 def listing_stream(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def listing_stream(spark: SparkSession, root: str, folders: DataFrame | None = N
         table = new_scratch_folder(spark, "followed-folders")
         folders_by_task(folders).write.parquet(table)
         reader = reader.option("folders", table)
-    return reader.load().withColumn("modified_at", F.timestamp_micros("modified_at"))
+    return with_change_times(reader.load())
 
 
 class FolderListings(DataSource):
