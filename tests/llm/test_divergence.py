@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tallydock.llm import divergence
 from tallydock.llm.count_trees import CountForest
 from tallydock.llm.divergence import SourceProfiles, profile_sources
 from tallydock.llm.queries import source_divergence
@@ -57,8 +58,9 @@ def odd_docs() -> list[tuple]:
     return [*usual, *twins, *termless, ("alone", "yy", "a"), (" ".join(words) * 2000, "en", "long")]
 
 
-@pytest.mark.parametrize("tree_height, block_sources", [(13, 64), (3, 4), (0, 1)])
-def test_any_size_of_task_gives_the_plain_result(spark, odd_docs, tree_height, block_sources):
+@pytest.mark.parametrize("tree_height, block_sources, piece", [(13, 64, 2**23), (3, 4, 3000), (0, 1, 1)])
+def test_any_size_of_task_gives_the_plain_result(spark, odd_docs, monkeypatch, tree_height, block_sources, piece):
+    monkeypatch.setattr(divergence, "_PIECE_BYTES", piece)
     docs = with_clashes(table(spark, [(7, *doc) for doc in odd_docs], DOCUMENTS))
     profiles = profile_sources(docs, min_documents=3)
     pairs, typical = plain_audit(odd_docs, 3, top=5)
