@@ -16,7 +16,7 @@ from tallydock.llm.ordering import with_offset
 from tallydock.llm.words import text_or_empty, word_count
 from tallydock.operators.joins import skew_join
 from tallydock.runtime.scratch import materialize
-from tallydock.runtime.sizing import lookup_side
+from tallydock.runtime.sizing import lookup_side, shuffle_width
 
 # The mix is cut into tasks of at most this many words, which is about 128 MB of text.
 _WORDS_PER_TASK = 20_000_000
@@ -80,7 +80,7 @@ def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     order = training_order(plan)
     words = order.agg(F.sum("size")).first()[0] or 1
-    ranges = max(math.ceil(words / _WORDS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    ranges = max(math.ceil(words / _WORDS_PER_TASK), shuffle_width(docs))
     use = F.struct("epoch", "position", F.floor(F.col("word_offset") / words * ranges).cast("int").alias("range"))
     # Until the texts are in place, the column that is replaced anyway carries all that is known about a use.
     uses = materialize(order.select("doc_id", use.alias("epoch")), "uses")
