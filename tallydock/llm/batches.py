@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_TASKS = 2**15
+
 
 def pieces(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut consecutive rows into slices whose sizes add up to about ``budget``. No row is split."""
@@ -51,7 +53,7 @@ def serve(
     answer: Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     returns: str,
 ) -> DataFrame:
-    """Call ``answer(resident rows, batches of requests)`` for each ``shard`` that has both, a task per shard.
+    """Call ``answer(resident rows, batches of requests)`` for each ``shard`` that has both, one at a time in a task.
 
     Both tables number their shards from 0 in a column ``shard``. Unlike a cogroup, this holds only the
     resident side in memory: the requests stream past it, however many one shard attracts.
@@ -70,7 +72,7 @@ def serve(
     return (
         resident.withColumn("side", shard * 2)
         .unionByName(requests.withColumn("side", shard * 2 + 1), allowMissingColumns=True)
-        .repartitionById(shards, shard)
+        .repartitionById(min(shards, _MOST_TASKS), shard)
         .sortWithinPartitions("side")
         .mapInArrow(run_shards, returns)
     )

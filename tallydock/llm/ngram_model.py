@@ -5,7 +5,9 @@ word. Every n-gram of every training text is counted under a 64-bit hash; none i
 in shards by hash range and grows with the corpus. While it fits a limit it is broadcast. Beyond that it stays
 in its table and the probes travel to it, with the same results.
 
-Tasks exchange packed numpy arrays, one per shard, because a row per n-gram would take twice the space.
+Tasks exchange packed numpy arrays, one per shard, because a row per n-gram would take twice the space. The
+upper half of a hash picks the shard and the lower half the filter's cells, so only that half travels. Words keep
+both halves, since the baseline counts them exactly.
 """
 
 import math
@@ -34,6 +36,7 @@ _LOCAL_BLOCK_BYTES = 2**19
 _UNSUMMED_BYTES = 16 * 2**20
 _MOST_BUILD_TASKS = 2**15
 _ORDER_STEP = 0xD6E8FEB86659FD93
+_KEY_TYPES = {True: np.uint64, False: np.uint32}
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -98,14 +101,29 @@ def score_texts(docs: DataFrame, model: NgramModel, *, max_broadcast_bytes: int
     def score_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_blocks(batches, _LOCAL_BLOCK_BYTES):
             block = _Block.of(some["text"])
-            keys, places = block.distinct_keys(totals.order)
-            asked = ((shard, keys[run]) for shard, run in _by_shard(keys, shards) if shard in held.value)
-            answers = {shard: _look_up(*held.value[shard], own_keys) for shard, own_keys in asked}
-            yield block.scores(some["doc_id"], *_spread(answers, keys, places, shards), totals)
+            probes, places = block.probes(totals.order, shards)
+            answerable = (probe for probe in probes if probe.shard in held.value)
+            answers = {probe[:2]: _look_up(*held.value[probe.shard], probe) for probe in answerable}
+            yield block.scores(some["doc_id"], *_spread(answers, probes, places), totals)
 
     return texts.mapInArrow(score_locally, _SCORES)
 
 
+class _Probe(NamedTuple):
+    """Distinct keys that belong to one shard: whole ones of words, or the lower halves of longer n-grams'."""
+
+    shard: int
+    is_word: bool
+    keys: np.ndarray
+
+    @classmethod
+    def unpacked(cls, row: dict) -> "_Probe":
+        return cls(row["shard"], row["is_word"], np.frombuffer(row["keys"], _KEY_TYPES[row["is_word"]]))
+
+    def packed(self) -> dict:
+        return self._asdict() | {"keys": self.keys.tobytes()}
+
+
 class _Block(NamedTuple):
     """The token hashes of some texts, end to end, and how many tokens each text has."""
 
@@ -132,9 +150,12 @@ class _Block(NamedTuple):
             keys.append(mix(np.roll(keys[-1], 1) * _ORDER_STEP + self.tokens))
         return np.array(keys)
 
-    def distinct_keys(self, highest: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct `ngram_keys`, and the place of each n-gram's among them."""
-        return np.unique(self.ngram_keys(highest), return_inverse=True)
+    def probes(self, highest: int, shards: int) -> tuple[list[_Probe], np.ndarray]:
+        """The distinct `ngram_keys` by shard, the words first, and the place of each n-gram's among them all."""
+        keys = self.ngram_keys(highest)
+        (words, word_places), (longer, places) = (np.unique(part, return_inverse=True) for part in (keys[:1], keys[1:]))
+        probes = [probe for probe, _ in (*_by_shard(words, True, shards), *_by_shard(longer, False, shards))]
+        return probes, np.concatenate([word_places, places + len(words)])
 
     def scores(self, ids: pa.Array, levels: np.ndarray, exact: np.ndarray, totals: Totals) -> pa.RecordBatch:
         """The texts' result rows, given the level of each of the `ngram_keys` and each token's exact count."""
@@ -159,10 +180,10 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], size: int = _SHUFFLED_BLOCK_BY
         yield from (batch[piece] for piece in pieces(pc.binary_length(batch["text"]).to_numpy(), size))
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The stretch of sorted keys that belongs to each shard."""
-    owners = (keys >> 32) * shards >> 32
-    return ((int(owners[run.start]), run) for run in runs(owners))
+def _by_shard(keys: np.ndarray, is_word: bool, shards: int) -> Iterator[tuple[_Probe, slice]]:
+    """The sorted keys that belong to each shard, and the stretch that they are."""
+    owners, narrowed = (keys >> 32) * shards >> 32, keys.astype(_KEY_TYPES[is_word])
+    return ((_Probe(int(owners[run.start]), is_word, narrowed[run]), run) for run in runs(owners))
 
 
 def _count(highest: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,12 +191,20 @@ def _count(highest: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iter
         block, parts = _Block.of(some["text"]), []
         for order, keys in enumerate(block.ngram_keys(highest), 1):
             keys, counts = np.unique(keys[block.has_ngram(order)], return_counts=True)
-            for shard, run in _by_shard(keys, shards):
-                packed = {"keys": keys[run].tobytes(), "counts": counts[run].astype(np.uint32).tobytes()}
-                parts.append({"shard": shard, "is_word": order == 1, **packed})
+            for probe, run in _by_shard(keys, order == 1, shards):
+                parts.append(probe.packed() | {"counts": _pack_counts(counts[run])})
         yield _batch(parts)
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the highest of them needs."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()
+
+
+def _unpack_counts(packed: bytes, number: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // number}" if packed else np.uint8)
+
+
 def _batch(rows: list[dict]) -> pa.RecordBatch:
     """Rows that start with a shard's number."""
     batch = pa.RecordBatch.from_pylist(rows)
@@ -190,8 +219,11 @@ class _Tally(NamedTuple):
 
     def plus(self, parts: pa.Table) -> "_Tally":
         """With the packed ``keys`` and ``counts`` of more blocks added."""
-        keys = np.concatenate([self.keys, np.frombuffer(b"".join(parts["keys"].to_pylist()), np.uint64)])
-        counts = np.concatenate([self.counts, np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)])
+        rows = parts.to_pylist()
+        more_keys = [_Probe.unpacked(row).keys for row in rows]
+        more_counts = (_unpack_counts(row["counts"], len(keys)) for row, keys in zip(rows, more_keys))
+        keys = np.concatenate([self.keys, *more_keys])
+        counts = np.concatenate([self.counts, *more_counts], dtype=np.int64)
         if not len(keys):
             return self
         counts = counts[np.argsort(keys)]
@@ -206,10 +238,11 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for parts in _gathered(received):
             is_word = parts["is_word"]
             words, longer = words.plus(parts.filter(is_word)), longer.plus(parts.filter(pc.invert(is_word)))
+        keys, counts = map(np.concatenate, zip(words, longer))
         arrays = {
-            "cells": build_filter(*map(np.concatenate, zip(words, longer))).tobytes(),
+            "cells": build_filter(_lower_halves(keys), counts).tobytes(),
             "words": words.keys.tobytes(),
-            "counts": words.counts.astype(np.min_scalar_type(words.counts.max(initial=0))).tobytes(),
+            "counts": _pack_counts(words.counts),
         }
         totals = {"tokens": words.counts.sum(), "vocabulary": len(words.keys), "bytes": sum(map(len, arrays.values()))}
         yield _batch([{"shard": shard, **arrays, **totals}])
@@ -226,23 +259,23 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _look_up(cells: bytes, words: bytes, counts: bytes, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From one shard: each key's level in the filter, and its exact count if it is a word."""
-    words, exact = np.frombuffer(words, np.uint64), np.zeros(len(keys), np.int64)
-    if len(words):
-        # A shard's counts are only as wide as its highest needs.
-        counts = np.frombuffer(counts, f"u{len(counts) // len(words)}")
-        places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        exact = counts[places].astype(np.int64) * (words[places] == keys)
-    return read_levels(np.frombuffer(cells, np.uint64), keys), exact
+def _lower_halves(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32).astype(np.uint64)
+
+
+def _look_up(cells: bytes, words: bytes, counts: bytes, probe: _Probe) -> tuple[np.ndarray, np.ndarray]:
+    """From one shard: each key's level in the filter and, if they are words, their exact counts."""
+    words, exact = np.frombuffer(words, np.uint64), np.zeros(len(probe.keys) * probe.is_word, np.int64)
+    if probe.is_word and len(words):
+        places = np.minimum(np.searchsorted(words, probe.keys), len(words) - 1)
+        exact = _unpack_counts(counts, len(words))[places].astype(np.int64) * (words[places] == probe.keys)
+    return read_levels(np.frombuffer(cells, np.uint64), _lower_halves(probe.keys)), exact
 
 
-def _spread(answers: dict, keys: np.ndarray, places: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _spread(answers: dict, probes: list[_Probe], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hand the shards' answers for distinct keys back to the n-grams. A shard that does not exist knows none."""
-    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
-    for shard, run in _by_shard(keys, shards):
-        levels[run], exact[run] = answers.get(shard, (0, 0))
-    return levels[places], exact[places[0]]
+    levels, exact = zip(*(answers.get(probe[:2]) or np.zeros((2, len(probe.keys)), np.uint8) for probe in probes))
+    return np.concatenate(levels)[places], np.concatenate(exact, dtype=np.int64)[places[0]]
 
 
 def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -251,34 +284,39 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_blocks(batches):
-            yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, len(some)], some.to_struct_array())})
+            packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+            with pa.ipc.new_stream(packed, some.schema, options=options) as writer:
+                writer.write_batch(some)
+            yield pa.record_batch({"rows": [packed.getvalue().to_pybytes()]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                keys, _ = _Block.of(rows.values.field("text")).distinct_keys(totals.order)
-                asked = _by_shard(keys, shards)
-                yield _batch([{"shard": shard, "block": number, "keys": keys[run].tobytes()} for shard, run in asked])
+            for number, packed in zip(batch["block"].to_pylist(), batch["rows"]):
+                probes, _ = _Block.of(_unpack_rows(packed)["text"]).probes(totals.order, shards)
+                yield _batch([probe.packed() | {"block": number} for probe in probes])
 
     def answer(shard: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = [shard[name][0].as_py() for name in ("cells", "words", "counts")]
         for batch in requests:
-            found = [_look_up(*arrays, np.frombuffer(keys.as_py(), np.uint64)) for keys in batch["keys"]]
-            levels, exact = ([values.tobytes() for values in column] for column in zip(*found))
-            yield pa.record_batch({"shard": batch["shard"], "block": batch["block"], "levels": levels, "exact": exact})
+            found = (_look_up(*arrays, _Probe.unpacked(row)) for row in batch.to_pylist())
+            levels, exact = zip(*((levels.tobytes(), _pack_counts(exact)) for levels, exact in found))
+            yield batch.drop_columns("keys").append_column("levels", levels).append_column("exact", exact)
 
     def score(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        rows = blocks["rows"][0].values
-        block = _Block.of(rows.field("text"))
-        keys, places = block.distinct_keys(totals.order)
-        answers = {
-            reply["shard"]: (np.frombuffer(reply["levels"], np.uint8), np.frombuffer(reply["exact"], np.int64))
-            for reply in replies.to_pylist()
-        }
-        return pa.table(block.scores(rows.field("doc_id"), *_spread(answers, keys, places, shards), totals))
-
-    blocks = texts.mapInArrow(gather, "rows array<struct<doc_id: bigint, text: binary>>")
+        rows = _unpack_rows(blocks["rows"][0])
+        block, answers = _Block.of(rows["text"]), {}
+        for reply in replies.to_pylist():
+            levels = np.frombuffer(reply["levels"], np.uint8)
+            answers[reply["shard"], reply["is_word"]] = levels, _unpack_counts(reply["exact"], len(levels))
+        return pa.table(block.scores(rows["doc_id"], *_spread(answers, *block.probes(totals.order, shards)), totals))
+
+    blocks = texts.mapInArrow(gather, "rows binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
-    requests = blocks.mapInArrow(ask, "shard int, block bigint, keys binary")
-    replies = serve(model.table, requests, shards, answer, "shard int, block bigint, levels binary, exact binary")
+    requests = blocks.mapInArrow(ask, "shard int, is_word boolean, keys binary, block bigint")
+    columns = "shard int, is_word boolean, block bigint, levels binary, exact binary"
+    replies = serve(model.table, requests, shards, answer, columns)
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+
+
+def _unpack_rows(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch()
