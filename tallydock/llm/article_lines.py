@@ -42,11 +42,11 @@ class _Page:
         if self._anchor is None:
             return []
         lines, body = self._lines, self._anchor
-        if lines[body].heading == 1 and not _article_of(lines[body]):
+        if lines[body].heading == 1 and not lines[body].element.article:
             later = range(body + 1, len(lines))
             body = next((place for place in later if self._is_own(place, HINTED) and _is_paragraph(lines[place])), body)
             self._around.update(map(id, lines[body].element.declaring()))
-        if not (article := _article_of(lines[body])):
+        if not (article := lines[body].element.article):
             return self._undeclared(body)
         inside = self._declared(article, constant)
         return inside if body == self._anchor or lines[inside[0]].heading else [self._anchor, *inside]
@@ -57,7 +57,7 @@ class _Page:
         doubt, is_title = line.element.doubt, line.heading == 1
         if doubt > NAMED or line.is_link and not is_title:
             return None
-        is_declared, is_paragraph = bool(_article_of(line)), not is_title and _is_paragraph(line)
+        is_declared, is_paragraph = line.element.article > 0, not is_title and _is_paragraph(line)
         is_vouched_for = is_declared or is_own and bool(self._shared)
         is_possible = {FORM: is_title or is_paragraph and is_vouched_for, NAMED: is_title and is_vouched_for}
         if not (is_own or is_declared) or not is_possible.get(doubt, True):
@@ -65,9 +65,9 @@ class _Page:
         strength = is_title or is_paragraph, is_own or is_title, is_title and (doubt < NAMED or is_declared)
         return *strength, doubt < FORM, is_declared, is_own, doubt < HINTED, len(line.text) * is_paragraph
 
-    def _declared(self, article: Element, constant: Collection[int]) -> list[int]:
+    def _declared(self, article: int, constant: Collection[int]) -> list[int]:
         lines = self._lines
-        inside = [place for place, line in enumerate(lines) if _article_of(line) is article]
+        inside = [place for place, line in enumerate(lines) if line.element.article == article]
         paragraphs = (place for place in inside if _is_paragraph(lines[place]) and self._is_own(place, HINTED))
         inside = self._before_comments(inside, next(paragraphs, len(lines)))
         if any(lines[place].heading == 1 and place in self._shared for place in inside):
@@ -135,9 +135,3 @@ def _is_paragraph(line: Line) -> bool:
 
 def _holds(element: Element, line: Line) -> bool:
     return any(around is element for around in line.element.declaring())
-
-
-def _article_of(line: Line) -> Element | None:
-    """The outermost declared article that holds the line."""
-    articles = [element for element in line.element.declaring() if element.kind == ARTICLE]
-    return articles[-1] if articles else None

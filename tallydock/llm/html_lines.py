@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 # What an element declares. The last four say ever more firmly that it is no part of an article: a name with a word
@@ -59,8 +60,9 @@ _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 class Element(NamedTuple):
     """An element that is open around some text. Elements are told apart by identity.
 
-    ``marks`` leads to the nearest one further out that declares anything, and on from there. ``doubt`` is the
-    firmest kind of all from here outwards, and ``is_content`` says whether one of them is an article or the main part.
+    ``marks`` leads to the nearest one further out that declares anything, and on from there. The other fields sum up
+    all from here outwards: their firmest kind, whether one is an article or the main part, the innermost block's name,
+    and the number, from 1, of the outermost article.
     """
 
     name: str
@@ -68,6 +70,8 @@ class Element(NamedTuple):
     marks: "Element | None" = None
     doubt: int = UNDECLARED
     is_content: bool = False
+    block: str = ""
+    article: int = 0
 
     def declaring(self) -> Iterator["Element"]:
         """This element and those around it, from the inside out, as far as they declare anything."""
@@ -110,7 +114,7 @@ class _Reader:
     """The lines so far, the parts of the current one, and the open elements."""
 
     def __init__(self):
-        self.lines, self._parts = [], []
+        self.lines, self._parts, self._articles = [], [], count(1)
         self._stack, self._open_names, self._joint = [Element("")], Counter(), 0
 
     def add_text(self, text: str) -> None:
@@ -120,23 +124,22 @@ class _Reader:
         parts, self._parts = self._parts, []
         if not (worded := [part for part in parts if part.text.strip()]):
             return
-        # A share button or an advert inside a paragraph is cut out of it.
-        tolerated = max(min(part.element.doubt for part in worded), HINTED)
-        parts, worded = ([part for part in some if part.element.doubt <= tolerated] for some in (parts, worded))
-        is_link = any(part.is_link for part in worded) and all(part.is_link or _is_filler(part) for part in worded)
-        text = " ".join("".join(part.text for part in parts).split())
-        heading = _HEADINGS.get(self._innermost_block(), 0)
-        self.lines.append(Line(text, worded[0].element, is_link, heading, worded[0].joint))
+        text, is_link = worded[0].text, worded[0].is_link
+        if len(worded) > 1:
+            # A share button or an advert inside a paragraph is cut out of it.
+            tolerated = max(min(part.element.doubt for part in worded), HINTED)
+            parts, worded = ([part for part in some if part.element.doubt <= tolerated] for some in (parts, worded))
+            is_link = any(part.is_link for part in worded) and all(part.is_link or _is_filler(part) for part in worded)
+            text = "".join(part.text for part in parts)
+        _, element, _, _, joint = worded[0]
+        self.lines.append(Line(" ".join(text.split()), element, is_link, _HEADINGS.get(element.block, 0), joint))
         self._joint = len(self._stack)
 
     def open(self, name: str, attributes: str) -> None:
-        while name in _ENDED_BY and (inner := self._innermost_block()) in _ENDED_BY[name]:
+        while name in _ENDED_BY and (inner := self._stack[-1].block) in _ENDED_BY[name]:
             self.close(inner)
         if name not in _VOID and (name in _BLOCKS or not _SELF_CLOSING.search(attributes[-2:])):
-            outer = self._stack[-1]
-            kind = _kind(name, attributes, outer.is_content)
-            marks, is_content = outer if outer.kind else outer.marks, outer.is_content or kind in (MAIN, ARTICLE)
-            self._stack.append(Element(name, kind, marks, max(kind, outer.doubt), is_content))
+            self._stack.append(self._inside(self._stack[-1], name, attributes))
             self._open_names[name] += 1
 
     def close(self, name: str) -> None:
@@ -146,8 +149,17 @@ class _Reader:
             self._open_names[self._stack.pop().name] -= 1
         self._joint = min(self._joint, len(self._stack))
 
-    def _innermost_block(self) -> str:
-        return next((element.name for element in reversed(self._stack[-16:]) if element.name in _BLOCKS), "")
+    def _inside(self, outer: Element, name: str, attributes: str) -> Element:
+        kind = _kind(name, attributes, outer.is_content)
+        return Element(
+            name,
+            kind,
+            outer if outer.kind else outer.marks,
+            max(kind, outer.doubt),
+            outer.is_content or kind in (MAIN, ARTICLE),
+            name if name in _BLOCKS else outer.block,
+            outer.article or (next(self._articles) if kind == ARTICLE else 0),
+        )
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
