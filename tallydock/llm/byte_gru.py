@@ -57,8 +57,10 @@ class Direction:
             at_recalled = np.stack([at_reset, at_update, at_candidate * reset])
             by_state += before.T @ at_recalled
             carried = error * (1 - update) + (at_recalled @ self.by_state.mT).sum(0)
-        is_byte = np.eye(PAD + 1, dtype=state_errors.dtype)[windows.ravel()]
-        return [is_byte.T @ unit_errors.reshape(3, windows.size, -1), by_state]
+        units = self.by_byte.shape[2]
+        weights = (windows[..., None].astype(np.intp) * units + np.arange(units)).ravel()
+        by_byte = [np.bincount(weights, errors.ravel(), (PAD + 1) * units) for errors in unit_errors]
+        return [np.array(by_byte, by_state.dtype).reshape(self.by_byte.shape), by_state]
 
 
 @dataclass(frozen=True)
