@@ -28,12 +28,16 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-def read_levels(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's level; 0 for a key that is not in the filter."""
+def read_levels(cells: np.ndarray, keys: np.ndarray, extents: np.ndarray | None = None) -> np.ndarray:
+    """Each key's level; 0 for a key that is not in the filter.
+
+    For several filters end to end, ``extents`` has a row per key with its filter's first cell and number of cells.
+    """
+    firsts, sizes = np.broadcast_to([0, len(cells)] if extents is None else extents, (len(keys), 2)).T
     levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, 64):
-        cell, bits = _place(keys[present], level, len(cells))
-        if not len(present := present[cells[cell] & bits == bits]):
+        cell, bits = _place(keys[present], level, sizes[present].astype(np.uint64))
+        if not len(present := present[cells[firsts[present] + cell] & bits == bits]):
             break
         levels[present] = level
     return levels
@@ -45,7 +49,7 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(top / 2 * (top - 1))[levels]
 
 
-def _place(keys: np.ndarray, level: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _place(keys: np.ndarray, level: int, cells: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All bits of an entry lie in one cell, so a probe costs one memory access."""
     hashed = mix(keys + level * _LEVEL_STEP % 2**64)
     bits = np.zeros(len(keys), np.uint64)

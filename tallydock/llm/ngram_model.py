@@ -95,15 +95,17 @@ def score_texts(docs: DataFrame, model: NgramModel, *, max_broadcast_bytes: int
     shards, totals = model.shards, model.totals
     if model.size_bytes > max_broadcast_bytes:
         return _score_by_requests(texts, model)
-    rows = model.table.toLocalIterator()
-    held = docs.sparkSession.sparkContext.broadcast({shard: tuple(map(bytes, arrays)) for shard, *arrays in rows})
+    cells, by_shard = bytearray(), {}
+    for row in model.table.toLocalIterator():
+        by_shard[row.shard] = (len(cells) // 8, len(row.cells) // 8), bytes(row.words), bytes(row.counts)
+        cells += row.cells
+    held = docs.sparkSession.sparkContext.broadcast((cells, by_shard))
 
     def score_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_blocks(batches, _LOCAL_BLOCK_BYTES):
             block = _Block.of(some["text"])
             probes, places = block.probes(totals.order, shards)
-            answerable = (probe for probe in probes if probe.shard in held.value)
-            answers = {probe[:2]: _look_up(*held.value[probe.shard], probe) for probe in answerable}
+            answers = _look_up_all(*held.value, probes)
             yield block.scores(some["doc_id"], *_spread(answers, probes, places), totals)
 
     return texts.mapInArrow(score_locally, _SCORES)
@@ -265,11 +267,25 @@ def _lower_halves(keys: np.ndarray) -> np.ndarray:
 
 def _look_up(cells: bytes, words: bytes, counts: bytes, probe: _Probe) -> tuple[np.ndarray, np.ndarray]:
     """From one shard: each key's level in the filter and, if they are words, their exact counts."""
-    words, exact = np.frombuffer(words, np.uint64), np.zeros(len(probe.keys) * probe.is_word, np.int64)
-    if probe.is_word and len(words):
-        places = np.minimum(np.searchsorted(words, probe.keys), len(words) - 1)
-        exact = _unpack_counts(counts, len(words))[places].astype(np.int64) * (words[places] == probe.keys)
-    return read_levels(np.frombuffer(cells, np.uint64), _lower_halves(probe.keys)), exact
+    return read_levels(np.frombuffer(cells, np.uint64), _lower_halves(probe.keys)), _exact_counts(words, counts, probe)
+
+
+def _look_up_all(cells: bytearray, by_shard: dict[int, tuple], probes: list[_Probe]) -> dict[tuple, tuple]:
+    """`_look_up` in the cells of all shards at once, which takes no more steps however many they are."""
+    if not (probes := [probe for probe in probes if probe.shard in by_shard]):
+        return {}
+    lengths, keys = [len(probe.keys) for probe in probes], np.concatenate([probe.keys for probe in probes])
+    extents = np.repeat([by_shard[probe.shard][0] for probe in probes], lengths, axis=0)
+    levels = np.split(read_levels(np.frombuffer(cells, np.uint64), _lower_halves(keys), extents), np.cumsum(lengths))
+    return {probe[:2]: (own, _exact_counts(*by_shard[probe.shard][1:], probe)) for probe, own in zip(probes, levels)}
+
+
+def _exact_counts(words: bytes, counts: bytes, probe: _Probe) -> np.ndarray:
+    words = np.frombuffer(words, np.uint64)
+    if not (probe.is_word and len(words)):
+        return np.zeros(len(probe.keys) * probe.is_word, np.int64)
+    places = np.minimum(np.searchsorted(words, probe.keys), len(words) - 1)
+    return _unpack_counts(counts, len(words))[places].astype(np.int64) * (words[places] == probe.keys)
 
 
 def _spread(answers: dict, probes: list[_Probe], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
