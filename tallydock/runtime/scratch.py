@@ -28,7 +28,7 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **writer_options: str | int) -> DataFrame:
     """Compute the rows once, into a Parquet table in the checkpoint directory, and read them back.
 
     This cuts the lineage and outlives any executor. Unlike a cache or an RDD checkpoint, it also
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = _scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**writer_options).parquet(path)
     _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
