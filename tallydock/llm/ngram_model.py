@@ -3,7 +3,7 @@
 Tokens are the words of a text, A to Z in lower case, and one end mark, which is also the context of the first
 word. Every n-gram of every training text is counted under a 64-bit hash; none is pruned. The filter is built
 in shards by hash range and grows with the corpus. While it fits a limit it is broadcast. Beyond that it stays
-in its table and the probes travel to it, with the same results.
+in its table and the probes travel to it, with the same results. Neither the texts nor the filter are shuffled.
 
 Tasks exchange packed numpy arrays, one per shard, because a row per n-gram would take twice the space. The
 upper half of a hash picks the shard and the lower half the filter's cells, so only that half travels. Words keep
@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.batches import in_groups, pieces, runs, serve
+from tallydock.llm.batches import in_groups, pieces, runs
 from tallydock.llm.count_filter import build_filter, mix, read_levels, typical_counts
+from tallydock.llm.stored_rows import directory_of, read_rows, serve_stored
 from tallydock.llm.words import hash_all, lower_words, text_or_empty
 from tallydock.runtime.scratch import materialize
 
@@ -32,6 +33,8 @@ _END = b""
 # The larger a block of texts, the fewer of its keys are shuffled. Where none is, a small one saves memory.
 _SHUFFLED_BLOCK_BYTES = 2 * 2**20
 _LOCAL_BLOCK_BYTES = 2**19
+# So many blocks are stored in one file and scored by one task.
+_BLOCKS_PER_BUNDLE = 8
 # A shard adds up the partial counts that it has received whenever they reach this size.
 _UNSUMMED_BYTES = 16 * 2**20
 _MOST_BUILD_TASKS = 2**15
@@ -318,20 +321,30 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
             levels, exact = zip(*((levels.tobytes(), _pack_counts(exact)) for levels, exact in found))
             yield batch.drop_columns("keys").append_column("levels", levels).append_column("exact", exact)
 
-    def score(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        rows = _unpack_rows(blocks["rows"][0])
+    def score_block(packed: pa.Scalar, replies: pa.Table) -> pa.RecordBatch:
+        rows = _unpack_rows(packed)
         block, answers = _Block.of(rows["text"]), {}
         for reply in replies.to_pylist():
             levels = np.frombuffer(reply["levels"], np.uint8)
             answers[reply["shard"], reply["is_word"]] = levels, _unpack_counts(reply["exact"], len(levels))
-        return pa.table(block.scores(rows["doc_id"], *_spread(answers, *block.probes(totals.order, shards)), totals))
+        return block.scores(rows["doc_id"], *_spread(answers, *block.probes(totals.order, shards)), totals)
 
-    blocks = texts.mapInArrow(gather, "rows binary")
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    def score_bundle(entries: pa.Table, replies: pa.Table) -> pa.Table:
+        stored = read_rows(entries, "bundle")
+        by_block = (replies.filter(pc.equal(replies["block"], number)) for number in stored["block"])
+        return pa.Table.from_batches(map(score_block, stored["rows"], by_block))
+
+    bundle = F.expr(f"block div {_BLOCKS_PER_BUNDLE}")
+    blocks = texts.mapInArrow(gather, "rows binary").withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize(blocks.withColumn("bundle", bundle), "text-blocks", maxRecordsPerFile=_BLOCKS_PER_BUNDLE)
     requests = blocks.mapInArrow(ask, "shard int, is_word boolean, keys binary, block bigint")
     columns = "shard int, is_word boolean, block bigint, levels binary, exact binary"
-    replies = serve(model.table, requests, shards, answer, columns)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+    replies = serve_stored(directory_of(model.table, "shard"), requests, shards, answer, columns)
+    # The replies are small beside the work that they start, so their size must not set the number of tasks.
+    directory = directory_of(blocks, "bundle")
+    tasks = min(max(directory.count(), 1), _MOST_BUILD_TASKS)
+    replies = replies.withColumn("bundle", bundle).repartition(tasks, "bundle").groupBy("bundle")
+    return directory.repartition(tasks, "bundle").groupBy("bundle").cogroup(replies).applyInArrow(score_bundle, _SCORES)
 
 
 def _unpack_rows(packed: pa.Scalar) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from tallydock.llm.ngram_model import score_texts, train_model
 from tallydock.llm.queries import ngram_scores
 from tests.llm.support import documents, prose, sql_rows
 from tests.support.compare import assert_rows
+from tests.support.metrics import measured
 
 WORDS = prose(30, 0).split()
 
@@ -76,6 +77,18 @@ def test_scores_follow_exact_counts_whether_the_filter_is_broadcast_or_not(spark
     assert scores[-1].score < 3 * min(row.score for row in scores[:-1])
 
 
+def test_probes_that_travel_take_neither_the_texts_nor_the_filter_along(spark, session_settings, tmp_path):
+    generator = np.random.default_rng(0)
+    model = train_model(documents(spark, [" ".join(map(str, range(50_000)))]), shard_bytes=150_000)
+    docs = documents(spark, [" ".join(map(str, generator.integers(4, size=50_000))) for _ in range(20)], 1)
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    with measured(spark, tmp_path) as work:
+        scores = score_texts(docs, model, max_broadcast_bytes=0).collect()
+    # The texts hold two random bits a word, or 250,000 bytes.
+    assert work.shuffled_bytes < 25_000 < model.size_bytes / 10
+    assert_rows(score_texts(docs, model), scores)
+
+
 def test_the_model_is_the_same_when_shards_share_tasks_and_add_up_in_small_steps(spark, session_settings, monkeypatch):
     docs = documents(spark, [f"{sentence(seed)} {'the ' * 300}" for seed in range(300)], 3)
     at_once = train_model(docs, shard_bytes=50_000)
