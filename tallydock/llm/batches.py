@@ -46,6 +46,12 @@ def in_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int
     return ((number, map(itemgetter(1), group)) for number, group in groupby(stretches(), itemgetter(0)))
 
 
+def by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """The rows of each ``shard`` together, and in a partition of their own unless the shards are very many."""
+    rows = rows.repartitionById(min(shards, _MOST_TASKS), F.col("shard"))
+    return rows.sortWithinPartitions("shard") if shards > _MOST_TASKS else rows
+
+
 def serve(
     resident: DataFrame,
     requests: DataFrame,

@@ -85,6 +85,11 @@ class CentroidGraph:
         nearby = self.search(points, 2 * replicas)
         return nearby.where((ranks_in_runs(nearby.point) < replicas) & (nearby.ratio <= ratio))
 
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """The nearest centroid that is found for each point."""
+        nearby = self.search(points, _NEAR_LINKS // 2)
+        return nearby.centroid[ranks_in_runs(nearby.point) == 0]
+
     def _distances(self, points: np.ndarray, point: np.ndarray, centroid: np.ndarray) -> np.ndarray:
         distances, step = np.empty(len(point)), max(1, _VALUES_AT_ONCE // points.shape[1])
         for start in range(0, len(point), step):

@@ -3,6 +3,7 @@
 Only the centroids and their graph are held in memory. Every vector is posted to its nearest centroid's list,
 and to the next ones too if it lies on a boundary. A query reads the lists whose centroids are within a ratio
 of its nearest centroid's distance. Lists are packed into shards of equal size, and queries travel to them.
+The shards are stored once and read in place. A table too large for one level of centroids gets `sublists`.
 
 Inner products become distances by one more coordinate that gives all indexed vectors the same length
 (Bachrach et al., 2014). That only steers the search: scores come from the original vectors.
@@ -20,24 +21,29 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.llm.batches import ranks_in_runs, runs, serve, to_matrix
+from tallydock.llm.batches import by_shard, ranks_in_runs, runs, to_matrix
 from tallydock.llm.centroid_graph import CentroidGraph, Nearby
 from tallydock.llm.sampling import bounded_sample
+from tallydock.llm.stored_rows import directory_of, serve_stored
+from tallydock.llm.sublists import POINTS_PER_CENTROID, Layout, SplitList, descend, fit_sublists, in_steps
 from tallydock.runtime.scratch import materialize
 
 _HITS = "query_id bigint, vec_id bigint, score double"
-_POINTS_AT_ONCE = 512
+_VISITS = "query_id bigint, vector array<double>, shard int, lists array<int>"
 _SCORES_AT_ONCE = 2**21
 # However near its nearest centroid is, a query reads this many lists.
 _MIN_LISTS = 8
+# Lists are split once they are this many times too long. Until then a query would read all their sublists.
+_SPLIT_AT = 4
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """How an index is built. ``sample_size`` bounds what is fitted in memory, and with it the number of lists."""
+    """How an index is built. ``sample_size`` bounds what is fitted at once, and so the centroids of a graph."""
 
     list_size: int = 128
     replicas: int = 4
+    sublist_replicas: int = 2
     boundary_ratio: float = 1.25
     sample_size: int = 32_768
     shard_bytes: int = 16 * 2**20
@@ -51,8 +57,8 @@ class IndexSettings:
 class VectorIndex:
     """A stored table of postings with the broadcast arrays of the graph over their lists, or None if it is empty.
 
-    The lists lie end to end, list ``i`` from ``offsets[i]`` on, and every ``shard_size`` postings make a shard.
-    So a list that copies of one vector have swollen spans several shards, and no task holds more than one.
+    ``offsets`` and ``shard_size`` are the lists' `Layout`. Where there are ``sublists``, a posting's ``list`` is
+    the number of its sublist.
     """
 
     postings: DataFrame
@@ -62,6 +68,12 @@ class VectorIndex:
     offsets: np.ndarray | None = None
     shard_size: int = 1
     pruning_ratio: float = 1.0
+    sublists: DataFrame | None = None
+
+    @property
+    def layout(self) -> Layout:
+        """Where the lists of the first level lie."""
+        return Layout(self.offsets, self.shard_size)
 
     def search(self, queries: DataFrame, k: int = 20, *, skip_own_id: bool = True) -> DataFrame:
         """The ``k`` best found for each ``vec_id`` and ``embedding``: ``query_id, rank, vec_id, score``.
@@ -72,13 +84,22 @@ class VectorIndex:
         if self.graph is None:
             return _best(queries.sparkSession.createDataFrame([], _HITS), k)
         queries = queries.select("query_id", _resized(self.dimensions))
-        visit = partial(_visits, self.graph, self.pruning_ratio, self.offsets, self.shard_size)
-        requests = queries.mapInArrow(visit, "query_id bigint, vector array<double>, shard int, lists array<int>")
-        start, stop = (F.lit(self.offsets)[F.col("list") + step] for step in (0, 1))
-        shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), stop - start)) / self.shard_size).cast("int")
-        resident = self.postings.withColumns({"shard": shard, "digest": F.xxhash64("vector")})
-        shards = math.ceil(self.offsets[-1] / self.shard_size)
-        return _best(serve(resident, requests, shards, partial(_scan_shard, k, skip_own_id), _HITS), k)
+        graph, ratio, layout = self.graph, self.pruning_ratio, self.layout
+
+        def lists_of(some: np.ndarray) -> Nearby:
+            return CentroidGraph(*graph.value).search(_as_query(some), _MIN_LISTS, ratio)
+
+        def visit_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            whole = SplitList(CentroidGraph(*graph.value), layout, np.arange(layout.lists))
+            return (_visits(ratio, whole, batch) for batch in in_steps(batches))
+
+        if self.sublists is None:
+            requests = queries.mapInArrow(visit_lists, _VISITS)
+        else:
+            chosen = queries.mapInArrow(partial(_post, lists_of), "query_id bigint, vector array<double>, list int")
+            requests = descend(self.sublists, layout, chosen, partial(_visits, ratio), _VISITS)
+        scan = partial(_scan_shard, k, skip_own_id)
+        return _best(serve_stored(directory_of(self.postings, "shard"), requests, layout.shards, scan, _HITS), k)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -102,18 +123,31 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     vectors = vectors.select("vec_id", _resized(dimensions))
     sample = bounded_sample(vectors, "vec_id", settings.sample_size / count, settings.sample_size, "vec_id", "vector")
     points = np.unique(_as_indexed(to_matrix(sample["vector"]), longest), axis=0)
-    lists = max(1, min(count // settings.list_size, len(points) // 8))
+    lists = max(1, min(count // settings.list_size, len(points) // POINTS_PER_CENTROID))
     graph = embeddings.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, lists).arrays)
 
     def lists_of(some: np.ndarray) -> Nearby:
         points = _as_indexed(some, longest)
         return CentroidGraph(*graph.value).closure(points, settings.replicas, settings.boundary_ratio)
 
-    postings = vectors.mapInArrow(partial(_post, lists_of), "vec_id bigint, vector array<double>, list int")
-    postings = materialize(postings, "postings")
+    # Postings keep the precision that the vectors came in.
+    precision = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    columns = f"vec_id bigint, vector {precision}, list int"
+    postings = vectors.withColumn("vector", F.col("vector").cast(precision))
+    postings = materialize(postings.mapInArrow(partial(_post, lists_of), columns), "postings")
     sizes = postings.groupBy("list").count().toArrow()
     offsets = np.cumsum([0, *np.bincount(sizes["list"], sizes["count"], lists)], dtype=np.int64)
-    index = VectorIndex(postings, graph, dimensions, longest, offsets, math.ceil(settings.shard_bytes / 8 / dimensions))
+    layout, sublists = Layout(offsets, math.ceil(settings.shard_bytes / 8 / dimensions)), None
+    if count > _SPLIT_AT * settings.list_size * lists:
+        layout = layout._replace(shard_size=math.ceil(layout.shard_size / settings.sublist_replicas))
+        as_points = partial(_as_indexed, longest=longest)
+        sublists = fit_sublists(postings, layout, as_points, settings.list_size, settings.sample_size)
+        postings = postings.withColumn("draw", F.xxhash64("vec_id", "vector"))
+        postings = descend(sublists, layout, postings, partial(_repost, longest, settings), f"{columns}, shard int")
+    else:
+        postings = postings.withColumn("shard", layout.some_shard("vec_id", "vector"))
+    postings = materialize(by_shard(postings, layout.shards).withColumn("digest", F.xxhash64("vector")), "shards")
+    index = VectorIndex(postings, graph, dimensions, longest, *layout, sublists=sublists)
     return replace(index, pruning_ratio=_calibrate(index, vectors, sample[: settings.trial_queries], settings))
 
 
@@ -133,14 +167,34 @@ def _calibrate(index: VectorIndex, vectors: DataFrame, trials: pa.Table, setting
     """The pruning ratio at which the trial queries reach the wanted share of their true neighbours."""
     truth = exact_neighbours(vectors, trials, settings.trial_neighbours).select("query_id", "vec_id")
     homes = index.postings.select("vec_id", "list").join(F.broadcast(truth), "vec_id")
-    homes = homes.groupBy("query_id", "vec_id").agg(F.collect_set("list")).collect()
-    graph = CentroidGraph(*index.graph.value)
-    nearby = graph.search(_as_query(to_matrix(trials["vector"])), _MIN_LISTS, math.inf)
-    needed = np.ones((len(trials), len(graph.centroids)))
+    homes, lists = homes.withColumnRenamed("list", "home").distinct(), index.layout.lists
+    if index.sublists is None:
+        homes = homes.withColumn("ratio", F.lit(1.0))
+    else:
+        asked = homes.sparkSession.createDataFrame(trials.select(["vec_id", "vector"])).toDF("query_id", "vector")
+        homes = homes.join(F.broadcast(asked), "query_id").withColumn("list", F.col("home") % lists)
+        columns = "query_id bigint, vec_id bigint, home int, ratio double"
+        homes = descend(index.sublists, index.layout, homes, _with_sublist_ratio, columns)
+    needed = _ratios_needed(CentroidGraph(*index.graph.value), to_matrix(trials["vector"]))
+    needed, ratios = dict(zip(trials["vec_id"].to_pylist(), needed)), {}
+    for row in homes.collect():
+        pair, ratio = (row.query_id, row.vec_id), max(needed[row.query_id][row.home % lists], row.ratio)
+        ratios[pair] = min(ratio, ratios.get(pair, ratio))
+    return float(np.quantile([*ratios.values()] or [1], settings.recall, method="higher"))
+
+
+def _ratios_needed(graph: CentroidGraph, queries: np.ndarray) -> np.ndarray:
+    """For each query and centroid, the lowest pruning ratio at which the query reads the centroid's list."""
+    nearby = graph.search(_as_query(queries), _MIN_LISTS, math.inf)
+    needed = np.ones((len(queries), len(graph.centroids)))
     needed[nearby.point, nearby.centroid] = np.where(ranks_in_runs(nearby.point) < _MIN_LISTS, 1, nearby.ratio)
-    needed = dict(zip(trials["vec_id"].to_pylist(), needed))
-    ratios = [needed[query_id][lists].min() for query_id, _, lists in homes]
-    return float(np.quantile(ratios or [1], settings.recall, method="higher"))
+    return needed
+
+
+def _with_sublist_ratio(split: SplitList, homes: pa.RecordBatch) -> pa.RecordBatch:
+    queries, query = np.unique(to_matrix(homes["vector"]), axis=0, return_inverse=True)
+    ratios = _ratios_needed(split.graph, queries)[query.ravel(), np.searchsorted(split.numbers, homes["home"])]
+    return homes.select(["query_id", "vec_id", "home"]).append_column("ratio", pa.array(ratios))
 
 
 def _resized(dimensions: int) -> Column:
@@ -149,7 +203,7 @@ def _resized(dimensions: int) -> Column:
 
 
 def _as_indexed(vectors: np.ndarray, longest: float) -> np.ndarray:
-    scaled = vectors / longest
+    scaled = vectors.astype(np.float64) / longest
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))])
 
 
@@ -158,31 +212,30 @@ def _as_query(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors / lengths, ((0, 0), (0, 1)))
 
 
-def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(start, _POINTS_AT_ONCE) for start in range(0, len(batch), _POINTS_AT_ONCE))
-
-
 def _post(lists_of: Callable[[np.ndarray], Nearby], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _in_steps(batches):
+    for batch in in_steps(batches):
         homes = lists_of(to_matrix(batch["vector"]))
         yield batch.take(homes.point).append_column("list", pa.array(homes.centroid, pa.int32()))
 
 
-def _visits(
-    graph: Broadcast, ratio: float, offsets: np.ndarray, shard_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _repost(longest: float, settings: IndexSettings, split: SplitList, postings: pa.RecordBatch) -> pa.RecordBatch:
+    """The postings of a list in its sublists, each with its shard."""
+    points = _as_indexed(to_matrix(postings["vector"]), longest)
+    homes = split.graph.closure(points, settings.sublist_replicas, settings.boundary_ratio)
+    shards = pa.array(split.layout.draw_shards(homes.centroid, postings["draw"].to_numpy()[homes.point]), pa.int32())
+    numbers = pa.array(split.numbers[homes.centroid], pa.int32())
+    return postings.drop_columns("draw").take(homes.point).append_column("list", numbers).append_column("shard", shards)
+
+
+def _visits(ratio: float, split: SplitList, queries: pa.RecordBatch) -> pa.RecordBatch:
     """Each query once for every shard that holds some of its lists."""
-    first_shard, last_shard = offsets[:-1] // shard_size, (offsets[1:] - 1) // shard_size
-    for batch in _in_steps(batches):
-        chosen = CentroidGraph(*graph.value).search(_as_query(to_matrix(batch["vector"])), _MIN_LISTS, ratio)
-        entry = np.repeat(np.arange(len(chosen.point)), (last_shard - first_shard + 1)[chosen.centroid])
-        query, lists = chosen.point[entry], chosen.centroid[entry]
-        visit = (first_shard[lists] + ranks_in_runs(entry)) * len(batch) + query
-        visits, counts = np.unique(visit, return_counts=True)
-        lists = pa.ListArray.from_arrays(np.cumsum([0, *counts]), pa.array(lists[np.argsort(visit)], pa.int32()))
-        shards = pa.array(visits // len(batch), pa.int32())
-        yield batch.take(visits % len(batch)).append_column("shard", shards).append_column("lists", lists)
+    chosen = split.graph.search(_as_query(to_matrix(queries["vector"])), _MIN_LISTS, ratio)
+    entry, shard = split.layout.spans(chosen.centroid)
+    visit, lists = shard * len(queries) + chosen.point[entry], split.numbers[chosen.centroid[entry]]
+    visits, counts = np.unique(visit, return_counts=True)
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *counts]), pa.array(lists[np.argsort(visit)], pa.int32()))
+    shards = pa.array(visits // len(queries), pa.int32())
+    return queries.take(visits % len(queries)).append_column("shard", shards).append_column("lists", lists)
 
 
 def _scan_shard(
@@ -194,8 +247,8 @@ def _scan_shard(
     outranked = np.zeros(len(keys), bool)
     outranked[k + 1 :] = (keys[k + 1 :, :2] == keys[: -k - 1, :2]).all(1)
     (lists, _, ids), vectors = keys[~outranked].T, to_matrix(postings["vector"])[rows[~outranked]]
-    members = {lists[run.start]: run for run in runs(lists)}
-    for batch in _in_steps(requests):
+    vectors, members = vectors.astype(np.float64), {lists[run.start]: run for run in runs(lists)}
+    for batch in in_steps(requests):
         wanted = batch["lists"].flatten().to_numpy()
         order = np.argsort(wanted)
         wanted, askers = wanted[order], pc.list_parent_indices(batch["lists"]).to_numpy()[order]

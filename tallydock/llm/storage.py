@@ -2,7 +2,8 @@
 
 A new index or n-gram model reads from scratch tables, which go with the job that made them. Saving publishes all
 tables of a model together. One root holds one model of each kind, and saving another makes that the current one.
-Loading a kind that was never saved raises ``FileNotFoundError``.
+Loading a kind that was never saved raises ``FileNotFoundError``. Tasks read the shards of an index or an n-gram
+model in place, so these are saved a shard to a file, and their root must be one that Python tasks can open.
 """
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallydock.llm.batches import to_matrix
+from tallydock.llm.batches import by_shard, to_matrix
 from tallydock.llm.byte_gru import Direction, Network
 from tallydock.llm.centroid_graph import CentroidGraph
 from tallydock.llm.language import LanguageModel
@@ -20,7 +21,7 @@ from tallydock.llm.ngram_model import NgramModel, Totals
 from tallydock.llm.rule_ensemble import Condition, RuleEnsemble
 from tallydock.sinks.store import Store
 
-_INDEX = "dimensions int, longest double, shard_size bigint, pruning_ratio double"
+_INDEX = "dimensions int, longest double, shard_size bigint, pruning_ratio double, is_split boolean"
 _NGRAMS = "shards int, size_bytes bigint, totals struct<order int, novelty double, tokens bigint, vocabulary bigint>"
 _LANGUAGES = "languages array<string>, parameters array<struct<shape array<int>, weights array<float>>>"
 _RULES = """intercept double,
@@ -28,11 +29,13 @@ _RULES = """intercept double,
 
 
 def save_index(spark: SparkSession, index: VectorIndex, root: str) -> None:
-    """Keep the postings, a row per list with its centroid and links, and the calibrated pruning ratio."""
-    settings = index.dimensions, index.longest, index.shard_size, index.pruning_ratio
+    """Keep the postings, a row per list and sublist with its centroid and links, and the calibrated pruning ratio."""
+    settings = index.dimensions, index.longest, index.shard_size, index.pruning_ratio, index.sublists is not None
     with Store(spark, root).commit("vector_index") as out:
         out.replace("vector_index", _one_row(spark, settings, _INDEX))
-        out.replace("postings", index.postings)
+        out.replace("postings", by_shard(index.postings, index.layout.shards) if index.graph else index.postings)
+        if index.sublists is not None:
+            out.replace("sublists", index.sublists.repartition(min(index.layout.lists, index.layout.shards), "list"))
         if index.graph is not None:
             graph, sizes = CentroidGraph(*index.graph.value), np.diff(index.offsets)
             lists = {"list": range(len(sizes)), "centroid": list(graph.centroids), "links": list(graph.links)}
@@ -40,22 +43,23 @@ def save_index(spark: SparkSession, index: VectorIndex, root: str) -> None:
 
 
 def load_index(spark: SparkSession, root: str) -> VectorIndex:
-    """The index of `save_index`. Only its centroids and their links are read into memory."""
+    """The index of `save_index`. Only the first level's centroids and their links are read into memory."""
     store = Store(spark, root)
-    settings, postings = store.read("vector_index").first(), store.read("postings")
-    if not settings.dimensions:
+    settings, postings = store.read("vector_index").first().asDict(), store.read("postings")
+    if not settings["dimensions"]:
         return VectorIndex(postings)
     lists = store.read("posting_lists").toArrow().sort_by("list")
     graph = CentroidGraph(to_matrix(lists["centroid"]), to_matrix(lists["links"]))
     offsets = np.cumsum([0, *lists["size"].to_pylist()])
-    return VectorIndex(postings, spark.sparkContext.broadcast(graph.arrays), offsets=offsets, **settings.asDict())
+    settings["sublists"] = store.read("sublists") if settings.pop("is_split") else None
+    return VectorIndex(postings, spark.sparkContext.broadcast(graph.arrays), offsets=offsets, **settings)
 
 
 def save_ngram_model(spark: SparkSession, model: NgramModel, root: str) -> None:
     """Keep the filter, a row per shard, and the model's totals."""
     with Store(spark, root).commit("ngram_model") as out:
         out.replace("ngram_model", _one_row(spark, (model.shards, model.size_bytes, model.totals), _NGRAMS))
-        out.replace("ngram_shards", model.table)
+        out.replace("ngram_shards", by_shard(model.table, model.shards))
 
 
 def load_ngram_model(spark: SparkSession, root: str) -> NgramModel:

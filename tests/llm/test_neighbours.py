@@ -4,11 +4,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tallydock.llm import storage
 from tallydock.llm.centroid_graph import CentroidGraph
 from tallydock.llm.neighbours import IndexSettings, build_index
 from tallydock.llm.queries import nearest_neighbours
 from tests.llm.support import sample_rows, table, with_clashes
 from tests.support.compare import assert_rows
+from tests.support.metrics import measured
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 
@@ -53,6 +55,52 @@ def test_recall_with_clusters_uneven_lengths_and_a_third_of_the_rows_equal(spark
     assert recall(index.search(embeddings.where("vec_id % 20 = 0")), vectors) >= 0.9
 
 
+def clustered(count: int, dimensions: int = 8) -> dict:
+    random = np.random.default_rng(3)
+    points = random.normal(size=(40, dimensions))[random.integers(40, size=count)]
+    points += random.normal(0, 0.3, points.shape)
+    return dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32).tolist()))
+
+
+def test_the_lists_grow_in_number_and_not_in_length_once_the_table_outgrows_the_sample(spark):
+    settings, lengths = IndexSettings(list_size=16, replicas=2, sample_size=400, shard_bytes=400_000), {}
+    for count in (4000, 8000):
+        index = build_index(table(spark, list(clustered(count).items()), SCHEMA, 4), settings)
+        assert index.layout.lists <= 50 and index.postings.select("vec_id").distinct().count() == count
+        lengths[count] = [length for _, length in index.postings.groupBy("list").count().collect()]
+    assert len(lengths[8000]) > 1.8 * len(lengths[4000]) > 400
+    assert np.mean(lengths[8000]) < 1.2 * np.mean(lengths[4000])
+
+
+def test_two_levels_keep_the_recall_spread_copies_over_shards_and_can_be_saved(spark, tmp_path):
+    vectors = clustered(4500)
+    vectors |= dict.fromkeys(range(0, 4500, 3), vectors[0])
+    embeddings = table(spark, list(vectors.items()), SCHEMA, 4)
+    index = build_index(embeddings, IndexSettings(list_size=8, sample_size=300, shard_bytes=64_000))
+    assert index.sublists.count() > 8 * index.layout.lists
+    assert max(size for _, size in index.postings.groupBy("shard").count().collect()) < 1300
+    queries, root = embeddings.where("vec_id % 20 = 0"), str(tmp_path / "saved models")
+    found = index.search(queries)
+    assert recall(found, vectors) >= 0.9
+    storage.save_index(spark, index, root)
+    assert_rows(storage.load_index(spark, root).search(queries), found.collect())
+
+
+def test_two_levels_over_nothing_but_copies(spark):
+    embeddings = table(spark, 2 * [(vec_id, [1.0, 2.0]) for vec_id in range(30)], SCHEMA)
+    index = build_index(embeddings, IndexSettings(list_size=2, shard_bytes=800))
+    assert index.sublists.count() == 1 < index.layout.shards
+    assert_rows(index.search(embeddings.where("vec_id = 1"), 2), [(1, 1, 0, 5.0), (1, 2, 2, 5.0)])
+
+
+def test_a_search_does_not_shuffle_the_postings(spark, tmp_path):
+    vectors = list(clustered(3000, 32).items())
+    index = build_index(table(spark, vectors, SCHEMA, 4), IndexSettings(shard_bytes=400_000))
+    with measured(spark, tmp_path) as work:
+        assert len(index.search(table(spark, vectors[:1], SCHEMA)).collect()) == 20
+    assert work.shuffled_bytes < 3000 * 32 * 4 / 20
+
+
 def test_the_graph_finds_near_centroids_and_prunes_by_ratio():
     random = np.random.default_rng(2)
     points = random.normal(size=(8000, 6))
