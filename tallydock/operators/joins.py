@@ -46,6 +46,11 @@ def only_wanted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return candidates.join(lookup_side(keys), list(key), "semi").select(rows.columns)
 
 
+def except_known(arrivals: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stored table whose key is not in a far longer history, of which only matching keys move."""
+    return arrivals.join(only_wanted(history.select(*key), arrivals, key), list(key), "anti")
+
+
 def recent_rows(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """`only_wanted` for an id that rises with arrival, so that the scan also skips all before the oldest one."""
     return only_wanted(_from_oldest(rows, wanted, id_column), wanted, [id_column])

@@ -13,6 +13,7 @@ from tallydock.sources.folders import (
     SCAN_PROBLEMS,
     changed_since,
     is_sound,
+    latest_versions,
     list_folders,
     problems_in,
     read_listed,
@@ -52,9 +53,7 @@ class ScannedDrive:
 
     def present(self) -> DataFrame:
         """The latest version of each file that the last scan found, without its bytes."""
-        latest = F.max_by(F.struct("size_bytes", "sha256"), "file_id").alias("latest")
-        files = self.files().groupBy("folder", "file_name").agg(latest).select("folder", "file_name", "latest.*")
-        return files.join(self._store.read("drop_listing"), ["folder", "file_name"], "semi")
+        return latest_versions(self.files(), self._store.read("drop_listing"), "size_bytes", "sha256")
 
     def problems(self) -> DataFrame:
         """``(folder, file_name, problem)`` for what the last scan could not list or read."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.file_names import run_stamp
 from tallydock.functions.numbers import or_zero
 from tallydock.operators import video_feed
+from tallydock.operators.joins import recent_rows
 from tallydock.operators.video_star import MEASURES
 from tallydock.plans.pickup import Pickup, archived_files
 from tallydock.plans.video.load import restate, stage
@@ -59,7 +60,7 @@ def load_operator_folders(
     store.update(SCAN_PROBLEMS, pickup.problems)
 
     sums = (F.sum(measure).alias(measure) for measure in MEASURES)
-    facts = warehouse.traced_facts().dropna(subset="file_id")
+    facts = recent_rows(warehouse.traced_facts(), taken, "file_id")
     return taken.join(facts.groupBy("file_id").agg(F.count("*").alias("facts"), *sums), "file_id", "left").select(
         "folder",
         F.col("owner").alias("operator"),

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.operators.joins import only_wanted
 from tallydock.runtime.filesystem import SharedFolder, StorageError, is_plain_name
 from tallydock.runtime.sizing import share_out
 from tallydock.runtime.tasks import flat_map
@@ -74,10 +75,18 @@ def folders_by_task(folders: DataFrame) -> DataFrame:
     return share_out(folders.select("folder").dropna().distinct(), F.lit(1 / _FOLDERS_PER_TASK), "folder")
 
 
+def latest_versions(taken: DataFrame, listing: DataFrame, *columns: str) -> DataFrame:
+    """For each path of a stored listing, these columns of its row with the highest ``file_id`` in ``taken``.
+
+    Files that have left the folders are dropped in the scan, so a long history adds nothing to the shuffle.
+    """
+    listed = only_wanted(taken.select(*PATH, "file_id", *columns), listing, PATH)
+    return listed.groupBy(PATH).agg(F.max_by(F.struct(*columns), "file_id").alias("latest")).select(*PATH, "latest.*")
+
+
 def changed_since(listing: DataFrame, taken: DataFrame) -> DataFrame:
-    """The listed files that are new, or that differ from the `VERSION` with the highest ``file_id`` in ``taken``."""
-    latest = F.max_by(F.struct("size_bytes", "modified_at"), "file_id").alias("latest")
-    return listing.where(is_sound()).join(taken.groupBy(PATH).agg(latest).select(*PATH, "latest.*"), VERSION, "anti")
+    """The files of a stored listing that are new, or that differ from their latest `VERSION` in ``taken``."""
+    return listing.where(is_sound()).join(latest_versions(taken, listing, "size_bytes", "modified_at"), VERSION, "anti")
 
 
 def read_listed(listing: DataFrame, root: str, keep_in: str) -> DataFrame:

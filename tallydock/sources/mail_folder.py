@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.text import extracted
+from tallydock.operators.joins import except_known
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.folders import is_sound, problems_in, read_listed
 
@@ -22,7 +23,7 @@ def read_new_messages(listing: DataFrame, handled: DataFrame, root: str, keep_in
     A message's bytes are its ``raw_message``, or lie in its ``payload_file`` below ``keep_in``.
     """
     named = listing.where(F.col("file_name").ilike("%.eml")).withColumn("message_id", message_id(F.col("file_name")))
-    unhandled = materialize(named.join(handled, "message_id", "anti"), "unhandled")
+    unhandled = materialize(except_known(named, handled, ["message_id"]), "unhandled")
     read = materialize(read_listed(unhandled, root, keep_in), "messages")
     messages = read.where(is_sound()).select("message_id", F.col("payload").alias("raw_message"), "payload_file")
     return messages, problems_in(listing, read)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.name_weeks import mail_week
 from tallydock.operators import folder_intake, mail_intake
 from tallydock.operators.delivery import TARGET
+from tallydock.operators.joins import except_known
 from tallydock.operators.keys import with_new_ids
 from tallydock.plans.intake.folders import providers_in_force
 from tallydock.plans.intake.mail import HANDLED, handled_messages
@@ -59,8 +60,9 @@ def stream_new_files(
 
     def untaken(files: DataFrame) -> DataFrame:
         new = folder_intake.classify(files.drop("payload"), providers, ledger).where(F.col("verdict") == "new")
-        firsts = new.groupBy(name).agg(F.min("file_id").alias("file_id"))
-        wanted = materialize(firsts.join(store.read("taken_files", _TAKEN_SCHEMA), name, "anti"), "untaken")
+        wanted = materialize(new.groupBy(name).agg(F.min("file_id").alias("file_id")), "first-files")
+        if store.has("taken_files"):
+            wanted = materialize(except_known(wanted, store.read("taken_files", _TAKEN_SCHEMA), name), "untaken")
         return files.join(lookup_side(wanted), "file_id")
 
     def take(files: DataFrame, out: Commit) -> None:
