@@ -175,6 +175,8 @@ def _spaced_terms(texts: pa.Array) -> pa.Array:
 
 def _price_tile(trees: pa.Table, width: int, smoothing: int) -> pa.Table:
     """One segment's part of the distances between the sources of two blocks, or within one block."""
+    # Rows arrive in any order, and a pair's parts only add up if every segment names its sources the same way round.
+    trees = trees.sort_by("source_no")
     groups, leaves = trees.drop_columns("leaves").to_pylist(), trees["leaves"].combine_chunks()
     places, values = (field.to_numpy() for field in leaves.flatten().flatten())
     counts = np.zeros((len(groups), width), np.int64)

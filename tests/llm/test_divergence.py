@@ -1,8 +1,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallydock.llm import divergence
@@ -69,6 +71,21 @@ def test_any_size_of_task_gives_the_plain_result(spark, odd_docs, monkeypatch, t
     assert ("xx", "a", "b", 0, 1) in pairs and any(pair[1:4] == ("twin 1", "twin 2", 0) for pair in pairs)
 
 
+@pytest.mark.parametrize("blocks", [(0, 0, 0), (0, 0, 1)])
+def test_a_segment_names_its_pairs_alike_in_any_order_of_rows(blocks):
+    tile = {"lang": "en", "terms": 2, "segment": 0, "low_block": blocks[0], "high_block": blocks[-1]}
+    groups = [
+        tile | {"source": source, "source_no": number, "block": blocks[number], "total": total}
+        for number, (source, total) in enumerate([("a", 10), ("b", 0), ("c", 30)])
+    ]
+    leaves = pa.array([[(0, 10)], None, [(1, 30)]], pa.list_(pa.struct({"leaf": pa.int64(), "count": pa.int64()})))
+    trees = pa.Table.from_pylist(groups).append_column("leaves", leaves)
+    pairs = [("en", "a", "b", 500_000_000), ("en", "a", "c", 1_250_000_000), ("en", "b", "c", 750_000_000)]
+    for order in permutations(range(len(trees))):
+        parts = divergence._price_tile(trees.take(list(order)), 2, 5).to_pylist()
+        assert sorted(tuple(part.values()) for part in parts) == (pairs[1:] if blocks[-1] else pairs)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     docs = [(doc["text"], doc["lang"], doc["source"]) for doc in sample_rows(sample_dir, "documents")]
     pairs, typical = plain_audit(docs, 30)
