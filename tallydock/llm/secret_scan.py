@@ -52,18 +52,19 @@ class Span(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, *, whole_assignments: bool = False) -> DataFrame:
     """``doc_id`` and ``secrets`` for each row: the ``kind``, ``start`` and ``end`` of all that its ``text`` holds.
 
-    They are ordered by start, and spans of different kinds may overlap. An assignment's span is its value,
-    without the keyword. A null text holds none. Repeated rows stay; other columns are ignored.
+    They are ordered by start, and spans of different kinds may overlap. An assignment's span is its value, which
+    is what `redact_secrets` hides; with ``whole_assignments`` it starts at the keyword. A null text holds none.
+    Repeated rows stay; other columns are ignored.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def secrets(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for row, text in _suspects(texts):
-            found[row] = scan(text)
+            found[row] = scan(text, whole_assignments=whole_assignments)
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
 
     return docs.select("doc_id", secrets("text").alias("secrets"))
@@ -89,9 +90,10 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     return docs.withColumn("text", redacted("text"))
 
 
-def scan(text: str) -> list[Span]:
+def scan(text: str, *, whole_assignments: bool = False) -> list[Span]:
     """The secrets in one text, under any number of layers of encoding."""
-    spans = [Span("assign", *found.span(1)) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
+    part = 0 if whole_assignments else 1
+    spans = [Span("assign", *found.span(part)) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_VALUE]
     spans += [Span("access", *found.span()) for found in _ACCESS_KEY.finditer(text)]
     spans += [Span("hex", *found.span()) for found in _LOWER_HEX.finditer(text)]
     for found in _TOKEN.finditer(text):
