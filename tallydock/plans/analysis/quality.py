@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import TOTAL, ratio
 from tallydock.operators.calendar import numbered_weeks
+from tallydock.operators.grouping import aggregate_small_groups
 from tallydock.operators.video_star import with_week
 from tallydock.settings import CHANNELS
 from tallydock.sources.tables import Tables
@@ -42,9 +43,8 @@ def repeated_video_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts that agree in everything but their id, and the revenue that the extra copies add."""
     facts = Tables(spark, tables_dir)["video_facts"]
     content = [column for column in facts.columns if column != "fact_id"]
-    alike = facts.groupBy(content).agg(
-        F.min("fact_id").alias("first_fact_id"), F.max("fact_id").alias("last_fact_id"), F.count("*").alias("copies")
-    )
+    ids = F.min("fact_id").alias("first_fact_id"), F.max("fact_id").alias("last_fact_id")
+    alike = aggregate_small_groups(facts, content, *ids, F.count("*").alias("copies"))
     excess = ((F.col("copies") - 1) * F.col("sales_value")).cast(TOTAL).alias("excess_value")
     return alike.where(F.col("copies") > 1).select("first_fact_id", "last_fact_id", *content, "copies", excess)
 
