@@ -88,6 +88,7 @@ def _job_options() -> dict[str, tuple[str, dict]]:
         "bounds_table": ("--bounds-table", {"help": "table to take that column's range from"}),
         "table": ("--table", {"help": "the database's staging table"}),
         "import_statement": ("--import-statement", {"help": "what the database runs once all rows are in"}),
+        "compression": ("--compression", {"default": argparse.SUPPRESS, "help": "gzip (default) or none"}),
         "run_date": ("--run-date", {"type": date.fromisoformat, "default": today, "help": "default: today"}),
         "run_dates": ("--run-date", {"type": date.fromisoformat, "nargs": "+", "default": [today]}),
         "run_time": ("--run-time", {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}),

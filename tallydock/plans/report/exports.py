@@ -43,9 +43,11 @@ def export_title_report_csv(
     return read_csv_export(spark, folder, report.columns)
 
 
-def export_json_records(spark: SparkSession, tables_dir: str, *, output_root: str | None = None) -> DataFrame:
+def export_json_records(
+    spark: SparkSession, tables_dir: str, *, output_root: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Publish every purchase and rental, with its title, store and week, as JSON records."""
-    return publish_json(labelled_sales(Tables(spark, tables_dir)), Store(spark, output_root))
+    return publish_json(labelled_sales(Tables(spark, tables_dir)), Store(spark, output_root), compression)
 
 
 def labelled_sales(tables: Tables) -> DataFrame:
@@ -58,14 +60,15 @@ def labelled_sales(tables: Tables) -> DataFrame:
     )
 
 
-def publish_json(result: DataFrame, store: Store) -> DataFrame:
+def publish_json(result: DataFrame, store: Store, compression: str = "gzip") -> DataFrame:
     """Replace the export ``records_json`` with any result, and return the objects as written.
 
     The table ``export_status`` says ``ok`` or ``no data``, so that a consumer can tell an empty
-    result from a run that failed.
+    result from a run that failed. Every record repeats the column names, so the files are
+    gzipped; with ``compression="none"`` they are plain text.
     """
     with store.commit() as out:
-        folder = out.export("records_json", json_writer(result))
+        folder = out.export("records_json", json_writer(result, compression))
         records = read_json_export(store.spark, folder, result.schema)
         status = "no data" if records.isEmpty() else "ok"
         if status != "ok":

@@ -36,6 +36,15 @@ def test_a_scope_can_be_changed_from_a_file(spark, small_dir, tmp_path):
     assert_rows(spark.read.parquet(result).select("distributor", "store").distinct(), [("HELIOR", "Both")])
 
 
+def test_json_records_can_be_left_uncompressed(spark, small_dir, tmp_path):
+    output, result = tmp_path / "out", str(tmp_path / "result")
+    options = ["--tables", small_dir, "--output", str(output), "--compression", "none", "--result", result]
+    main(["export_json_records", *options])
+    lines = [(line.decode(),) for part in output.rglob("part-*.json") for line in part.read_bytes().splitlines()]
+    assert lines
+    assert_rows(spark.read.parquet(result).select("record_json"), lines)
+
+
 def test_a_misspelt_setting_is_refused(tmp_path, capsys):
     (tmp_path / "scope.json").write_text('{"countri_id": 2}')
     with pytest.raises(SystemExit):
